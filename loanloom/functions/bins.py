@@ -32,6 +32,6 @@ def equal_width_bin(x: str, low: str, high: str, bins: int, left_closed: bool) -
     """
     position = f"(try_divide({x} - {low}, {high} - {low}) * {bins})"
     slack = f"1e-12 * {bins} * try_divide(greatest(abs({low}), abs({high})), {high} - {low})"
-    passed = f"{equal_width_edge('i', low, high, bins)} {'<=' if left_closed else '<'} {x}"
-    by_edges = f"size(filter(sequence(1, {bins}), i -> i < {bins} AND {passed}))"
+    passed = f"{equal_width_edge('_i', low, high, bins)} {'<=' if left_closed else '<'} {x}"
+    by_edges = f"size(filter(sequence(1, {bins}), _i -> _i < {bins} AND {passed}))"
     return f"1 + if(abs({position} - rint({position})) > {slack}, int({position}), {by_edges})"

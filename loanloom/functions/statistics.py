@@ -55,7 +55,7 @@ def correlation(x: str, y: str) -> str:
 
 def kolmogorov_tail(x: str) -> str:
     """Upper tail of the limiting Kolmogorov distribution. Below 0.2 it is 1 to twelve decimals."""
-    series = f"aggregate(sequence(1, 40), 0D, (s, k) -> s - 2 * pow(-1, k) * exp(-2 * pow(k * ({x}), 2)))"
+    series = f"aggregate(sequence(1, 40), 0D, (_s, _k) -> _s - 2 * pow(-1, _k) * exp(-2 * pow(_k * ({x}), 2)))"
     return f"if({x} < 0.2D, 1D, {series})"
 
 
@@ -64,13 +64,13 @@ def _log_factorial(a: str) -> str:
     z = f"({a} + 10)"
     stirling = f"({z} + 0.5D) * ln({z}) - {z} + {literal(math.log(math.tau) / 2)}"
     correction = f"1 / (12 * {z}) - 1 / (360 * pow({z}, 3)) + 1 / (1260 * pow({z}, 5))"
-    return f"aggregate(sequence(1, 10), {stirling} + {correction}, (s, k) -> s - ln({a} + k))"
+    return f"aggregate(sequence(1, 10), {stirling} + {correction}, (_s, _k) -> _s - ln({a} + _k))"
 
 
 def chi_square_tail(statistic: str, degrees: str) -> str:
     """Upper tail of the chi-square distribution to about nine decimals, from the incomplete gamma series."""
     a, x = f"(({degrees}) / 2D)", f"(({statistic}) / 2D)"
-    series = f"aggregate(sequence(int(20 * sqrt({a})) + 200, 1), 1D, (s, k) -> 1 + s * {x} / ({a} + k))"
+    series = f"aggregate(sequence(int(20 * sqrt({a})) + 200, 1), 1D, (_s, _k) -> 1 + _s * {x} / ({a} + _k))"
     lower = f"exp({a} * ln({x}) - {x} - {_log_factorial(a)}) * {series}"
     far_out = f"{x} > {a} + 10 * sqrt({a}) + 40"
     return f"CASE WHEN {x} <= 0 THEN 1D WHEN {far_out} THEN 0D WHEN {x} > 0 THEN greatest(0D, 1 - {lower}) END"

@@ -21,7 +21,7 @@ from loanloom.sources.storage import shared_folder
 
 Block = dict[str, np.ndarray]
 
-ROWS_PER_BLOCK = 2_048
+ROWS_PER_BLOCK = 4_096
 SUMS_PER_REDUCER = 32
 UPDATES_PER_CHECKPOINT = 10
 

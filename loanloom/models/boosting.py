@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanloom.arrays import to_matrix
 from loanloom.models.base import Classifier, Fit, Learner, Predictor, sigmoid
-from loanloom.models.blocks import Block, Blocks
+from loanloom.models.blocks import ROWS_PER_BLOCK, Block, Blocks
 from loanloom.models.trees import Trees, add_leaves, find_leaves
 from loanloom.operators.quantiles import even_levels, order_statistics, rank_at
 
@@ -31,7 +32,9 @@ MIN_LEAF_CURVATURE = 1.0
 TREES_PER_UPDATE = 6
 
 # Gradients are counted in whole units of this size, so their sums do not depend on how rows are partitioned.
-UNIT = 2.0**-16
+# A block's sums of gradient and curvature then fit side by side into one double, the curvature in the low bits.
+UNIT = 2.0**-14
+CURVATURE_BITS = int(ROWS_PER_BLOCK / UNIT / 4).bit_length()
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class BoostedClassifier(Classifier):
 
     def predictor(self) -> Predictor:
         prior, trees = self.prior, self.trees
-        return lambda features: sigmoid(prior + add_leaves(trees, features))
+        return lambda features: sigmoid(prior + add_leaves(features.T.copy(), trees.feature, trees.threshold, trees.value))
 
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         return {"prior": self.prior, "trees": {name: array.tolist() for name, array in self.trees._asdict().items()}}
@@ -126,7 +129,7 @@ class _Grower:
         self.cut_feature = np.append(np.repeat(np.arange(len(cuts)), sizes), 0)
         self.cut_bin = np.concatenate([*map(np.arange, sizes), [BINS]]).astype(np.uint8)
         self.cut_value = np.concatenate([*cuts, [np.finfo(float).max]])
-        self.last_of_feature = np.repeat(np.cumsum(sizes) - 1, sizes)
+        self.last_of_feature = np.append(np.repeat(np.cumsum(sizes) - 1, sizes), -1)
 
         self.split = np.full((len(learners), self.n_trees, 2**self.depth - 1), -1)
         self.value, self.cover = np.zeros((2, len(learners), self.n_trees, 2**self.depth))
@@ -146,35 +149,33 @@ class _Grower:
             requests = [self._request(*front) for front in growing]
             sums = blocks.total(partial(_histograms, self._finished(cached, begun), requests, self.priors, self.cut_bin))
             ends = np.cumsum([len(models) * 2**level for models, _, level in growing])
-            for front, histogram in zip(growing, np.split(sums * UNIT, ends[:-1], axis=2)):
+            for front, histogram in zip(growing, np.split(sums, ends[:-1], axis=1)):
                 self._choose_splits(histogram, *front)
 
     def _finished(self, start: int, end: int) -> tuple[np.ndarray, ...]:
         """Those of the trees from ``start`` to ``end`` that have leaf values in some model."""
         trees = start + np.flatnonzero(self.value[:, start:end].any(axis=(0, 2)))
-        split = self.split[:, trees].reshape(-1, 2**self.depth - 1)
-        return self.cut_feature[split], self.cut_bin[split], np.ascontiguousarray(self.value[:, trees])
+        return self.cut_feature[self.split[:, trees]], self.cut_bin[self.split[:, trees]], self.value[:, trees]
 
     def _request(self, models: np.ndarray, tree: int, level: int) -> tuple[np.ndarray, ...]:
         split = self.split[models, tree, : 2**level - 1]
         return models, self.cut_feature[split], self.cut_bin[split], self.salts[models, tree], self.row_shares[models]
 
     def _choose_splits(self, histogram: np.ndarray, models: np.ndarray, tree: int, level: int) -> None:
-        """Give every node of a level its best split. The histogram is indexed by derivative, cut and node."""
-        node_total, bins = histogram[:, -1:], histogram[:, :-1]
-        through = bins.cumsum(axis=1)
-        right = np.zeros_like(histogram)
-        right[:, :-1] = through[:, self.last_of_feature] - through + bins
-        left = node_total - right
-        merit = left[0] ** 2 / (left[1] + LEAF_PENALTY) + right[0] ** 2 / (right[1] + LEAF_PENALTY)
-        offered = self.columns[models, tree].T[self.cut_feature].repeat(2**level, axis=1)
-        useful = offered & (np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE) & (merit > merit[-1])
-        best = np.where(useful.any(axis=0), np.where(useful, merit, -1).argmax(axis=0), -1)
+        """Give every node of a level its best split. The histogram is indexed by derivative, node and cut."""
+        through = histogram.cumsum(axis=2)
+        right = through.take(self.last_of_feature, axis=2) - through + histogram
+        right[:, :, -1] = 0
+        left = histogram[:, :, -1:] - right
+        merit = sum(gradient**2 / (curvature + LEAF_PENALTY / UNIT) for gradient, curvature in (left, right))
+        allowed = self.columns[models, tree].take(self.cut_feature, axis=1).repeat(2**level, axis=0)
+        allowed &= (np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE / UNIT) & (merit > merit[:, -1:])
+        best = np.where(allowed.any(axis=1), (merit * allowed).argmax(axis=1), -1)
         self.split[models, tree, 2**level - 1 : 2 ** (level + 1) - 1] = best.reshape(len(models), -1)
 
         # The leaves of a shallower model sit at the left end of their subtrees.
         ending = self.depths[models] == level + 1
-        children = np.stack([side[:, best, np.arange(len(best))] for side in (left, right)], axis=2)
+        children = np.stack([side[:, np.arange(len(best)), best] for side in (left, right)], axis=2) * UNIT
         gradient, curvature = children.reshape(2, len(models), -1)[:, ending]
         leaves = models[ending], tree, slice(None, None, 2 ** (self.depth - level - 1))
         self.value[leaves] = self.rates[models[ending], None] * gradient / (curvature + LEAF_PENALTY)
@@ -194,40 +195,48 @@ def _tree_draws(learner: Boosting, n_features: int) -> tuple[np.ndarray, np.ndar
 
 
 def _to_bins(cuts: list[np.ndarray], block: Block) -> Block:
-    """Replace each value by the number of cuts below it, and start every model's tree output at 0."""
-    bins = np.column_stack([np.searchsorted(*pair) for pair in zip(cuts, block.pop("features").T)])
-    return block | {"bins": bins.astype(np.uint8), "output": np.zeros(block["picks"].shape)}
+    """Replace each value by the number of cuts below it, and start every model's tree output at 0. Rows run across."""
+    bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, block.pop("features").T)], np.uint8)
+    picks = np.asfortranarray(block["picks"])
+    return block | {"bins": bins, "picks": picks, "output": np.zeros(picks.T.shape)}
 
 
 def _add_trees(trees: tuple[np.ndarray, ...], block: Block) -> Block:
-    feature, threshold, value = trees
-    leaves = find_leaves(block["bins"], feature, threshold).reshape(len(block["bins"]), *value.shape[:2])
-    return block | {"output": block["output"] + value.take(leaves).sum(axis=2)}
+    return block | {"output": block["output"] + [add_leaves(block["bins"], *of_model) for of_model in zip(*trees)]}
 
 
 def _histograms(
     new_trees: tuple, requests: Sequence[tuple], priors: np.ndarray, cut_bin: np.ndarray, blocks: Iterable[Block]
 ) -> np.ndarray:
-    """Sums of gradient and curvature for every growing node: in the bin above each cut, and lastly in the node.
-
-    The two derivatives travel as one complex number, which halves the scattered additions.
-    """
+    """Sums of gradient and curvature for every growing node: in the bin above each cut, and lastly in the node."""
     starts = np.cumsum([0, *(len(feature) + feature.size for _, feature, *_ in requests)])
-    n_nodes, first_cuts = starts[-1], np.flatnonzero(cut_bin == 0)
-    sums = np.zeros(len(cut_bin) * n_nodes, complex)
+    sums = np.zeros((2, starts[-1], len(cut_bin)), np.int64)
     for block in blocks:
-        bins, row_keys = block["bins"], block["row_key"].view(np.uint64)[:, None]
-        p = sigmoid(priors + _add_trees(new_trees, block)["output"])
-        derivatives = block["picks"] * (np.rint((block["label"][:, None] - p) / UNIT) + 1j * np.rint(p * (1 - p) / UNIT))
-        nodes, weights = [], []
-        for start, (models, feature, threshold, salts, shares) in zip(starts, requests):
-            nodes.append(start + find_leaves(bins, feature, threshold))
-            weights.append(derivatives.take(models, axis=1) * (row_keys * salts <= shares * 2.0**64))
-        nodes, weights = np.hstack(nodes), np.hstack(weights)
-        np.add.at(sums[-n_nodes:], nodes.ravel(), weights.ravel())
-        for first_cut, column in zip(first_cuts, bins.T):
-            rows = np.flatnonzero(column)
-            cells = nodes[rows] + ((first_cut - 1 + column[rows]) * n_nodes)[:, None]
-            np.add.at(sums, cells.ravel(), weights[rows].ravel())
-    parts = np.stack([sums.real, sums.imag]).reshape(2, len(cut_bin), n_nodes)
-    return parts.astype(np.int32) if np.abs(parts).max() < 2**31 else parts
+        p = sigmoid(priors[:, None] + _add_trees(new_trees, block)["output"])
+        gradient, curvature = np.rint((block["label"] - p) / UNIT), np.rint(p * (1 - p) / UNIT)
+        derivatives = block["picks"].T * (gradient * 2**CURVATURE_BITS + curvature)
+        for (start, end), (models, feature, threshold, salts, shares) in zip(pairwise(starts), requests):
+            draws = salts[:, None] * block["row_key"].view(np.uint64) >> 32
+            weights = derivatives[models] * (draws < (shares[:, None] * 2**32).astype(np.uint64))
+            packed = _sum_by_bin(block["bins"], feature, threshold, weights, cut_bin)
+            sums[0, start:end] += packed >> CURVATURE_BITS
+            sums[1, start:end] += packed & (2**CURVATURE_BITS - 1)
+    return sums.astype(np.int32) if max(sums.max(), -sums.min()) < 2**31 else sums
+
+
+def _sum_by_bin(
+    bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray, weights: np.ndarray, cut_bin: np.ndarray
+) -> np.ndarray:
+    """Add up each tree's weights by leaf and bin. Lowest bins are not needed, which spares most rows of a dummy."""
+    n_leaves = feature.size + len(feature)
+    leaves = find_leaves(bins, feature, threshold) + np.arange(0, n_leaves, feature.shape[1] + 1)[:, None]
+    sums = np.empty((len(cut_bin), n_leaves))
+    sums[-1] = np.bincount(leaves.ravel(), weights.ravel(), n_leaves)
+    # With a row's trees next to each other, consecutive additions go to different cells and do not wait in line.
+    leaves, weights = leaves.T.copy(), weights.T.copy()
+    for (first, end), column in zip(pairwise([*np.flatnonzero(cut_bin == 0), len(cut_bin) - 1]), bins):
+        rows = np.flatnonzero(column) if 2 * np.count_nonzero(column) < len(column) else slice(None)
+        cells = leaves[rows] + column[rows, None].astype(np.intp) * n_leaves
+        by_bin = np.bincount(cells.ravel(), weights[rows].ravel(), (end - first + 1) * n_leaves)
+        sums[first:end] = by_bin.reshape(-1, n_leaves)[1:]
+    return sums.T.astype(np.int64, order="C")

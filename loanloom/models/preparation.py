@@ -130,7 +130,7 @@ class Preparation:
             return fills, bounds, {}
         if (self.outlier_treatment, self.scaling_method) == ("cap", "minmax"):
             # Capped values run exactly from bound to bound.
-            return fills, bounds, {column: (low, high - low) for column, (low, high) in bounds.items() if low < high}
+            return fills, bounds, {column: [low, high - low] for column, (low, high) in bounds.items() if low < high}
         treated = cleaning.fill_missing(train, fills).where(self.training_rows(bounds))
         if self.outlier_treatment == "cap":
             treated = cleaning.cap_outliers(treated, bounds)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-CELLS_AT_ONCE = 65_536
+TESTS_AT_ONCE = 2**18
 
 
 class Trees(NamedTuple):
@@ -23,21 +23,31 @@ class Trees(NamedTuple):
     cover: np.ndarray
 
 
-def find_leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches in each tree, with the leaves numbered through all trees."""
-    n_trees, inner_nodes = feature.shape
-    row_starts, tree_starts = np.arange(len(x))[:, None] * x.shape[1], np.arange(n_trees) * inner_nodes
-    node = np.zeros((len(x), n_trees), np.intp)
-    for _ in range(inner_nodes.bit_length()):
-        at = node + tree_starts
-        node += node + 1 + (x.take(feature.take(at) + row_starts) > threshold.take(at))
-    return node + (np.arange(n_trees) * (inner_nodes + 1) - inner_nodes)
-
+def find_leaves(columns: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    """For each tree and row, the leaf that the row reaches. ``columns`` holds the rows' values feature by feature.
 
-def add_leaves(trees: Trees, x: np.ndarray) -> np.ndarray:
+    All nodes are tested and the leaves are knocked out in pairs, which is faster than following each row's path.
+    """
+    n_trees, inner_nodes = feature.shape
+    leaves = np.empty((n_trees, columns.shape[1]), np.uint8)
+    trees_at_once = max(1, TESTS_AT_ONCE // (1 + inner_nodes * columns.shape[1]))
+    for start in range(0, n_trees, trees_at_once):
+        some = slice(start, start + trees_at_once)
+        turns_right = (columns[feature[some]] > threshold[some, :, None]).view(np.uint8)
+        leaf = np.arange(inner_nodes + 1).astype(np.uint8)[None, :, None]
+        while (width := leaf.shape[1] // 2) > 0:
+            left, right = leaf[:, ::2], leaf[:, 1::2]
+            leaf = left + turns_right[:, width - 1 : 2 * width - 1] * (right - left)
+        leaves[some] = leaf[:, 0]
+    return leaves
+
+
+def add_leaves(columns: np.ndarray, feature: np.ndarray, threshold: np.ndarray, value: np.ndarray) -> np.ndarray:
     """Each row's sum of leaf values."""
-    parts = np.array_split(x, 1 + len(x) * len(trees.value) // CELLS_AT_ONCE)
-    return np.concatenate([trees.value.take(find_leaves(part, *trees[:2])).sum(axis=1) for part in parts])
+    total = np.zeros(columns.shape[1])
+    for values, leaves in zip(value, find_leaves(columns, feature, threshold)):
+        total += values.take(leaves)
+    return total
 
 
 def mean_output(trees: Trees) -> float:

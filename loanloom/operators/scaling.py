@@ -31,7 +31,7 @@ def fit_scales(df: DataFrame, columns: Sequence[str], method: str) -> Scales:
         found = [(column, median, upper - lower) for column, (lower, median, upper) in quartiles.items()]
     else:
         found = long_numbers(df, columns).groupBy("feature").agg(*exprs(*_SHIFT_AND_DIVISOR[method])).collect()
-    return {column: (shift, divisor) for column, shift, divisor in found if divisor}
+    return {column: [shift, divisor] for column, shift, divisor in found if divisor}
 
 
 def scaled(column: str, scales: Scales) -> str:

@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 
 from loanloom.execution import local_table
+from loanloom.roles import ColumnRoles
 from loanloom.sources.schemas import TABLES, ddl
 
 SCORES = "model_name string, loan_id string, default_probability double, default_flag int"
+ABC = ColumnRoles(numerical=("a", "b", "c"), categorical=("kind",))
 
 
 def table(spark, name, *rows):
@@ -77,3 +79,35 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(_plain_rows(actual), _plain_rows(expected)):
         different = {name: pair for name, *pair in zip(actual.column_names, got, wanted) if not _same(*pair)}
         assert not different, got
+
+
+def made_up_loans(spark, n, seed=0, default_share=0.25):
+    """Loans with features a, b, c and kind. Defaults depend on a, and on b and kind together; c is noise."""
+    chance = np.random.default_rng(seed)
+    a, b, c = chance.normal(size=(3, n)).round(3)
+    kind = chance.choice(["x", "y", "z"], n)
+    risk = 1.5 * a + 2 * (b > 0) * (kind == "x") + chance.logistic(size=n)
+    label = (risk > np.quantile(risk, 1 - default_share)).astype(int)
+    rows = zip((f"L{index:05d}" for index in range(n)), a.tolist(), b.tolist(), c.tolist(), kind.tolist(), label.tolist())
+    return local_table(spark, rows, "loan_id string, a double, b double, c double, kind string, default_flag int")
+
+
+def examples_table(spark, features, labels, folds=3):
+    """Arrays as the examples that learners read."""
+    rows = local_table(
+        spark, zip(range(len(labels)), labels.tolist(), features.tolist()), "id bigint, label int, features array<double>"
+    )
+    return rows.selectExpr("id", "xxhash64(id) AS row_key", f"int(id % {folds}) AS fold", "label", "features").coalesce(2)
+
+
+def solve_logistic(x, y, c_value, balanced=False, penalize_intercept=False):
+    """Intercept and coefficients by many damped Newton steps on one machine."""
+    design = np.column_stack([np.ones(len(x)), x])
+    weights = c_value * (len(y) / (2 * np.bincount(y))[y] if balanced else np.ones(len(y)))
+    penalty = np.diag([float(penalize_intercept)] + [1.0] * x.shape[1])
+    beta = np.zeros(design.shape[1])
+    for _ in range(100):
+        p = (1 + np.tanh(design @ beta / 2)) / 2
+        hessian = (design.T * weights * p * (1 - p)) @ design + penalty
+        beta -= np.linalg.solve(hessian, design.T @ (weights * (p - y)) + penalty @ beta) / 2
+    return beta
