@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -40,6 +41,11 @@ def pin(df: DataFrame) -> DataFrame:
     return checkpoint(df)
 
 
+def has_at_most(df: DataFrame, n_rows: int) -> bool:
+    """Whether a table has no more rows than this. Of a large scan, only the first partitions are read."""
+    return not df.select().offset(n_rows).take(1)
+
+
 def fetch(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that becomes part of a model or a schema; more than ``limit`` are refused, never cut."""
     rows = df.take(limit + 1)
@@ -62,6 +68,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def share_cores(df: DataFrame, jobs: int) -> DataFrame:
+    """Merge the partitions of a small table that so many concurrent jobs read, as together they fill the cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    share = math.ceil(cores / min(jobs, MAX_CONCURRENT_JOBS))
+    return df.coalesce(share) if df.rdd.getNumPartitions() <= cores else df
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run functions that each launch Spark jobs at the same time, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -10,14 +10,16 @@ def parse_document(text: str) -> str:
 
     Spark stops reading after the first value. Putting a mark behind the text exposes whatever else follows it.
     """
-    return f"""try_parse_json('{{"document":' || {text} || ',"{_END_MARK}":true}}')"""
+    return f"""try_parse_json('[' || {text} || ',"{_END_MARK}"]')"""
 
 
-def document_as(parsed: str, data_type: str) -> str:
-    """A parsed document as the given type; null unless the text was one complete JSON value of that shape."""
-    members = f"map_keys(try_cast({parsed} AS map<string, variant>))"
-    document = f"try_variant_get({parsed}, '$.document', '{data_type}')"
-    return f"if({members} = array('document', '{_END_MARK}'), {document}, NULL)"
+def document_as(parsed: str, data_type: str, path: str = "") -> str:
+    """A parsed document, or its member at a path like ``.name``, as the given type.
+
+    It is null unless the text was one complete JSON value with that shape.
+    """
+    complete = f"try_variant_get({parsed}, '$[1]', 'string') = '{_END_MARK}' AND try_variant_get({parsed}, '$[2]') IS NULL"
+    return f"if({complete}, try_variant_get({parsed}, '$[0]{path}', '{data_type}'), NULL)"
 
 
 def json_absent(value: str) -> str:

@@ -53,6 +53,12 @@ def correlation(x: str, y: str) -> str:
     return f"if(min({x}) < max({x}) AND min({y}) < max({y}), {clip(r, '-1D', '1D')}, NULL)"
 
 
+def quantile_sketch(x: str, points: int, accuracy: int) -> str:
+    """An aggregate for the medians of so many equally large parts of the values, each within 1 / accuracy in rank."""
+    levels = [(point + 0.5) / points for point in range(points)]
+    return f"percentile_approx({x}, from_json('{levels}', 'array<double>'), {accuracy})"
+
+
 def kolmogorov_tail(x: str) -> str:
     """Upper tail of the limiting Kolmogorov distribution. Below 0.2 it is 1 to twelve decimals."""
     series = f"aggregate(sequence(1, 40), 0D, (_s, _k) -> _s - 2 * pow(-1, _k) * exp(-2 * pow(_k * ({x}), 2)))"

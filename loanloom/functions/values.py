@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 from loanloom.functions.sql import ident
 
@@ -18,6 +18,12 @@ def finite(x: str) -> str:
     return f"if(abs(double({x})) < double('inf'), double({x}), NULL)"
 
 
+def as_number(field: StructField) -> str:
+    """A column as a finite double or null. Whole numbers skip the test, which keeps wide projections small."""
+    column = ident(field.name)
+    return f"double({column})" if isinstance(field.dataType, IntegralType) else finite(column)
+
+
 def is_missing(field: StructField) -> str:
     """Whether the column is null or, being a floating-point number, not finite."""
     column = ident(field.name)

@@ -32,7 +32,7 @@ def decide_requests(model: Transformer, requests: DataFrame, output: str) -> Dat
     rejected = checked.where("size(faults) > 0").drop("applications")
     stored, _ = concurrently(
         requests.sparkSession,
-        lambda: publish_table(decided, f"{output}/decisions"),
-        lambda: set_aside(rejected, f"{output}/rejected", "faulty requests"),
+        lambda: publish_table(decided.distinct(), f"{output}/decisions"),
+        lambda: set_aside(rejected.distinct(), f"{output}/rejected", "faulty requests"),
     )
     return stored

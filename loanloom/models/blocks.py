@@ -6,9 +6,11 @@ a pass needs no query planning, and DataFrames have no tree-shaped reduction.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ Block = dict[str, np.ndarray]
 
 ROWS_PER_BLOCK = 4_096
 SUMS_PER_REDUCER = 32
-UPDATES_PER_CHECKPOINT = 10
+UPDATES_PER_CHECKPOINT = 4
+OBJECTS_OF_IMPORTED_MODULES = 10_000
 
 
 class Blocks:
@@ -56,7 +59,7 @@ class Blocks:
 
     def total(self, summarise: Callable[[Iterable[Block]], np.ndarray]) -> np.ndarray:
         """One pass: summarise each partition's blocks into an array, and add up the arrays."""
-        sums = self._cached[-1].mapPartitions(lambda blocks: [summarise(blocks)])
+        sums = self._cached[-1].mapPartitions(partial(_run_task, summarise))
         result = sums.treeReduce(lambda left, right: np.add(left, right, dtype=float), self._tree_depth)
         self._release(keep=1)
         return np.asarray(result, float)
@@ -81,6 +84,13 @@ class Blocks:
             self._cached.pop(0).unpersist()
 
 
+def _run_task(summarise: Callable[[Iterable[Block]], np.ndarray], blocks: Iterable[Block]) -> list[np.ndarray]:
+    # Spark collects garbage after every Python task. Walking all imported modules would take longer than a pass.
+    if gc.get_freeze_count() < OBJECTS_OF_IMPORTED_MODULES:
+        gc.freeze()
+    return [summarise(blocks)]
+
+
 def _as_block(batch: pa.RecordBatch) -> Block:
     columns = zip(batch.schema.names, batch.columns)
     return {name: to_matrix(values) if pa.types.is_list(values.type) else np.asarray(values) for name, values in columns}

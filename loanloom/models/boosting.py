@@ -1,13 +1,14 @@
-"""Gradient-boosted trees whose folds and settings all share the same passes over the data.
+"""Gradient-boosted trees, grown from histograms that Spark sums over the partitions.
 
-MLlib's ``GBTClassifier`` runs one Spark job per level, tree, fold and setting: about 50,000 for the standard search.
-Here a pass sums gradient histograms for every model at once, and trees overlap: while one gets its last level, the
-next ones get their upper levels. The standard search then takes about 300 passes. The price is that upper splits
-see gradients that are a few trees old; last splits and leaf values are always up to date.
+MLlib's ``GBTClassifier`` runs one Spark job per level, tree, fold and setting: about 45,000 for the standard search.
+Here all folds of a setting share each pass, and trees overlap: while one gets its last level, the next ones get
+their upper levels. The standard search then is four concurrent series of about 300 passes. The price is that upper
+splits see gradients that are a few trees old; last splits and leaf values are always up to date.
 """
 
 from __future__ import annotations
 
+from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.arrays import to_matrix
+from loanloom.execution import concurrently, share_cores
 from loanloom.models.base import Classifier, Fit, Learner, Predictor, sigmoid
 from loanloom.models.blocks import ROWS_PER_BLOCK, Block, Blocks
 from loanloom.models.trees import Trees, add_leaves, find_leaves
@@ -29,7 +31,7 @@ BINS = 32
 MAX_DEPTH = 8
 LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
-TREES_PER_UPDATE = 6
+TREES_PER_UPDATE = 20
 
 # Gradients are counted in whole units of this size, so their sums do not depend on how rows are partitioned.
 # A block's sums of gradient and curvature then fit side by side into one double, the curvature in the low bits.
@@ -91,16 +93,14 @@ class Boosting(Learner):
 
     @classmethod
     def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[BoostedClassifier]:
-        # Fits that differ only in their number of trees are beginnings of one model.
-        most_trees = max(fit.learner.n_trees for fit in fits)
-        longest = [Fit(replace(fit.learner, n_trees=most_trees), fit.rows) for fit in fits]
-        models = list(dict.fromkeys(longest))
-        cuts = _candidate_cuts(examples)
-        subsets = [model.rows for model in models]
-        with Blocks(examples, ["row_key", "label", "features"], subsets, partial(_to_bins, cuts)) as blocks:
-            grower = _Grower([model.learner for model in models], cuts, blocks.class_sizes())
-            grower.grow(blocks)
-        return [grower.classifier(models.index(model), fit.learner.n_trees) for fit, model in zip(fits, longest)]
+        # Settings that differ only in their number of trees are beginnings of one model, and grow as one family.
+        families = defaultdict(list)
+        for fit in fits:
+            families[replace(fit.learner, n_trees=1)].append(fit)
+        cuts, shared = _candidate_cuts(examples), share_cores(examples, len(families))
+        growing = [partial(_fit_family, shared, cuts, family) for family in families.values()]
+        grown = ChainMap(*concurrently(examples.sparkSession, *growing))
+        return [grown[fit] for fit in fits]
 
 
 def _candidate_cuts(examples: DataFrame) -> list[np.ndarray]:
@@ -112,16 +112,20 @@ def _candidate_cuts(examples: DataFrame) -> list[np.ndarray]:
     return [np.unique([row.picks[0], *(x for x in row.picks if x < row.picks[-1])]) for row in sorted(found)]
 
 
+def _fit_family(examples: DataFrame, cuts: list[np.ndarray], fits: Sequence[Fit]) -> dict[Fit, BoostedClassifier]:
+    longest = max((fit.learner for fit in fits), key=lambda learner: learner.n_trees)
+    subsets = list(dict.fromkeys(fit.rows for fit in fits))
+    with Blocks(examples, ["row_key", "label", "features"], subsets, partial(_to_bins, cuts)) as blocks:
+        grower = _Grower(longest, cuts, blocks.class_sizes())
+        grower.grow(blocks)
+    return {fit: grower.classifier(subsets.index(fit.rows), fit.learner.n_trees) for fit in fits}
+
+
 class _Grower:
-    """Chooses splits from summed histograms. Tree arrays are indexed by model, tree and node."""
-
-    def __init__(self, learners: Sequence[Boosting], cuts: list[np.ndarray], class_sizes: np.ndarray) -> None:
-        self.n_trees = learners[0].n_trees
-        self.depths = np.array([learner.max_depth for learner in learners])
-        self.depth = int(self.depths.max())
-        self.stride = 1 if all(learner.overlap for learner in learners) else self.depth
-        self.rates = np.array([learner.learning_rate for learner in learners])
-        self.row_shares = np.array([learner.row_share for learner in learners])
+    """Chooses splits from summed histograms, for a model per subset. Arrays are indexed by model, tree and node."""
+
+    def __init__(self, learner: Boosting, cuts: list[np.ndarray], class_sizes: np.ndarray) -> None:
+        self.learner = learner
         self.priors = np.log(np.maximum(class_sizes[:, 1], 0.5) / np.maximum(class_sizes[:, 0], 0.5))
 
         # Every candidate split, feature by feature, and last of all the choice not to split.
@@ -131,67 +135,58 @@ class _Grower:
         self.cut_value = np.concatenate([*cuts, [np.finfo(float).max]])
         self.last_of_feature = np.append(np.repeat(np.cumsum(sizes) - 1, sizes), -1)
 
-        self.split = np.full((len(learners), self.n_trees, 2**self.depth - 1), -1)
-        self.value, self.cover = np.zeros((2, len(learners), self.n_trees, 2**self.depth))
-        self.salts, self.columns = map(np.array, zip(*(_tree_draws(learner, len(cuts)) for learner in learners)))
+        self.split = np.full((len(class_sizes), learner.n_trees, 2**learner.max_depth - 1), -1)
+        self.value, self.cover = np.zeros((2, len(class_sizes), learner.n_trees, 2**learner.max_depth))
+
+        # For each tree, the odd number that hashes row keys into its sample, and the features it may use.
+        for_rows, for_columns = np.random.default_rng(learner.seed).spawn(2)
+        self.salts = for_rows.integers(2**64, size=learner.n_trees, dtype=np.uint64) | np.uint64(1)
+        places = for_columns.random((learner.n_trees, len(cuts))).argsort(axis=1)
+        self.columns = places < max(1, round(learner.column_share * len(cuts)))
 
     def grow(self, blocks: Blocks) -> None:
         """Level l of tree t is decided in pass t * stride + l."""
-        cached = 0
-        for step in range((self.n_trees - 1) * self.stride + self.depth):
-            begun = min(step // self.stride + 1, self.n_trees)
-            growing = [(tree, step - tree * self.stride) for tree in range(cached, begun)]
-            growing = [(np.flatnonzero(self.depths > level), tree, level) for tree, level in growing if level < self.depth]
-            finished = begun - len(growing)
-            if finished - cached >= TREES_PER_UPDATE:
-                blocks.update(partial(_add_trees, self._finished(cached, finished)))
-                cached = finished
-            requests = [self._request(*front) for front in growing]
-            sums = blocks.total(partial(_histograms, self._finished(cached, begun), requests, self.priors, self.cut_bin))
-            ends = np.cumsum([len(models) * 2**level for models, _, level in growing])
-            for front, histogram in zip(growing, np.split(sums, ends[:-1], axis=1)):
-                self._choose_splits(histogram, *front)
-
-    def _finished(self, start: int, end: int) -> tuple[np.ndarray, ...]:
-        """Those of the trees from ``start`` to ``end`` that have leaf values in some model."""
-        trees = start + np.flatnonzero(self.value[:, start:end].any(axis=(0, 2)))
-        return self.cut_feature[self.split[:, trees]], self.cut_bin[self.split[:, trees]], self.value[:, trees]
-
-    def _request(self, models: np.ndarray, tree: int, level: int) -> tuple[np.ndarray, ...]:
-        split = self.split[models, tree, : 2**level - 1]
-        return models, self.cut_feature[split], self.cut_bin[split], self.salts[models, tree], self.row_shares[models]
-
-    def _choose_splits(self, histogram: np.ndarray, models: np.ndarray, tree: int, level: int) -> None:
+        n_trees, depth = self.learner.n_trees, self.learner.max_depth
+        stride, cached = 1 if self.learner.overlap else depth, 0
+        histograms = partial(_histograms, self.priors, self.cut_bin, self.learner.row_share)
+        for step in range((n_trees - 1) * stride + depth):
+            growing = {tree: level for tree in range(cached, n_trees) if 0 <= (level := step - tree * stride) < depth}
+            if min(growing) - cached >= TREES_PER_UPDATE:
+                blocks.update(partial(_add_trees, self._finished(slice(cached, min(growing)))))
+                cached = min(growing)
+            tops = [(*self._tests(self.split[:, t, : 2**level - 1]), self.salts[t]) for t, level in growing.items()]
+            sums = blocks.total(partial(histograms, self._finished(slice(cached, min(growing))), tops))
+            ends = np.cumsum([len(self.priors) * 2**level for level in growing.values()])
+            for (tree, level), histogram in zip(growing.items(), np.split(sums, ends[:-1], axis=1)):
+                self._choose_splits(histogram, tree, level)
+
+    def _tests(self, split: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.cut_feature[split], self.cut_bin[split]
+
+    def _finished(self, trees: slice) -> tuple[np.ndarray, ...]:
+        return *self._tests(self.split[:, trees]), self.value[:, trees]
+
+    def _choose_splits(self, histogram: np.ndarray, tree: int, level: int) -> None:
         """Give every node of a level its best split. The histogram is indexed by derivative, node and cut."""
         through = histogram.cumsum(axis=2)
         right = through.take(self.last_of_feature, axis=2) - through + histogram
         right[:, :, -1] = 0
         left = histogram[:, :, -1:] - right
         merit = sum(gradient**2 / (curvature + LEAF_PENALTY / UNIT) for gradient, curvature in (left, right))
-        allowed = self.columns[models, tree].take(self.cut_feature, axis=1).repeat(2**level, axis=0)
-        allowed &= (np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE / UNIT) & (merit > merit[:, -1:])
+        large_enough = np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE / UNIT
+        allowed = self.columns[tree, self.cut_feature] & large_enough & (merit > merit[:, -1:])
         best = np.where(allowed.any(axis=1), (merit * allowed).argmax(axis=1), -1)
-        self.split[models, tree, 2**level - 1 : 2 ** (level + 1) - 1] = best.reshape(len(models), -1)
-
-        # The leaves of a shallower model sit at the left end of their subtrees.
-        ending = self.depths[models] == level + 1
-        children = np.stack([side[:, np.arange(len(best)), best] for side in (left, right)], axis=2) * UNIT
-        gradient, curvature = children.reshape(2, len(models), -1)[:, ending]
-        leaves = models[ending], tree, slice(None, None, 2 ** (self.depth - level - 1))
-        self.value[leaves] = self.rates[models[ending], None] * gradient / (curvature + LEAF_PENALTY)
-        self.cover[leaves] = curvature
+        self.split[:, tree, 2**level - 1 : 2 ** (level + 1) - 1] = best.reshape(-1, 2**level)
+        if level + 1 == self.learner.max_depth:
+            children = np.stack([side[:, np.arange(len(best)), best] for side in (left, right)], axis=2)
+            gradient, curvature = children.reshape(2, len(self.priors), -1) * UNIT
+            self.value[:, tree] = self.learner.learning_rate * gradient / (curvature + LEAF_PENALTY)
+            self.cover[:, tree] = curvature
 
     def classifier(self, model: int, n_trees: int) -> BoostedClassifier:
         split, value, cover = (array[model, :n_trees] for array in (self.split, self.value, self.cover))
-        return BoostedClassifier(float(self.priors[model]), Trees(self.cut_feature[split], self.cut_value[split], value, cover))
-
-
-def _tree_draws(learner: Boosting, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each tree, the odd number that hashes row keys into its sample, and which features it may use."""
-    for_rows, for_columns = np.random.default_rng(learner.seed).spawn(2)
-    salts = for_rows.integers(2**64, size=learner.n_trees, dtype=np.uint64) | np.uint64(1)
-    places = for_columns.random((learner.n_trees, n_features)).argsort(axis=1)
-    return salts, places < max(1, round(learner.column_share * n_features))
+        trees = Trees(self.cut_feature[split], self.cut_value[split], value, cover)
+        return BoostedClassifier(float(self.priors[model]), trees)
 
 
 def _to_bins(cuts: list[np.ndarray], block: Block) -> Block:
@@ -206,37 +201,32 @@ def _add_trees(trees: tuple[np.ndarray, ...], block: Block) -> Block:
 
 
 def _histograms(
-    new_trees: tuple, requests: Sequence[tuple], priors: np.ndarray, cut_bin: np.ndarray, blocks: Iterable[Block]
+    priors: np.ndarray, cut_bin: np.ndarray, row_share: float, new_trees: tuple, tops: list, blocks: Iterable[Block]
 ) -> np.ndarray:
     """Sums of gradient and curvature for every growing node: in the bin above each cut, and lastly in the node."""
-    starts = np.cumsum([0, *(len(feature) + feature.size for _, feature, *_ in requests)])
-    sums = np.zeros((2, starts[-1], len(cut_bin)), np.int64)
+    # The lowest nodes of all growing trees are numbered through, tree by tree and then model by model.
+    widths = np.repeat([feature.shape[1] + 1 for feature, _, _ in tops], len(priors))
+    sums = np.zeros((2, widths.sum(), len(cut_bin)), np.int64)
     for block in blocks:
         p = sigmoid(priors[:, None] + _add_trees(new_trees, block)["output"])
         gradient, curvature = np.rint((block["label"] - p) / UNIT), np.rint(p * (1 - p) / UNIT)
         derivatives = block["picks"].T * (gradient * 2**CURVATURE_BITS + curvature)
-        for (start, end), (models, feature, threshold, salts, shares) in zip(pairwise(starts), requests):
-            draws = salts[:, None] * block["row_key"].view(np.uint64) >> 32
-            weights = derivatives[models] * (draws < (shares[:, None] * 2**32).astype(np.uint64))
-            packed = _sum_by_bin(block["bins"], feature, threshold, weights, cut_bin)
-            sums[0, start:end] += packed >> CURVATURE_BITS
-            sums[1, start:end] += packed & (2**CURVATURE_BITS - 1)
+        samples = [block["row_key"].view(np.uint64) * salt <= row_share * 2**64 for *_, salt in tops]
+        weights = np.vstack([derivatives * sampled for sampled in samples]).T.copy()
+        nodes = np.vstack([find_leaves(block["bins"], *tests) for *tests, _ in tops]).T.copy()
+        packed = _sum_by_bin(block["bins"], nodes + (widths.cumsum() - widths), weights, widths.sum(), cut_bin)
+        sums[0] += packed >> CURVATURE_BITS
+        sums[1] += packed & (2**CURVATURE_BITS - 1)
     return sums.astype(np.int32) if max(sums.max(), -sums.min()) < 2**31 else sums
 
 
-def _sum_by_bin(
-    bins: np.ndarray, feature: np.ndarray, threshold: np.ndarray, weights: np.ndarray, cut_bin: np.ndarray
-) -> np.ndarray:
-    """Add up each tree's weights by leaf and bin. Lowest bins are not needed, which spares most rows of a dummy."""
-    n_leaves = feature.size + len(feature)
-    leaves = find_leaves(bins, feature, threshold) + np.arange(0, n_leaves, feature.shape[1] + 1)[:, None]
-    sums = np.empty((len(cut_bin), n_leaves))
-    sums[-1] = np.bincount(leaves.ravel(), weights.ravel(), n_leaves)
-    # With a row's trees next to each other, consecutive additions go to different cells and do not wait in line.
-    leaves, weights = leaves.T.copy(), weights.T.copy()
+def _sum_by_bin(bins: np.ndarray, nodes: np.ndarray, weights: np.ndarray, n_nodes: int, cut_bin: np.ndarray) -> np.ndarray:
+    """Add up the weights by node and bin. Lowest bins are not needed, which spares most rows of a dummy."""
+    sums = np.empty((len(cut_bin), n_nodes))
+    sums[-1] = np.bincount(nodes.ravel(), weights.ravel(), n_nodes)
     for (first, end), column in zip(pairwise([*np.flatnonzero(cut_bin == 0), len(cut_bin) - 1]), bins):
-        rows = np.flatnonzero(column) if 2 * np.count_nonzero(column) < len(column) else slice(None)
-        cells = leaves[rows] + column[rows, None].astype(np.intp) * n_leaves
-        by_bin = np.bincount(cells.ravel(), weights[rows].ravel(), (end - first + 1) * n_leaves)
-        sums[first:end] = by_bin.reshape(-1, n_leaves)[1:]
+        rows = np.flatnonzero(column > 0) if 2 * np.count_nonzero(column) < len(column) else slice(None)
+        cells = nodes[rows] + column[rows, None].astype(np.intp) * n_nodes
+        by_bin = np.bincount(cells.ravel(), weights[rows].ravel(), (end - first + 1) * n_nodes)
+        sums[first:end] = by_bin.reshape(-1, n_nodes)[1:]
     return sums.T.astype(np.int64, order="C")

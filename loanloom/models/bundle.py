@@ -51,7 +51,7 @@ class ModelBundle(Transformer):
         """Each loan as the struct ``_loan``, next to its ``features``."""
         packed = loans.selectExpr("*", "struct(*) AS _loan")
         processed = self.preparation.transform(packed) if self.preparation else packed
-        return processed.selectExpr("_loan", f"{feature_array(self.feature_list, processed.columns)} AS features")
+        return processed.selectExpr("_loan", f"{feature_array(processed, self.feature_list)} AS features")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.classifier.score(self.assemble(dataset))

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from loanloom.execution import checkpoint
 from loanloom.functions.sql import array_of, ident, idents, literal
-from loanloom.functions.values import finite
+from loanloom.functions.values import as_number
 from loanloom.operators.cleaning import fit_fills
 from loanloom.operators.features import date_part_columns
 from loanloom.operators.sampling import random_positions
@@ -19,7 +19,7 @@ from loanloom.roles import ColumnRoles
 
 log = logging.getLogger(__name__)
 
-FEWEST_ROWS_PER_TASK = 4_000
+FEWEST_ROWS_PER_TASK = 1_000
 MOST_ROWS_PER_TASK = 500_000
 
 # Feature names in the model's order, each with the value that stands in for a missing one.
@@ -37,10 +37,11 @@ def fit_feature_list(train: DataFrame, columns: Sequence[str]) -> FeatureList:
     return {column: float(f"{mean or 0:.9g}") for column, mean in fit_fills(train, columns, "mean").items()}
 
 
-def feature_array(feature_list: FeatureList, available: Sequence[str]) -> str:
-    """SQL for the ``features`` of a row. A feature that is not among the available columns is 0."""
+def feature_array(df: DataFrame, feature_list: FeatureList) -> str:
+    """SQL for the ``features`` of a row. A feature that the table has no column for is 0."""
+    fields = {field.name: field for field in df.schema}
     return array_of(
-        f"coalesce({finite(ident(name))}, {literal(fill)})" if name in available else "0D"
+        f"coalesce({as_number(fields[name])}, {literal(fill)})" if name in fields else "0D"
         for name, fill in feature_list.items()
     )
 
@@ -68,7 +69,7 @@ def training_examples(
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
-    features = feature_array(feature_list, df.columns)
+    features = feature_array(df, feature_list)
     rows = roles.labelled(df).selectExpr(f"{ident(roles.key)} AS key", f"{roles.label} AS label", f"{features} AS features")
     examples = random_positions(rows, ["label"], "key", seed).selectExpr(
         "xxhash64(key) AS row_key", f"int(position % {folds}) AS fold", "* EXCEPT (key)"

@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.execution import concurrently
+from loanloom.execution import concurrently, share_cores
 from loanloom.functions.sql import idents
 from loanloom.models.base import Classifier, Fit, Learner
 
@@ -64,7 +64,7 @@ class _MLlibLearner(Learner):
 
     @classmethod
     def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[MLlibClassifier]:
-        vectors = _with_vector(examples)
+        vectors = _with_vector(share_cores(examples, len(fits)))
 
         def run(fit: Fit) -> MLlibClassifier:
             estimator = fit.learner.build()
@@ -105,5 +105,6 @@ class RandomForest(_MLlibLearner):
             maxDepth=self.max_depth,
             minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=self.seed,
         )

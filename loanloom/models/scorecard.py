@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from loanloom.execution import fetch, local_table
 from loanloom.functions.bins import edges_passed
-from loanloom.functions.sql import add_up, array_of, case, exprs, ident, literal, with_columns
+from loanloom.functions.sql import add_up, array_of, exprs, ident, literal, with_columns
 from loanloom.functions.values import finite, is_missing
 from loanloom.models.logistic import Logistic
 from loanloom.operators.encoding import CLASS_COUNTS, with_class_shares
@@ -30,6 +31,8 @@ POINTS_PER_HALVING = 20
 
 EVIDENCE_MODEL = Logistic(c_value=0.1, balanced=True)
 
+_ANYTHING_ELSE = object()
+
 _CARD_SCHEMA = (
     "bin_id bigint, feature string, bin_number int, kind string, lower_bound double, upper_bound double, "
     "category string, n_good bigint, n_bad bigint, woe double, coefficient double, points int"
@@ -44,37 +47,55 @@ class Bin(NamedTuple):
     upper_bound: float | None = None
     category: str | None = None
 
-    def matches(self, field: StructField | None) -> str:
-        """SQL for whether the column's value is in this bin; never null. An absent column matches only the base."""
-        if self.kind == BASE:
-            return "true"
-        if field and self.kind == "missing":
-            return is_missing(field)
-        if field and self.kind == "category" and isinstance(field.dataType, StringType):
-            return f"coalesce({ident(field.name)} = {literal(self.category)}, false)"
-        if field and self.kind == "range" and isinstance(field.dataType, NumericType):
-            value = finite(ident(field.name))
-            lower = -math.inf if self.lower_bound is None else self.lower_bound
-            upper = math.inf if self.upper_bound is None else self.upper_bound
-            if lower < upper:
-                return f"coalesce({value} >= {literal(lower)} AND {value} < {literal(upper)}, false)"
-        return "false"
+    def holds(self, value: object) -> bool:
+        """Whether a number, a text or None for a missing value is in this bin."""
+        if self.kind == "range" and isinstance(value, float):
+            above = self.lower_bound is None or self.lower_bound <= value
+            return above and (self.upper_bound is None or value < self.upper_bound)
+        if self.kind == "category" and isinstance(value, str):
+            return value == self.category
+        return self.kind == "missing" and value is None
+
+
+def _look_up(field: StructField | None, worth: Sequence[tuple[Bin, float]]) -> str:
+    """SQL for the total worth of the bins that hold a column's value; null if none does or the column is absent.
+
+    Values between two neighbouring bounds fare alike, so their totals are worked out beforehand and only searched.
+    """
+    if field is None:
+        return "NULL"
+    column = ident(field.name)
+    if isinstance(field.dataType, NumericType):
+        bounds = {bound for described, _ in worth for bound in (described.lower_bound, described.upper_bound)}
+        examples = [-sys.float_info.max, *sorted(filter(math.isfinite, bounds - {None}))]
+        position = edges_passed(column, examples[1:], inclusive=True)
+    else:
+        categories = {described.category for described, _ in worth if isinstance(field.dataType, StringType)}
+        examples = [_ANYTHING_ELSE, *sorted(categories - {None})]
+        position = f"int(array_position({array_of(map(literal, examples[1:]))}, {column}))" if examples[1:] else "0"
+    found = ([value for described, value in worth if described.holds(example)] for example in [*examples, None])
+    totals = array_of(literal(sum(values) if values else None) for values in found)
+    return f"get({totals}, if({is_missing(field)}, {len(examples)}, {position}))"
 
 
 def apply_scorecard(loans: DataFrame, card: DataFrame) -> DataFrame:
     """Add ``score``, the points of all matching rows of the card, and ``n_unmatched``, the features without any.
 
-    The card is compiled into one projection, so the loans are neither joined nor shuffled.
+    The card is compiled into a projection, so the loans are neither joined nor shuffled.
     """
+    base, by_feature = 0, defaultdict(list)
+    for feature, points, *described in fetch(card.select("feature", "points", *Bin._fields), MAX_BINS, "scorecard rows"):
+        if Bin(*described).kind == BASE:
+            base += points
+        else:
+            by_feature[feature].append((Bin(*described), points))
     fields = {field.name: field for field in loans.schema}
-    points, tests = [], defaultdict(list)
-    for feature, value, *described in fetch(card.select("feature", "points", *Bin._fields), MAX_BINS, "scorecard rows"):
-        match = Bin(*described).matches(fields.get(feature))
-        points.append(f"if({match}, {value}L, 0L)")
-        if Bin(*described).kind != BASE:
-            tests[feature].append(f"int({match})")
-    unmatched = add_up((f"int({add_up(matches)} = 0)" for matches in tests.values()), "0")
-    return with_columns(loans, {"score": add_up(points, "0L"), "n_unmatched": unmatched})
+    parts = {f"_points_{i}": _look_up(fields.get(feature), worth) for i, (feature, worth) in enumerate(by_feature.items())}
+    totals = {
+        "score": add_up([f"{base}L", *(f"coalesce({part}, 0L)" for part in parts)]),
+        "n_unmatched": add_up((f"int({part} IS NULL)" for part in parts), "0"),
+    }
+    return with_columns(with_columns(loans, parts), totals).drop(*parts)
 
 
 def build_scorecard(train: DataFrame, roles: ColumnRoles, bins: int = 10, learner: Logistic = EVIDENCE_MODEL) -> DataFrame:
@@ -86,7 +107,7 @@ def build_scorecard(train: DataFrame, roles: ColumnRoles, bins: int = 10, learne
     labelled = with_columns(roles.labelled(train), {column: f"string({ident(column)})" for column in roles.categorical})
     evidence = _weigh_bins(labelled, roles, _quantile_cuts(labelled, roles.numerical, bins))
     encoded = array_of(
-        case(((described.matches(labelled.schema[feature]), literal(woe)) for described, (*_, woe) in found), "0D")
+        _look_up(labelled.schema[feature], [(described, woe) for described, (*_, woe) in found])
         for feature, found in evidence.items()
     )
     model = learner.fit(labelled.selectExpr(f"{roles.label} AS label", f"{encoded} AS features"))

@@ -12,7 +12,7 @@ from loanloom.execution import concurrently, local_table, pin
 from loanloom.functions.bins import edges_passed
 from loanloom.functions.sql import add_up, exprs, ident, idents
 from loanloom.functions.statistics import population_std
-from loanloom.functions.values import finite
+from loanloom.functions.values import is_missing
 from loanloom.models.inputs import model_columns, training_examples
 from loanloom.models.mllib import RandomForest
 from loanloom.operators.cleaning import fit_fills
@@ -64,7 +64,7 @@ def rank_by_mutual_information(df: DataFrame, roles: ColumnRoles, k: int = SELEC
         df.sparkSession, lambda: column_quantiles(labelled, columns, even_levels(bins)[1:-1]), lambda: class_sizes(df, roles)
     )
     positions = {
-        column: f"if({finite(ident(column))} IS NULL, NULL, {edges_passed(ident(column), edges.get(column, []), False)})"
+        column: f"if({is_missing(df.schema[column])}, NULL, {edges_passed(ident(column), edges.get(column, []), False)})"
         for column in columns
     }
     binned = long_values(labelled, positions, "int", [f"{roles.label} AS label"]).groupBy("feature", "value")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.execution import pin
 from loanloom.functions.sql import add_up, array_of, exprs, ident, idents, literal, with_columns
-from loanloom.functions.values import clip, finite
+from loanloom.functions.values import as_number, clip, finite
 from loanloom.operators.joins import attach
 from loanloom.operators.quantiles import as_fraction, column_quantiles, order_statistics, quantiles
 from loanloom.operators.reshape import long_numbers
@@ -32,7 +32,7 @@ def fit_fills(df: DataFrame, columns: Sequence[str], strategy: str = "median") -
     if strategy == "median":
         found = {column: median for column, (median,) in column_quantiles(df, columns, [0.5]).items()}
     elif strategy == "mean":
-        values = df.selectExpr(f"posexplode({array_of(finite(ident(column)) for column in columns)})")
+        values = df.selectExpr(f"posexplode({array_of(as_number(df.schema[column]) for column in columns)})")
         found = {columns[index]: mean for index, mean in values.groupBy("pos").agg(*exprs("avg(col)")).collect()}
     else:
         raise ValueError(f"unknown impute strategy {strategy!r}: use 'median' or 'mean'")

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.execution import local_table, spread
-from loanloom.functions.sql import array_of, exprs, ident, literal
-from loanloom.functions.statistics import correlation
+from loanloom.functions.sql import array_of, exprs, ident
+from loanloom.functions.statistics import correlation, quantile_sketch
 from loanloom.functions.values import finite
 from loanloom.operators.joins import attach
 from loanloom.operators.ordering import running_totals
@@ -21,23 +21,22 @@ from loanloom.roles import ColumnRoles
 
 KENDALL_BINS = 500
 
-_PAIR = ["feature_a", "feature_b"]
-
-
-def _for_every_pair(columns: Sequence[str], results: DataFrame) -> DataFrame:
-    pairs = local_table(results.sparkSession, combinations(columns, 2), "feature_a string, feature_b string")
-    return pairs.join(results, _PAIR, "left").fillna(0, ["n_loans"])
+_COMPLETE = "x IS NOT NULL AND y IS NOT NULL"
 
 
 def _pair_rows(columns: Sequence[str], fields: str) -> str:
-    """SQL that turns a row into one per pair; ``{a}`` and ``{b}`` in ``fields`` are the pair's column positions."""
+    """SQL that turns a row into one per numbered ``pair``; ``{a}`` and ``{b}`` in ``fields`` are column positions."""
     if len(columns) < 2:
         raise ValueError("a correlation needs two numeric features")
-    rows = (
-        f"struct({literal(columns[a])} AS feature_a, {literal(columns[b])} AS feature_b, {fields.format(a=a, b=b)})"
-        for a, b in combinations(range(len(columns)), 2)
-    )
-    return f"inline({array_of(rows)})"
+    pairs = enumerate(combinations(range(len(columns)), 2))
+    return f"inline({array_of(f'struct({pair} AS pair, {fields.format(a=a, b=b)})' for pair, (a, b) in pairs)})"
+
+
+def _for_every_pair(columns: Sequence[str], results: DataFrame) -> DataFrame:
+    """The results under their features' names, including the pairs that have no rows."""
+    names = [(pair, *features) for pair, features in enumerate(combinations(columns, 2))]
+    pairs = local_table(results.sparkSession, names, "pair int, feature_a string, feature_b string")
+    return pairs.join(F.broadcast(results), "pair", "left").drop("pair").fillna(0, ["n_loans"])
 
 
 def pearson_and_spearman(df: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -49,7 +48,7 @@ def pearson_and_spearman(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     columns = sorted(roles.numerical)
     positions = range(len(columns))
     numbers = array_of(finite(ident(column)) for column in columns)
-    wide = spread(df.selectExpr(f"{ident(roles.key)} AS row_key", f"{numbers} AS numbers"))
+    wide = df.selectExpr(f"{ident(roles.key)} AS row_key", f"{numbers} AS numbers")
     cells = wide.selectExpr("*", "posexplode(numbers) AS (position, value)").where("value IS NOT NULL")
 
     steps = running_totals(cells, ["position"], "value", {f"n{i}": f"count(numbers[{i}])" for i in positions})
@@ -64,7 +63,7 @@ def pearson_and_spearman(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     measures = exprs(
         "count(*) AS n_loans", f"{correlation('x', 'y')} AS pearson", f"{correlation('x_rank', 'y_rank')} AS spearman"
     )
-    return _for_every_pair(columns, pairs.where("x IS NOT NULL AND y IS NOT NULL").groupBy(*_PAIR).agg(*measures))
+    return _for_every_pair(columns, pairs.where(_COMPLETE).groupBy("pair").agg(*measures))
 
 
 def kendall_tau(df: DataFrame, roles: ColumnRoles, bins: int = KENDALL_BINS) -> DataFrame:
@@ -74,25 +73,23 @@ def kendall_tau(df: DataFrame, roles: ColumnRoles, bins: int = KENDALL_BINS) ->
     most. Each quantile is a bin of its own, so a heavily repeated value never shares one.
     """
     columns = sorted(roles.numerical)
-    numbers = [finite(ident(column)) for column in columns]
-    sides = {f"{a}_{b}": f"if({numbers[b]} IS NULL, NULL, {numbers[a]})" for a, b in permutations(range(len(columns)), 2)}
-    paired = spread(df.select(*map(ident, columns))).selectExpr(*(f"{sql} AS x_{side}" for side, sql in sides.items()))
-    found = paired.approxQuantile(paired.columns, [step / bins for step in range(bins + 1)], 0.25 / bins)
-    bucketizer = Bucketizer(
-        splitsArray=[_isolating_splits(values) for values in found],
-        inputCols=paired.columns,
-        outputCols=[f"bin_{side}" for side in sides],
-        handleInvalid="keep",
-    )
-    cells = bucketizer.transform(paired).selectExpr(_pair_rows(columns, "int(bin_{a}_{b}) AS x, int(bin_{b}_{a}) AS y"))
-    grid = cells.where("x IS NOT NULL").groupBy(*_PAIR, "x", "y").count()
-    schema = "feature_a string, feature_b string, n_loans bigint, tau double"
-    return _for_every_pair(columns, grid.groupBy(*_PAIR).applyInPandas(_tau_of_grid, schema))
-
-
-def _isolating_splits(values: Sequence[float]) -> list[float]:
-    points = {0.0, *values}
-    return sorted({-math.inf, math.inf, *points, *(math.nextafter(point, math.inf) for point in points)})
+    wide = spread(df.selectExpr(*(f"{finite(ident(column))} AS value_{a}" for a, column in enumerate(columns))))
+    pairs = wide.selectExpr(_pair_rows(columns, "value_{a} AS x, value_{b} AS y")).where(_COMPLETE)
+    sketches = exprs(*(f"{quantile_sketch(axis, bins, 4 * bins)} AS {axis}" for axis in "xy"))
+    found = pairs.groupBy("pair").agg(*sketches).toArrow().to_pylist()
+    edges = {row["pair"]: {axis: np.unique(row[axis]) for axis in "xy"} for row in found}
+
+    def find_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cells = {axis: np.zeros(len(batch), np.int32) for axis in "xy"}
+            for pair, rows in batch.groupby("pair").indices.items():
+                for axis, quantiles in edges[pair].items():
+                    values = batch[axis].to_numpy()[rows]
+                    cells[axis][rows] = quantiles.searchsorted(values, "left") + quantiles.searchsorted(values, "right")
+            yield batch.assign(**cells)
+
+    grid = pairs.mapInPandas(find_cells, "pair int, x int, y int").groupBy("pair", "x", "y").count()
+    return _for_every_pair(columns, grid.groupBy("pair").applyInPandas(_tau_of_grid, "pair int, n_loans bigint, tau double"))
 
 
 def _tau_of_grid(pair: tuple, cells: pd.DataFrame) -> pd.DataFrame:

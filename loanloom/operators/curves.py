@@ -15,7 +15,7 @@ from loanloom.execution import checkpoint, pin
 from loanloom.functions.bins import edges_passed
 from loanloom.functions.risk import DEFAULT_THRESHOLD, is_probability
 from loanloom.functions.sql import exprs, ident, idents, literal, over
-from loanloom.functions.statistics import CONFUSION_METRICS
+from loanloom.functions.statistics import CONFUSION_METRICS, quantile_sketch
 from loanloom.operators.joins import attach
 from loanloom.operators.ordering import rank_rows, running_totals
 
@@ -149,8 +149,7 @@ def approximate_roc_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     One pass sketches each class by equally spaced quantiles. The curve is the exact one of these few points.
     """
-    levels = f"from_json('{[(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)]}', 'array<double>')"
-    sketch = f"percentile_approx(default_probability, {levels}, {SKETCH_ACCURACY})"
+    sketch = quantile_sketch("default_probability", SKETCH_POINTS, SKETCH_ACCURACY)
     groups, from_top = idents(keys), over(keys, "threshold DESC")
     sketches = scores.groupBy(*groups, "default_flag").agg(*exprs(f"{sketch} AS points"))
     points = sketches.selectExpr(*groups, "default_flag", "explode(array_append(points, double('inf'))) AS threshold")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.execution import fetch, pin
+from loanloom.execution import checkpoint, fetch, pin
 from loanloom.functions.sql import array_of, exprs, ident, literal
 from loanloom.functions.statistics import EMPTY_EVIDENCE_SHARE, share_or
 from loanloom.operators.cleaning import or_unknown
@@ -79,7 +79,7 @@ def set_dummies(dummies: Iterable[Dummy]) -> str:
 
 def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The mapping (``feature``, ``value``, ``code``) that numbers each column's values from 0 by code point."""
-    ranked = rank_rows(long_filled_categories(df, columns).distinct(), ["feature"], [F.col("value")])
+    ranked = rank_rows(checkpoint(long_filled_categories(df, columns).distinct()), ["feature"], [F.col("value")])
     return ranked.selectExpr("feature", "value", "int(rows_through - 1) AS code")
 
 

@@ -28,7 +28,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     A lookup that ``pin`` found small is broadcast. Any other is joined by a shuffle in which hot keys are salted.
     """
     if lookup.isLocal():
-        return _join(rows, F.broadcast(lookup), keys, how)
+        return _join(rows, F.broadcast(lookup.coalesce(1)), keys, how)
     hot = _hot_keys(rows, keys)
     if hot.isEmpty():
         return _join(rows, lookup, keys, how)

@@ -11,11 +11,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.execution import checkpoint, pin
+from loanloom.execution import checkpoint, has_at_most, pin
 from loanloom.functions.sql import exprs, ident, idents, over
 from loanloom.operators.joins import attach
 
+# The most rows that a slice with different values may have, and the size up to which cutting is not worth a pass.
 ROWS_PER_SLICE = 2_000_000
+UNSLICED_ROWS = 300_000
+
 CELLS_PER_DOUBLING = 16
 FEWEST_PARTS, MOST_PARTS = 64, 4_096
 
@@ -29,8 +32,8 @@ def slice_by_value(
     """Cut each group into slices along a finite numeric expression; equal values stay together.
 
     Adds ``rows_before``, the group's rows in earlier slices, which also identifies the slice, and ``rows_total``;
-    likewise ``X_before`` and ``X_total`` for each integer column X in ``sums``. Only rows of slices that satisfy
-    ``wanted``, a condition on these columns and ``slice_rows``, are returned.
+    likewise ``X_before`` and ``X_total`` for each integer column X in ``sums``. Slices that do not satisfy ``wanted``,
+    a condition on these columns and ``slice_rows``, may be left out.
 
     The slices start as the cells of a logarithmic histogram, and crowded ones are subdivided until they are small
     or hold one value. Each step scans the rows and shuffles only counts.
@@ -38,6 +41,9 @@ def slice_by_value(
     measures = {"rows": "count(*)"} | {name: f"sum({name})" for name in sums}
     offsets = [f"{name}_{part}" for name in measures for part in ("before", "total")]
     columns = idents(rows.columns)
+    if has_at_most(rows, UNSLICED_ROWS):
+        return _unsliced(rows, keys, measures)
+
     magnitude = f"floor((log2(abs({value})) + {_EXPONENT_BIAS}) * {CELLS_PER_DOUBLING})"
     crowded = f"slice_rows > {ROWS_PER_SLICE} AND _low < _high"
     parts = f"least(greatest(4 * slice_rows DIV {ROWS_PER_SLICE}, {FEWEST_PARTS}), {MOST_PARTS})"
@@ -57,6 +63,12 @@ def slice_by_value(
         placed = sliced.selectExpr(*columns, *offsets, "rows_before AS _parent", cell)
 
 
+def _unsliced(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """Each group as one slice, for a table that was measured to be small."""
+    totals = [f"{size} {over(keys)} AS {name}_total" for name, size in measures.items()]
+    return rows.selectExpr("*", *(f"0L AS {name}_before" for name in measures), *totals)
+
+
 def _measure_cells(
     placed: DataFrame, keys: Sequence[str], value: str, measures: Mapping[str, str], offsets: Sequence[str]
 ) -> DataFrame:
@@ -96,17 +108,25 @@ def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], sum
     """Number each group's rows in an order of any column types that has no ties.
 
     Adds ``rows_through``, the rank from 1, and ``rows_total``; likewise ``X_through`` and ``X_total`` for each
-    column X in ``sums``. The slices are Spark's range partitions, checkpointed because their bounds are sampled.
+    column X in ``sums``.
     """
+    measures = {"rows": "count(*)"} | {name: f"sum({name})" for name in sums}
+    if has_at_most(rows, UNSLICED_ROWS):
+        sliced = _unsliced(rows, keys, measures).selectExpr("*", "0 AS _slice")
+    else:
+        sliced = _slice_by_range(rows, keys, order, measures)
+    window = Window.partitionBy(*idents(keys), "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"{name}_through": F.expr(size).over(window) + F.expr(f"{name}_before") for name, size in measures.items()}
+    return sliced.withColumns(running).drop("_slice", *(f"{name}_before" for name in measures))
+
+
+def _slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Mapping[str, str]) -> DataFrame:
+    """Slices that are Spark's range partitions, one per task. They are checkpointed as their bounds are sampled."""
     ranges = rows.repartitionByRange(*idents(keys), *order)
     sliced = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
-    measures = {"rows": "count(*)"} | {name: f"sum({name})" for name in sums}
     offsets = []
     for name, size in measures.items():
         offsets.append(f"sum({size}) {over(keys, '_slice')} - {size} AS {name}_before")
         offsets.append(f"sum({size}) {over(keys)} AS {name}_total")
     slices = pin(sliced.groupBy(*idents(keys), "_slice").agg(*exprs(*offsets)))
-    window = Window.partitionBy(*idents(keys), "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{name}_through": F.expr(size).over(window) + F.expr(f"{name}_before") for name, size in measures.items()}
-    ranked = attach(sliced, slices, [*keys, "_slice"]).withColumns(running)
-    return ranked.drop("_slice", *(f"{name}_before" for name in measures))
+    return attach(sliced, slices, [*keys, "_slice"]).repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")

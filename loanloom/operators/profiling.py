@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.execution import pin
+from loanloom.execution import checkpoint, pin
 from loanloom.functions.bins import edges_passed
 from loanloom.functions.sql import add_up, array_of, case, exprs, idents, literal
 from loanloom.functions.statistics import chi_square_tail, correlation, percent, sample_std
@@ -126,7 +126,7 @@ def categorical_summary(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     """
     crossed = "(value IS NOT NULL AND n_good + n_bad > 0)"
     counts = with_feature_totals(
-        pin(_category_counts(df, roles)),
+        checkpoint(_category_counts(df, roles)),
         f"sum(if({crossed}, n_good, 0)) AS all_good",
         f"sum(if({crossed}, n_bad, 0)) AS all_bad",
         f"count_if({crossed}) AS r",
@@ -161,7 +161,7 @@ def default_rates_by_category(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The class percentages of every category, ranked within its feature from the riskiest down."""
     counts = _category_counts(df, roles).where("value IS NOT NULL").selectExpr("*", "n_good + n_bad AS n_labelled")
     precise_rate = F.expr("try_divide(CAST(n_bad AS decimal(38, 24)), CAST(n_labelled AS decimal(14)))")
-    return rank_rows(counts, ["feature"], [precise_rate.desc(), F.asc("value")]).selectExpr(
+    return rank_rows(checkpoint(counts), ["feature"], [precise_rate.desc(), F.asc("value")]).selectExpr(
         "feature",
         "value AS category",
         "n_loans",
@@ -191,7 +191,7 @@ def baseline_statistics(df: DataFrame, roles: ColumnRoles, keys: Sequence[str] =
     numeric = numbers.groupBy(*idents(groups)).agg(*exprs(*(f"{sql} AS {name}" for name, sql in moments.items())))
     deciles = quantiles(numbers, groups, "value", [0.1, 0.5, 0.9])
 
-    counts = pin(long_categories(df, roles.categorical, idents(keys)).groupBy(*idents(groups), "value").count())
+    counts = checkpoint(long_categories(df, roles.categorical, idents(keys)).groupBy(*idents(groups), "value").count())
     totals = exprs(
         "count(value) AS n_categories",
         "sum(count) AS n_rows",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.ingestion import ingest_loans, load_predictions, load_reports
 from loanloom.plans.common import output_folder
-from loanloom.sources.requests import check_requests
+from loanloom.sources.requests import check_requests, request_faults
 from loanloom.sources.tables import read_table
 
 
@@ -27,4 +27,4 @@ def load_drift_reports(spark: SparkSession, data_dir: str, output: str | None =
 
 def validate_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault of the batch scoring requests: a malformed body, or a missing or wrongly typed field."""
-    return check_requests(read_table(spark, data_dir, "batch_requests")).selectExpr("request_id", "inline(faults)")
+    return request_faults(check_requests(read_table(spark, data_dir, "batch_requests")))

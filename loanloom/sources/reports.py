@@ -39,10 +39,11 @@ def _members(names: Iterable[str], **nested: str) -> str:
 # Leaves are read as variants and typed one by one, so that a wrong member spoils nothing but itself.
 REPORT_SCHEMA = _members(
     ["timestamp", "n_current", "prediction_psi", *SUMMARY_FLAGS],
-    feature_drift=f"map<string, {_members([*NUMERIC_TESTS, *CATEGORICAL_TESTS, 'drift_detected'])}>",
     current_prediction_stats=_members(PREDICTION_STATS),
     performance_metrics=_members(PERFORMANCE_METRICS),
 )
+# The bulk of a report is read apart, so that jobs which do not use it do not pay for it.
+FEATURE_DRIFT_SCHEMA = f"map<string, {_members([*NUMERIC_TESTS, *CATEGORICAL_TESTS, 'drift_detected'])}>"
 
 
 def parse_reports(files: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
     entry = f"struct(entry.key AS feature, {tests}, {json_boolean('entry.value.drift_detected')} AS drift_detected)"
     performance = [f"{json_number(f'report.performance_metrics.{m}')} AS performance_{m}" for m in PERFORMANCE_METRICS]
     predictions = [f"{json_number(f'report.current_prediction_stats.{s}')} AS pred_{s}" for s in PREDICTION_STATS]
+    feature_drift = document_as("parsed", FEATURE_DRIFT_SCHEMA, ".feature_drift")
     parsed = computed_once(spread(files), "parsed", parse_document("body"))
     return computed_once(parsed, "report", document_as("parsed", REPORT_SCHEMA)).selectExpr(
         "report_id",
@@ -67,7 +69,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
         *(f"{json_boolean(f'report.{flag}')} AS {flag}" for flag in SUMMARY_FLAGS),
         *performance,
         *predictions,
-        f"coalesce(transform(map_entries(report.feature_drift), entry -> {entry}), array()) AS feature_tests",
+        f"coalesce(transform(map_entries({feature_drift}), entry -> {entry}), array()) AS feature_tests",
     )
 
 

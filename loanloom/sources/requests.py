@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loanloom.execution import spread
 from loanloom.functions.json_values import document_as, json_absent, json_number, json_text, parse_document
 from loanloom.functions.sql import array_of, case, computed_once, literal
 from loanloom.functions.values import is_missing, plain_decimal
@@ -20,11 +21,9 @@ def check_applications(applications: DataFrame) -> DataFrame:
 
 
 def _member_value(member: str, data_type: str) -> str:
-    """A member as its declared type, or null. Numbers may come in quotes, and 36.0 counts as whole."""
-    if data_type == "string":
-        return json_text(member)
-    number = f"coalesce({json_number(member)}, {plain_decimal(json_text(member))})"
-    return number if data_type == "double" else f"if({number} % 1 = 0, {number}, NULL)"
+    """A member as text or as a number, whichever is declared; otherwise null. Numbers may come in quotes."""
+    text = json_text(member)
+    return text if data_type == "string" else f"coalesce({json_number(member)}, {plain_decimal(text)})"
 
 
 def _fault(item_index: str, field_name: str, problem: str) -> str:
@@ -32,14 +31,18 @@ def _fault(item_index: str, field_name: str, problem: str) -> str:
 
 
 def _problem(name: str) -> str:
-    checks = [(f"applications[n].{name} IS NOT NULL", "NULL"), (f"NOT {json_absent(f'item.{name}')}", "'wrong_type'")]
+    """What is wrong with a field of the n-th item, or null. A whole number may be written like 36.0."""
+    value = f"applications[n].{name}"
+    fine = f"rint({value}) = {value}" if APPLICATION_FIELDS[name] == "int" else f"{value} IS NOT NULL"
+    checks = [(fine, "NULL"), (f"NOT {json_absent(f'item.{name}')}", "'wrong_type'")]
     return case(checks, "'missing'" if name in REQUIRED_APPLICATION_FIELDS else "NULL")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Each batch request once, with its typed ``applications`` and all ``faults`` of its JSON ``body``.
+    """Each batch request with its typed ``applications`` and all ``faults`` of its JSON ``body``.
 
-    A request is judged within its own row, so accepting or rejecting it as a whole needs no further shuffle.
+    A request is judged within its own row, where it lies. Copies of a request are left for the caller to drop from
+    its results, which are much smaller than the bodies.
     """
     values = ", ".join(f"{_member_value(f'item.{name}', kind)} AS {name}" for name, kind in APPLICATION_FIELDS.items())
     checks = array_of(_fault("n", name, _problem(name)) for name in APPLICATION_FIELDS)
@@ -47,8 +50,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     malformed = array_of([_fault("-1", "body", "'malformed'")])
     faults = f"if(items IS NULL OR exists(items, item -> item IS NULL), {malformed}, {item_faults})"
     return (
-        requests.select("request_id", "body")
-        .distinct()
+        spread(requests.select("request_id", "body"))
         .transform(computed_once, "parsed", parse_document("body"))
         .transform(computed_once, "items", document_as("parsed", _BODY_TYPE))
         .transform(computed_once, "applications", f"transform(items, item -> struct({values}))")
@@ -57,6 +59,11 @@ def check_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_faults(checked: DataFrame) -> DataFrame:
+    """One row per fault of each distinct request."""
+    return checked.selectExpr("request_id", "inline(faults)").distinct()
+
+
 def accepted_applications(checked: DataFrame) -> DataFrame:
     """One row per application of the requests without faults; absent optional fields are 0."""
     return (

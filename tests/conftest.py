@@ -41,9 +41,19 @@ def awkward_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["regular", "awkward"])
+def folder(request, monkeypatch):
+    """The regular tables, and the awkward ones treated as too large to be sorted without slicing."""
+    if request.param == "regular":
+        return request.getfixturevalue("data_dir")
+    monkeypatch.setattr(ordering, "UNSLICED_ROWS", 0)
+    return request.getfixturevalue("awkward_dir")
+
+
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Make a few hundred rows count as large, so that the paths for large data run."""
+    monkeypatch.setattr(ordering, "UNSLICED_ROWS", 0)
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 8)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(joins, "SAMPLE_STEP", 2)

@@ -99,6 +99,7 @@ def test_neither_partitioning_nor_lost_caches_change_the_model(spark, examples,
         return one_pass(self, summarise)
 
     monkeypatch.setattr(blocks.Blocks, "total", after_losing_every_cached_block)
+    monkeypatch.setattr("loanloom.models.boosting.TREES_PER_UPDATE", 6)
     monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(blocks, "SUMS_PER_REDUCER", 3)
     found = learner.fit(examples.repartition(7, "fold"))

@@ -17,11 +17,6 @@ from loanloom.sources.storage import read_published
 from tests.support import ABC, frame, pairwise_auc, scores_table
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def by_model(spark, folder):
     return dict(list(frame(read_validation_scores(spark, folder)).groupby("model_name")))
@@ -44,6 +39,7 @@ def pool_adjacent_violators(counts):
 def test_isotonic_fit_is_exact_however_it_is_split(spark, folder, by_model, monkeypatch, scores_per_task):
     monkeypatch.setattr(calibration, "SCORES_PER_TASK", scores_per_task)
     monkeypatch.setattr(calibration, "TASKS_PER_MERGE", 8)
+    monkeypatch.setattr("loanloom.operators.ordering.UNSLICED_ROWS", scores_per_task)
     fitted = frame(evaluation.calibrate_isotonic(spark, folder)).sort_values("default_probability")
     for name, rows in by_model.items():
         found, counts = fitted[fitted.model_name == name], counts_by_score(rows)

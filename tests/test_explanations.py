@@ -97,9 +97,7 @@ def members_of(row, loans):
     return values.isna() if row.kind == "missing" else values == row.category
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_a_built_scorecard_is_consistent_and_can_be_applied(spark, request, tables, tmp_path):
-    folder = request.getfixturevalue(tables)
+def test_a_built_scorecard_is_consistent_and_can_be_applied(spark, folder, tmp_path):
     train = ROLES.labelled(read_loans(spark, folder, "train"))
     loans = frame(train).sort_values("loan_id").replace([np.inf, -np.inf], np.nan)
     card = frame(training.build_scorecard(spark, folder, str(tmp_path)))

@@ -37,9 +37,7 @@ def test_nothing_is_learned_from_nothing(spark):
         Logistic().fit(examples_table(spark, np.zeros((2, 1)), np.zeros(2, int)).limit(0))
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_logistic_query_matches_a_single_machine_fit(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_logistic_query_matches_a_single_machine_fit(spark, folder):
     loans = frame(read_loans(spark, folder)).set_index("loan_id").replace([np.inf, -np.inf], np.nan)
     train, inputs = loans.dataset == "train", []
     for column in ROLES.numerical:

@@ -29,6 +29,13 @@ def rows(spark, values):
     return local_table(spark, values.values.tolist(), "name string, x double, id bigint, flag int")
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_slices_are_small_or_hold_one_value(rows, tiny_limits):
     sliced = frame(ordering.slice_by_value(rows, ["name"], "x"))
     assert len(sliced) == rows.count()
@@ -51,7 +58,7 @@ def test_running_totals(rows, values, tiny_limits, descending):
         assert (found.hits_total == expected.sum()).all()
 
 
-def test_ranks_break_ties_within_a_heap(rows, values):
+def test_ranks_break_ties_within_a_heap(rows, values, tiny_limits, uncoalesced):
     ranked = frame(ordering.rank_rows(rows, ["name"], [F.desc("x"), F.asc("id")], ["flag"])).sort_values("id")
     by_group = values.sort_values(["x", "id"], ascending=[False, True]).groupby("name", dropna=False)
     assert ranked.rows_through.tolist() == (by_group.cumcount() + 1).sort_index().tolist()

@@ -11,11 +11,6 @@ from tests.support import ABC, frame, made_up_loans
 METHODS = [sampling.stratified_split, sampling.stratified_folds, sampling.oversample, sampling.undersample]
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def labelled(spark, folder, dataset):
     return frame(read_loans(spark, folder, dataset).where("default_flag IN (0, 1)")).set_index("loan_id").default_flag
 

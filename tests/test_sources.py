@@ -110,6 +110,6 @@ def test_skipped_reports_are_reported(spark, tmp_path):
 
 def test_every_fault_of_a_request_is_listed(spark):
     body = json.dumps([APPLICATION | {"term": "36.0"}, APPLICATION | {"income": None, "term": 1.5, "purpose": 3}])
-    (checked,) = check_requests(table(spark, "batch_requests", *[{"request_id": 1, "body": body}] * 2)).collect()
+    (checked,) = check_requests(table(spark, "batch_requests", {"request_id": 1, "body": body})).collect()
     assert sorted(checked.faults) == [(1, "income", "missing"), (1, "purpose", "wrong_type"), (1, "term", "wrong_type")]
     assert checked.applications[0].term == 36

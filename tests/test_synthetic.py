@@ -47,11 +47,6 @@ def test_identical_points_are_shared_among_cells():
     assert np.bincount(neighbors.KdTree(ids, points, 4).cell_of(ids, points)).max() <= 57
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def usable(spark, folder):
     loans = frame(read_loans(spark, folder, "train").where("default_flag IN (0, 1)")).set_index("loan_id")
