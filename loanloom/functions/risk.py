@@ -27,9 +27,14 @@ def _ladder(p: str, comparison: str, edges: Sequence[float], names: Sequence[str
     return case(zip(conditions, map(literal, names), strict=True))
 
 
-def sigmoid(log_odds: str) -> str:
-    """The probability that has the given log-odds."""
-    return f"(1 / (1 + exp(-({log_odds}))))"
+def sigmoid(z: str) -> str:
+    """The probability whose log-odds are z."""
+    return f"(1 / (1 + exp(-({z}))))"
+
+
+def log_odds(p: str) -> str:
+    """The log-odds of a probability, kept finite at 0 and 1."""
+    return f"ln(greatest({p}, 1e-15) / greatest(1 - {p}, 1e-15))"
 
 
 def is_probability(p: str) -> str:

@@ -14,8 +14,8 @@ from loanloom.functions.risk import DEFAULT_THRESHOLD
 from loanloom.models.base import Learner
 from loanloom.models.boosting import Boosting
 from loanloom.models.ensembles import Stacking, Voting
+from loanloom.models.forest import RandomForest
 from loanloom.models.logistic import Logistic
-from loanloom.models.mllib import RandomForest
 from loanloom.models.preparation import Preparation
 from loanloom.models.tuning import FOLDS, BestOf, grid
 from loanloom.operators.drift import HIGH_PSI

@@ -13,6 +13,7 @@ from typing import Any, ClassVar, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.arrays import to_matrix
 from loanloom.functions.sql import array_of
@@ -68,6 +69,16 @@ class Fit(NamedTuple):
     rows: str = "true"
 
 
+def score_with(predict: Predictor, df: DataFrame, column: str) -> DataFrame:
+    """Add the probabilities that a predictor gives to the ``features``, an Arrow batch at a time."""
+
+    @F.arrow_udf("double")
+    def probability(features: pa.Array) -> pa.Array:
+        return pa.array(predict(to_matrix(features)))
+
+    return df.withColumn(column, probability("features"))
+
+
 def score_together(examples: DataFrame, classifiers: Sequence[Classifier], rows: Sequence[str]) -> DataFrame:
     """Score with each classifier the examples that its condition in ``rows`` picks, in one pass where possible.
 

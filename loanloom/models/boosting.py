@@ -16,13 +16,10 @@ from itertools import pairwise
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanloom.arrays import to_matrix
 from loanloom.execution import concurrently, share_cores
-from loanloom.models.base import Classifier, Fit, Learner, Predictor, sigmoid
+from loanloom.models.base import Classifier, Fit, Learner, Predictor, score_with, sigmoid
 from loanloom.models.blocks import ROWS_PER_BLOCK, Block, Blocks
 from loanloom.models.trees import Trees, add_leaves, find_leaves
 from loanloom.operators.quantiles import even_levels, order_statistics, rank_at
@@ -47,13 +44,7 @@ class BoostedClassifier(Classifier):
     trees: Trees
 
     def score(self, df: DataFrame, column: str = "default_probability") -> DataFrame:
-        predict = self.predictor()
-
-        @F.arrow_udf("double")
-        def boosted_probability(features: pa.Array) -> pa.Array:
-            return pa.array(predict(to_matrix(features)))
-
-        return df.withColumn(column, boosted_probability("features"))
+        return score_with(self.predictor(), df, column)
 
     def predictor(self) -> Predictor:
         prior, trees = self.prior, self.trees

@@ -13,6 +13,7 @@ from loanloom.execution import checkpoint, concurrently, fetch, local_table
 from loanloom.functions.sql import add_up, array_of, exprs, ident, literal, with_columns
 from loanloom.models.base import Classifier, Fit, Learner
 from loanloom.models.boosting import BoostedClassifier
+from loanloom.models.forest import ForestPart
 from loanloom.models.logistic import Logistic, LogisticClassifier
 from loanloom.models.mllib import MLlibClassifier
 from loanloom.models.tuning import FOLDS, fold_fits, held_out_scores
@@ -49,6 +50,7 @@ _KINDS = {
     "logistic": LogisticClassifier,
     "boosted_trees": BoostedClassifier,
     "mllib": MLlibClassifier,
+    "forest_part": ForestPart,
     "ensemble": EnsembleClassifier,
 }
 

@@ -1,9 +1,7 @@
-"""Learners that MLlib fits: the random forest, and any other estimator a caller brings."""
+"""MLlib estimators as learners, so that they can take part in searches and ensembles."""
 
 from __future__ import annotations
 
-import math
-from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +9,6 @@ from typing import Any
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,54 +54,18 @@ class MLlibClassifier(Classifier):
         return cls(PipelineModel.read().session(spark).load(f"{folder}/mllib").stages[0])
 
 
-class _MLlibLearner(Learner):
-    @abstractmethod
-    def build(self) -> Estimator:
-        """A fresh estimator with these settings."""
-
-    @classmethod
-    def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[MLlibClassifier]:
-        vectors = _with_vector(share_cores(examples, len(fits)))
-
-        def run(fit: Fit) -> MLlibClassifier:
-            estimator = fit.learner.build()
-            columns = {estimator.getParam(name): column for name, column in _COLUMNS.items() if estimator.hasParam(name)}
-            return MLlibClassifier(estimator.fit(vectors.where(fit.rows), columns))
-
-        return concurrently(examples.sparkSession, *(partial(run, fit) for fit in fits))
-
-
 @dataclass(frozen=True)
-class MLlibEstimator(_MLlibLearner):
-    """Any probabilistic MLlib classifier, such as ``GBTClassifier``, for use in searches and ensembles."""
+class MLlibEstimator(Learner):
+    """Any MLlib classifier with probabilities, such as ``GBTClassifier``. Its fits run as concurrent jobs."""
 
     estimator: Estimator
 
-    def build(self) -> Estimator:
-        return self.estimator.copy()
+    @classmethod
+    def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[MLlibClassifier]:
+        vectors = _with_vector(share_cores(examples, len(fits)))
 
+        def run(estimator: Estimator, rows: str) -> MLlibClassifier:
+            columns = {estimator.getParam(name): value for name, value in _COLUMNS.items() if estimator.hasParam(name)}
+            return MLlibClassifier(estimator.fit(vectors.where(rows), columns))
 
-@dataclass(frozen=True)
-class RandomForest(_MLlibLearner):
-    """A forest whose probability is the mean of its leaves' default shares.
-
-    It is MLlib's regression forest on the 0/1 label, where variance is Gini impurity. The classification forest
-    would merge leaves that vote alike and lose their different shares. MLlib has no minimum for split nodes, so
-    leaves are made at least half that size.
-    """
-
-    n_trees: int = 200
-    max_depth: int = 10
-    min_leaf_rows: int = 1
-    min_split_rows: int = 2
-    seed: int = 42
-
-    def build(self) -> Estimator:
-        return RandomForestRegressor(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
+        return concurrently(examples.sparkSession, *(partial(run, learner.estimator, rows) for learner, rows in fits))

@@ -98,7 +98,7 @@ def apply_scorecard(loans: DataFrame, card: DataFrame) -> DataFrame:
     return with_columns(with_columns(loans, parts), totals).drop(*parts)
 
 
-def build_scorecard(train: DataFrame, roles: ColumnRoles, bins: int = 10, learner: Logistic = EVIDENCE_MODEL) -> DataFrame:
+def build_scorecard(train: DataFrame, roles: ColumnRoles, bins: int = 8, learner: Logistic = EVIDENCE_MODEL) -> DataFrame:
     """A card that ``apply_scorecard`` can read, with each bin's counts, weight of evidence and coefficient.
 
     Numbers are cut at quantiles, every category is a bin, and missing values get one of their own. A logistic

@@ -13,8 +13,8 @@ from loanloom.functions.bins import edges_passed
 from loanloom.functions.sql import add_up, exprs, ident, idents
 from loanloom.functions.statistics import population_std
 from loanloom.functions.values import is_missing
+from loanloom.models.forest import RandomForest
 from loanloom.models.inputs import model_columns, training_examples
-from loanloom.models.mllib import RandomForest
 from loanloom.operators.cleaning import fit_fills
 from loanloom.operators.encoding import CLASS_COUNTS, add_dummies, fit_dummies, long_filled_categories, name_dummies
 from loanloom.operators.quantiles import column_quantiles, even_levels

@@ -99,6 +99,11 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_reports(read_table(spark, data_dir, "drift_reports"))
 
 
+def recent_drift_reports(spark: SparkSession, data_dir: str, start: date = START, end: date = END) -> DataFrame:
+    """The headline figures of each portfolio's last 20 reports in a date range."""
+    return monitoring.recent_reports(monitoring.reports_between(_reports(spark, data_dir), start, end))
+
+
 def retraining_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored drift report, whether the model needs retraining and why."""
     return monitoring.retraining_decisions(_reports(spark, data_dir))

@@ -15,6 +15,7 @@ from loanloom.plans.common_sql import (
     scored,
     stability_bins,
 )
+from loanloom.plans.ingestion_sql import LOAD_DRIFT_REPORTS
 
 _RANGE = "BETWEEN TIMESTAMP '2025-05-31' AND TIMESTAMP '2025-07-01'"
 _RECENT_REPORTS = f"(SELECT * FROM {REPORTS} WHERE report_time {_RANGE})"
@@ -154,6 +155,14 @@ SELECT portfolio_id, n_reports, report_id, psi,
 FROM ordered WHERE place = n_reports
 """
 
+RECENT_DRIFT_REPORTS = f"""
+SELECT portfolio_id, (row_number() OVER history)::INTEGER AS recency_rank, report_id,
+       strftime(report_time, '%Y-%m-%d %H:%M') AS report_minute, prediction_psi, COLUMNS('_detected$'),
+       COLUMNS('^performance_'), pred_mean
+FROM ({LOAD_DRIFT_REPORTS}) WHERE report_time {_RANGE}
+WINDOW history AS (PARTITION BY portfolio_id ORDER BY report_time DESC, report_id DESC) QUALIFY recency_rank <= 20
+"""
+
 RETRAINING_DECISIONS = f"""
 SELECT report_id, portfolio_id, coalesce(psi > 0.25, false) AS psi_exceeded, n_drifted > 0 AS feature_drifted,
        coalesce(auc < 0.7, false) AS performance_degraded,

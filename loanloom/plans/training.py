@@ -12,13 +12,12 @@ from loanloom.jobs.config import ModelSettings
 from loanloom.jobs.processing import ProcessedLoans, process
 from loanloom.jobs.training import fit_model, make_examples, train
 from loanloom.jobs.workflow import run_workflow
-from loanloom.models import scorecard, tuning
+from loanloom.models import explanations, scorecard, tuning
 from loanloom.models.base import Learner
 from loanloom.models.bundle import ModelBundle
-from loanloom.models.explanations import tree_attributions
+from loanloom.models.forest import RandomForest
 from loanloom.models.inputs import FeatureList, model_columns
 from loanloom.models.logistic import Logistic
-from loanloom.models.mllib import RandomForest
 from loanloom.models.preparation import FittedPreparation
 from loanloom.operators.scoring import RISK_SCORE
 from loanloom.plans.common import PREPARATION, ROLES, output_folder, read_loans, standard_config
@@ -26,6 +25,8 @@ from loanloom.sources.schemas import TABLES
 from loanloom.sources.storage import publish_table
 
 STANDARD = ModelSettings()
+# Without class weights, so that its scores are probabilities of default as they stand.
+PLAIN_LOGISTIC = ModelSettings("logistic_regression", logistic_regression=Logistic())
 
 LOGISTIC_GRID = {"c_value": (0.001, 0.01, 0.1, 1.0, 10.0), "balanced": (False, True)}
 FOREST_SPACE = {"n_trees": (20, 50, 100), "max_depth": (4, 6, 8, 10), "min_leaf_rows": (1, 4, 16)}
@@ -112,14 +113,22 @@ def train_stacking_ensemble(
 
 def bundled_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scores of the raw current loans from a saved unit of preparation and logistic model."""
-    model = _trained(spark, data_dir, output, ModelSettings("logistic_regression", logistic_regression=Logistic()))
+    model = _trained(spark, data_dir, output, PLAIN_LOGISTIC)
     return _scores(model, spark, data_dir, "current").selectExpr("*", RISK_SCORE)
 
 
 def tree_model_attributions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shapley values of every test loan and feature under the untuned boosted trees, with the features' ranking."""
     model = _trained(spark, data_dir, output, ModelSettings(tune_boosting=False))
-    return tree_attributions(model, read_loans(spark, data_dir, "test"), ROLES.key)
+    return explanations.tree_attributions(model, read_loans(spark, data_dir, "test"), ROLES.key)
+
+
+def occlusion_attributions(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: ModelSettings = PLAIN_LOGISTIC
+) -> DataFrame:
+    """What every feature adds to each test loan's score under a model of any type, with the features' ranking."""
+    model = _trained(spark, data_dir, output, settings)
+    return explanations.occlusion_attributions(model, read_loans(spark, data_dir, "test"), ROLES.key)
 
 
 def _search(spark: SparkSession, data_dir: str, output: str | None, settings: list[Learner]) -> list[tuple]:

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints of intermediate tables are released when nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile methods over 8,000 bytes, which generated code for wide projections can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs consist of many small plans with much in common, and build many expressions.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from loanloom.execution import local_table
 from loanloom.models import calibration
 from loanloom.operators import correlation, curves, thresholds
 from loanloom.operators.fairness import fairness_table

@@ -90,6 +90,17 @@ def test_tree_attributions_add_up_to_the_models_score(spark, small_dir, tmp_path
     np.testing.assert_allclose(by_rank["size"], by_rank.mean_abs_shap)
 
 
+def test_occlusion_gives_a_logistic_models_own_terms(spark, small_dir, tmp_path):
+    values = frame(training.occlusion_attributions(spark, small_dir, str(tmp_path)))
+    model = ModelBundle.load(spark, f"{tmp_path}/model")
+    weights = values.feature.map(dict(zip(model.features, model.classifier.coefficients)))
+    expected = weights * (values.feature_value - values.feature.map(model.feature_list))
+    unsaturated = values.default_probability.between(1e-6, 1 - 1e-6)
+    assert len(values) == read_loans(spark, small_dir, "test").count() * len(model.features)
+    assert unsaturated.mean() > 0.95 and np.isfinite(values.contribution).all()
+    np.testing.assert_allclose(values.contribution[unsaturated], expected[unsaturated], atol=1e-6)
+
+
 def members_of(row, loans):
     values = loans[row.feature]
     if row.kind == "range":

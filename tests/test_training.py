@@ -10,10 +10,12 @@ import pytest
 from loanloom.jobs.config import ModelSettings
 from loanloom.jobs.training import fit_model
 from loanloom.models import tuning
+from loanloom.models.base import Fit
 from loanloom.models.boosting import Boosting
 from loanloom.models.bundle import ModelBundle
+from loanloom.models.ensembles import load_classifier, save_classifier
+from loanloom.models.forest import RandomForest
 from loanloom.models.logistic import Logistic
-from loanloom.models.mllib import RandomForest
 from loanloom.models.preparation import Preparation
 from loanloom.plans import features, training
 from loanloom.plans.common import PREPARATION, ROLES, read_loans
@@ -57,6 +59,19 @@ def test_random_draws_are_distinct_and_repeatable():
     assert len(set(draws)) == 20 and draws == tuning.random_draws(RandomForest(), training.FOREST_SPACE)
 
 
+def test_parts_of_a_forest_score_like_the_forests_they_stand_for(spark):
+    chance = np.random.default_rng(9)
+    x = chance.normal(size=(400, 1))
+    examples = examples_table(spark, x, (x[:, 0] + chance.logistic(size=400) > 0).astype(int))
+    # With a single feature, the same seed grows the same trees whatever their depth.
+    settings = [RandomForest(6, 5), RandomForest(6, 2), RandomForest(2, 5)]
+    parts = RandomForest.fit_together(examples, [Fit(setting) for setting in settings])
+    for setting, part in zip(settings[:2], parts):
+        reloaded = load_classifier(spark, "", save_classifier(spark, "", part))
+        assert_same_rows(reloaded.score(examples).toArrow(), setting.fit(examples).score(examples).toArrow())
+    assert len(parts[2].trees) == 2
+
+
 def test_the_standard_search_has_eight_settings():
     settings = {(s.n_trees, s.learning_rate, s.max_depth, s.row_share) for s in ModelSettings().learner.settings}
     assert settings == {(trees, rate, depth, 0.8) for trees in (200, 300) for rate in (0.05, 0.025) for depth in (4, 5)}
