@@ -18,8 +18,9 @@ def document_as(parsed: str, data_type: str, path: str = "") -> str:
 
     It is null unless the text was one complete JSON value with that shape.
     """
-    complete = f"try_variant_get({parsed}, '$[1]', 'string') = '{_END_MARK}' AND try_variant_get({parsed}, '$[2]') IS NULL"
-    return f"if({complete}, try_variant_get({parsed}, '$[0]{path}', '{data_type}'), NULL)"
+    mark, beyond = f"try_variant_get({parsed}, '$[1]', 'string')", f"try_variant_get({parsed}, '$[2]')"
+    document = f"try_variant_get({parsed}, '$[0]{path}', '{data_type}')"
+    return f"if({mark} = '{_END_MARK}' AND {beyond} IS NULL, {document}, NULL)"
 
 
 def json_absent(value: str) -> str:

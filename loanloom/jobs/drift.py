@@ -51,7 +51,9 @@ def build_report(model: Transformer, baseline: DataFrame, current: DataFrame, ro
     """The drift report as a JSON object. Its parts are independent and run side by side."""
     roles = roles.within(baseline).within(current)
     label = roles.label if roles.target in current.columns else "int(NULL)"
-    old = model.transform(baseline).selectExpr("'reference' AS side", "default_probability", "int(NULL) AS default_flag")
+    old = model.transform(baseline).selectExpr(
+        "'reference' AS side", "default_probability", "int(NULL) AS default_flag"
+    )
     scores = checkpoint(old.union(model.transform(current).selectExpr("'current'", "default_probability", label)))
     expected, actual = (curves.valid_scores(scores).where(f"side = '{side}'") for side in ("reference", "current"))
 

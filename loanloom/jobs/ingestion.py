@@ -12,7 +12,7 @@ from loanloom.sources.storage import publish_table
 
 
 def ingest_loans(files: DataFrame, output: str) -> DataFrame:
-    """Publish the good records of loan CSV files as ``loans`` and the rest as ``quarantine``; return all with status."""
+    """Publish the good records of loan files as ``loans`` and the rest as ``quarantine``; return all of them."""
     records = checkpoint(parse_loan_files(files))
     loans = records.where("status = 'ok'").drop("status", "raw_line")
     faulty = records.where("status <> 'ok'").select("file_name", "line_number", "status", "raw_line")

@@ -43,8 +43,6 @@ def make_examples(
     feature_list, sizes = concurrently(
         processed.sparkSession, lambda: fit_feature_list(processed, columns), lambda: class_sizes(processed, roles)
     )
-    if not sum(sizes):
-        raise ValueError("there are no labelled loans to learn from")
     log.info("Learning from %s, with %d features", sizes, len(columns))
     return feature_list, training_examples(processed, roles, feature_list, sum(sizes), settings.folds, settings.seed)
 
@@ -66,7 +64,9 @@ def fit_model(
     return ModelBundle(preparation, feature_list, classifier, details)
 
 
-def _describe_fit(classifier: Classifier, examples: DataFrame, columns: Sequence[str], threshold: float) -> dict[str, Any]:
+def _describe_fit(
+    classifier: Classifier, examples: DataFrame, columns: Sequence[str], threshold: float
+) -> dict[str, Any]:
     is_right = f"double({predicted_default('default_probability', threshold)} = label)"
     facts = {"training_accuracy": classifier.score(examples).selectExpr(f"avg({is_right})").first()[0]}
     if isinstance(classifier, MLlibClassifier):

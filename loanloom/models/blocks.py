@@ -25,7 +25,7 @@ Block = dict[str, np.ndarray]
 
 ROWS_PER_BLOCK = 4_096
 SUMS_PER_REDUCER = 32
-UPDATES_PER_CHECKPOINT = 4
+UPDATES_PER_CHECKPOINT = 8
 OBJECTS_OF_IMPORTED_MODULES = 10_000
 
 
@@ -93,4 +93,6 @@ def _run_task(summarise: Callable[[Iterable[Block]], np.ndarray], blocks: Iterab
 
 def _as_block(batch: pa.RecordBatch) -> Block:
     columns = zip(batch.schema.names, batch.columns)
-    return {name: to_matrix(values) if pa.types.is_list(values.type) else np.asarray(values) for name, values in columns}
+    return {
+        name: to_matrix(values) if pa.types.is_list(values.type) else np.asarray(values) for name, values in columns
+    }

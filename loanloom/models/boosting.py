@@ -28,7 +28,7 @@ BINS = 32
 MAX_DEPTH = 8
 LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
-TREES_PER_UPDATE = 20
+TREES_PER_UPDATE = 10
 
 # Gradients are counted in whole units of this size, so their sums do not depend on how rows are partitioned.
 # A block's sums of gradient and curvature then fit side by side into one double, the curvature in the low bits.
@@ -48,7 +48,9 @@ class BoostedClassifier(Classifier):
 
     def predictor(self) -> Predictor:
         prior, trees = self.prior, self.trees
-        return lambda features: sigmoid(prior + add_leaves(features.T.copy(), trees.feature, trees.threshold, trees.value))
+        return lambda features: sigmoid(
+            prior + add_leaves(features.T.copy(), trees.feature, trees.threshold, trees.value)
+        )
 
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         return {"prior": self.prior, "trees": {name: array.tolist() for name, array in self.trees._asdict().items()}}
@@ -211,7 +213,9 @@ def _histograms(
     return sums.astype(np.int32) if max(sums.max(), -sums.min()) < 2**31 else sums
 
 
-def _sum_by_bin(bins: np.ndarray, nodes: np.ndarray, weights: np.ndarray, n_nodes: int, cut_bin: np.ndarray) -> np.ndarray:
+def _sum_by_bin(
+    bins: np.ndarray, nodes: np.ndarray, weights: np.ndarray, n_nodes: int, cut_bin: np.ndarray
+) -> np.ndarray:
     """Add up the weights by node and bin. Lowest bins are not needed, which spares most rows of a dummy."""
     sums = np.empty((len(cut_bin), n_nodes))
     sums[-1] = np.bincount(nodes.ravel(), weights.ravel(), n_nodes)

@@ -56,7 +56,9 @@ class ModelBundle(Transformer):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.classifier.score(self.assemble(dataset))
         added = scored.columns[2:]
-        return scored.selectExpr(*(f"_loan.{ident(name)}" for name in dataset.columns if name not in added), *idents(added))
+        return scored.selectExpr(
+            *(f"_loan.{ident(name)}" for name in dataset.columns if name not in added), *idents(added)
+        )
 
     def save(self, spark: SparkSession, output: str) -> None:
         """Replace the model at ``output``. It is stored as JSON, with Parquet for MLlib parts, and never pickled."""

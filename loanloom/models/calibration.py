@@ -40,9 +40,8 @@ def fit_isotonic(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Neighbouring violators may be pooled in any order. So each range of scores is pooled in its own task, and the
     few steps that remain are pooled in ever wider ranges. The result is exact.
     """
-    steps = slice_by_value(counts, keys, "default_probability").selectExpr(
-        *idents(keys), "rows_before", "default_probability AS low", "default_probability AS high", "n_loans", "n_defaults"
-    )
+    sliced = slice_by_value(counts.withColumnRenamed("default_probability", "low"), keys, "low")
+    steps = sliced.selectExpr(*idents(keys), "rows_before", "low", "low AS high", "n_loans", "n_defaults")
     n_scores, span = counts.count(), SCORES_PER_TASK
     while True:
         ranged = steps.selectExpr("*", f"rows_before DIV {span} AS score_range")
@@ -87,9 +86,9 @@ def apply_isotonic(scores: DataFrame, steps: DataFrame, keys: Sequence[str]) ->
     placed = scores.selectExpr("*", f"if({is_probability(p)}, floor({p} * {LOOKUP_CELLS}), NULL) AS _cell")
     joined = attach(placed, pin(pieces.selectExpr("*", f"explode({cells}) AS _cell")), [*keys, "_cell"], "left")
     progress = f"greatest({p} - _piece.high, 0D) / (_piece.stop - _piece.high)"
-    return joined.where(f"_piece IS NULL OR ({p} >= _piece.start AND {p} < _piece.stop)").selectExpr(
-        "* EXCEPT (_cell, _piece)", f"_piece.rate + {progress} * (_piece.next_rate - _piece.rate) AS calibrated_probability"
-    )
+    calibrated = f"_piece.rate + {progress} * (_piece.next_rate - _piece.rate) AS calibrated_probability"
+    matched = joined.where(f"_piece IS NULL OR ({p} >= _piece.start AND {p} < _piece.stop)")
+    return matched.selectExpr("* EXCEPT (_cell, _piece)", calibrated)
 
 
 def fit_sigmoid(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -77,7 +77,9 @@ class Voting(Learner):
         return [learner.fit(examples.where(rows)) for learner, rows in fits]
 
     def fit(self, examples: DataFrame) -> EnsembleClassifier:
-        fitted = concurrently(examples.sparkSession, *(partial(member.fit, examples) for member in self.members.values()))
+        fitted = concurrently(
+            examples.sparkSession, *(partial(member.fit, examples) for member in self.members.values())
+        )
         return EnsembleClassifier(dict(zip(self.members, fitted)))
 
 
@@ -94,7 +96,9 @@ class Stacking(Voting):
             scores = held_out_scores(examples, by_fold, self.folds)
             return refitted, scores.selectExpr("*", f"{literal(name)} AS model_name", "label AS default_flag")
 
-        results = concurrently(examples.sparkSession, *(partial(fit_member, *member) for member in self.members.items()))
+        results = concurrently(
+            examples.sparkSession, *(partial(fit_member, *member) for member in self.members.items())
+        )
         fitted, scores = zip(*results)
         combiner = self.combiner.fit(_side_by_side(stack_tables(scores), "row_key", list(self.members)))
         return EnsembleClassifier(dict(zip(self.members, fitted)), combiner)
@@ -118,4 +122,6 @@ def ensemble_weights(scores: DataFrame, row_key: str = "loan_id") -> DataFrame:
     coefficients = Logistic().fit(examples).coefficients if 0 < n_defaults < n_loans else [None] * len(models)
     total = sum(filter(None, coefficients))
     rows = [(model, n_loans, value, value / total if total else None) for model, value in zip(models, coefficients)]
-    return local_table(scores.sparkSession, rows, "model_name string, n_loans bigint, coefficient double, weight double")
+    return local_table(
+        scores.sparkSession, rows, "model_name string, n_loans bigint, coefficient double, weight double"
+    )

@@ -87,7 +87,9 @@ def _covering(fit: Fit, fits: Sequence[Fit]) -> Fit:
     """The smallest fit that contains all those which differ from this one only in their number of trees and depth."""
     size = {"n_trees": fit.learner.n_trees, "max_depth": fit.learner.max_depth}
     family = [learner for learner, rows in fits if Fit(replace(learner, **size), rows) == fit]
-    return Fit(replace(fit.learner, **{name: max(getattr(member, name) for member in family) for name in size}), fit.rows)
+    return Fit(
+        replace(fit.learner, **{name: max(getattr(member, name) for member in family) for name in size}), fit.rows
+    )
 
 
 def _nodes(spark: SparkSession, model: RandomForestRegressionModel) -> list[np.ndarray]:

@@ -67,10 +67,14 @@ def training_examples(
     of their class, and a stratified ``fold`` from 0. Their layout depends on the keys alone, which makes learners
     that draw by row order repeatable, and is sized so that a task has enough work to be worth launching.
     """
+    if not n_rows:
+        raise ValueError("there are no labelled loans to learn from")
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
     features = feature_array(df, feature_list)
-    rows = roles.labelled(df).selectExpr(f"{ident(roles.key)} AS key", f"{roles.label} AS label", f"{features} AS features")
+    rows = roles.labelled(df).selectExpr(
+        f"{ident(roles.key)} AS key", f"{roles.label} AS label", f"{features} AS features"
+    )
     examples = random_positions(rows, ["label"], "key", seed).selectExpr(
         "xxhash64(key) AS row_key", f"int(position % {folds}) AS fold", "* EXCEPT (key)"
     )

@@ -83,6 +83,7 @@ class Preparation:
     """How to prepare loans. Loan ages are counted up to ``as_of``.
 
     The outlier treatment 'remove' leaves outliers out of the training table; other loans are always kept.
+    ``commonest_categories`` limits one-hot encoding to so many values per column; by default all get a dummy.
     """
 
     impute_strategy: str = "median"
@@ -90,6 +91,7 @@ class Preparation:
     encoding_method: str = "onehot"
     scaling_method: str = "minmax"
     as_of: date = field(default_factory=date.today)
+    commonest_categories: int | None = None
 
     def __post_init__(self) -> None:
         for setting, choices in _CHOICES.items():
@@ -119,7 +121,9 @@ class Preparation:
         """SQL that picks, from filled training loans, those to learn from."""
         return cleaning.within_bounds(bounds) if self.outlier_treatment == "remove" else "true"
 
-    def _fit_numbers(self, train: DataFrame, roles: ColumnRoles) -> tuple[cleaning.Fills, cleaning.Bounds, scaling.Scales]:
+    def _fit_numbers(
+        self, train: DataFrame, roles: ColumnRoles
+    ) -> tuple[cleaning.Fills, cleaning.Bounds, scaling.Scales]:
         columns = roles.numerical
         if self.impute_strategy == "median":
             fills, bounds = cleaning.fit_medians_and_bounds(train, columns)
@@ -138,7 +142,7 @@ class Preparation:
 
     def _fit_categories(self, train: DataFrame, roles: ColumnRoles) -> tuple[list[encoding.Dummy], list[list[Any]]]:
         if self.encoding_method == "onehot":
-            return encoding.fit_dummies(train, roles.categorical), []
+            return encoding.fit_dummies(train, roles.categorical, commonest=self.commonest_categories), []
         by_label = self.encoding_method == "label"
         codes = encoding.label_codes(train, roles.categorical) if by_label else encoding.evidence_codes(train, roles)
         return [], sorted(map(list, fetch(codes, MAX_PINNED_ROWS, "categories to store with a model")))

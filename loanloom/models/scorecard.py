@@ -84,13 +84,17 @@ def apply_scorecard(loans: DataFrame, card: DataFrame) -> DataFrame:
     The card is compiled into a projection, so the loans are neither joined nor shuffled.
     """
     base, by_feature = 0, defaultdict(list)
-    for feature, points, *described in fetch(card.select("feature", "points", *Bin._fields), MAX_BINS, "scorecard rows"):
+    for feature, points, *described in fetch(
+        card.select("feature", "points", *Bin._fields), MAX_BINS, "scorecard rows"
+    ):
         if Bin(*described).kind == BASE:
             base += points
         else:
             by_feature[feature].append((Bin(*described), points))
     fields = {field.name: field for field in loans.schema}
-    parts = {f"_points_{i}": _look_up(fields.get(feature), worth) for i, (feature, worth) in enumerate(by_feature.items())}
+    parts = {
+        f"_points_{i}": _look_up(fields.get(feature), worth) for i, (feature, worth) in enumerate(by_feature.items())
+    }
     totals = {
         "score": add_up([f"{base}L", *(f"coalesce({part}, 0L)" for part in parts)]),
         "n_unmatched": add_up((f"int({part} IS NULL)" for part in parts), "0"),
@@ -98,7 +102,9 @@ def apply_scorecard(loans: DataFrame, card: DataFrame) -> DataFrame:
     return with_columns(with_columns(loans, parts), totals).drop(*parts)
 
 
-def build_scorecard(train: DataFrame, roles: ColumnRoles, bins: int = 8, learner: Logistic = EVIDENCE_MODEL) -> DataFrame:
+def build_scorecard(
+    train: DataFrame, roles: ColumnRoles, bins: int = 8, learner: Logistic = EVIDENCE_MODEL
+) -> DataFrame:
     """A card that ``apply_scorecard`` can read, with each bin's counts, weight of evidence and coefficient.
 
     Numbers are cut at quantiles, every category is a bin, and missing values get one of their own. A logistic
@@ -117,7 +123,9 @@ def build_scorecard(train: DataFrame, roles: ColumnRoles, bins: int = 8, learner
     rows = [(BASE, 1, *Bin(BASE), None, None, None, model.intercept, base_points)]
     for (feature, found), coefficient in zip(evidence.items(), model.coefficients):
         for number, (described, (n_good, n_bad, woe)) in enumerate(found, start=1):
-            rows.append((feature, number, *described, n_good, n_bad, woe, coefficient, round(-factor * coefficient * woe)))
+            rows.append(
+                (feature, number, *described, n_good, n_bad, woe, coefficient, round(-factor * coefficient * woe))
+            )
     return local_table(train.sparkSession, ((bin_id, *row) for bin_id, row in enumerate(rows, start=1)), _CARD_SCHEMA)
 
 
@@ -125,7 +133,8 @@ def _quantile_cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str
     """Cuts at values that occur above the minimum, so no bin is empty; the maximum serves if nothing else does."""
     ranks = [rank_at(level) for level in even_levels(bins)]
     cuts = {column: [] for column in columns}
-    for column, _, (lowest, *inner, highest) in order_statistics(long_numbers(df, columns), ["feature"], "value", ranks).collect():
+    found = order_statistics(long_numbers(df, columns), ["feature"], "value", ranks).collect()
+    for column, _, (lowest, *inner, highest) in found:
         cuts[column] = sorted(set(inner) - {lowest} or {highest} - {lowest})
     return cuts
 

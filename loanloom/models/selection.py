@@ -16,7 +16,7 @@ from loanloom.functions.values import is_missing
 from loanloom.models.forest import RandomForest
 from loanloom.models.inputs import model_columns, training_examples
 from loanloom.operators.cleaning import fit_fills
-from loanloom.operators.encoding import CLASS_COUNTS, add_dummies, fit_dummies, long_filled_categories, name_dummies
+from loanloom.operators.encoding import CLASS_COUNTS, add_dummies, category_class_counts, fit_dummies, name_dummies
 from loanloom.operators.quantiles import column_quantiles, even_levels
 from loanloom.operators.reshape import long_numbers, long_values, top_features
 from loanloom.operators.sampling import class_sizes
@@ -34,24 +34,21 @@ def _best(scores: DataFrame, score: str, k: int) -> DataFrame:
     return pin(top_features(scores.where(f"{score} IS NOT NULL"), f"double(format_string('%.8e', {score}))", k))
 
 
-def _category_counts(labelled: DataFrame, roles: ColumnRoles) -> DataFrame:
-    values = long_filled_categories(labelled, roles.categorical, [f"{roles.label} AS label"])
-    return values.groupBy("feature", "value").agg(*exprs(*CLASS_COUNTS))
-
-
 def rank_by_anova(df: DataFrame, roles: ColumnRoles, k: int = SELECTED) -> DataFrame:
     """Rank by the one-way ``f_statistic``. Indicators are never built: their moments follow from counts."""
     labelled = roles.labelled(df)
-    numeric, indicator = [], []
+    of_numbers, of_indicators = [], []
     for label, (count, size) in enumerate(zip(("n_good", "n_bad"), class_sizes(df, roles))):
-        x = f"if(label = {label}, value, NULL)"
-        names = [f"n{label}", f"mean{label}", f"squares{label}"]
-        numeric += zip([f"count({x})", f"avg({x})", f"count({x}) * pow({population_std(x)}, 2)"], names)
-        share = f"try_divide({count}, {size}L)"
-        indicator += zip([f"{size}L", share, f"{share} * ({size}L - {count})"], names)
+        x, share = f"if(label = {label}, value, NULL)", f"try_divide({count}, {size}L)"
+        of_numbers += [
+            f"count({x}) AS n{label}",
+            f"avg({x}) AS mean{label}",
+            f"count({x}) * pow({population_std(x)}, 2) AS squares{label}",
+        ]
+        of_indicators += [f"{size}L", share, f"{share} * ({size}L - {count})"]
     values = long_numbers(labelled, model_columns(df, roles), [f"{roles.label} AS label"])
-    numbers = values.groupBy("feature").agg(*exprs(*map(" AS ".join, numeric))).selectExpr(*_NUMERIC, "* EXCEPT (feature)")
-    moments = numbers.union(_category_counts(labelled, roles).selectExpr(*_INDICATOR, *map(" AS ".join, indicator)))
+    numbers = values.groupBy("feature").agg(*exprs(*of_numbers)).selectExpr(*_NUMERIC, "* EXCEPT (feature)")
+    moments = numbers.union(category_class_counts(df, roles).selectExpr(*_INDICATOR, *of_indicators))
     between = "try_divide(n0, n0 + n1) * n1 * pow(mean1 - mean0, 2)"
     statistic = f"try_divide({between} * (n0 + n1 - 2), squares0 + squares1) AS f_statistic"
     return _best(moments.selectExpr("feature", statistic, "column", "value"), "f_statistic", k)
@@ -60,17 +57,18 @@ def rank_by_anova(df: DataFrame, roles: ColumnRoles, k: int = SELECTED) -> DataF
 def rank_by_mutual_information(df: DataFrame, roles: ColumnRoles, k: int = SELECTED, bins: int = 10) -> DataFrame:
     """Rank by the ``mutual_information`` of the label with quantile bins; missing values are a bin of their own."""
     labelled, columns = roles.labelled(df), model_columns(df, roles)
+    levels = even_levels(bins)[1:-1]
     edges, (good, bad) = concurrently(
-        df.sparkSession, lambda: column_quantiles(labelled, columns, even_levels(bins)[1:-1]), lambda: class_sizes(df, roles)
+        df.sparkSession, lambda: column_quantiles(labelled, columns, levels), lambda: class_sizes(df, roles)
     )
-    positions = {
-        column: f"if({is_missing(df.schema[column])}, NULL, {edges_passed(ident(column), edges.get(column, []), False)})"
-        for column in columns
-    }
+    positions = {}
+    for column in columns:
+        position = edges_passed(ident(column), edges.get(column, []), inclusive=False)
+        positions[column] = f"if({is_missing(df.schema[column])}, NULL, {position})"
     binned = long_values(labelled, positions, "int", [f"{roles.label} AS label"]).groupBy("feature", "value")
     both_sides = f"stack(2, n_good, n_bad, {good}L - n_good, {bad}L - n_bad) AS (in_good, in_bad)"
     cells = binned.agg(*exprs(*CLASS_COUNTS)).selectExpr(*_NUMERIC, "n_good", "n_bad")
-    cells = cells.union(_category_counts(labelled, roles).selectExpr(*_INDICATOR, both_sides))
+    cells = cells.union(category_class_counts(df, roles).selectExpr(*_INDICATOR, both_sides))
     information = add_up(
         f"if({n} > 0, {n} / {good + bad}D * ln({n} * {good + bad}D / ((n_good + n_bad) * {size}D)), 0D)"
         for n, size in (("n_good", good), ("n_bad", bad))
@@ -79,7 +77,9 @@ def rank_by_mutual_information(df: DataFrame, roles: ColumnRoles, k: int = SELEC
     return _best(scores.select("feature", "mutual_information", "column", "value"), "mutual_information", k)
 
 
-def rank_by_forest(df: DataFrame, roles: ColumnRoles, k: int = SELECTED, forest: RandomForest = SELECTION_FOREST) -> DataFrame:
+def rank_by_forest(
+    df: DataFrame, roles: ColumnRoles, k: int = SELECTED, forest: RandomForest = SELECTION_FOREST
+) -> DataFrame:
     """Rank by ``importance``, the share of a random forest's impurity reduction. Missing numbers become medians."""
     labelled, columns = roles.labelled(df), model_columns(df, roles)
     medians, dummies, n_rows = concurrently(

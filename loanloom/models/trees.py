@@ -75,7 +75,8 @@ def shapley_explainer(trees: Trees, n_features: int) -> Callable[[np.ndarray], n
         for feature, threshold, table in zip(trees.feature, trees.threshold, tables):
             patterns = all_left + ((x[:, feature] > threshold) @ flips).astype(np.intp)
             used, owner = np.unique(feature[path], return_inverse=True)
-            values[:, used] += table.take(patterns, axis=0).reshape(len(x), path.size) @ np.eye(len(used))[owner.ravel()]
+            by_leaf_and_level = table.take(patterns, axis=0).reshape(len(x), path.size)
+            values[:, used] += by_leaf_and_level @ np.eye(len(used))[owner.ravel()]
         return values
 
     return explain

@@ -103,7 +103,9 @@ def learning_curve(
 
     Smaller subsets lie inside larger ones.
     """
-    plan = [(fold, f"position < rint({literal(float(share))} * rows_total)") for share in fractions for fold in range(folds)]
+    plan = [
+        (fold, f"position < rint({literal(float(share))} * rows_total)") for share in fractions for fold in range(folds)
+    ]
     classifiers = learner.fit_together(examples, [Fit(learner, f"fold <> {fold} AND {kept}") for fold, kept in plan])
     scores = score_together(examples, classifiers, [f"fold = {fold} OR {kept}" for fold, kept in plan])
     results = _measure(scores.selectExpr("*", f"fold = fit % {folds} AS held_out"), "held_out")

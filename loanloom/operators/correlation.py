@@ -89,7 +89,9 @@ def kendall_tau(df: DataFrame, roles: ColumnRoles, bins: int = KENDALL_BINS) ->
             yield batch.assign(**cells)
 
     grid = pairs.mapInPandas(find_cells, "pair int, x int, y int").groupBy("pair", "x", "y").count()
-    return _for_every_pair(columns, grid.groupBy("pair").applyInPandas(_tau_of_grid, "pair int, n_loans bigint, tau double"))
+    return _for_every_pair(
+        columns, grid.groupBy("pair").applyInPandas(_tau_of_grid, "pair int, n_loans bigint, tau double")
+    )
 
 
 def _tau_of_grid(pair: tuple, cells: pd.DataFrame) -> pd.DataFrame:

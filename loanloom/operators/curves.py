@@ -21,9 +21,11 @@ from loanloom.operators.ordering import rank_rows, running_totals
 
 OUTCOME_COUNTS = {"bad": "count_if(default_flag = 1)", "good": "count_if(default_flag = 0)"}
 
+_PRECISION = "(bad_through / (bad_through + good_through))"
+
 # Aggregates over score steps. Each non-default is outranked by the defaults above it and half of those tied with it.
 ROC_AUC = "try_divide(sum(good * (bad_through - bad / 2)), double(sum(bad)) * sum(good))"
-AVERAGE_PRECISION = "if(sum(good) > 0, try_divide(sum(bad * (bad_through / (bad_through + good_through))), sum(bad)), NULL)"
+AVERAGE_PRECISION = f"if(sum(good) > 0, try_divide(sum(bad * {_PRECISION}), sum(bad)), NULL)"
 
 SKETCH_POINTS = 2_000
 SKETCH_ACCURACY = 5_000
@@ -40,7 +42,7 @@ def labelled_scores(scores: DataFrame) -> DataFrame:
 
 
 def score_steps(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and distinct score, the ``threshold``, with running ``bad`` and ``good`` counts from the top."""
+    """Per group and distinct score, the ``threshold``: running ``bad`` and ``good`` counts from the top."""
     renamed = scores.withColumnRenamed("default_probability", "threshold")
     return running_totals(renamed, keys, "threshold", OUTCOME_COUNTS, descending=True)
 
@@ -59,7 +61,9 @@ def classification_metrics(steps: DataFrame, keys: Sequence[str], threshold: flo
     cells = ["tp", "fp", "tn", "fn"]
     metrics = [f"{formula} AS {name}" for name, formula in CONFUSION_METRICS.items()]
     counts = steps.groupBy(*idents(keys)).agg(*totals).fillna(0, cells)
-    return counts.selectExpr(*idents(keys), "tp + fp + tn + fn AS n_loans", *cells, *metrics, "roc_auc", "avg_precision")
+    return counts.selectExpr(
+        *idents(keys), "tp + fp + tn + fn AS n_loans", *cells, *metrics, "roc_auc", "avg_precision"
+    )
 
 
 def confusion_matrix(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,8 +88,8 @@ def roc_curve(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def precision_recall_curve(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision and recall at every threshold, for groups with a default."""
-    precision, recall = "bad_through / (bad_through + good_through)", "bad_through / bad_total"
-    return _curve(steps.where("bad_total > 0"), keys, precision=("1D", precision), recall=("0D", recall))
+    usable = steps.where("bad_total > 0")
+    return _curve(usable, keys, precision=("1D", _PRECISION), recall=("0D", "bad_through / bad_total"))
 
 
 def ks_curve(steps: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -57,10 +57,19 @@ def name_dummies(values: Iterable[Sequence[str]], taken: Iterable[str]) -> list[
     return dummies
 
 
-def fit_dummies(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> list[Dummy]:
-    """A dummy for each value of the columns, in code point order; by default without each column's first."""
-    distinct = long_filled_categories(df, columns).distinct()
-    found = fetch(distinct, MAX_DUMMIES, "categories to make columns of: use label or woe encoding")
+def fit_dummies(
+    df: DataFrame, columns: Sequence[str], drop_first: bool = True, commonest: int | None = None
+) -> list[Dummy]:
+    """A dummy for each value of the columns, in code point order; by default without each column's first.
+
+    For columns of free text, ``commonest`` gives dummies only to so many of each column's most frequent values.
+    """
+    values = long_filled_categories(df, columns).groupBy("feature", "value").count()
+    if commonest:
+        rank = "row_number() OVER (PARTITION BY feature ORDER BY count DESC, value) AS rank"
+        values = values.selectExpr("*", rank).where(f"rank <= {commonest}")
+    advice = "categories to make columns of: set commonest_categories, or use label or woe encoding"
+    found = fetch(values.select("feature", "value"), MAX_DUMMIES, advice)
     ordered = sorted(found, key=lambda row: (columns.index(row.feature), row.value))
     by_column = [list(rows) for _, rows in groupby(ordered, key=lambda row: row.feature)]
     return name_dummies((row for rows in by_column for row in rows[int(drop_first) :]), df.columns)
@@ -68,7 +77,9 @@ def fit_dummies(df: DataFrame, columns: Sequence[str], drop_first: bool = True)
 
 def add_dummies(df: DataFrame, dummies: Iterable[Dummy]) -> DataFrame:
     """Add the dummy columns. A value that has none sets none."""
-    return df.selectExpr("*", *(f"int({or_unknown(d.column)} = {literal(d.value)}) AS {ident(d.name)}" for d in dummies))
+    return df.selectExpr(
+        "*", *(f"int({or_unknown(d.column)} = {literal(d.value)}) AS {ident(d.name)}" for d in dummies)
+    )
 
 
 def set_dummies(dummies: Iterable[Dummy]) -> str:
@@ -83,6 +94,12 @@ def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.selectExpr("feature", "value", "int(rows_through - 1) AS code")
 
 
+def category_class_counts(df: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """``n_good`` and ``n_bad`` for each categorical ``feature`` and ``value`` among the labelled rows."""
+    values = long_filled_categories(roles.labelled(df), roles.categorical, [f"{roles.label} AS label"])
+    return values.groupBy("feature", "value").agg(*exprs(*CLASS_COUNTS))
+
+
 def with_class_shares(counts: DataFrame) -> DataFrame:
     """Add each bin's ``good_share`` and ``bad_share`` of its feature's ``n_good`` and ``n_bad``; neither is ever 0."""
     return with_feature_totals(counts, "sum(n_good) AS all_good", "sum(n_bad) AS all_bad").selectExpr(
@@ -94,9 +111,8 @@ def with_class_shares(counts: DataFrame) -> DataFrame:
 
 def evidence_codes(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The mapping (``feature``, ``value``, ``code``) from each category to ln(bad share / good share)."""
-    values = long_filled_categories(roles.labelled(df), roles.categorical, [f"{roles.label} AS label"])
-    counts = values.groupBy("feature", "value").agg(*exprs(*CLASS_COUNTS))
-    return with_class_shares(counts).selectExpr("feature", "value", "ln(bad_share / good_share) AS code")
+    shares = with_class_shares(category_class_counts(df, roles))
+    return shares.selectExpr("feature", "value", "ln(bad_share / good_share) AS code")
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, columns: Iterable[str], suffix: str, unseen: float) -> DataFrame:

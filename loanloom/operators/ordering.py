@@ -116,11 +116,15 @@ def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], sum
     else:
         sliced = _slice_by_range(rows, keys, order, measures)
     window = Window.partitionBy(*idents(keys), "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{name}_through": F.expr(size).over(window) + F.expr(f"{name}_before") for name, size in measures.items()}
+    running = {
+        f"{name}_through": F.expr(size).over(window) + F.expr(f"{name}_before") for name, size in measures.items()
+    }
     return sliced.withColumns(running).drop("_slice", *(f"{name}_before" for name in measures))
 
 
-def _slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Mapping[str, str]) -> DataFrame:
+def _slice_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], measures: Mapping[str, str]
+) -> DataFrame:
     """Slices that are Spark's range partitions, one per task. They are checkpointed as their bounds are sampled."""
     ranges = rows.repartitionByRange(*idents(keys), *order)
     sliced = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _slice"))

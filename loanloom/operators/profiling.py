@@ -178,7 +178,9 @@ def baseline_statistics(df: DataFrame, roles: ColumnRoles, keys: Sequence[str] =
 
     def as_rows(table: DataFrame, category: str = "''", **statistics: str) -> DataFrame:
         pairs = ", ".join(f"{literal(name)}, {category}, double({value})" for name, value in statistics.items())
-        return table.selectExpr(*idents(groups), f"stack({len(statistics)}, {pairs}) AS (statistic, category, stat_value)")
+        return table.selectExpr(
+            *idents(groups), f"stack({len(statistics)}, {pairs}) AS (statistic, category, stat_value)"
+        )
 
     numbers = long_numbers(df, roles.numerical, idents(keys))
     moments = {
@@ -189,7 +191,8 @@ def baseline_statistics(df: DataFrame, roles: ColumnRoles, keys: Sequence[str] =
         "missing_rate": "avg(double(value IS NULL))",
     }
     numeric = numbers.groupBy(*idents(groups)).agg(*exprs(*(f"{sql} AS {name}" for name, sql in moments.items())))
-    deciles = quantiles(numbers, groups, "value", [0.1, 0.5, 0.9])
+    numeric = attach(numeric, pin(quantiles(numbers, groups, "value", [0.1, 0.5, 0.9])), groups, "left")
+    deciles = {"p10": "quantiles[0]", "median": "quantiles[1]", "p90": "quantiles[2]"}
 
     counts = checkpoint(long_categories(df, roles.categorical, idents(keys)).groupBy(*idents(groups), "value").count())
     totals = exprs(
@@ -202,8 +205,7 @@ def baseline_statistics(df: DataFrame, roles: ColumnRoles, keys: Sequence[str] =
     shares = attach(counts.where("value IS NOT NULL"), categorical, groups)
     return stack_tables(
         [
-            as_rows(numeric, **{name: name for name in moments}),
-            as_rows(deciles, p10="quantiles[0]", median="quantiles[1]", p90="quantiles[2]"),
+            as_rows(numeric, **{name: name for name in moments}, **deciles),
             as_rows(categorical, n_categories="n_categories", missing_rate="(n_rows - n_known) / n_rows"),
             as_rows(shares, "value", share="count / n_known"),
             as_rows(shares.where("value = mode"), "value", most_common="count / n_known"),

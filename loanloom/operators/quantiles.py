@@ -57,7 +57,9 @@ def quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Sequence
     for level in map(as_fraction, levels):
         below, above = f"picks[{len(ranks)}]", f"picks[{len(ranks) + 1}]"
         remainder = f"((rows_total - 1) * {level.numerator} % {level.denominator})"
-        results.append(f"if({remainder} = 0, {below}, {below} + {remainder} / {level.denominator} * ({above} - {below}))")
+        results.append(
+            f"if({remainder} = 0, {below}, {below} + {remainder} / {level.denominator} * ({above} - {below}))"
+        )
         ranks += [rank_at(level), f"{rank_at(level)} + 1"]
     return order_statistics(rows, keys, value, ranks).selectExpr(*idents(keys), f"{array_of(results)} AS quantiles")
 

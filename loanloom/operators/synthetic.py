@@ -56,10 +56,14 @@ class _Population:
     def points(self, rows: DataFrame, point_id: str = "point_id") -> DataFrame:
         return rows.selectExpr(f"{point_id} AS point_id", f"{self.coordinates} AS coordinates")
 
-    def _layout(self, sample_id: str, source: str, neighbor: str, gap: str, features: list[str], label: str) -> list[str]:
+    def _layout(
+        self, sample_id: str, source: str, neighbor: str, gap: str, features: list[str], label: str
+    ) -> list[str]:
         key = self.roles.key
         names = ["sample_id", f"source_{key}", f"neighbor_{key}", "gap", *self.roles.numerical, self.roles.target]
-        return [f"{sql} AS {ident(name)}" for sql, name in zip([sample_id, source, neighbor, gap, *features, label], names)]
+        return [
+            f"{sql} AS {ident(name)}" for sql, name in zip([sample_id, source, neighbor, gap, *features, label], names)
+        ]
 
     def originals(self) -> DataFrame:
         key, target = ident(self.roles.key), ident(self.roles.target)

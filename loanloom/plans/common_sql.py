@@ -28,13 +28,16 @@ DECISION = """
     CASE WHEN p < 0.1 THEN 'Approve' WHEN p < 0.2 THEN 'Conditionally Approve'
          WHEN p < 0.3 THEN 'Review' ELSE 'Decline' END AS approval_recommendation"""
 
-LOGGED_SCORES = """(
+# DuckDB drops a bound that Parquet statistics seem to guarantee, and those leave NaN out.
+_IS_PROBABILITY = "isfinite(default_probability) AND default_probability BETWEEN 0 AND 1"
+
+LOGGED_SCORES = f"""(
     SELECT DISTINCT prediction_id, model_name, loan_id, default_probability AS p,
            make_timestamp(epoch_us(scored_at))::DATE AS score_date
-    FROM prediction_log WHERE default_probability BETWEEN 0 AND 1)"""
-EXPECTED_SCORES = """(
+    FROM prediction_log WHERE {_IS_PROBABILITY})"""
+EXPECTED_SCORES = f"""(
     SELECT model_name, loan_id, default_flag, default_probability AS p
-    FROM validation_scores WHERE default_probability BETWEEN 0 AND 1)"""
+    FROM validation_scores WHERE {_IS_PROBABILITY})"""
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
@@ -83,7 +86,9 @@ def sorted_values(x: str) -> str:
 def model_terms(rows: str, model: str) -> str:
     """The rows once per term of a stored model, with its ``feature`` and what it adds to the log-odds as ``part``."""
     numbers, texts = (
-        (LOAN_NUMBERS, CATEGORICAL) if model == "portfolio" else (APPLICATION_NUMBERS + OPTIONAL_NUMBERS, APPLICATION_TEXTS)
+        (LOAN_NUMBERS, CATEGORICAL) if model == "portfolio" else (
+            APPLICATION_NUMBERS + OPTIONAL_NUMBERS, APPLICATION_TEXTS
+        )
     )
     x = f"""CASE t.feature WHEN 'intercept' THEN 1 {each(f"WHEN '@' THEN {finite('@')}", numbers, " ")}
             {each("WHEN '@' THEN (@ = t.category)::INTEGER", texts, " ")} ELSE 0 END"""
@@ -98,7 +103,8 @@ def scored(rows: str, model: str, keep: str = "* EXCLUDE (term_id, feature, part
 
 VALID_APPLICATIONS = f"""(
     SELECT DISTINCT * REPLACE ({each("coalesce(@, 0) AS @", OPTIONAL_NUMBERS)}) FROM applications
-    WHERE {each("@ IS NOT NULL", APPLICATION_TEXTS, " AND ")} AND {each("isfinite(@)", APPLICATION_NUMBERS, " AND ")})"""
+    WHERE {each("@ IS NOT NULL", APPLICATION_TEXTS, " AND ")}
+    AND {each("isfinite(@)", APPLICATION_NUMBERS, " AND ")})"""
 
 
 def metrics(scores: str, keys: str) -> str:
@@ -136,7 +142,8 @@ def stability_bins(expected: str, actual: str, keys: str) -> str:
     inside = "p >= lower_bound AND (p < upper_bound OR (is_last AND p = upper_bound))"
     return f"""(
     WITH expected AS (SELECT model_name, {sorted_values("p")} AS ps FROM {expected} GROUP BY ALL),
-    edges AS (SELECT *, list_sort(list_distinct([{quantile("ps", "i", 10)} FOR i IN range(11)])) AS edges FROM expected),
+    edges AS (SELECT *, list_sort(list_distinct([{quantile("ps", "i", 10)} FOR i IN range(11)])) AS edges
+    FROM expected),
     bins AS (
         SELECT model_name, i::INTEGER AS bin_number, edges[i] AS lower_bound, edges[i + 1] AS upper_bound,
                i + 1 = len(edges) AS is_last, len([p FOR p IN ps IF {inside}]) AS n_expected

@@ -30,12 +30,12 @@ _THRESHOLD_PERCENT = "int(rint(threshold * 100)) AS threshold_percent"
 
 
 def evaluate_saved_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, protected_attributes: Sequence[str] = PROTECTED_ATTRIBUTES
+    spark: SparkSession, data_dir: str, output: str | None = None, protected: Sequence[str] = PROTECTED_ATTRIBUTES
 ) -> DataFrame:
     """Run the evaluation job for the stored portfolio model on the test loans, and return its metrics."""
     model, loans = stored_model(spark, data_dir, "portfolio"), read_loans(spark, data_dir, "test")
     folder = f"{output_folder(spark, output)}/evaluation"
-    return evaluate_model(model, loans, ROLES, folder, protected_attributes=protected_attributes)
+    return evaluate_model(model, loans, ROLES, folder, protected_attributes=protected)
 
 
 def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def cumulative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate and lift of each tenth of a model's loans, from riskiest to safest."""
-    return curves.lift_table(read_validation_scores(spark, data_dir), BY_MODEL).withColumnRenamed("bin_number", "decile")
+    deciles = curves.lift_table(read_validation_scores(spark, data_dir), BY_MODEL)
+    return deciles.withColumnRenamed("bin_number", "decile")
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,9 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def fairness_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Default rate, approval rate, mean score and AUC per model and protected group; also stored as CSV."""
     groups = read_loans(spark, data_dir).select("loan_id", *PROTECTED_ATTRIBUTES)
-    table = fairness_table(read_validation_scores(spark, data_dir).join(groups, "loan_id"), BY_MODEL, PROTECTED_ATTRIBUTES)
+    table = fairness_table(
+        read_validation_scores(spark, data_dir).join(groups, "loan_id"), BY_MODEL, PROTECTED_ATTRIBUTES
+    )
     publish_table(table, f"{output_folder(spark, output)}/fairness", "csv")
     return table
 
@@ -103,7 +106,9 @@ def threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.selectExpr(*BY_MODEL, _THRESHOLD_PERCENT, *metrics, "best_f1", "best_precision", "best_recall")
 
 
-def profit_threshold_search(spark: SparkSession, data_dir: str, values: Mapping[str, float] = DECISION_VALUES) -> DataFrame:
+def profit_threshold_search(
+    spark: SparkSession, data_dir: str, values: Mapping[str, float] = DECISION_VALUES
+) -> DataFrame:
     """What every model earns at fifty thresholds, and the threshold that earns most."""
     metrics = {"profit": thresholds.profit_metric(**values)}
     rated = thresholds.search_thresholds(read_validation_scores(spark, data_dir), BY_MODEL, metrics)

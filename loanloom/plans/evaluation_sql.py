@@ -32,13 +32,15 @@ COMPARE_MODELS = f"SELECT * FROM {metrics(_SCORES, 'model_name')}"
 
 ROC_POINTS = f"""
 WITH points AS (
-    SELECT model_name, point_number, threshold, fp / good AS fpr, tp / bad AS tpr FROM {_STEPS} WHERE bad > 0 AND good > 0)
+    SELECT model_name, point_number, threshold, fp / good AS fpr, tp / bad AS tpr
+    FROM {_STEPS} WHERE bad > 0 AND good > 0)
 FROM points UNION ALL SELECT DISTINCT model_name, 0, NULL, 0, 0 FROM points
 """
 
 PRECISION_RECALL_POINTS = f"""
 WITH points AS (
-    SELECT model_name, point_number, threshold, tp / (tp + fp) AS precision, tp / bad AS recall FROM {_STEPS} WHERE bad > 0)
+    SELECT model_name, point_number, threshold, tp / (tp + fp) AS precision, tp / bad AS recall
+    FROM {_STEPS} WHERE bad > 0)
 FROM points UNION ALL SELECT DISTINCT model_name, 0, NULL, 1, 0 FROM points
 """
 

@@ -48,7 +48,8 @@ WITH months AS (
     SELECT last_day(start) AS month_end
     FROM generate_series(DATE '2022-01-01', DATE '2025-06-01', INTERVAL 1 MONTH) AS months(start)),
 rates AS (
-    SELECT last_day({real_date("origination_date")}) AS month_end, count({LABEL}) AS n, 100 * avg({LABEL}) AS default_pct
+    SELECT last_day({real_date("origination_date")}) AS month_end, count({LABEL}) AS n,
+           100 * avg({LABEL}) AS default_pct
     FROM loans GROUP BY ALL)
 SELECT month_end, gdp_growth / 12 AS monthly_gdp_growth, {each("@", _INDICATORS)}, coalesce(n, 0) AS volume, default_pct
 FROM months LEFT JOIN macro_months USING (month_end) LEFT JOIN rates USING (month_end)
@@ -109,7 +110,8 @@ binned AS (
     SELECT feature, y, if(x IS NULL, -1, len([edge FOR edge IN edges IF edge < x])) AS bin
     FROM numbers JOIN edges USING (feature) UNION ALL FROM indicators),
 cells AS (
-    SELECT feature, y, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS s FROM binned GROUP BY feature, y, bin),
+    SELECT feature, y, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS s
+    FROM binned GROUP BY feature, y, bin),
 margins AS (
     SELECT *, sum(s) OVER (PARTITION BY feature, bin) AS b, sum(s) OVER (PARTITION BY feature, y) AS c FROM cells),
 scores AS (SELECT feature, sum(s * ln(s / (b * c))) AS mutual_information FROM margins GROUP BY ALL)

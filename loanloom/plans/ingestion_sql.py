@@ -50,9 +50,11 @@ typed AS (
 SELECT * FROM (SELECT file_name, line_number, status FROM judged) LEFT JOIN typed USING (file_name, line_number)
 """
 
+_LOGGED = "timestamp loan_id customer_id model_name branch_code default_probability".split()
+
 LOAD_PREDICTION_FILES = rf"""
 WITH named AS (
-    SELECT *, {each(_NAMED, ["timestamp", "loan_id", "customer_id", "model_name", "branch_code", "default_probability"])}
+    SELECT *, {each(_NAMED, _LOGGED)}
     FROM {_records("predictions")}
     QUALIFY bool_and(coalesce(len(fields) <= len(header), false)) OVER (PARTITION BY file_name))
 SELECT file_name, line_number,
@@ -62,13 +64,14 @@ SELECT file_name, line_number,
 FROM named
 """
 
+_METRICS = "auc precision recall f1".split()
 _STATISTICS = "mean std min max median p10 p90 very_low_risk low_risk moderate_risk high_risk very_high_risk".split()
 
 LOAD_DRIFT_REPORTS = f"""
 SELECT report_id, portfolio_id, report_time, ({json_number("report", "n_current")})::BIGINT AS n_current,
        psi AS prediction_psi,
        {each(f"{json_boolean('report', '@')} AS @", ["prediction_drift_detected", "any_feature_drift_detected"])},
-       {each(f"{json_number('report', 'performance_metrics.@')} AS performance_@", ["auc", "precision", "recall", "f1"])},
+       {each(f"{json_number('report', 'performance_metrics.@')} AS performance_@", _METRICS)},
        {each(f"{json_number('report', 'current_prediction_stats.@')} AS pred_@", _STATISTICS)}
 FROM {REPORTS}
 """

@@ -117,8 +117,8 @@ FROM {LOGGED_SCORES} GROUP BY ALL
 
 EQUAL_WIDTH_RISK_TIERS = """
 SELECT DISTINCT prediction_id, model_name,
-       CASE WHEN p < 0 THEN 0 WHEN p < 0.2 THEN 1 WHEN p < 0.4 THEN 2 WHEN p < 0.6 THEN 3 WHEN p < 0.8 THEN 4
-            WHEN p <= 1 THEN 5 ELSE 0 END AS risk_tier
+       CASE WHEN p < 0 OR NOT isfinite(p) THEN 0 WHEN p < 0.2 THEN 1 WHEN p < 0.4 THEN 2 WHEN p < 0.6 THEN 3
+            WHEN p < 0.8 THEN 4 WHEN p <= 1 THEN 5 ELSE 0 END AS risk_tier
 FROM (SELECT *, default_probability AS p FROM prediction_log)
 """
 
@@ -144,7 +144,8 @@ WITH ordered AS (
            row_number() OVER history AS place, count(*) OVER (PARTITION BY portfolio_id) AS n_reports
     FROM {_RECENT_REPORTS} WINDOW history AS (PARTITION BY portfolio_id ORDER BY report_time, report_id))
 SELECT portfolio_id, n_reports, report_id, psi,
-       CASE WHEN psi IS NULL THEN 'No data available' WHEN psi > 0.25 THEN 'High drift detected - retraining recommended'
+       CASE WHEN psi IS NULL THEN 'No data available'
+            WHEN psi > 0.25 THEN 'High drift detected - retraining recommended'
             WHEN psi > 0.1 THEN 'Medium drift - monitor closely' ELSE 'Low drift - model stable' END AS psi_status,
        auc,
        CASE WHEN auc IS NULL THEN 'No performance data available' WHEN auc > 0.8 THEN 'Excellent performance'
@@ -178,7 +179,8 @@ WITH members(chart, series, path) AS (VALUES
         "('risk_tiers', '@ Risk', '$.current_prediction_stats.' || replace(lower('@ Risk'), ' ', '_'))",
         ["Very Low", "Low", "Moderate", "High", "Very High"],
     )})
-SELECT report_id, portfolio_id, report_time, chart, series, try_cast(json_extract(report, path) AS DOUBLE) AS series_value
+SELECT report_id, portfolio_id, report_time, chart, series,
+       try_cast(json_extract(report, path) AS DOUBLE) AS series_value
 FROM {_RECENT_REPORTS}, members WHERE json_type(report, path) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
 """
 

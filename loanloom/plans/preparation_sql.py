@@ -66,13 +66,15 @@ OUTLIER_COUNTS = f"""
 WITH lists AS (
     SELECT dataset, feature, count(x) AS n_values, count(*) - count(x) AS n_missing,
            coalesce({sorted_values("x")}, []) AS xs FROM {long_numbers("loans")} GROUP BY ALL)
-SELECT * EXCLUDE (xs), len([x FOR x IN xs IF x < lower_bound]) AS n_low, len([x FOR x IN xs IF x > upper_bound]) AS n_high
+SELECT * EXCLUDE (xs), len([x FOR x IN xs IF x < lower_bound]) AS n_low,
+       len([x FOR x IN xs IF x > upper_bound]) AS n_high
 FROM (SELECT *, {_BOUNDS} FROM lists)
 """
 
 REMOVE_OUTLIERS = f"""
 WITH bounds AS (
-    SELECT feature, {_BOUNDS} FROM (SELECT feature, {sorted_values("x")} AS xs FROM {long_numbers("loans")} GROUP BY ALL))
+    SELECT feature, {_BOUNDS} FROM (SELECT feature, {sorted_values("x")} AS xs
+    FROM {long_numbers("loans")} GROUP BY ALL))
 SELECT loan_id, {each("@", NUMERICAL)} FROM {long_numbers("loans")} JOIN bounds USING (feature)
 WHERE x BETWEEN lower_bound AND upper_bound GROUP BY ALL HAVING count(*) = {len(NUMERICAL)}
 """

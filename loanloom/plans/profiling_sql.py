@@ -28,7 +28,8 @@ def _correlation(a: str, b: str) -> str:
 
 
 DATASET_OVERVIEW = f"""
-SELECT dataset, count(*) AS total_records, count(*) FILTER (y = 1) AS n_default, count(*) FILTER (y = 0) AS n_non_default,
+SELECT dataset, count(*) AS total_records, count(*) FILTER (y = 1) AS n_default,
+       count(*) FILTER (y = 0) AS n_non_default,
        100 * n_default / total_records AS default_pct, 100 * n_non_default / total_records AS non_default_pct,
        100 * avg(y) AS default_rate, max(rate) AS missing_rate, 20 AS num_features, 5 AS num_numerical,
        4 AS num_categorical
@@ -52,7 +53,8 @@ FROM {long_numbers(_LOANS)} GROUP BY ALL
 
 INFORMATION_VALUE = f"""
 WITH lists AS (
-    SELECT feature, {sorted_values("x")} AS xs, least(10, count(DISTINCT x)) AS k FROM {long_numbers("loans")} GROUP BY ALL),
+    SELECT feature, {sorted_values("x")} AS xs, least(10, count(DISTINCT x)) AS k
+    FROM {long_numbers("loans")} GROUP BY ALL),
 edges AS (
     SELECT feature, list_sort(list_distinct([{quantile("xs", "i", "k")} FOR i IN range(k + 1)])) AS edges FROM lists),
 bins AS (
@@ -77,13 +79,15 @@ modes AS (
     SELECT feature, first(category ORDER BY size DESC, category) AS most_common,
            100 * max(size) / sum(size) AS most_common_pct FROM sizes GROUP BY ALL),
 observed AS (SELECT *, count(*) AS o FROM cells WHERE category IS NOT NULL AND y IS NOT NULL GROUP BY ALL),
-shapes AS (SELECT feature, sum(o) AS n, count(DISTINCT category) AS r, count(DISTINCT y) AS k FROM observed GROUP BY ALL),
+shapes AS (SELECT feature, sum(o) AS n, count(DISTINCT category) AS r, count(DISTINCT y) AS k
+    FROM observed GROUP BY ALL),
 expected AS (
     SELECT *, across * down / n AS e, greatest(abs(coalesce(o, 0) - e) - if(r = 2 AND k = 2, 0.5, 0), 0) AS deviation
     FROM (SELECT feature, category, sum(o) AS across FROM observed GROUP BY ALL)
     JOIN (SELECT feature, y, sum(o) AS down FROM observed GROUP BY ALL) USING (feature)
     JOIN shapes USING (feature) LEFT JOIN observed USING (feature, category, y)),
-tests AS (SELECT feature, n, r, k, (r - 1) * (k - 1) AS degrees, sum(deviation ^ 2 / e) AS chi2 FROM expected GROUP BY ALL)
+tests AS (SELECT feature, n, r, k, (r - 1) * (k - 1) AS degrees, sum(deviation ^ 2 / e) AS chi2
+    FROM expected GROUP BY ALL)
 SELECT feature, unique_values, missing_rate, most_common, most_common_pct, chi2 AS chi2_statistic,
        {chi_square_tail("chi2", "degrees")} AS p_value,
        CASE WHEN chi2 > 0 THEN sqrt(greatest(0, chi2 / n - degrees / (n - 1))
@@ -96,7 +100,8 @@ LEFT JOIN modes USING (feature) LEFT JOIN tests USING (feature)
 CORRELATION_MATRIX = f"""
 WITH cells AS (SELECT loan_id, feature, x FROM {long_numbers("loans")}),
 pairs AS (
-    SELECT a.feature AS feature_a, b.feature AS feature_b, if(b.x IS NULL, NULL, a.x) AS u, if(a.x IS NULL, NULL, b.x) AS v
+    SELECT a.feature AS feature_a, b.feature AS feature_b, if(b.x IS NULL, NULL, a.x) AS u,
+           if(a.x IS NULL, NULL, b.x) AS v
     FROM cells a JOIN cells b ON a.loan_id = b.loan_id AND a.feature < b.feature),
 ranked AS (
     SELECT *, if(u IS NULL, NULL, (rank() OVER by_u + count(*) OVER by_u) / 2) AS rank_u,
@@ -109,7 +114,8 @@ FROM ranked GROUP BY ALL
 """
 
 CATEGORY_DEFAULT_RATES = f"""
-SELECT *, (row_number() OVER (PARTITION BY feature ORDER BY default_pct DESC NULLS LAST, category))::INTEGER AS rate_rank
+SELECT *, (row_number() OVER (PARTITION BY feature ORDER BY default_pct DESC NULLS LAST,
+       category))::INTEGER AS rate_rank
 FROM (SELECT feature, category, count(*) AS n_loans, count(y) AS n_labelled, 100 * sum(y) / count(y) AS default_pct,
              100 * sum(1 - y) / count(y) AS non_default_pct
       FROM {long_categories(_LOANS)} WHERE category IS NOT NULL GROUP BY ALL)
@@ -129,7 +135,8 @@ FROM bins LEFT JOIN cells ON bins.feature = cells.feature AND x > lower_bound AN
 """
 
 CLASS_DENSITY_HISTOGRAMS = f"""
-WITH cells AS (SELECT feature, default_flag, x FROM {long_numbers("loans")} WHERE default_flag IN (0, 1) AND x IS NOT NULL)
+WITH cells AS (SELECT feature, default_flag, x
+    FROM {long_numbers("loans")} WHERE default_flag IN (0, 1) AND x IS NOT NULL)
 SELECT * EXCLUDE (size), n_loans / size / (upper_bound - lower_bound) AS density
 FROM {histogram("cells", "feature, default_flag", 30)}
 """

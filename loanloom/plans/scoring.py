@@ -77,7 +77,9 @@ def _dependence(spark: SparkSession, data_dir: str, plots: Sequence[Sequence[str
     return partial_dependence(stored_model(spark, data_dir, "portfolio"), read_loans(spark, data_dir, "test"), plots)
 
 
-def partial_dependence_curves(spark: SparkSession, data_dir: str, features: Sequence[str] = ROLES.numerical) -> DataFrame:
+def partial_dependence_curves(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = ROLES.numerical
+) -> DataFrame:
     """The test loans' mean default probability as each numeric feature runs through its range."""
     return _dependence(spark, data_dir, [[feature] for feature in features]).selectExpr(
         "features[0] AS feature", "grid_numbers[0] AS grid_number", "grid_values[0] AS grid_value", "avg_probability"

@@ -67,7 +67,8 @@ WITH parts AS (
            1 / (1 + exp(-sum(sum(part)) OVER (PARTITION BY application_id))) AS p
     FROM {model_terms(VALID_APPLICATIONS, "application")} GROUP BY application_id, customer_id, feature)
 SELECT application_id,
-       (row_number() OVER (PARTITION BY application_id ORDER BY abs(contribution) DESC, feature))::INTEGER AS factor_rank,
+       (row_number() OVER (PARTITION BY application_id ORDER BY abs(contribution) DESC,
+           feature))::INTEGER AS factor_rank,
        customer_id, feature, contribution, abs(contribution) AS importance, round(p, 4) AS default_probability,
        {RISK_SCORE} AS risk_score
 FROM parts WHERE feature <> 'intercept' QUALIFY factor_rank <= 5

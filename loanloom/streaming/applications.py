@@ -25,9 +25,9 @@ def decide_applications(
     checked = check_applications(drop_repeats(applications, "application_id", "received_at", forget_after))
     scored = model.transform(with_columns(checked, {"origination_date": utc_date("received_at")}))
     valid = "size(faulty_fields) = 0"
-    judged = with_columns(
-        scored,
-        {"default_probability": f"if({valid}, default_probability, NULL)", "outcome": f"if({valid}, 'decided', 'invalid')"},
-    )
+    outcome = {
+        "default_probability": f"if({valid}, default_probability, NULL)",
+        "outcome": f"if({valid}, 'decided', 'invalid')",
+    }
     keep = ["application_id", "customer_id", "received_at", "origination_date", "faulty_fields", "outcome"]
-    return append_table(decisions(judged, keep), output, ["outcome"], every)
+    return append_table(decisions(with_columns(scored, outcome), keep), output, ["outcome"], every)

@@ -45,7 +45,9 @@ def drop_repeats(stream: DataFrame, key: str, event_time: str, forget_after: str
     return stream.withWatermark(event_time, forget_after).dropDuplicatesWithinWatermark([key])
 
 
-def append_table(stream: DataFrame, output: str, partition_by: Sequence[str] = (), every: str | None = None) -> LiveTable:
+def append_table(
+    stream: DataFrame, output: str, partition_by: Sequence[str] = (), every: str | None = None
+) -> LiveTable:
     """Append to the Parquet table ``output/table``, whose commit log hides the files of unfinished batches."""
     spark, table = stream.sparkSession, f"{output}/table"
     writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)

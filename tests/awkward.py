@@ -15,7 +15,9 @@ FILES_PER_TABLE = 3
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 EDGE_SCORES = [0.0, -0.0, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 1.0, 1.5, -1.0, *NOT_NUMBERS]
 ODD_TEXT = [None, "", " ", "Unknown", "unknown", "it's", "a`b.c", "back\\slash", "${spark.app.name}", "～", "\U0001f3e0"]
-ODD_DATES = [None, "", "2024-02-29", "2023-02-29", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "2021-11-15", "2023-04-15"]
+ODD_DATES = [
+    None, "", "2024-02-29", "2023-02-29", "2024-1-05", "2024-01-05 ", "2024-01-05\n", "2021-11-15", "2023-04-15"
+]
 EDGE_TIMES = [datetime(2025, *parts, tzinfo=UTC) for parts in [(5, 31), (7, 1), (7, 1, 0, 0, 0, 1), (6, 1), (6, 2, 3)]]
 
 # For each column: the share of rows to overwrite, and the values to draw from.
@@ -73,14 +75,17 @@ BODIES = [
     json.dumps([APPLICATION, 5]),
     json.dumps([APPLICATION | {"term": "36.0", "income": "-12", "purpose": "", "total_credit_lines": None}]),
     json.dumps([APPLICATION | {"term": 36.5, "income": "1e3", "purpose": 7, "credit_score": True, "loan_amount": [1]}]),
-    json.dumps([APPLICATION | {"term": 5_000_000_000, "income": 1e-7, "Income": "x"}]).replace("purpose", "\\u0070urpose"),
+    json.dumps([APPLICATION | {"term": 5_000_000_000, "income": 1e-7, "Income": "x"}]),
+    json.dumps([APPLICATION]).replace("purpose", "\\u0070urpose"),
     json.dumps([APPLICATION | {"term": "36\n", "income": " 5", "num_inquiries_12m": "", "customer_id": {"id": 1}}]),
 ]
 
 REPORTS = [
-    *("[]", "7", "null", "{}", '{"timestamp": "2025-06-01T00:00:00"} trailing', '{"timestamp": 5, "feature_drift": []}'),
+    *("[]", "7", "null", "{}", '{"timestamp": "2025-06-01T00:00:00"} trailing'),
+    '{"timestamp": 5, "feature_drift": []}',
     '{"timestamp": "2025-07-01T00:00:00", "prediction_psi": 0.25, "current_prediction_stats": {"mean": 0}}',
-    '{"timestamp": "2025-07-01T00:00:00", "prediction_psi": "n/a", "current_prediction_stats": {"mean": 0.2, "p10": true},'
+    '{"timestamp": "2025-07-01T00:00:00", "prediction_psi": "n/a",'
+    ' "current_prediction_stats": {"mean": 0.2, "p10": true},'
     ' "performance_metrics": {"auc": 0.6}, "feature_drift": {"a.b": {"drift_detected": true}, "A.B": 3, "c": null,'
     ' "d": {"drift_detected": 1, "std_diff": 1e-3}}}',
     '{"timestamp": "2025-07-01T00:00:00.000001", "performance_metrics": [1], "prediction_psi": 1}',
@@ -93,7 +98,7 @@ FILES = {
     "loans_b.csv": "loan_id,origination_date,default_flag\nL1,2024-02-29,1\nL2,2023-02-29,7\nL3,,1.0\nL4,,,\n",
     "loans_c.csv": "\nloan_id\nL1",
     "Loans_d.csv": "loan_id\nL1",
-    "predictions_a.csv": "timestamp,default_probability,loan_id\n2025-03-09 02:30:00,.5\n2025-04-01T10:00:00.25,1,L1\n,",
+    "predictions_a.csv": "timestamp,default_probability,loan_id\n2025-03-09 02:30:00,.5\n2025-04-01T10:00:00.5,1,L1\n,",
     "predictions_b.csv": 'loan_id,model_name\nL1,m\nL2,"open',
     "predictions_c.csv": "loan_id\nL1\nL2,extra",
     "predictions_d.csv": "timestamp\n2025-04-31 00:00:00\n2025-04-01 24:00:00\n2025-04-01\n2025-04-01 10:00:00Z",
@@ -108,7 +113,9 @@ EXTRA_ROWS = {
         *((f"LOAN0000000{index}", "no_defaults", index / 10, 0) for index in range(1, 4)),
         *((f"LOAN000000{index}", "constant", 0.5, index % 2) for index in range(10, 40)),
     ],
-    "model_terms": [(900, "portfolio", "employment_status", "it's", 0.4, 0.1), (901, "portfolio", "income", None, 1e-6, 5.0)],
+    "model_terms": [
+        (900, "portfolio", "employment_status", "it's", 0.4, 0.1), (901, "portfolio", "income", None, 1e-6, 5.0)
+    ],
     "scorecard_points": [
         (900, "absent", "missing", None, None, None, 5),
         (901, "num_payments", "curve", None, None, None, 5),
@@ -139,4 +146,6 @@ def write_awkward_tables(source, target):
         folder = target / f"{name}.parquet"
         folder.mkdir()
         for part in range(FILES_PER_TABLE):
-            pq.write_table(pa.Table.from_pylist(rows[part::FILES_PER_TABLE], original.schema), folder / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::FILES_PER_TABLE], original.schema), folder / f"{part}.parquet"
+            )

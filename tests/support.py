@@ -88,16 +88,17 @@ def made_up_loans(spark, n, seed=0, default_share=0.25):
     kind = chance.choice(["x", "y", "z"], n)
     risk = 1.5 * a + 2 * (b > 0) * (kind == "x") + chance.logistic(size=n)
     label = (risk > np.quantile(risk, 1 - default_share)).astype(int)
-    rows = zip((f"L{index:05d}" for index in range(n)), a.tolist(), b.tolist(), c.tolist(), kind.tolist(), label.tolist())
+    rows = zip(
+        (f"L{index:05d}" for index in range(n)), a.tolist(), b.tolist(), c.tolist(), kind.tolist(), label.tolist()
+    )
     return local_table(spark, rows, "loan_id string, a double, b double, c double, kind string, default_flag int")
 
 
 def examples_table(spark, features, labels, folds=3):
     """Arrays as the examples that learners read."""
-    rows = local_table(
-        spark, zip(range(len(labels)), labels.tolist(), features.tolist()), "id bigint, label int, features array<double>"
-    )
-    return rows.selectExpr("id", "xxhash64(id) AS row_key", f"int(id % {folds}) AS fold", "label", "features").coalesce(2)
+    rows = zip(range(len(labels)), labels.tolist(), features.tolist())
+    examples = local_table(spark, rows, "id bigint, label int, features array<double>").coalesce(2)
+    return examples.selectExpr("id", "xxhash64(id) AS row_key", f"int(id % {folds}) AS fold", "label", "features")
 
 
 def solve_logistic(x, y, c_value, balanced=False, penalize_intercept=False):

@@ -1,4 +1,4 @@
-"""Boosted trees against a plain one-tree-at-a-time implementation and MLlib, and Shapley values against their definition."""
+"""Boosted trees against a plain implementation and MLlib, and Shapley values against their definition."""
 
 import math
 from dataclasses import replace
@@ -121,7 +121,9 @@ def expected_output(trees, row, known):
             return value[0]
         half = len(value) // 2
         halves = slice(half), slice(half, None)
-        left, right = (descend(feature, threshold, value[part], cover[part], 2 * node + 1 + i) for i, part in enumerate(halves))
+        left, right = (
+            descend(feature, threshold, value[part], cover[part], 2 * node + 1 + i) for i, part in enumerate(halves)
+        )
         if feature[node] in known:
             return right if row[feature[node]] > threshold[node] else left
         return (left * cover[:half].sum() + right * cover[half:].sum()) / (cover.sum() or 1)
@@ -136,7 +138,7 @@ def test_shapley_values_match_their_definition(examples, data):
     for (index, feature), _ in np.ndenumerate(expected):
         for size in range(n):
             for others in combinations(set(range(n)) - {feature}, size):
-                gain = expected_output(trees, rows[index], {*others, feature}) - expected_output(trees, rows[index], others)
-                expected[index, feature] += gain / n / math.comb(n - 1, size)
+                after, before = (expected_output(trees, rows[index], known) for known in ({*others, feature}, others))
+                expected[index, feature] += (after - before) / n / math.comb(n - 1, size)
     np.testing.assert_allclose(shapley_explainer(trees, n)(rows), expected, atol=1e-12)
     assert mean_output(trees) == pytest.approx(expected_output(trees, rows[0], ()))

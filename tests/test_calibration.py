@@ -100,7 +100,9 @@ def assert_close_to_the_exact_curve(curve, p, labels):
 
 
 def test_approximate_roc_on_the_tables(spark, folder, by_model):
-    found = dict(list(frame(evaluation.approx_roc_points(spark, folder)).sort_values("fpr_percent").groupby("model_name")))
+    found = dict(
+        list(frame(evaluation.approx_roc_points(spark, folder)).sort_values("fpr_percent").groupby("model_name"))
+    )
     assert set(found) == {name for name, rows in by_model.items() if rows.default_flag.nunique() == 2}
     for name, curve in found.items():
         assert_close_to_the_exact_curve(curve, by_model[name].default_probability, by_model[name].default_flag)
@@ -133,7 +135,7 @@ def test_kendall_on_the_tables(spark, folder):
 
 def test_kendall_with_a_dominant_value_and_a_sparse_partner(spark):
     loans = spark.range(4000).selectExpr(
-        "id AS loan_id", "double(id) AS a", "if(id < 3960, 0D, -id) AS b", "if(id BETWEEN 100 AND 110, sin(id), NULL) AS c"
+        "double(id) AS a", "if(id < 3960, 0D, -id) AS b", "if(id BETWEEN 100 AND 110, sin(id), NULL) AS c"
     )
     assert_kendall_is_close(correlation.kendall_tau(loans, ABC).collect(), frame(loans))
 

@@ -17,7 +17,12 @@ from loanloom.sources.storage import read_published
 from tests.support import ABC, assert_same_rows, frame, made_up_loans, solve_logistic, table
 
 MODEL = TermModel(
-    [Term("intercept", None, -1.0, 0.0), Term("a", None, 1.5, 0.1), Term("b", None, 0.5, 0.0), Term("kind", "x", 1.0, 0.3)]
+    [
+        Term("intercept", None, -1.0, 0.0),
+        Term("a", None, 1.5, 0.1),
+        Term("b", None, 0.5, 0.0),
+        Term("kind", "x", 1.0, 0.3),
+    ]
 )
 
 
@@ -48,7 +53,9 @@ def test_one_pass_dependence_equals_rescoring_every_row(spark, caplog):
     loans = made_up_loans(spark, 200).selectExpr("* EXCEPT (b)", "if(c > 1.5, NULL, if(c < -2, 1e300, b)) AS b")
     plots = [["a"], ["c"], ["c", "a"], ["height", "a"]]
     with caplog.at_level(logging.WARNING):
-        quick, plain = (scenarios.partial_dependence(model, loans, plots, 7) for model in (MODEL, PipelineModel([MODEL])))
+        quick, plain = (
+            scenarios.partial_dependence(model, loans, plots, 7) for model in (MODEL, PipelineModel([MODEL]))
+        )
     assert quick.count() == 7 + 7 + 49 and "height" in caplog.text
     assert_same_rows(quick.toArrow(), plain.toArrow())
     assert scenarios.partial_dependence(MODEL, loans, [["height"]]).count() == 0
@@ -67,7 +74,8 @@ def test_permutation_importance_is_near_its_expectation(spark):
     assert {row.feature: row.drops for row in found} == {row.feature: row.drops for row in again}
     for feature, baseline, drops, mean, std in found:
         expected = accuracy() - accuracy(**{feature: columns[feature].T}) if feature in columns else 0
-        assert baseline == accuracy() and len(drops) == 10 and (mean, std) == pytest.approx((np.mean(drops), np.std(drops)))
+        assert baseline == accuracy() and len(drops) == 10
+        assert (mean, std) == pytest.approx((np.mean(drops), np.std(drops)))
         assert mean == pytest.approx(expected, abs=0.4 / math.sqrt(1000))
 
 
@@ -80,7 +88,8 @@ def test_permutation_importance_covers_the_models_columns(spark, awkward_dir):
 def test_tree_attributions_add_up_to_the_models_score(spark, small_dir, tmp_path):
     values = frame(training.tree_model_attributions(spark, small_dir, str(tmp_path)))
     model = ModelBundle.load(spark, f"{tmp_path}/model")
-    p = frame(model.transform(read_loans(spark, small_dir, "test"))).set_index("loan_id").default_probability.sort_index()
+    scored = frame(model.transform(read_loans(spark, small_dir, "test")))
+    p = scored.set_index("loan_id").default_probability.sort_index()
     by_loan = values.groupby("loan_id")
     assert len(values) == len(p) * len(model.features)
     np.testing.assert_allclose(by_loan.shap_value.sum() + by_loan.base_value.first(), np.log(p / (1 - p)), atol=1e-9)
@@ -120,7 +129,8 @@ def test_a_built_scorecard_is_consistent_and_can_be_applied(spark, folder, tmp_p
         members = np.column_stack([members_of(row, loans) for row in bins.itertuples()])
         assert (members.sum(axis=1) == 1).all() and members.any(axis=0).all() and (bins.kind == "range").sum() <= 10
         assert bins.bin_number.tolist() == list(range(1, len(bins) + 1))
-        assert bins.n_bad.tolist() == (labels @ members).tolist() and bins.n_good.tolist() == ((1 - labels) @ members).tolist()
+        assert bins.n_bad.tolist() == (labels @ members).tolist()
+        assert bins.n_good.tolist() == ((1 - labels) @ members).tolist()
         bad, good = ((counts / counts.sum()).replace(0, 0.001) for counts in (bins.n_bad, bins.n_good))
         np.testing.assert_allclose(bins.woe, np.log(bad / good), atol=1e-12)
         assert (bins.points == np.rint(-factor * bins.coefficient * bins.woe)).all()

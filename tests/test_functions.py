@@ -37,7 +37,8 @@ def test_only_exact_real_dates_are_read(spark):
 def test_times_are_utc_even_in_the_session_zones_missing_hour(spark):
     instant = values.utc_timestamp("x")
     texts = ["2025-03-09 02:30:59.9", "2025-03-09T00:00:00", "2025-03-09"]
-    assert evaluate(spark, values.utc_minute(instant), texts, "string") == ["2025-03-09 02:30", "2025-03-09 00:00", None]
+    minutes = evaluate(spark, values.utc_minute(instant), texts, "string")
+    assert minutes == ["2025-03-09 02:30", "2025-03-09 00:00", None]
     assert evaluate(spark, values.utc_date(instant), texts, "string") == [date(2025, 3, 9)] * 2 + [None]
 
 
@@ -54,7 +55,9 @@ def test_booked_loans_take_the_lower_tier_on_an_edge(spark):
 
 def test_decisions_take_the_higher_tier_on_an_edge(spark):
     tiers = evaluate(spark, risk.decision_tier("x"), TIER_EDGES, "double")
-    assert tiers == ["Very Low Risk", "Low Risk", "Moderate Risk", "High Risk", "Very High Risk", "Very High Risk", None]
+    assert tiers == [
+        "Very Low Risk", "Low Risk", "Moderate Risk", "High Risk", "Very High Risk", "Very High Risk", None
+    ]
     advice = evaluate(spark, risk.recommendation("x"), TIER_EDGES, "double")
     assert advice == ["Approve", "Approve", "Conditionally Approve", "Review", "Decline", "Decline", None]
 

@@ -100,7 +100,8 @@ def test_evaluation_stores_metrics_and_every_table(spark, small_dir, tmp_path, c
         assert frame(spark.read.parquet(f"{folder}/{name}")).n_loans.sum() == metrics.n_loans
     for name in ("roc_curve", "precision_recall_curve"):
         assert spark.read.parquet(f"{folder}/{name}").count() == metrics.n_loans + 1
-    assert set(frame(spark.read.csv(f"{folder}/fairness", header=True)).attribute) == {"employment_status", "housing_status"}
+    fairness = frame(spark.read.csv(f"{folder}/fairness", header=True))
+    assert set(fairness.attribute) == {"employment_status", "housing_status"}
     assert "as 0: num_missed_payments" in caplog.text and "does not read: loan_id" in caplog.text
 
 
@@ -110,7 +111,9 @@ def test_drift_reports_accumulate_and_can_be_read_back(spark, config, small_dir,
     assert (calm.prediction_psi, calm.drifted_features, calm.retraining_needed) == (0, [], False)
     assert "Retraining is needed" not in caplog.text
 
-    riskier = read_loans(spark, small_dir).selectExpr("* EXCEPT (default_flag, credit_score)", "credit_score - 150 AS credit_score")
+    riskier = read_loans(spark, small_dir).selectExpr(
+        "* EXCEPT (default_flag, credit_score)", "credit_score - 150 AS credit_score"
+    )
     riskier.write.parquet(f"{tmp_path}/current")
     (alarm,) = detect_drift(spark, config, LoanSource(f"{tmp_path}/current"), model).collect()
     assert (alarm.drifted_features, alarm.auc, alarm.retraining_needed) == (["credit_score"], None, True)
@@ -118,15 +121,18 @@ def test_drift_reports_accumulate_and_can_be_read_back(spark, config, small_dir,
 
     files = read_report_folder(spark, config.paths.drift_reports)
     first, second = parse_reports(files).orderBy("report_time").collect()
-    assert (first.performance_auc, second.prediction_psi, len(second.feature_tests)) == (calm.auc, alarm.prediction_psi, 9)
-    assert None not in first and json.loads(max(files.collect(), key=lambda row: row.file_name).body)["performance_metrics"] == {}
+    assert (first.performance_auc, second.prediction_psi) == (calm.auc, alarm.prediction_psi)
+    assert None not in first and len(second.feature_tests) == 9
+    assert json.loads(max(files.collect(), key=lambda row: row.file_name).body)["performance_metrics"] == {}
 
 
 def test_monitoring_delivers_recent_reports_and_accepts_an_empty_range(spark, data_dir, tmp_path):
     status = frame(monitoring.monitor_dashboard(spark, data_dir, str(tmp_path), start=date(2025, 1, 1)))
     recent = frame(read_published(spark, f"{tmp_path}/recent_reports"))
     assert status.n_reports.max() > 20
-    assert recent.portfolio_id.value_counts().to_dict() == dict(zip(status.portfolio_id, status.n_reports.clip(upper=20)))
+    assert recent.portfolio_id.value_counts().to_dict() == dict(
+        zip(status.portfolio_id, status.n_reports.clip(upper=20))
+    )
     assert set(recent[recent.recency_rank == 1].report_id) == set(status.report_id)
     long_ago = date(2001, 1, 1)
     assert monitoring.monitor_dashboard(spark, data_dir, str(tmp_path), long_ago, long_ago).collect() == []
@@ -153,7 +159,9 @@ def test_the_command_line_runs_from_csv_files_to_a_status(spark, small_dir, tmp_
     cli.main(["score", *configured, "--output", f"{tmp_path}/scores", "--loans", *current])
     cli.main(["detect-drift", *configured, "--current-data", *current])
     tomorrow = str(date.today() + timedelta(1))
-    cli.main(["monitor", "--reports", f"{tmp_path}/out/drift_reports", "--output", f"{tmp_path}/monitor", "--end", tomorrow])
+    cli.main(
+        ["monitor", "--reports", f"{tmp_path}/out/drift_reports", "--output", f"{tmp_path}/monitor", "--end", tomorrow]
+    )
     cli.main(["query", "dataset_overview", "--data", small_dir])
 
     assert read_published(spark, f"{tmp_path}/scores").count() == read_loans(spark, small_dir, "current").count()

@@ -63,7 +63,9 @@ def test_month_series_keeps_gaps_and_ignores_other_dates(spark):
         {"month_end": date(2024, 1, 15), "gdp_growth": 1.0},
     )
     series = macro_month_series(macro, date(2023, 12, 31), date(2024, 3, 30)).orderBy("month_end").collect()
-    assert [row[:2] for row in series] == [(date(2023, 12, 31), None), (date(2024, 1, 31), None), (date(2024, 2, 29), 0.002)]
+    assert [row[:2] for row in series] == [
+        (date(2023, 12, 31), None), (date(2024, 1, 31), None), (date(2024, 2, 29), 0.002)
+    ]
 
 
 def test_one_row_can_have_more_copies_than_a_chunk(spark, monkeypatch):

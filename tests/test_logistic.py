@@ -62,7 +62,9 @@ def test_ensemble_weights_come_from_the_loans_all_models_scored(spark, data_dir)
     beta = solve_logistic(wide.to_numpy(), scores.groupby("loan_id").default_flag.max()[wide.index].to_numpy(), 1.0)[1:]
     weights = frame(evaluation.ensemble_weights(spark, data_dir)).set_index("model_name").loc[wide.columns]
     assert (weights.n_loans == len(wide)).all()
-    np.testing.assert_allclose(weights[["coefficient", "weight"]], np.column_stack([beta, beta / beta.sum()]), rtol=1e-8)
+    np.testing.assert_allclose(
+        weights[["coefficient", "weight"]], np.column_stack([beta, beta / beta.sum()]), rtol=1e-8
+    )
 
 
 def test_ensemble_weights_need_both_classes(spark):

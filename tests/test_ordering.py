@@ -98,7 +98,9 @@ def test_few_distinct_values_is_exact_at_the_limit(spark):
 
 
 def test_approximate_quantiles_keep_their_rank_error(spark):
-    numbers = spark.range(0, 60_000, 1, 8).selectExpr("id % 2 AS part", "pmod(hash(id), 9000) AS x", "double(NULL) AS y")
+    numbers = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id % 2 AS part", "pmod(hash(id), 9000) AS x", "double(NULL) AS y"
+    )
     data = frame(numbers)
     estimates = quantiles.approximate_quantiles(numbers, ["part"], ["x", "y"], [1, 50, 99]).collect()
     assert len(estimates) == 12

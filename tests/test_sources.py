@@ -47,7 +47,9 @@ def test_scratch_folders_are_fresh_and_shared(spark):
 
 
 def test_csv_extracts_get_the_declared_types(spark, tmp_path):
-    (tmp_path / "loans.csv").write_text("loan_id,income,default_flag,origination_date,extra\n007,12,1.0,2024-01-01,3\n8,n/a,,,4\n")
+    (tmp_path / "loans.csv").write_text(
+        "loan_id,income,default_flag,origination_date,extra\n007,12,1.0,2024-01-01,3\n8,n/a,,,4\n"
+    )
     rows = LoanSource(str(tmp_path), "csv").read(spark).orderBy("loan_id").collect()
     assert [tuple(row) for row in rows] == [("007", 12.0, 1, "2024-01-01", 3), ("8", None, None, None, 4)]
 
@@ -105,7 +107,9 @@ def test_skipped_reports_are_reported(spark, tmp_path):
     bodies = ['{"n_current": 3}', '{"n_current": 3', '{"n_current": 3}, "more": 1', None]
     rows = [{"report_id": index, "portfolio_id": 1, "file_name": "r.json", "body": b} for index, b in enumerate(bodies)]
     assert [row.n_current for row in load_reports(table(spark, "drift_reports", *rows), str(tmp_path)).collect()] == [3]
-    assert sorted(row.report_id for row in storage.read_published(spark, f"{tmp_path}/skipped_files").collect()) == [1, 2, 3]
+    assert sorted(
+        row.report_id for row in storage.read_published(spark, f"{tmp_path}/skipped_files").collect()
+    ) == [1, 2, 3]
 
 
 def test_every_fault_of_a_request_is_listed(spark):

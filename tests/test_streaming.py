@@ -68,7 +68,8 @@ def test_a_horizon_that_covers_all_lateness_loses_nothing(spark, awkward_dir, tm
 
 def test_daily_statistics_count_late_rows(spark, awkward_dir, tmp_path):
     days = run_in_instalments(spark, streams.stream_prediction_stats, "prediction_log", awkward_dir, tmp_path).collect()
-    expected = run_sql(awkward_dir, f"FROM {common_sql.LOGGED_SCORES}").to_pandas().groupby(["model_name", "score_date"]).p
+    logged = run_sql(awkward_dir, f"FROM {common_sql.LOGGED_SCORES}").to_pandas()
+    expected = logged.groupby(["model_name", "score_date"]).p
     assert sorted(day[:2] for day in days) == sorted(expected.groups)
     for day in days:
         p = expected.get_group(day[:2]).to_numpy()

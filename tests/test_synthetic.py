@@ -100,7 +100,9 @@ def test_editing_keeps_the_rows_whose_neighbours_agree(spark, folder, usable, tm
 
 def test_synthetic_loans_do_not_depend_on_row_order(spark):
     loans = made_up_loans(spark, 200)
-    first, second = (sorted(synthetic.smote(rows, ABC).collect()) for rows in (loans, loans.orderBy("c").repartition(3)))
+    first, second = (
+        sorted(synthetic.smote(rows, ABC).collect()) for rows in (loans, loans.orderBy("c").repartition(3))
+    )
     assert first == second
 
 

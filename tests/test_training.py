@@ -182,4 +182,5 @@ def test_forest_selection_finds_the_known_causes_of_default(spark, data_dir, tmp
     assert ranking.feature_rank.tolist() == list(range(1, 21)) and ranking.importance.is_monotonic_decreasing
     assert 0.8 < ranking.importance.sum() <= 1
     assert "credit_score" in ranking.feature[:3].tolist() and "debt_to_income_ratio" in ranking.feature[:8].tolist()
-    assert read_published(spark, f"{tmp_path}/selected_features").columns == ["loan_id", "default_flag", *ranking.feature]
+    reduced = read_published(spark, f"{tmp_path}/selected_features")
+    assert reduced.columns == ["loan_id", "default_flag", *ranking.feature]
