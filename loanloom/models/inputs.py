@@ -15,7 +15,7 @@ from loanloom.functions.values import as_number
 from loanloom.operators.cleaning import fit_fills
 from loanloom.operators.features import date_part_columns
 from loanloom.operators.sampling import random_positions
-from loanloom.roles import ColumnRoles
+from loanloom.roles import ColumnRoles, present
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +38,9 @@ def fit_feature_list(train: DataFrame, columns: Sequence[str]) -> FeatureList:
 
 
 def feature_array(df: DataFrame, feature_list: FeatureList) -> str:
-    """SQL for the ``features`` of a row. A feature that the table has no column for is 0."""
-    fields = {field.name: field for field in df.schema}
-    return array_of(
-        f"coalesce({as_number(fields[name])}, {literal(fill)})" if name in fields else "0D"
-        for name, fill in feature_list.items()
-    )
+    """SQL for the ``features`` of a row. A feature that the table has no column for counts as missing."""
+    values = {name: as_number(df.schema[name]) for name in present(df, feature_list)}
+    return array_of(f"coalesce({values.get(name, 'NULL')}, {literal(fill)})" for name, fill in feature_list.items())
 
 
 def align_columns(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,8 @@ _CHOICES = {
 }
 
 # For each encoding by codes: the suffix of its columns, and the code of a value that training has not seen.
-_CODE_COLUMNS = {"label": ("_code", -1.0), "woe": ("_woe", 0.0)}
+# Any label would place such a value somewhere in the order, so it counts as missing.
+_CODE_COLUMNS = {"label": ("_code", None), "woe": ("_woe", 0.0)}
 
 
 @dataclass(frozen=True)

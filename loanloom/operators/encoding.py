@@ -115,7 +115,9 @@ def evidence_codes(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     return shares.selectExpr("feature", "value", "ln(bad_share / good_share) AS code")
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, columns: Iterable[str], suffix: str, unseen: float) -> DataFrame:
+def apply_codes(
+    df: DataFrame, codes: DataFrame, columns: Iterable[str], suffix: str, unseen: float | None = None
+) -> DataFrame:
     """Add each column's code under its name plus ``suffix``; values that the mapping lacks get ``unseen``."""
     lookup = pin(codes.selectExpr("feature AS _feature", "value AS _value", "code AS _code"))
     for column in columns:

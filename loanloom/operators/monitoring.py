@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanloom.execution import checkpoint
 from loanloom.functions.risk import TIER_NAMES, TIER_SHARE_COLUMNS
-from loanloom.functions.sql import case, exprs, literal, over
+from loanloom.functions.sql import case, exprs, literal, over, with_columns
 from loanloom.functions.values import utc_date, utc_minute, within_days
 from loanloom.operators.curves import classification_metrics, score_steps, valid_scores
 from loanloom.operators.drift import HIGH_PSI, LOWEST_GOOD_AUC, MEDIUM_PSI, retraining_tests
@@ -120,6 +120,19 @@ def portfolio_status(reports: DataFrame) -> DataFrame:
     )
 
 
+def for_display(status: DataFrame) -> DataFrame:
+    """``portfolio_status`` as people read it: rounded figures, the change as an arrow, and titles for names."""
+    arrow = "format_string('%s %.1f%%', if(change_pct > 0, '↑', '↓'), abs(change_pct))"
+    formats = {
+        "psi": "round(psi, 3)",
+        "auc": "round(auc, 3)",
+        "default_rate": "format_number(100 * default_rate, 2) || '%'",
+        "change_pct": case([("change_pct = 0", "'No change'"), ("change_pct <> 0", arrow)], "'No previous data'"),
+    }
+    shown = with_columns(status, formats).withColumnRenamed("change_pct", "change").drop("report_id")
+    return shown.toDF(*(name.replace("_", " ").title() for name in shown.columns))
+
+
 def distinct_predictions(log: DataFrame, *columns: str) -> DataFrame:
     """Each logged prediction once, with only the given expressions. Rows that share an id are copies."""
     return log.selectExpr("prediction_id", *columns).distinct()

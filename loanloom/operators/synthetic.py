@@ -51,24 +51,24 @@ class _Population:
 
     @property
     def is_minority(self) -> str:
+        """SQL for whether a point is a minority loan."""
         return f"point_id < {self.n_minority}L"
 
     def points(self, rows: DataFrame, point_id: str = "point_id") -> DataFrame:
+        """Rows with the features, as input to the neighbour join."""
         return rows.selectExpr(f"{point_id} AS point_id", f"{self.coordinates} AS coordinates")
 
-    def _layout(
-        self, sample_id: str, source: str, neighbor: str, gap: str, features: list[str], label: str
-    ) -> list[str]:
-        key = self.roles.key
-        names = ["sample_id", f"source_{key}", f"neighbor_{key}", "gap", *self.roles.numerical, self.roles.target]
-        return [
-            f"{sql} AS {ident(name)}" for sql, name in zip([sample_id, source, neighbor, gap, *features, label], names)
-        ]
-
     def originals(self) -> DataFrame:
-        key, target = ident(self.roles.key), ident(self.roles.target)
-        layout = self._layout("point_id", key, f"nullif({key}, {key})", "double(NULL)", self.features, target)
-        return self.loans.selectExpr(*layout)
+        """The loans themselves, in the layout of the results."""
+        key = self.roles.key
+        return self.loans.selectExpr(
+            "point_id AS sample_id",
+            f"{ident(key)} AS {ident(f'source_{key}')}",
+            f"CAST(NULL AS {dict(self.loans.dtypes)[key]}) AS {ident(f'neighbor_{key}')}",
+            "double(NULL) AS gap",
+            *self.features,
+            ident(self.roles.target),
+        )
 
     def with_synthetic(self, draws: DataFrame, k: int) -> DataFrame:
         """The originals, and a loan for each ``draw`` between its ``point_id`` and one of k minority neighbours."""
@@ -83,13 +83,14 @@ class _Population:
         )
         key, target = ident(self.roles.key), ident(self.roles.target)
         between = [f"source.{x} + gap * (neighbor.{x} - source.{x})" for x in self.features]
-        layout = self._layout(
-            f"{sum(self.sizes)}L + draw", f"source.{key}", f"neighbor.{key}", "gap", between, f"source.{target}"
-        )
         pairs = chosen.join(minority.selectExpr("point_id", "struct(*) AS neighbor"), "point_id")
-        return self.originals().union(pairs.selectExpr(*layout))
+        made = pairs.selectExpr(
+            f"{sum(self.sizes)}L + draw", f"source.{key}", f"neighbor.{key}", "gap", *between, f"source.{target}"
+        )
+        return self.originals().union(made)
 
     def balanced_evenly(self, k: int) -> DataFrame:
+        """The originals, and exactly the loans that are lacking, from sources drawn with replacement."""
         if not self.shortfall:
             return self.originals()
         draws = draw_positions(self.loans, self.shortfall, self.n_minority, self.seed)

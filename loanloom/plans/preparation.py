@@ -55,7 +55,7 @@ def label_encode(spark: SparkSession, data_dir: str, output: str | None = None)
     loans = read_loans(spark, data_dir)
     codes = pin(encoding.label_codes(loans, ROLES.categorical))
     publish_table(codes, f"{output_folder(spark, output)}/label_codes")
-    encoded = encoding.apply_codes(loans, codes, ROLES.categorical, "_code", unseen=-1)
+    encoded = encoding.apply_codes(loans, codes, ROLES.categorical, "_code")
     return encoded.selectExpr("loan_id", *(f"{column}_code" for column in ROLES.categorical))
 
 

@@ -44,11 +44,16 @@ class LoanSource:
     where: str = "true"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The extract with the columns it really has. In text formats, unreadable loan fields become null."""
+        """The extract with the columns it really has.
+
+        In text formats, unreadable loan fields become null, and other columns cost a pass to infer their types.
+        """
         if self.format not in ("csv", "json"):
             return spark.read.load(self.path, self.format).where(self.where)
         reader = spark.read.format(self.format).options(header=True, escape='"', enforceSchema=False)
-        found = dict(reader.load(self.path, inferSchema=True).dtypes)
+        found = dict(reader.load(self.path).dtypes)
+        if self.format == "csv" and not found.keys() <= TABLES["loans"].keys():
+            found = dict(reader.load(self.path, inferSchema=True).dtypes)
         declared = {name: data_type for name, data_type in TABLES["loans"].items() if name in found}
         text = reader.load(self.path, schema=ddl(found | dict.fromkeys(declared, "string")))
         numbers = {name: _read_number(ident(name), kind) for name, kind in declared.items() if kind != "string"}

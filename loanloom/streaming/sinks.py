@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,8 +16,16 @@ from loanloom.execution import local_table
 from loanloom.functions.sql import over
 from loanloom.sources.storage import current_version, publish_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB, so that the heap does not bound it, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
 
 
 class LiveTable(NamedTuple):
@@ -40,9 +51,16 @@ def drop_repeats(stream: DataFrame, key: str, event_time: str, forget_after: str
     By default no row is too late, so every key is remembered, on disk. ``forget_after`` (such as '30 days') bounds
     that state; rows that are later than this are then dropped.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(np.asarray(batch[key]), return_index=True)[1])
+
+    # On a stream Spark drops nothing before the shuffle, so a flood of copies would all go to one task.
+    thinned = stream.mapInArrow(thin_out, stream.schema)
     if forget_after is None:
-        return stream.dropDuplicates([key])
-    return stream.withWatermark(event_time, forget_after).dropDuplicatesWithinWatermark([key])
+        return thinned.dropDuplicates([key])
+    return thinned.withWatermark(event_time, forget_after).dropDuplicatesWithinWatermark([key])
 
 
 def append_table(
@@ -90,14 +108,14 @@ def _snapshot(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    """Start with state in RocksDB, so that it is not bounded by the heap, unless the session has chosen a store."""
+    """Start with those ``STATE_SETTINGS`` that the session has not set. The query keeps a copy of them."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings as it starts.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

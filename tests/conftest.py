@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # No plan here runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

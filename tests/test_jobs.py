@@ -9,11 +9,13 @@ from pathlib import Path
 import pytest
 
 from loanloom import cli
+from loanloom.execution import local_table
 from loanloom.jobs import workflow
 from loanloom.jobs.config import JobConfig, ModelSettings
 from loanloom.jobs.drift import detect_drift
 from loanloom.jobs.processing import ProcessedLoans, process
 from loanloom.models.bundle import ModelBundle
+from loanloom.operators.monitoring import for_display
 from loanloom.plans import evaluation, monitoring, scoring, training
 from loanloom.plans.common import PREPARATION, ROLES, read_loans, standard_config, stored_model
 from loanloom.sources.reports import parse_reports, read_report_folder
@@ -139,6 +141,14 @@ def test_monitoring_delivers_recent_reports_and_accepts_an_empty_range(spark, da
     assert monitoring.recent_predictions(spark, data_dir, long_ago, long_ago).collect() == []
 
 
+def test_the_status_is_shown_with_arrows(spark):
+    rows = [(1, 0.12345, None, 0.1849, change) for change in (3.24, -50.0, 0.0, None)]
+    status = local_table(spark, rows, "report_id int, psi double, auc double, default_rate double, change_pct double")
+    shown = for_display(status).collect()
+    assert shown[0].asDict() == {"Psi": 0.123, "Auc": None, "Default Rate": "18.49%", "Change": "↑ 3.2%"}
+    assert [row.Change for row in shown[1:]] == ["↓ 50.0%", "No change", "No previous data"]
+
+
 def test_every_request_is_decided_rejected_or_empty(spark, awkward_dir, tmp_path):
     decided = set(frame(scoring.decide_batch_requests(spark, awkward_dir, str(tmp_path))).request_id)
     rejected = frame(read_published(spark, f"{tmp_path}/rejected"))
@@ -163,11 +173,13 @@ def test_the_command_line_runs_from_csv_files_to_a_status(spark, small_dir, tmp_
         ["monitor", "--reports", f"{tmp_path}/out/drift_reports", "--output", f"{tmp_path}/monitor", "--end", tomorrow]
     )
     cli.main(["query", "dataset_overview", "--data", small_dir])
+    cli.main(["query", "label_encode", "--data", small_dir, "--output", f"{tmp_path}/encoded"])
 
+    assert sorted(path.name for path in (tmp_path / "encoded").iterdir()) == ["label_codes", "result"]
     assert read_published(spark, f"{tmp_path}/scores").count() == read_loans(spark, small_dir, "current").count()
     assert read_published(spark, f"{tmp_path}/monitor/status").first().n_reports == 1
     printed = capsys.readouterr().out
-    assert all(column in printed for column in ("roc_auc", "retraining_needed", "psi_status", "total_records"))
+    assert all(column in printed for column in ("roc_auc", "retraining_needed", "Psi Status", "total_records"))
 
 
 def test_drift_detection_requires_the_current_data(capsys):

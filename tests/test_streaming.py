@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanloom.plans import common_sql, streams, streams_sql
+from loanloom.models.bundle import ModelBundle
+from loanloom.operators.scoring import decisions
+from loanloom.plans import common_sql, streams, streams_sql, training
 from loanloom.sources.schemas import TABLES
 from loanloom.sources.storage import publish_table, read_published
-from loanloom.sources.tables import stream_table
+from loanloom.sources.tables import read_table, stream_table
 from loanloom.streaming import predictions, sinks
-from loanloom.streaming.applications import INVALID
+from loanloom.streaming.applications import DECIDED, INVALID, decide_applications
 from tests.support import assert_same_rows, frame, run_sql
 
 
@@ -44,6 +46,18 @@ def test_decisions_are_made_once_and_invalid_applications_set_aside(spark, awkwa
     assert set(without_income.application_id) == set(received[~np.isfinite(received.income)].application_id)
 
 
+def test_a_trained_model_decides_a_stream_as_it_scores_a_table(spark, small_dir, tmp_path):
+    training.bundled_model_scoring(spark, small_dir, str(tmp_path))
+    model = ModelBundle.load(spark, f"{tmp_path}/model")
+    live = decide_applications(model, stream_table(spark, small_dir, "applications"), f"{tmp_path}/out")
+    decided = live.finish().where(DECIDED)
+    applications = read_table(spark, small_dir, "applications").distinct()
+    dated = applications.join(decided.select("application_id", "origination_date"), "application_id")
+    expected = decisions(model.transform(dated), ["application_id"])
+    assert decided.select("risk_score").distinct().count() > 50
+    assert_same_rows(decided.select(expected.columns).toArrow(), expected.toArrow())
+
+
 def test_no_decisions_are_made_without_the_model(spark, small_dir, tmp_path):
     shutil.copy(f"{small_dir}/applications.parquet", tmp_path)
     pq.write_table(pq.read_table(f"{small_dir}/model_terms.parquet").slice(0, 0), tmp_path / "model_terms.parquet")
