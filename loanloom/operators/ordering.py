@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.execution import checkpoint, has_at_most, pin
-from loanloom.functions.sql import exprs, ident, idents, over
+from loanloom.functions.sql import array_of, exprs, ident, idents, over
 from loanloom.operators.joins import attach
 
 # The most rows that a slice with different values may have, and the size up to which cutting is not worth a pass.
@@ -26,24 +26,40 @@ FEWEST_PARTS, MOST_PARTS = 64, 4_096
 _EXPONENT_BIAS = 1_100
 
 
+def _measures(sums: Sequence[str]) -> dict[str, str]:
+    return {"rows": "count(*)"} | {name: f"sum({name})" for name in sums}
+
+
+def needs_slicing(rows: DataFrame) -> bool:
+    """Whether a table has more rows than are quickly sorted even if they all fall into one group."""
+    return not has_at_most(rows, UNSLICED_ROWS)
+
+
 def slice_by_value(
-    rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = (), wanted: str = "true"
+    rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = (), ranks: Sequence[str] = ()
 ) -> DataFrame:
     """Cut each group into slices along a finite numeric expression; equal values stay together.
 
     Adds ``rows_before``, the group's rows in earlier slices, which also identifies the slice, and ``rows_total``;
-    likewise ``X_before`` and ``X_total`` for each integer column X in ``sums``. Slices that do not satisfy ``wanted``,
-    a condition on these columns and ``slice_rows``, may be left out.
+    likewise ``X_before`` and ``X_total`` for each integer column X in ``sums``. If ``ranks`` are given, as SQL over
+    ``rows_total`` counting from 0, slices that hold none of them may be left out.
+    """
+    if needs_slicing(rows):
+        return slice_by_histogram(rows, keys, value, sums, ranks)
+    return _unsliced(rows, keys, _measures(sums))
+
+
+def slice_by_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = (), ranks: Sequence[str] = ()
+) -> DataFrame:
+    """``slice_by_value`` for large tables.
 
     The slices start as the cells of a logarithmic histogram, and crowded ones are subdivided until they are small
     or hold one value. Each step scans the rows and shuffles only counts.
     """
-    measures = {"rows": "count(*)"} | {name: f"sum({name})" for name in sums}
+    measures, columns = _measures(sums), idents(rows.columns)
     offsets = [f"{name}_{part}" for name in measures for part in ("before", "total")]
-    columns = idents(rows.columns)
-    if has_at_most(rows, UNSLICED_ROWS):
-        return _unsliced(rows, keys, measures)
-
+    wanted = f"exists({array_of(ranks)}, r -> r >= rows_before AND r < rows_before + slice_rows)" if ranks else "true"
     magnitude = f"floor((log2(abs({value})) + {_EXPONENT_BIAS}) * {CELLS_PER_DOUBLING})"
     crowded = f"slice_rows > {ROWS_PER_SLICE} AND _low < _high"
     parts = f"least(greatest(4 * slice_rows DIV {ROWS_PER_SLICE}, {FEWEST_PARTS}), {MOST_PARTS})"
@@ -110,11 +126,11 @@ def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], sum
     Adds ``rows_through``, the rank from 1, and ``rows_total``; likewise ``X_through`` and ``X_total`` for each
     column X in ``sums``.
     """
-    measures = {"rows": "count(*)"} | {name: f"sum({name})" for name in sums}
-    if has_at_most(rows, UNSLICED_ROWS):
-        sliced = _unsliced(rows, keys, measures).selectExpr("*", "0 AS _slice")
-    else:
+    measures = _measures(sums)
+    if needs_slicing(rows):
         sliced = _slice_by_range(rows, keys, order, measures)
+    else:
+        sliced = _unsliced(rows, keys, measures).selectExpr("*", "0 AS _slice")
     window = Window.partitionBy(*idents(keys), "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {
         f"{name}_through": F.expr(size).over(window) + F.expr(f"{name}_before") for name, size in measures.items()

@@ -1,7 +1,7 @@
 """Exact and approximate quantiles.
 
-Spark's exact ``percentile`` gathers a group's values in one task. Here a histogram shows which narrow slices hold
-the wanted ranks, and only the values in those slices are shuffled and sorted.
+Spark's exact ``percentile`` gathers a group's values in one task, which is done here only for a table measured to be
+small. Otherwise a histogram shows which narrow slices hold the wanted ranks, and only those are shuffled and sorted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import array_of, exprs, ident, idents, literal, over
-from loanloom.operators.ordering import slice_by_value
+from loanloom.operators.ordering import needs_slicing, slice_by_histogram
 from loanloom.operators.reshape import long_numbers
 
 Level = float | Fraction
@@ -43,8 +43,11 @@ def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, ranks: Se
     or null. The rows are scanned at least twice, so costly input should be checkpointed.
     """
     values = rows.selectExpr(*idents(keys), f"{ident(value)} AS _value").where("_value IS NOT NULL")
-    wanted = f"exists({array_of(ranks)}, r -> r >= rows_before AND r < rows_before + slice_rows)"
-    sliced = slice_by_value(values, keys, "_value", wanted=wanted)
+    if not needs_slicing(values):
+        whole = exprs("count(*) AS rows_total", "sort_array(collect_list(_value)) AS _sorted")
+        groups = values.groupBy(*idents(keys)).agg(*whole).where("rows_total > 0")
+        return groups.selectExpr("* EXCEPT (_sorted)", f"transform({array_of(ranks)}, r -> get(_sorted, r)) AS picks")
+    sliced = slice_by_histogram(values, keys, "_value", ranks=ranks)
     end = f"rows_before + sum(count(*)) {over([*keys, 'rows_before'], '_value')} AS _end"
     runs = sliced.groupBy(*idents(keys), "rows_total", "rows_before", "_value").agg(*exprs("count(*) AS _size", end))
     picks = array_of(f"max(if({rank} >= _end - _size AND {rank} < _end, _value, NULL))" for rank in ranks)

@@ -54,8 +54,8 @@ def uniform(key: str, purpose: str, seed: int) -> str:
     return f"(shiftrightunsigned(xxhash64({seed}, {literal(purpose)}, {key}), 11) / {2**53}D)"
 
 
-def _ranked_draws(df: DataFrame, keys: Sequence[str], row_key: str, draw: str, wanted: str = "true") -> DataFrame:
-    sliced = slice_by_value(df.selectExpr("*", f"{draw} AS _draw"), keys, "_draw", wanted=wanted)
+def _ranked_draws(df: DataFrame, keys: Sequence[str], row_key: str, draw: str, ranks: Sequence[str] = ()) -> DataFrame:
+    sliced = slice_by_value(df.selectExpr("*", f"{draw} AS _draw"), keys, "_draw", ranks=ranks)
     rank = f"row_number() {over([*keys, 'rows_before'], f'_draw, {ident(row_key)}')}"
     return sliced.selectExpr("* EXCEPT (rows_before)", f"rows_before + {rank} - 1 AS position")
 
@@ -72,8 +72,7 @@ def _random_parts(df: DataFrame, roles: ColumnRoles, starts: Sequence[str], purp
     """
     labelled, key = roles.labelled(df), ident(roles.key)
     draw = uniform(key, purpose, seed)
-    wanted = f"exists({array_of(starts)}, start -> start >= rows_before AND start < rows_before + slice_rows)"
-    ranked = _ranked_draws(labelled.select(key, ident(roles.target)), [roles.target], roles.key, draw, wanted)
+    ranked = _ranked_draws(labelled.select(key, ident(roles.target)), [roles.target], roles.key, draw, starts)
     place = f"struct({draw} AS draw, {key} AS key)"
     openers = array_of(f"max(if(position = {start}, {place}, NULL))" for start in starts)
     cuts = pin(ranked.groupBy(ident(roles.target)).agg(*exprs(f"{openers} AS _openers")))

@@ -65,18 +65,18 @@ def tier_cutpoints(scores: DataFrame, keys: Sequence[str], depth: int = 4) -> Da
     node is described by the running totals at its two ends.
     """
     steps = running_totals(scores, keys, "default_probability", {"n": "count(*)", "bad": OUTCOME_COUNTS["bad"]})
-    point = [*idents(keys), "default_probability", "n_through", "bad_through"]
-    root = ["0L AS n_start", "0L AS bad_start", "n_total AS n_end", "bad_total AS bad_end"]
-    placed = checkpoint(steps.selectExpr(*point, *root))
+    points = checkpoint(steps.select(*idents(keys), "default_probability", "n_through", "bad_through", "n_total"))
+    root = ["0L AS n_start", "0L AS bad_start", "n_through AS n_end", "bad_through AS bad_end"]
+    nodes = pin(points.where("n_through = n_total").selectExpr(*idents(keys), *root))
+
+    def by_node(*measures: str) -> DataFrame:
+        inside = attach(points, nodes, keys).where("n_through > n_start AND n_through <= n_end")
+        return inside.groupBy(*idents(nodes.columns)).agg(*exprs(*measures))
+
     for _ in range(depth):
-        placed = attach(placed, pin(_best_cuts(placed, keys)), [*keys, "n_start"], "left").selectExpr(
-            *point,
-            *(f"if(n_through > n_cut, {name}_cut, {name}_start) AS {name}_start" for name in ("n", "bad")),
-            *(f"if(n_through <= n_cut, {name}_cut, {name}_end) AS {name}_end" for name in ("n", "bad")),
-        )
+        nodes = pin(_children(by_node(f"{_best_cut()} AS cut"), keys))
+    tiers = by_node("min(default_probability) AS lowest", "max(default_probability) AS highest")
     rising = over(keys, "n_start")
-    extent = exprs("min(default_probability) AS lowest", "max(default_probability) AS highest")
-    tiers = placed.groupBy(*idents(keys), "n_start", "n_end", "bad_start", "bad_end").agg(*extent)
     return tiers.selectExpr(
         *idents(keys),
         f"row_number() {rising} AS tier_number",
@@ -87,17 +87,18 @@ def tier_cutpoints(scores: DataFrame, keys: Sequence[str], depth: int = 4) -> Da
     )
 
 
-def _best_cuts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The running totals at the purest cut of each node that has both classes and two scores."""
-    sides = placed.where("n_through < n_end AND bad_end - bad_start BETWEEN 1 AND n_end - n_start - 1").selectExpr(
-        "*",
-        "double(n_through - n_start) AS n1",
-        "double(bad_through - bad_start) AS bad1",
-        "double(n_end - n_through) AS n2",
-        "double(bad_end - bad_through) AS bad2",
-    )
+def _best_cut() -> str:
+    """An aggregate for the running totals at a node's purest cut; null without both classes and two scores."""
+    n1, bad1 = "double(n_through - n_start)", "(bad_through - bad_start)"
+    n2, bad2 = "double(n_end - n_through)", "(bad_end - bad_through)"
     # Written as a single fraction, equal impurities give equal doubles and so tie.
-    impurity = "(bad1 * (n1 - bad1) * n2 + bad2 * (n2 - bad2) * n1) / (n1 * n2)"
-    best = exprs(f"min(struct({impurity}, n_through, bad_through)) AS best")
-    cuts = sides.groupBy(*idents(keys), "n_start").agg(*best)
-    return cuts.selectExpr(*idents(keys), "n_start", "best.n_through AS n_cut", "best.bad_through AS bad_cut")
+    impurity = f"({bad1} * ({n1} - {bad1}) * {n2} + {bad2} * ({n2} - {bad2}) * {n1}) / ({n1} * {n2})"
+    possible = "n_through < n_end AND bad_end - bad_start BETWEEN 1 AND n_end - n_start - 1"
+    return f"min(if({possible}, struct({impurity} AS impurity, n_through AS n, bad_through AS bad), NULL))"
+
+
+def _children(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The two sides of each node's ``cut``; a node without one stays whole."""
+    middle = "coalesce(cut.n, n_end), coalesce(cut.bad, bad_end)"
+    sides = f"stack(2, n_start, bad_start, {middle}, {middle}, n_end, bad_end) AS (n_start, bad_start, n_end, bad_end)"
+    return nodes.selectExpr(*idents(keys), sides).where("n_start < n_end")

@@ -65,7 +65,9 @@ def test_ranks_break_ties_within_a_heap(rows, values, tiny_limits, uncoalesced):
     assert ranked.flag_through.tolist() == by_group.flag.cumsum().sort_index().tolist()
 
 
-def test_quantiles_are_exact(rows, values, tiny_limits):
+@pytest.mark.parametrize("unsliced_rows", [0, 1000])
+def test_quantiles_are_exact(rows, values, tiny_limits, monkeypatch, unsliced_rows):
+    monkeypatch.setattr(ordering, "UNSLICED_ROWS", unsliced_rows)
     levels = [0, 0.01, 1 / 3, 0.5, 0.9, 1]
     found = dict(quantiles.quantiles(rows, ["name"], "x", levels).collect())
     assert len(found) == 5
