@@ -19,6 +19,7 @@ from loanloom.sources.tables import LoanSource
 
 log = logging.getLogger(__name__)
 
+_SIDES = ("baseline", "current")
 _SUMMARY = (
     "n_reference bigint, n_current bigint, prediction_psi double, prediction_drift_detected boolean, "
     "drifted_features array<string>, auc double"
@@ -52,10 +53,10 @@ def build_report(model: Transformer, baseline: DataFrame, current: DataFrame, ro
     roles = roles.within(baseline).within(current)
     label = roles.label if roles.target in current.columns else "int(NULL)"
     old = model.transform(baseline).selectExpr(
-        "'reference' AS side", "default_probability", "int(NULL) AS default_flag"
+        "'baseline' AS side", "default_probability", "int(NULL) AS default_flag"
     )
     scores = checkpoint(old.union(model.transform(current).selectExpr("'current'", "default_probability", label)))
-    expected, actual = (curves.valid_scores(scores).where(f"side = '{side}'") for side in ("reference", "current"))
+    expected, actual = (curves.valid_scores(scores).where(f"side = '{side}'") for side in _SIDES)
 
     stability, statistics, performance, numeric, categorical = concurrently(
         baseline.sparkSession,
@@ -69,9 +70,7 @@ def build_report(model: Transformer, baseline: DataFrame, current: DataFrame, ro
     )
     psi = stability.psi if stability else None
     features = {tests.pop("feature"): tests for tests in (row.asDict() for row in numeric + categorical)}
-    (n_reference, reference_stats), (n_current, current_stats) = (
-        statistics.get(side, (0, {})) for side in ("reference", "current")
-    )
+    (n_reference, baseline_stats), (n_current, current_stats) = (statistics.get(side, (0, {})) for side in _SIDES)
     return {
         "timestamp": datetime.now(UTC).replace(tzinfo=None).isoformat(),
         "n_reference": n_reference,
@@ -80,7 +79,7 @@ def build_report(model: Transformer, baseline: DataFrame, current: DataFrame, ro
         "prediction_drift_detected": psi is not None and psi > drift.HIGH_PSI,
         "feature_drift": features,
         "any_feature_drift_detected": any(tests["drift_detected"] for tests in features.values()),
-        "reference_prediction_stats": reference_stats,
+        "reference_prediction_stats": baseline_stats,
         "current_prediction_stats": current_stats,
         "performance_metrics": performance,
     }

@@ -22,12 +22,17 @@ _COMPLETE_MARK = "_PUBLISHED"
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors can reach; checkpoints are set up to use it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="loanloom-")
     if context.getCheckpointDir() is None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.execution import local_table
 from loanloom.functions.sql import over
-from loanloom.sources.storage import current_version, publish_table
+from loanloom.sources.storage import current_version, on_one_machine, publish_table
 
 # State lives in RocksDB, so that the heap does not bound it, and a batch uploads only what it changed.
 STATE_SETTINGS = {
@@ -110,10 +110,14 @@ def _snapshot(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Start with those ``STATE_SETTINGS`` that the session has not set. The query keeps a copy of them."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    settings = dict(STATE_SETTINGS)
+    if on_one_machine(spark):
+        # Every shuffle partition is a state store, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
         finally:

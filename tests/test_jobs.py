@@ -46,7 +46,7 @@ def test_the_example_configuration_shows_the_defaults():
 @pytest.mark.parametrize(
     ("settings", "message"),
     [
-        ({"model": {"type": "oracle"}}, "unknown model type"),
+        ({"model": {"type": "crystal_ball"}}, "unknown model type"),
         ({"model": {"random_forest": {"trees": 3}}}, "unknown settings for RandomForest: trees"),
         ({"model": {"gradient_boosting": {"max_depth": 30}}}, "depth"),
         ({"preparation": {"impute_strategy": "guess"}}, "unknown impute_strategy"),
