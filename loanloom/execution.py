@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from loanloom.functions.sql import add_up, exprs, ident
 from loanloom.sources.storage import shared_folder
 
 # The largest table that is held in memory and broadcast.
@@ -27,18 +29,52 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@dataclass(frozen=True)
+class Stored:
+    """A checkpoint and its size as the executors measured it. Retried tasks can only make it seem larger."""
+
+    table: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_rows <= MAX_PINNED_ROWS and self.n_bytes <= MAX_PINNED_BYTES
+
+
+def store(df: DataFrame) -> Stored:
+    """Checkpoint a table and measure it in the same pass."""
+    size = Observation()
+    row_bytes = add_up((_bytes_of(ident(field.name), field.dataType) for field in df.schema), "0L")
+    table = checkpoint(df.observe(size, *exprs("count(*) AS n_rows", f"coalesce(sum({row_bytes}), 0) AS n_bytes")))
+    return Stored(table, **size.get)
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"(8L + coalesce(octet_length({value}), 0))"
+    if isinstance(data_type, StructType):
+        return add_up((_bytes_of(f"{value}.{ident(field.name)}", field.dataType) for field in data_type), "0L")
+    if isinstance(data_type, ArrayType):
+        return f"coalesce(aggregate({value}, 8L, (n, item) -> n + {_bytes_of('item', data_type.elementType)}), 8L)"
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _bytes_of(f"map_entries({value})", ArrayType(entry))
+    return "8L"
+
+
 def pin(df: DataFrame) -> DataFrame:
-    """Compute a table that is usually small.
+    """Compute a table that is usually small, once.
 
-    If its measured size allows, the result is a local table (``isLocal()``), safe to broadcast. Otherwise it is a
-    checkpoint.
+    If the size that the executors measured allows, the result is a local table (``isLocal()``), safe to broadcast.
+    Otherwise it is a checkpoint, and none of it was collected.
     """
     if df.isLocal():
         return df
-    table = df.limit(MAX_PINNED_ROWS + 1).toArrow()
-    if table.num_rows <= MAX_PINNED_ROWS and table.nbytes <= MAX_PINNED_BYTES:
-        return df.sparkSession.createDataFrame(table, df.schema)
-    return checkpoint(df)
+    stored = store(df)
+    return df.sparkSession.createDataFrame(stored.table.toArrow(), df.schema) if stored.is_small else stored.table
 
 
 def has_at_most(df: DataFrame, n_rows: int) -> bool:

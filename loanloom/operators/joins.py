@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.execution import fetch, local_table, pin
+from loanloom.execution import Stored, fetch, local_table, pin, store
 from loanloom.functions.sql import exprs, ident, idents, literal
 from loanloom.functions.values import clip
 
@@ -29,9 +29,22 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """
     if lookup.isLocal():
         return _join(rows, F.broadcast(lookup.coalesce(1)), keys, how)
-    hot = _hot_keys(rows, keys)
-    if hot.isEmpty():
+    return salted_join(rows, lookup, keys, how)
+
+
+def look_up(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``attach`` for a lookup that was measured by ``store``, and so never leaves the JVM."""
+    if lookup.is_small:
+        return _join(rows, F.broadcast(lookup.table), keys, how)
+    return salted_join(rows, lookup.table, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that splits each of the rows' hot keys over several tasks. The rows are read twice."""
+    hot_keys = _hot_keys(rows, keys)
+    if not hot_keys.n_rows:
         return _join(rows, lookup, keys, how)
+    hot = hot_keys.table
     # Hashing the row makes a retried task salt it alike; adding the partition spreads copies of one row as well.
     salt = "if(_salts IS NULL, 0, int(pmod(xxhash64(spark_partition_id(), *), _salts))) AS _salt"
     every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
@@ -46,11 +59,11 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Stored:
     """The most frequent keys that are too large for one task, with the number of ``_salts`` to split each into."""
     salts = f"int(least(ceil(count(*) * {SAMPLE_STEP} / {ROWS_PER_SALT}), {MAX_SALTS})) AS _salts"
     sizes = rows.select(*idents(keys)).sample(1 / SAMPLE_STEP, seed=0).groupBy(*idents(keys)).agg(*exprs(salts))
-    return pin(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+    return store(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
 
 
 def join_nearest_date(rows: DataFrame, day: str, series: DataFrame, series_date: str) -> DataFrame:
