@@ -45,12 +45,13 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = 1e-5
+    docs: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = 0.1
 ) -> QualityModel:
     """Learn what sets the documents whose ``doc_id`` is listed in ``trusted`` apart from the bad part of ``docs``.
 
-    ``prior``, the share of good documents, is estimated unless given. Listing an id twice changes nothing, null and
-    unknown ids are ignored, and a repeated document counts each time.
+    ``prior``, the share of good documents, is estimated unless given. The ridge ``penalty`` is divided by the number
+    of trusted documents, so that the boundary is not drawn tightly around a few. Listing an id twice changes nothing,
+    null and unknown ids are ignored, and a repeated document counts each time.
     """
 
     def signals(texts: pa.Array) -> pa.Array:
@@ -60,11 +61,12 @@ def fit_quality_model(
     marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     joined = described.join(marks, "doc_id", "left")
     examples = for_passes(joined.selectExpr("features", "trusted IS NOT NULL AS trusted"))
-    if examples.where("trusted").isEmpty():
+    n_trusted = examples.where("trusted").count()
+    if not n_trusted:
         return QualityModel(1.0, ())
     estimate, boundary = estimate_prior(examples, len(SIGNALS))
     prior = estimate if prior is None else prior
-    return QualityModel(prior, tuple(minimise_risk(examples, prior, boundary, penalty).tolist()))
+    return QualityModel(prior, tuple(minimise_risk(examples, prior, boundary, penalty / n_trusted).tolist()))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = KEEP_FROM) -> DataFrame:

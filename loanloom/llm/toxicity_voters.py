@@ -44,10 +44,10 @@ ABUSIVE_PATTERNS = {
 N_LEARNED_LEXICONS = 6
 
 # A lexicon fires from this share of a text's words, so that one stray word does not condemn a book.
-MIN_SHARE = 0.002
+MIN_SHARE = 0.008
 
 # Voters on all abusive terms together: so many of them at least, and such a share of the words.
-DENSITIES = ((1, 0.004), (2, 0.008), (3, 0.012))
+DENSITIES = {"some_abuse": (2, 0.008), "repeated_abuse": (3, 0.004), "dense_abuse": (3, 0.012)}
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,8 @@ class Panel:
     def polarities(self) -> dict[str, int]:
         """The name of each voter, in the order of the votes, and the label that it means when it fires."""
         learned = (f"learned_{number}" for number in range(N_LEARNED_LEXICONS))
-        densities = (f"density_{least}" for least, _ in DENSITIES)
-        toxic = dict.fromkeys([*self.abusive, *learned, *densities, *self.patterns], 1)
-        return toxic | dict.fromkeys([*self.courteous, "no_abuse"], 0)
+        toxic = dict.fromkeys([*self.abusive, *learned, *DENSITIES, *self.patterns], 1)
+        return toxic | dict.fromkeys(self.courteous, 0)
 
     @cached_property
     def _listed(self) -> tuple[np.ndarray, np.ndarray]:
@@ -98,9 +97,8 @@ class Panel:
         any_abuse = np.unique(np.concatenate(abusive))
         fired = [
             *map(fires, abusive),
-            *(fires(any_abuse, *density) for density in DENSITIES),
+            *(fires(any_abuse, *density) for density in DENSITIES.values()),
             *(np.asarray(pc.match_substring_regex(terms.lowered, pattern)) for pattern in self.patterns.values()),
             *map(fires, given[len(self.abusive) :]),
-            ~fires(any_abuse),
         ]
         return pack_votes(np.column_stack(fired))
