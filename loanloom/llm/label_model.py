@@ -61,7 +61,8 @@ class LabelModel:
 def fit_label_model(ballots: DataFrame, polarities: np.ndarray) -> LabelModel:
     """Fit the model to all rows of packed ``votes``. Where ``label`` is not null, it is observed rather than hidden.
 
-    ``polarities`` holds the label that each voter means. The first round starts from their majority.
+    ``polarities`` holds the label that each voter means. The first round starts from a soft majority, in which
+    voters that mostly fire together share one vote.
     """
     patterns = for_passes(ballots.groupBy("votes", F.col("label").cast("double").alias("label")).count())
     size = len(polarities) + 1
@@ -76,7 +77,9 @@ def fit_label_model(ballots: DataFrame, polarities: np.ndarray) -> LabelModel:
 
         return fold_batches(patterns, add_batch, (2, size, size))
 
-    together = count_together(lambda votes: _unpack_votes(votes, len(polarities)) @ (2 * polarities - 1) > 0)
+    alike = _most_likely(count_together(lambda votes: 0.5), polarities).correlations
+    says = (2 * polarities - 1) / np.maximum((alike**2).sum(axis=1), 1)
+    together = count_together(lambda votes: sigmoid(4 * (_unpack_votes(votes, len(polarities)) @ says - 1)))
     for _ in range(MAX_ROUNDS):
         earlier, together = together, count_together(_most_likely(together, polarities).posterior)
         if np.abs(together - earlier).max() <= TOLERANCE * together[:, 0, 0].sum():

@@ -18,8 +18,8 @@ N_BUCKETS = 2**19
 # A word's beginnings of these lengths are terms too, so that its other forms are recognised.
 STEM_LENGTHS = (3, 4, 5, 6)
 
-# A term indicates a label if it multiplies the label's odds so much, and passes a G-test at p = 0.001.
-MIN_ODDS_RATIO, MIN_G_STATISTIC = 8, 10.83
+# A term indicates a label if it multiplies the label's odds so much, and passes a G-test at p = 0.005.
+MIN_ODDS_RATIO, MIN_G_STATISTIC = 8, 7.88
 
 
 class Terms:

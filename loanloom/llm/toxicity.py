@@ -11,20 +11,23 @@ a fixed size.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanloom.arrays import to_lists
-from loanloom.execution import checkpoint
+from loanloom.execution import checkpoint, local_table
 from loanloom.llm.documents import whole_text
 from loanloom.llm.folding import for_passes
 from loanloom.llm.label_model import LabelModel, fit_label_model
-from loanloom.llm.linear import fit_logistic, sigmoid
+from loanloom.llm.linear import sigmoid
 from loanloom.llm.terms import N_BUCKETS, Terms, indicative_buckets
 from loanloom.llm.text_blocks import per_text
 from loanloom.llm.toxicity_voters import Panel
@@ -37,7 +40,7 @@ RATE_WORDS = 50
 
 def _features(terms: Terms, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the column and the value of every feature that is not zero."""
-    column_of = np.full(N_BUCKETS, -1, np.int16)
+    column_of = np.full(N_BUCKETS, -1, np.int32)
     column_of[buckets] = np.arange(len(buckets))
     words, used = terms.buckets
     columns = column_of.take(used)
@@ -86,7 +89,7 @@ def fit_toxicity_model(
     labels: DataFrame | None = None,
     panel: Panel | None = None,
     max_labels: int = 50_000,
-    n_features: int = 256,
+    n_features: int = 4_096,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Train on the posterior labels of all documents.
@@ -96,7 +99,8 @@ def fit_toxicity_model(
     time. If no voter ever fires, every text gets the same low score.
     """
     texts = _with_labels(docs, labels, max_labels)
-    learned = indicative_buckets(texts.where("label IS NOT NULL"), lambda _, rows: np.asarray(rows["label"]), n_features)
+    labelled = texts.where("label IS NOT NULL")
+    learned = indicative_buckets(labelled, lambda _, rows: np.asarray(rows["label"]), n_features)
     voters = replace(panel or Panel(), learned=tuple(learned.tolist()))
 
     votes = per_text(lambda block: pa.array(voters.vote(Terms(block))), "long").alias("votes")
@@ -111,15 +115,33 @@ def fit_toxicity_model(
         terms = Terms(block)
         owners, columns, values = _features(terms, buckets)
         lengths = np.bincount(owners, minlength=len(block))
-        fields = posterior(terms), to_lists(columns.astype(np.int16), lengths), to_lists(values, lengths)
+        fields = posterior(terms), to_lists(columns.astype(np.int32), lengths), to_lists(values, lengths)
         return pa.StructArray.from_arrays(fields, ["posterior", "columns", "values"])
 
-    def dense(batch: pa.RecordBatch) -> np.ndarray:
-        features = np.zeros((len(batch), len(buckets)))
-        features[pc.list_parent_indices(batch["columns"]), batch["columns"].flatten()] = batch["values"].flatten()
-        return features
+    example = per_text(describe, "struct<posterior: double, columns: array<int>, values: array<double>>")
+    weights = _fit_soft_labels(docs.select(example.alias("example")).select("example.*"), len(buckets), penalty)
+    return ToxicityModel(buckets, weights, voters, label_model)
 
-    example = per_text(describe, "struct<posterior: double, columns: array<short>, values: array<double>>")
-    alike = docs.select(example.alias("example")).select("example.*").groupBy("columns", "values")
-    examples = for_passes(alike.agg(F.count("*").alias("n"), F.sum("posterior").alias("positive")))
-    return ToxicityModel(buckets, fit_logistic(examples, dense, len(buckets), penalty), voters, label_model)
+
+def _fit_soft_labels(examples: DataFrame, n_features: int, penalty: float) -> np.ndarray:
+    """Intercept and weights of a ridge logistic regression in which an example is positive by its ``posterior``.
+
+    Equal examples, above all the many without any feature, are added up first. One undecided example keeps the
+    intercept finite.
+    """
+    undecided = local_table(examples.sparkSession, [(0.5, [], [])], examples.schema.toDDL())
+    alike = examples.union(undecided).groupBy("columns", "values")
+    totals = for_passes(alike.agg(F.count("*").alias("n"), F.sum("posterior").alias("positive")))
+    weighted = totals.selectExpr("stack(2, 1D, positive, 0D, n - positive) AS (label, weight)", "columns", "values")
+
+    def as_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sparse, size = np.zeros(len(batch), np.int8), np.full(len(batch), max(n_features, 1), np.int32)
+            parts = {"type": sparse, "size": size, "indices": batch["columns"], "values": batch["values"]}
+            yield batch.select(["label", "weight"]).append_column("features", pa.record_batch(parts).to_struct_array())
+
+    schema = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
+    strength = penalty / totals.agg(F.sum("n")).first()[0]
+    learner = LogisticRegression(weightCol="weight", regParam=strength, standardization=False, family="binomial")
+    model = learner.fit(weighted.mapInArrow(as_vectors, schema))
+    return np.r_[model.intercept, model.coefficients.toArray()[:n_features]]

@@ -40,13 +40,13 @@ ABUSIVE_PATTERNS = {
     "ranting": r"[!?]{3}",
 }
 
-# Learned terms are dealt into so many lexicons, each a voter.
+# Words that are a learned term, or begin with one, are dealt into so many lexicons, each a voter.
 N_LEARNED_LEXICONS = 6
 
 # A lexicon fires from this share of a text's words, so that one stray word does not condemn a book.
 MIN_SHARE = 0.008
 
-# Voters on all abusive terms together: so many of them at least, and such a share of the words.
+# Voters on all abusive words together: so many different ones at least, and such a share of the text's words.
 DENSITIES = {"some_abuse": (2, 0.008), "repeated_abuse": (3, 0.004), "dense_abuse": (3, 0.012)}
 
 
@@ -84,15 +84,16 @@ class Panel:
         listed = listed[np.isin(terms.hashes[listed], hashes)]
         given = [listed[member] for member in members[hashes.searchsorted(terms.hashes[listed])].T]
 
-        lexicon_of = np.full(N_BUCKETS, -1, np.int8)
-        lexicon_of[list(self.learned)] = np.arange(len(self.learned)) % N_LEARNED_LEXICONS
+        is_learned = np.zeros(N_BUCKETS, bool)
+        is_learned[list(self.learned)] = True
         words, buckets = terms.buckets
-        lexicons = lexicon_of.take(buckets)
-        words, lexicons = words[lexicons >= 0], lexicons[lexicons >= 0]
-        abusive = given[: len(self.abusive)] + [words[lexicons == number] for number in range(N_LEARNED_LEXICONS)]
+        learned = np.unique(words[is_learned.take(buckets)])
+        lexicons = terms.hashes[learned] % N_LEARNED_LEXICONS
+        abusive = given[: len(self.abusive)] + [learned[lexicons == number] for number in range(N_LEARNED_LEXICONS)]
 
         def fires(chosen: np.ndarray, least: int = 1, share: float = MIN_SHARE) -> np.ndarray:
-            return terms.count(chosen) >= np.maximum(least, share * terms.n_words)
+            different = np.unique(terms.hashes[chosen] + terms.owners[chosen].view(np.uint64), return_index=True)[1]
+            return (terms.count(chosen[different]) >= least) & (terms.count(chosen) >= share * terms.n_words)
 
         any_abuse = np.unique(np.concatenate(abusive))
         fired = [
