@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from loanloom.functions.sql import computed_once
+
 _END_MARK = "end of document"
 
 
-def parse_document(text: str) -> str:
-    """Parse JSON text, to be unpacked by ``document_as``.
+def parse_document(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add parsed JSON text under a name, to be unpacked by ``document_as``.
 
     Spark stops reading after the first value. Putting a mark behind the text exposes whatever else follows it.
+    JSON allows a member name twice, and the last one counts. Spark has only a session setting for that, and reads it
+    when the query runs, so it is switched on here and left on.
     """
-    return f"""try_parse_json('[' || {text} || ',"{_END_MARK}"]')"""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return computed_once(df, name, f"""try_parse_json('[' || {text} || ',"{_END_MARK}"]')""")
 
 
 def document_as(parsed: str, data_type: str, path: str = "") -> str:

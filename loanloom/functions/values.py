@@ -51,8 +51,10 @@ def utc_timestamp(text: str) -> str:
 
 
 def iso_timestamp(text: str) -> str:
-    """Like ``utc_timestamp``, but the text may also end in Z or an offset."""
-    return rf"if({text} RLIKE r'^{_DATE}[ T]{_TIME}{_ZONE}\z', try_cast({text} AS timestamp), {utc_timestamp(text)})"
+    """Like ``utc_timestamp``, but the seconds are optional and the text may end in Z or an offset."""
+    full = rf"regexp_replace({text}, r'^(.{{13}}:\d\d)(?!:)', '$1:00')"
+    zoned = rf"if({text} RLIKE r'{_ZONE}\z', {full}, {full} || 'Z')"
+    return rf"if({full} RLIKE r'^{_DATE}[ T]{_TIME}{_ZONE}?\z', try_cast({zoned} AS timestamp), NULL)"
 
 
 def _utc_clock(instant: str) -> str:

@@ -57,7 +57,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
     performance = [f"{json_number(f'report.performance_metrics.{m}')} AS performance_{m}" for m in PERFORMANCE_METRICS]
     predictions = [f"{json_number(f'report.current_prediction_stats.{s}')} AS pred_{s}" for s in PREDICTION_STATS]
     feature_drift = document_as("parsed", FEATURE_DRIFT_SCHEMA, ".feature_drift")
-    parsed = computed_once(spread(files), "parsed", parse_document("body"))
+    parsed = parse_document(spread(files), "body", "parsed")
     return computed_once(parsed, "report", document_as("parsed", REPORT_SCHEMA)).selectExpr(
         "report_id",
         "portfolio_id",

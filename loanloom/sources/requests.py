@@ -51,7 +51,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     faults = f"if(items IS NULL OR exists(items, item -> item IS NULL), {malformed}, {item_faults})"
     return (
         spread(requests.select("request_id", "body"))
-        .transform(computed_once, "parsed", parse_document("body"))
+        .transform(parse_document, "body", "parsed")
         .transform(computed_once, "items", document_as("parsed", _BODY_TYPE))
         .transform(computed_once, "applications", f"transform(items, item -> struct({values}))")
         .transform(computed_once, "faults", faults)
