@@ -2,13 +2,15 @@
 
 An output is a folder of numbered versions. A rerun writes the next version and marks it once it is complete, which
 replaces the earlier one for every reader in one step. A failed run leaves the earlier version in service, and
-nothing is ever deleted.
+no version is ever deleted.
 """
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,7 +19,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"v(\d+)")
 _COMPLETE_MARK = "_PUBLISHED"
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -28,13 +29,17 @@ def on_one_machine(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which all executors can reach; checkpoints are set up to use it."""
+    """The folder named by ``spark.checkpoint.dir``, which all executors can reach; checkpoints are set up to use it.
+
+    A local session without that setting gets a temporary folder, which goes when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="loanloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -77,10 +82,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _version_numbers(spark: SparkSession, output: str) -> list[int]:
+def numbered_folders(spark: SparkSession, output: str, prefix: str = "v") -> list[int]:
+    """The numbers of the subfolders that are named by a prefix and a number, highest first."""
     file_system, location = _locate(spark, output)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
-    matches = (_VERSION.fullmatch(entry.getPath().getName()) for entry in entries)
+    matches = (re.fullmatch(rf"{prefix}(\d+)", entry.getPath().getName()) for entry in entries)
     return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
@@ -91,14 +97,14 @@ def _version_folder(output: str, number: int) -> str:
 @contextmanager
 def new_version(spark: SparkSession, output: str) -> Iterator[str]:
     """The folder for an output's next version, which goes into service if the block succeeds."""
-    folder = _version_folder(output, max(_version_numbers(spark, output), default=0) + 1)
+    folder = _version_folder(output, max(numbered_folders(spark, output), default=0) + 1)
     yield folder
     write_json(spark, f"{folder}/{_COMPLETE_MARK}", {})
 
 
 def current_version(spark: SparkSession, output: str) -> str:
     """The folder of the output's newest complete version."""
-    for number in _version_numbers(spark, output):
+    for number in numbered_folders(spark, output):
         folder = _version_folder(output, number)
         if exists(spark, f"{folder}/{_COMPLETE_MARK}"):
             return folder

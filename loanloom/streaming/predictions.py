@@ -5,9 +5,9 @@ A late row revises the day that it belongs to. Repeats are dropped first; see ``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.execution import pin
+from loanloom.execution import checkpoint, pin
 from loanloom.functions.risk import tier_shares
 from loanloom.functions.sql import array_of, exprs, literal
 from loanloom.functions.values import utc_date
@@ -15,7 +15,8 @@ from loanloom.operators import drift
 from loanloom.operators.curves import valid_scores
 from loanloom.operators.joins import attach
 from loanloom.sources.storage import publish_table, read_published
-from loanloom.streaming.sinks import LiveTable, append_table, drop_repeats, upsert_table
+from loanloom.streaming.keyed import KeyedTable
+from loanloom.streaming.sinks import LiveTable, append_table, drop_repeats, for_each_batch, upsert_table
 
 DAY_KEYS = ("model_name", "score_date")
 QUANTILE_ACCURACY = 1_000
@@ -55,7 +56,7 @@ def keep_daily_stability(
     forget_after: str | None = None,
     psi_limit: float = drift.HIGH_PSI,
 ) -> LiveTable:
-    """One row per model and day with its PSI against the ``expected`` scores; alerting days also go to ``alerts``.
+    """One row per model and day with its PSI against the ``expected`` scores; see also ``read_alerts``.
 
     The stream's counts belong to the bins they were made with. So the bins are stored as ``baseline`` on the first
     start and kept from then on; a new baseline needs a new output folder.
@@ -67,9 +68,23 @@ def keep_daily_stability(
     rated = drift.with_psi(attach(days, baseline, ["model_name"], "left")).selectExpr(
         *DAY_KEYS, "n_predictions", "n_binned", "psi", f"coalesce(psi > {literal(psi_limit)}, false) AS retrain_alert"
     )
-    return upsert_table(
-        rated, output, DAY_KEYS, every, lambda table: publish_table(table.where("retrain_alert"), f"{output}/alerts")
-    )
+    table = KeyedTable(f"{output}/table", DAY_KEYS)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(changed)
+        table.upsert(changed, batch_id)
+        _alerts(output).upsert(changed, batch_id)
+
+    return for_each_batch(rated, write, lambda: table.read(log.sparkSession, rated.schema), output, every)
+
+
+def _alerts(output: str) -> KeyedTable:
+    return KeyedTable(f"{output}/alerts", DAY_KEYS, retained="retrain_alert")
+
+
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The days that now call for retraining. An alert is withdrawn if late rows bring the day's PSI down."""
+    return _alerts(output).read(spark)
 
 
 def _stored_baseline(expected: DataFrame, output: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.execution import checkpoint
 from loanloom.functions.sql import exprs
 from loanloom.operators.drift import HIGH_PSI, retraining_tests
 from loanloom.operators.monitoring import DRIFTED_FEATURES
 from loanloom.sources.reports import parse_reports
-from loanloom.streaming.sinks import LiveTable, append_table, upsert_table
+from loanloom.streaming.keyed import KeyedTable
+from loanloom.streaming.sinks import LiveTable, for_each_batch
 
 
 def keep_retraining_status(
@@ -16,21 +18,41 @@ def keep_retraining_status(
 ) -> LiveTable:
     """One row per portfolio from its latest report by timestamp, so an older one that arrives late replaces nothing.
 
-    Files that are unreadable or have no timestamp are listed in ``skipped_files``.
+    Each file is parsed once, and the table is the only state. For files without a usable report, see ``read_skipped``.
     """
-    reports = parse_reports(report_files)
     figures = f"prediction_psi AS psi, performance_auc AS auc, {DRIFTED_FEATURES} AS n_drifted_features"
+    reports = parse_reports(report_files).selectExpr(
+        "portfolio_id", "file_name", "readable", f"struct(report_time, report_id, {figures}) AS report"
+    )
+    table = KeyedTable(f"{output}/table", ["portfolio_id"], newest="report_time DESC, report_id DESC")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = checkpoint(batch)
+        skipped = batch.where("report.report_time IS NULL").selectExpr(
+            "report.report_id", "portfolio_id", "file_name", "if(readable, 'no_timestamp', 'unreadable') AS reason"
+        )
+        table.upsert(_latest_status(batch, psi_limit), batch_id)
+        _skipped(output).upsert(skipped, batch_id)
+
+    schema = _latest_status(reports, psi_limit).schema
+    return for_each_batch(reports, write, lambda: table.read(reports.sparkSession, schema), output, every)
+
+
+def read_skipped(spark: SparkSession, output: str) -> DataFrame:
+    """The report files that were unreadable or had no timestamp, with that ``reason``."""
+    return _skipped(output).read(spark)
+
+
+def _skipped(output: str) -> KeyedTable:
+    return KeyedTable(f"{output}/skipped_files", ["report_id"])
+
+
+def _latest_status(reports: DataFrame, psi_limit: float) -> DataFrame:
     needed = retraining_tests("psi", "n_drifted_features > 0", "auc", psi_limit)["retraining_needed"]
-    status = (
-        reports.where("report_time IS NOT NULL")
-        .selectExpr("portfolio_id", f"struct(report_time, report_id, {figures}) AS report")
+    return (
+        reports.where("report.report_time IS NOT NULL")
         .groupBy("portfolio_id")
         .agg(*exprs("max(report) AS latest"))
         .select("portfolio_id", "latest.*")
         .selectExpr("portfolio_id", "report_id", "* EXCEPT (portfolio_id, report_id)", f"{needed} AS retraining_needed")
     )
-    skipped = reports.where("report_time IS NULL").selectExpr(
-        "report_id", "portfolio_id", "file_name", "if(readable, 'no_timestamp', 'unreadable') AS reason"
-    )
-    table = upsert_table(status, output, ["portfolio_id"], every)
-    return LiveTable(table.queries + append_table(skipped, f"{output}/skipped_files", every=every).queries, table.read)

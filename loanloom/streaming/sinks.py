@@ -10,11 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from loanloom.execution import local_table
-from loanloom.functions.sql import over
-from loanloom.sources.storage import current_version, on_one_machine, publish_table
+from loanloom.sources.storage import on_one_machine
+from loanloom.streaming.keyed import KeyedTable
 
 # State lives in RocksDB, so that the heap does not bound it, and a batch uploads only what it changed.
 STATE_SETTINGS = {
@@ -29,19 +27,17 @@ _starting = threading.Lock()
 
 
 class LiveTable(NamedTuple):
-    """The running queries of a job, and a function that reads its table as it now stands."""
+    """The running query of a job, and a function that reads its table as it now stands."""
 
-    queries: list[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait until the queries end and return the table. If one fails, the others are stopped."""
+        """Wait until the query ends and return the table."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            self.query.awaitTermination()
         finally:
-            for query in self.queries:
-                query.stop()
+            self.query.stop()
         return self.read()
 
 
@@ -69,42 +65,25 @@ def append_table(
     """Append to the Parquet table ``output/table``, whose commit log hides the files of unfinished batches."""
     spark, table = stream.sparkSession, f"{output}/table"
     writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
-    return LiveTable([_start(spark, writer, output, every)], lambda: spark.read.schema(stream.schema).parquet(table))
+    return LiveTable(_start(spark, writer, output, every), lambda: spark.read.schema(stream.schema).parquet(table))
 
 
-def upsert_table(
-    updates: DataFrame,
+def upsert_table(updates: DataFrame, output: str, keys: Sequence[str], every: str | None = None) -> LiveTable:
+    """Keep one row per key of a streaming aggregate in the ``KeyedTable`` at ``output/table``."""
+    table = KeyedTable(f"{output}/table", keys)
+    return for_each_batch(updates, table.upsert, lambda: table.read(updates.sparkSession, updates.schema), output, every)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    read: Callable[[], DataFrame],
     output: str,
-    keys: Sequence[str],
     every: str | None = None,
-    on_change: Callable[[DataFrame], object] | None = None,
 ) -> LiveTable:
-    """Keep one row per key of a streaming aggregate in the published table ``output/table``.
-
-    Each batch publishes a new version and passes it to ``on_change``. Rows carry whole totals rather than
-    increments, so a batch that is replayed after a crash changes nothing.
-    """
-    spark, schema, table = updates.sparkSession, updates.schema, f"{output}/table"
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            earlier = _snapshot(changed.sparkSession, table, schema)
-            both = changed.selectExpr("*", "0 AS _age").union(earlier.selectExpr("*", "1 AS _age"))
-            ranked = both.selectExpr("* EXCEPT (_age)", f"row_number() {over(keys, '_age')} AS _rank")
-            changed = ranked.where("_rank = 1").drop("_rank")
-        stored = publish_table(changed, table)
-        if on_change:
-            on_change(stored)
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(merge)
-    return LiveTable([_start(spark, writer, output, every)], lambda: _snapshot(spark, table, schema))
-
-
-def _snapshot(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(current_version(spark, table))
-    except FileNotFoundError:
-        return local_table(spark, [], schema.toDDL())
+    """Give ``write`` the new or changed rows of each batch and its number. After a crash it gets the last one again."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+    return LiveTable(_start(stream.sparkSession, writer, output, every), read)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:

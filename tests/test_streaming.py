@@ -12,9 +12,8 @@ from loanloom.models.bundle import ModelBundle
 from loanloom.operators.scoring import decisions
 from loanloom.plans import common_sql, streams, streams_sql, training
 from loanloom.sources.schemas import TABLES
-from loanloom.sources.storage import publish_table, read_published
 from loanloom.sources.tables import read_table, stream_table
-from loanloom.streaming import predictions, sinks
+from loanloom.streaming import keyed, predictions, reports
 from loanloom.streaming.applications import DECIDED, INVALID, decide_applications
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -96,19 +95,22 @@ def test_daily_statistics_count_late_rows(spark, awkward_dir, tmp_path):
 def test_daily_psi_is_revised_and_alerts_follow(spark, awkward_dir, tmp_path):
     result = run_in_instalments(spark, streams.stream_daily_psi, "prediction_log", awkward_dir, tmp_path)
     assert_same_rows(result.toArrow(), run_sql(awkward_dir, streams_sql.DAILY_PSI))
-    alerts = read_published(spark, f"{tmp_path}/out/alerts")
+    alerts = predictions.read_alerts(spark, f"{tmp_path}/out")
     assert alerts.count() > 0
     assert_same_rows(alerts.toArrow(), result.where("retrain_alert").toArrow())
 
 
 def test_a_batch_replayed_after_a_crash_counts_once(spark, awkward_dir, tmp_path, monkeypatch):
+    upsert = keyed.KeyedTable.upsert
+    monkeypatch.setattr(keyed, "BATCHES_PER_GENERATION", 2)
+
     def publish_and_crash(*arguments):
-        publish_table(*arguments)
+        upsert(*arguments)
         raise OSError("made up for the test")
 
     for folder in arrivals(awkward_dir, tmp_path / "data", "prediction_log"):
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-            broken.setattr(sinks, "publish_table", publish_and_crash)
+            broken.setattr(keyed.KeyedTable, "upsert", publish_and_crash)
             streams.stream_daily_psi(spark, folder, f"{tmp_path}/out")
         result = streams.stream_daily_psi(spark, folder, f"{tmp_path}/out")
     assert_same_rows(result.toArrow(), run_sql(awkward_dir, streams_sql.DAILY_PSI))
@@ -118,13 +120,32 @@ def test_an_older_report_replaces_nothing_and_skipped_files_are_listed(spark, aw
     result = run_in_instalments(spark, streams.stream_retraining_status, "drift_reports", awkward_dir, tmp_path)
     assert_same_rows(result.toArrow(), run_sql(awkward_dir, streams_sql.RETRAINING_STATUS))
     used = f"SELECT report_id FROM {common_sql.REPORTS} WHERE report_time IS NOT NULL"
-    skipped = spark.read.parquet(f"{tmp_path}/out/skipped_files/table").select("report_id")
+    skipped = reports.read_skipped(spark, f"{tmp_path}/out").select("report_id")
     assert_same_rows(skipped.toArrow(), run_sql(awkward_dir, f"SELECT report_id FROM drift_reports EXCEPT {used}"))
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path):
     live = predictions.keep_daily_statistics(stream_table(spark, awkward_dir, "prediction_log", 1), str(tmp_path))
     total = live.finish().selectExpr("sum(n_predictions)").first()[0]
-    assert len(live.queries[0].recentProgress) == 3
+    assert len(live.query.recentProgress) == 3
     assert total == run_sql(awkward_dir, f"FROM {common_sql.LOGGED_SCORES}").num_rows
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_writes_only_its_keys_until_a_new_generation_starts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "BATCHES_PER_GENERATION", 3)
+    table, written = keyed.KeyedTable(str(tmp_path), ["id"], retained="value <> 4"), []
+    for batch in range(8):
+        table.upsert(spark.range(batch, batch + 1 if batch else 100).selectExpr("id", f"{batch} AS value"), batch)
+        written.append(sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")))
+    assert np.diff(written).tolist() == [1, 1, 101, 1, 1, 100, 1]
+    current = table.read(spark)
+    assert dict(current.collect()) == {key: key if key < 8 else 0 for key in range(100) if key != 4}
+    assert not any("g000000" in file for file in current.inputFiles())
+
+
+def test_each_report_is_read_once(spark, small_dir, tmp_path):
+    live = reports.keep_retraining_status(stream_table(spark, small_dir, "drift_reports"), str(tmp_path))
+    live.finish()
+    n_read = sum(progress.numInputRows for progress in live.query.recentProgress)
+    assert n_read == read_table(spark, small_dir, "drift_reports").count()
