@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.execution import local_table
+from loanloom.execution import checkpoint, local_table
 from loanloom.functions.sql import exprs, ident, idents
 from loanloom.functions.values import finite
 
@@ -43,10 +43,11 @@ def per_feature(features: Iterable[str], *tables: DataFrame) -> DataFrame:
 
 
 def with_feature_totals(counts: DataFrame, *totals: str) -> DataFrame:
-    """Add aggregates over each ``feature``.
+    """Add aggregates over each ``feature``. The counts are computed once.
 
     They are broadcast, one row per configured feature, because a window would gather a feature's rows in one task.
     """
+    counts = checkpoint(counts)
     return counts.join(F.broadcast(counts.groupBy("feature").agg(*exprs(*totals))), "feature")
 
 

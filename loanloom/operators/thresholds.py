@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.execution import checkpoint, pin
 from loanloom.functions.bins import edges_passed
@@ -15,6 +17,9 @@ from loanloom.operators.ordering import running_totals
 
 CANDIDATE_THRESHOLDS = tuple(percent / 100 for percent in range(1, 100, 2))
 
+# A SQL formula over ``tp``, ``fp``, ``tn`` and ``fn``, or a function that takes these four counts by name.
+Metric = str | Callable[..., float | None]
+
 
 def confusion_by_threshold(scores: DataFrame, keys: Sequence[str], thresholds: Iterable[float]) -> DataFrame:
     """``tp``, ``fp``, ``tn`` and ``fn`` per group and ``threshold``, from one pass that counts scores between them."""
@@ -39,20 +44,31 @@ def confusion_by_threshold(scores: DataFrame, keys: Sequence[str], thresholds: I
 def search_thresholds(
     scores: DataFrame,
     keys: Sequence[str],
-    metrics: Mapping[str, str],
+    metrics: Mapping[str, Metric],
     thresholds: Iterable[float] = CANDIDATE_THRESHOLDS,
 ) -> DataFrame:
-    """Rate every threshold by named SQL formulas over ``tp``, ``fp``, ``tn`` and ``fn``.
+    """Rate every threshold by named metrics of its confusion counts.
 
     For each metric X, ``best_X`` marks a group's lowest threshold at which it is highest.
     """
-    rated = confusion_by_threshold(scores, keys, thresholds).selectExpr(
-        "*", *(f"{formula} AS {ident(name)}" for name, formula in metrics.items())
+    rated = confusion_by_threshold(scores, keys, thresholds).withColumns(
+        {name: _rating(metric) for name, metric in metrics.items()}
     )
     best = [f"row_number() {over(keys, f'{ident(m)} DESC, threshold')} = 1 AS {ident(f'best_{m}')}" for m in metrics]
     return rated.selectExpr("*", *best)
 
 
+def _rating(metric: Metric) -> Column:
+    if isinstance(metric, str):
+        return F.expr(metric)
+
+    @F.arrow_udf("double")
+    def rate(counts: pa.Array) -> pa.Array:
+        return pa.array([metric(**cells) for cells in counts.to_pylist()], pa.float64())
+
+    return rate(F.struct("tp", "fp", "tn", "fn"))
+
+
 def profit_metric(tp: float = 0, fp: float = 0, tn: float = 0, fn: float = 0) -> str:
     """The metric that sums a value for each kind of right and wrong decision."""
     return f"{literal(tp)} * tp + {literal(fp)} * fp + {literal(tn)} * tn + {literal(fn)} * fn"
