@@ -40,13 +40,15 @@ def look_up(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "in
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that splits each of the rows' hot keys over several tasks. The rows are read twice."""
-    hot_keys = _hot_keys(rows, keys)
-    if not hot_keys.n_rows:
+    """A shuffle join that splits each of the rows' hot keys over several tasks.
+
+    The rows are read twice. A stream cannot be, and is joined as it is, a batch of bounded size at a time.
+    """
+    if rows.isStreaming or not (hot_keys := _hot_keys(rows, keys)).n_rows:
         return _join(rows, lookup, keys, how)
     hot = hot_keys.table
     # Hashing the row makes a retried task salt it alike; adding the partition spreads copies of one row as well.
-    salt = "if(_salts IS NULL, 0, int(pmod(xxhash64(spark_partition_id(), *), _salts))) AS _salt"
+    salt = "if(_salts IS NULL, 0, int(pmod(xxhash64(spark_partition_id(), string(struct(*))), _salts))) AS _salt"
     every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
     salted_rows = _join(rows, F.broadcast(hot), keys, "left").selectExpr("* EXCEPT (_salts)", salt)
     salted_lookup = _join(lookup, F.broadcast(hot), keys, "left").selectExpr("* EXCEPT (_salts)", every_salt)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from loanloom.execution import checkpoint
 from loanloom.functions.sql import array_of, ident, idents, literal
 from loanloom.functions.values import finite
+from loanloom.operators.joins import salted_join
 from loanloom.operators.neighbors import nearest_neighbors
 from loanloom.operators.reshape import repeat_rows
 from loanloom.operators.sampling import SEED, ClassSizes, draw_positions, random_positions, uniform
@@ -75,7 +76,7 @@ class _Population:
         minority = self.loans.where(self.is_minority)
         neighbors = nearest_neighbors(self.points(minority), self.n_minority, k)
         sources = neighbors.join(minority.selectExpr("point_id", "struct(*) AS source"), "point_id")
-        chosen = draws.join(sources, "point_id").selectExpr(
+        chosen = salted_join(draws, sources, ["point_id"]).selectExpr(
             "draw",
             "source",
             f"neighbor_ids[int({uniform('draw', 'neighbor', self.seed)} * size(neighbor_ids))] AS point_id",
@@ -83,7 +84,7 @@ class _Population:
         )
         key, target = ident(self.roles.key), ident(self.roles.target)
         between = [f"source.{x} + gap * (neighbor.{x} - source.{x})" for x in self.features]
-        pairs = chosen.join(minority.selectExpr("point_id", "struct(*) AS neighbor"), "point_id")
+        pairs = salted_join(checkpoint(chosen), minority.selectExpr("point_id", "struct(*) AS neighbor"), ["point_id"])
         made = pairs.selectExpr(
             f"{sum(self.sizes)}L + draw", f"source.{key}", f"neighbor.{key}", "gap", *between, f"source.{target}"
         )
