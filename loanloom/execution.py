@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -104,13 +103,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
-def share_cores(df: DataFrame, jobs: int) -> DataFrame:
-    """Merge the partitions of a small table that so many concurrent jobs read, as together they fill the cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    share = math.ceil(cores / min(jobs, MAX_CONCURRENT_JOBS))
-    return df.coalesce(share) if df.rdd.getNumPartitions() <= cores else df
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run functions that each launch Spark jobs at the same time, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -12,17 +12,20 @@ from typing import Any
 
 from loanloom.functions.risk import DEFAULT_THRESHOLD
 from loanloom.models.base import Learner
-from loanloom.models.boosting import Boosting
+from loanloom.models.boosting import MAX_DEPTH, Boosting
 from loanloom.models.ensembles import Stacking, Voting
-from loanloom.models.forest import RandomForest
+from loanloom.models.forest import MLlibBoosting, RandomForest
 from loanloom.models.logistic import Logistic
 from loanloom.models.preparation import Preparation
-from loanloom.models.tuning import FOLDS, BestOf, grid
+from loanloom.models.tuning import FOLDS, SEARCH_METRICS, BestOf, grid
 from loanloom.operators.drift import HIGH_PSI
 from loanloom.operators.sampling import SEED
 from loanloom.roles import ColumnRoles
 from loanloom.sources.tables import LoanSource
 
+SINGLE_MODELS = ("logistic_regression", "gradient_boosting", "random_forest", "sampled_boosting", "mllib_boosting")
+MODEL_TYPES = (*SINGLE_MODELS, "voting_ensemble", "stacking_ensemble")
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -36,48 +39,50 @@ class ModelSettings:
     folds: int = FOLDS
     seed: int = SEED
     tune_boosting: bool = True
+    search_metric: str = "roc_auc"
     configured_inputs_only: bool = False
     logistic_regression: Logistic = Logistic(c_value=0.1, balanced=True, penalize_intercept=True)
     gradient_boosting: Boosting = Boosting(n_trees=200, learning_rate=0.05, max_depth=4, row_share=0.8)
     random_forest: RandomForest = RandomForest(n_trees=200, max_depth=10, min_leaf_rows=4, min_split_rows=10)
     sampled_boosting: Boosting = Boosting(n_trees=200, learning_rate=0.1, max_depth=3, row_share=0.8, column_share=0.8)
+    mllib_boosting: MLlibBoosting = MLlibBoosting()
 
     def __post_init__(self) -> None:
-        if self.type not in self._learners():
-            raise ValueError(f"unknown model type {self.type!r}: use one of {', '.join(self._learners())}")
+        if self.type not in MODEL_TYPES:
+            raise ValueError(f"unknown model type {self.type!r}: use one of {', '.join(MODEL_TYPES)}")
+        if self.search_metric not in SEARCH_METRICS:
+            raise ValueError(f"unknown search metric {self.search_metric!r}: use one of {', '.join(SEARCH_METRICS)}")
 
     @property
     def learner(self) -> Learner:
         """The learner of the chosen type."""
-        return self._learners()[self.type]
-
-    def _learners(self) -> dict[str, Learner]:
         members = {
             "logistic": self.logistic_regression,
             "boosting": self.gradient_boosting,
             "forest": self.random_forest,
             "sampled_boosting": self.sampled_boosting,
         }
-        boosting = self._boosting_search() if self.tune_boosting else self.gradient_boosting
-        return {
-            "logistic_regression": self.logistic_regression,
-            "gradient_boosting": boosting,
-            "random_forest": self.random_forest,
-            "sampled_boosting": self.sampled_boosting,
-            "voting_ensemble": Voting(members | {"boosting": boosting}),
-            "stacking_ensemble": Stacking(members, folds=self.folds),
-        }
-
-    def _boosting_search(self) -> BestOf:
-        """The given setting against more trees, a slower rate and deeper trees, in all combinations."""
+        match self.type:
+            case "gradient_boosting":
+                return self._boosting()
+            case "voting_ensemble":
+                return Voting(members | {"boosting": self._boosting()})
+            case "stacking_ensemble":
+                return Stacking(members, folds=self.folds)
+        return getattr(self, self.type)
+
+    def _boosting(self) -> Learner:
+        """The given setting; if tuned, against more trees, a slower rate and deeper trees, in all combinations."""
         base = self.gradient_boosting
+        if not self.tune_boosting:
+            return base
         settings = grid(
             base,
             n_trees=[base.n_trees, base.n_trees + 100],
             learning_rate=[base.learning_rate, base.learning_rate / 2],
-            max_depth=[base.max_depth, base.max_depth + 1],
+            max_depth=range(base.max_depth, min(base.max_depth + 1, MAX_DEPTH) + 1),
         )
-        return BestOf(tuple(settings), self.folds)
+        return BestOf(tuple(settings), self.folds, self.search_metric)
 
 
 @dataclass(frozen=True)

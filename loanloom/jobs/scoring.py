@@ -1,4 +1,4 @@
-"""The scoring jobs: the whole loan book, and batches of applications."""
+"""The scoring jobs: the whole loan book, batches of applications, and explained underwriting decisions."""
 
 from __future__ import annotations
 
@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 
 from loanloom.execution import checkpoint, concurrently
 from loanloom.functions.risk import DEFAULT_THRESHOLD
+from loanloom.functions.sql import with_columns
+from loanloom.functions.values import utc_date
 from loanloom.jobs.reporting import set_aside
+from loanloom.models.bundle import ModelBundle
+from loanloom.models.explanations import explain_with
 from loanloom.operators.scoring import decisions, portfolio_scores
-from loanloom.sources.requests import accepted_applications, check_requests
+from loanloom.sources.requests import accepted_applications, check_applications, check_requests
 from loanloom.sources.storage import publish_table
 
 ID_COLUMNS = ("loan_id", "customer_id")
@@ -36,3 +40,23 @@ def decide_requests(model: Transformer, requests: DataFrame, output: str) -> Dat
         lambda: set_aside(rejected.distinct(), f"{output}/rejected", "faulty requests"),
     )
     return stored
+
+
+def assess(model_path: str, applications: DataFrame, output: str, factors: int = 5) -> DataFrame:
+    """Publish ``assessments``: each valid application's decision under a saved model, once for each leading factor.
+
+    Repeated rows count once, and invalid applications go to ``invalid`` with their ``faulty_fields``. Without the
+    model nothing is decided or written.
+    """
+    spark = applications.sparkSession
+    model = ModelBundle.load(spark, model_path)
+    checked = checkpoint(check_applications(applications.distinct()))
+    valid = with_columns(checked.where("size(faulty_fields) = 0"), {"origination_date": utc_date("received_at")})
+    explained = explain_with(model, valid, ["application_id", "customer_id"], factors)
+    described = ["factor_rank", "customer_id", "feature", "contribution", "other_contribution", "base_value"]
+    stored, _ = concurrently(
+        spark,
+        lambda: publish_table(decisions(explained, ["application_id", *described]), f"{output}/assessments"),
+        lambda: set_aside(checked.where("size(faulty_fields) > 0"), f"{output}/invalid", "invalid applications"),
+    )
+    return stored

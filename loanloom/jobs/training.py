@@ -1,9 +1,9 @@
-"""The training job."""
+"""The training and calibration jobs."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from typing import Any
 
@@ -15,10 +15,11 @@ from loanloom.jobs.config import JobConfig, ModelSettings
 from loanloom.jobs.processing import ProcessedLoans
 from loanloom.models.base import Classifier
 from loanloom.models.bundle import ModelBundle
+from loanloom.models.calibration import CalibratedClassifier
 from loanloom.models.inputs import FeatureList, fit_feature_list, model_columns, training_examples
 from loanloom.models.mllib import MLlibClassifier
 from loanloom.models.preparation import FittedPreparation
-from loanloom.models.tuning import BestOf, search
+from loanloom.models.tuning import BestOf
 from loanloom.operators.sampling import class_sizes
 from loanloom.roles import ColumnRoles
 
@@ -36,15 +37,35 @@ def train(spark: SparkSession, config: JobConfig) -> ModelBundle:
     return model
 
 
+def calibrate(
+    model_path: str, loans: DataFrame, roles: ColumnRoles, output: str, method: str = "isotonic"
+) -> ModelBundle:
+    """Calibrate a saved model of any type on raw labelled loans, and publish it with the calibration as one unit.
+
+    Returns that unit as it is loaded again. With ``output`` equal to ``model_path`` it takes over the model's service.
+    """
+    spark = loans.sparkSession
+    model = ModelBundle.load(spark, model_path)
+    assembled = model.assemble(roles.labelled(loans).selectExpr("*", f"{roles.label} AS _label"))
+    examples = assembled.selectExpr("_loan._label AS label", "features")
+    classifier = CalibratedClassifier.fit(model.classifier, examples, method)
+    details = model.details | {"calibration": method}
+    ModelBundle(model.preparation, model.feature_list, classifier, details).save(spark, output)
+    log.info("Saved the model with its %s calibration to %s", method, output)
+    return ModelBundle.load(spark, output)
+
+
 def make_examples(
-    processed: DataFrame, roles: ColumnRoles, columns: Sequence[str], settings: ModelSettings
+    processed: DataFrame, roles: ColumnRoles, columns: Sequence[str], slots: Mapping[str, int], settings: ModelSettings
 ) -> tuple[FeatureList, DataFrame]:
     """The feature list for the given columns, and the labelled loans as examples in folds."""
     feature_list, sizes = concurrently(
         processed.sparkSession, lambda: fit_feature_list(processed, columns), lambda: class_sizes(processed, roles)
     )
     log.info("Learning from %s, with %d features", sizes, len(columns))
-    return feature_list, training_examples(processed, roles, feature_list, sum(sizes), settings.folds, settings.seed)
+    feature_list = {name: 0.0 if name in slots else mean for name, mean in feature_list.items()}
+    examples = training_examples(processed, roles, feature_list, sum(sizes), settings.folds, settings.seed, slots)
+    return feature_list, examples
 
 
 def fit_model(
@@ -52,11 +73,11 @@ def fit_model(
 ) -> ModelBundle:
     """Fit a model to processed training loans. Its ``details`` hold the winning setting, if there was a search."""
     columns = preparation.configured_inputs if settings.configured_inputs_only else model_columns(processed, roles)
-    feature_list, examples = make_examples(processed, roles, columns, settings)
+    feature_list, examples = make_examples(processed, roles, columns, preparation.slots, settings)
     learner, details = settings.learner, {"type": settings.type}
     if isinstance(learner, BestOf):
-        _, best, classifier = search(examples, learner.settings, learner.folds)
-        details |= asdict(best.learner) | {"cv_auc": best.mean_auc}
+        _, best, classifier = learner.search(examples)
+        details |= asdict(best.learner) | {"cv_" + learner.metric.removeprefix("roc_"): best.mean_score}
     else:
         classifier = learner.fit(examples)
     details |= _describe_fit(classifier, examples, columns, settings.threshold)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from pkgutil import resolve_name
 from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
@@ -21,8 +22,21 @@ from loanloom.operators.reshape import stack_tables
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
+# Metadata of ``features``: for each, 0 or the number of dummies that it holds sparsely, as the slot of the one that
+# is set (from 1; 0 for none). Linear models give each slot a weight, and trees split on the number.
+SLOT_COUNTS = "slot_counts"
+
 _EXAMPLE = ("row_key", "fold", "label")
 
+# The classifiers that can be stored. They are named rather than imported, since some contain others.
+_KINDS = {
+    "logistic": "loanloom.models.logistic:LogisticClassifier",
+    "boosted_trees": "loanloom.models.boosting:BoostedClassifier",
+    "mllib": "loanloom.models.mllib:MLlibClassifier",
+    "ensemble": "loanloom.models.ensembles:EnsembleClassifier",
+    "calibrated": "loanloom.models.calibration:CalibratedClassifier",
+}
+
 
 class Classifier(ABC):
     """A fitted model over ``features``."""
@@ -69,6 +83,17 @@ class Fit(NamedTuple):
     rows: str = "true"
 
 
+def save_classifier(spark: SparkSession, folder: str, classifier: Classifier) -> dict[str, Any]:
+    """Any classifier as a JSON object that names its kind."""
+    kind = next(name for name, path in _KINDS.items() if isinstance(classifier, resolve_name(path)))
+    return {"kind": kind, "parameters": classifier.save(spark, folder)}
+
+
+def load_classifier(spark: SparkSession, folder: str, saved: dict[str, Any]) -> Classifier:
+    """The classifier that ``save_classifier`` described."""
+    return resolve_name(_KINDS[saved["kind"]]).load(spark, folder, saved["parameters"])
+
+
 def score_with(predict: Predictor, df: DataFrame, column: str) -> DataFrame:
     """Add the probabilities that a predictor gives to the ``features``, an Arrow batch at a time."""
 

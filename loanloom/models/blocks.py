@@ -60,9 +60,9 @@ class Blocks:
     def total(self, summarise: Callable[[Iterable[Block]], np.ndarray]) -> np.ndarray:
         """One pass: summarise each partition's blocks into an array, and add up the arrays."""
         sums = self._cached[-1].mapPartitions(partial(_run_task, summarise))
-        result = sums.treeReduce(lambda left, right: np.add(left, right, dtype=float), self._tree_depth)
+        result = sums.treeReduce(np.add, self._tree_depth)
         self._release(keep=1)
-        return np.asarray(result, float)
+        return result
 
     def class_sizes(self) -> np.ndarray:
         """The numbers of non-defaults and defaults in each subset."""

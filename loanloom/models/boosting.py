@@ -1,39 +1,37 @@
 """Gradient-boosted trees, grown from histograms that Spark sums over the partitions.
 
-MLlib's ``GBTClassifier`` runs one Spark job per level, tree, fold and setting: about 45,000 for the standard search.
-Here all folds of a setting share each pass, and trees overlap: while one gets its last level, the next ones get
-their upper levels. The standard search then is four concurrent series of about 300 passes. The price is that upper
-splits see gradients that are a few trees old; last splits and leaf values are always up to date.
+Every split is chosen on the gradients that all earlier trees leave, so a model takes one pass per level and tree.
+MLlib's ``GBTClassifier`` runs those passes for each fold and setting on its own: about 45,000 for the standard search.
+Here the binned examples are cached once and every pass serves all folds and settings, which makes 1,500. Of two
+sibling nodes only the smaller is summed; the other is their parent less that one.
 """
 
 from __future__ import annotations
 
-from collections import ChainMap, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
-from typing import Any
+from itertools import count
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.execution import concurrently, share_cores
 from loanloom.models.base import Classifier, Fit, Learner, Predictor, score_with, sigmoid
-from loanloom.models.blocks import ROWS_PER_BLOCK, Block, Blocks
+from loanloom.models.blocks import Block, Blocks
 from loanloom.models.trees import Trees, add_leaves, find_leaves
 from loanloom.operators.quantiles import even_levels, order_statistics, rank_at
 
-BINS = 32
-MAX_DEPTH = 8
+# Bins and leaves are numbered in bytes. The model type ``mllib_boosting`` takes more of both.
+MAX_BINS, MAX_DEPTH = 255, 8
+
 LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
-TREES_PER_UPDATE = 10
+PASSES_PER_UPDATE = 20
 
-# Gradients are counted in whole units of this size, so their sums do not depend on how rows are partitioned.
-# A block's sums of gradient and curvature then fit side by side into one double, the curvature in the low bits.
-UNIT = 2.0**-14
-CURVATURE_BITS = int(ROWS_PER_BLOCK / UNIT / 4).bit_length()
+# Derivatives are rounded to single precision in fixed point, so their sums do not depend on how rows are partitioned.
+UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -64,7 +62,7 @@ class BoostedClassifier(Classifier):
 class Boosting(Learner):
     """Log-loss boosting with Newton steps. Each tree sees its own random share of the rows and of the features.
 
-    Without ``overlap``, a tree is begun only when the one before is finished, at ``max_depth`` times the passes.
+    A feature can be split at the borders of so many quantile ``bins``.
     """
 
     SETTINGS_AT_ONCE = 8
@@ -76,42 +74,70 @@ class Boosting(Learner):
     row_share: float = 0.8
     column_share: float = 1.0
     seed: int = 42
-    overlap: bool = True
+    bins: int = 32
 
     def __post_init__(self) -> None:
-        if self.n_trees < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
-            raise ValueError(f"boosting needs at least one tree and a depth from 1 to {MAX_DEPTH}")
+        if self.n_trees < 1 or not 1 <= self.max_depth <= MAX_DEPTH or not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"boosting needs at least one tree, a depth up to {MAX_DEPTH} and 2 to {MAX_BINS} bins")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.column_share)):
             raise ValueError("learning_rate, row_share and column_share must lie within (0, 1]")
 
     @classmethod
     def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[BoostedClassifier]:
-        # Settings that differ only in their number of trees are beginnings of one model, and grow as one family.
-        families = defaultdict(list)
-        for fit in fits:
-            families[replace(fit.learner, n_trees=1)].append(fit)
-        cuts, shared = _candidate_cuts(examples), share_cores(examples, len(families))
-        growing = [partial(_fit_family, shared, cuts, family) for family in families.values()]
-        grown = ChainMap(*concurrently(examples.sparkSession, *growing))
+        grown = {}
+        for bins in {fit.learner.bins for fit in fits}:
+            grown |= _grow(examples, _candidate_cuts(examples, bins), [fit for fit in fits if fit.learner.bins == bins])
         return [grown[fit] for fit in fits]
 
 
-def _candidate_cuts(examples: DataFrame) -> list[np.ndarray]:
+def _candidate_cuts(examples: DataFrame, bins: int) -> list[np.ndarray]:
     """For each feature, its distinct exact quantiles below the maximum."""
     values = examples.selectExpr("posexplode(features) AS (feature, value)")
-    found = order_statistics(values, ["feature"], "value", [rank_at(level) for level in even_levels(BINS)]).collect()
+    found = order_statistics(values, ["feature"], "value", [rank_at(level) for level in even_levels(bins)]).collect()
     if not found:
         raise ValueError("there are no examples to learn from")
     return [np.unique([row.picks[0], *(x for x in row.picks if x < row.picks[-1])]) for row in sorted(found)]
 
 
-def _fit_family(examples: DataFrame, cuts: list[np.ndarray], fits: Sequence[Fit]) -> dict[Fit, BoostedClassifier]:
-    longest = max((fit.learner for fit in fits), key=lambda learner: learner.n_trees)
-    subsets = list(dict.fromkeys(fit.rows for fit in fits))
-    with Blocks(examples, ["row_key", "label", "features"], subsets, partial(_to_bins, cuts)) as blocks:
-        grower = _Grower(longest, cuts, blocks.class_sizes())
-        grower.grow(blocks)
-    return {fit: grower.classifier(subsets.index(fit.rows), fit.learner.n_trees) for fit in fits}
+def _grow(examples: DataFrame, cuts: list[np.ndarray], fits: Sequence[Fit]) -> dict[Fit, BoostedClassifier]:
+    # Settings that differ only in their number of trees are beginnings of one model, and share a grower.
+    lengths, subsets = defaultdict(int), list(dict.fromkeys(fit.rows for fit in fits))
+    for learner, _ in fits:
+        lengths[replace(learner, n_trees=1)] = max(lengths[replace(learner, n_trees=1)], learner.n_trees)
+
+    with Blocks(examples, ["row_key", "label", "features"], subsets, partial(_to_bins, cuts, len(lengths))) as blocks:
+        sizes = blocks.class_sizes()
+        growers = {kind: _Grower(replace(kind, n_trees=n_trees), cuts, sizes) for kind, n_trees in lengths.items()}
+        for step in count(1):
+            growing = {index: grower for index, grower in enumerate(growers.values()) if not grower.is_done}
+            if not growing:
+                break
+            requests = {index: grower.request() for index, grower in growing.items()}
+            sums = blocks.total(partial(_histograms, requests, sum(map(len, cuts)) + 1))
+            ends = np.cumsum([request.n_histograms for request in requests.values()])
+            for grower, histograms in zip(growing.values(), np.split(sums, ends[:-1], axis=1)):
+                grower.advance(histograms)
+            if step % PASSES_PER_UPDATE == 0:
+                blocks.update(partial(_store_outputs, [grower.hand_over() for grower in growers.values()]))
+    return {
+        Fit(learner, rows): growers[replace(learner, n_trees=1)].classifier(subsets.index(rows), learner.n_trees)
+        for learner, rows in fits
+    }
+
+
+class _Request(NamedTuple):
+    """What a pass has to know to sum the histograms of one grower's next level."""
+
+    priors: np.ndarray
+    new_trees: list[tuple[np.ndarray, ...]]
+    tests: tuple[np.ndarray, np.ndarray]
+    salt: np.uint64
+    row_share: float
+    wanted: np.ndarray
+
+    @property
+    def n_histograms(self) -> int:
+        return np.count_nonzero(self.wanted)
 
 
 class _Grower:
@@ -124,7 +150,7 @@ class _Grower:
         # Every candidate split, feature by feature, and last of all the choice not to split.
         sizes = [len(values) for values in cuts]
         self.cut_feature = np.append(np.repeat(np.arange(len(cuts)), sizes), 0)
-        self.cut_bin = np.concatenate([*map(np.arange, sizes), [BINS]]).astype(np.uint8)
+        self.cut_bin = np.concatenate([*map(np.arange, sizes), [MAX_BINS]]).astype(np.uint8)
         self.cut_value = np.concatenate([*cuts, [np.finfo(float).max]])
         self.last_of_feature = np.append(np.repeat(np.cumsum(sizes) - 1, sizes), -1)
 
@@ -137,44 +163,58 @@ class _Grower:
         places = for_columns.random((learner.n_trees, len(cuts))).argsort(axis=1)
         self.columns = places < max(1, round(learner.column_share * len(cuts)))
 
-    def grow(self, blocks: Blocks) -> None:
-        """Level l of tree t is decided in pass t * stride + l."""
-        n_trees, depth = self.learner.n_trees, self.learner.max_depth
-        stride, cached = 1 if self.learner.overlap else depth, 0
-        histograms = partial(_histograms, self.priors, self.cut_bin, self.learner.row_share)
-        for step in range((n_trees - 1) * stride + depth):
-            growing = {tree: level for tree in range(cached, n_trees) if 0 <= (level := step - tree * stride) < depth}
-            if min(growing) - cached >= TREES_PER_UPDATE:
-                blocks.update(partial(_add_trees, self._finished(slice(cached, min(growing)))))
-                cached = min(growing)
-            tops = [(*self._tests(self.split[:, t, : 2**level - 1]), self.salts[t]) for t, level in growing.items()]
-            sums = blocks.total(partial(histograms, self._finished(slice(cached, min(growing))), tops))
-            ends = np.cumsum([len(self.priors) * 2**level for level in growing.values()])
-            for (tree, level), histogram in zip(growing.items(), np.split(sums, ends[:-1], axis=1)):
-                self._choose_splits(histogram, tree, level)
+        self.n_handed_over = 0
+        self._begin(0)
+
+    def _begin(self, tree: int) -> None:
+        self.tree, self.level, self.parents = tree, 0, None
+        self.wanted = np.ones((len(self.priors), 1), bool)
+
+    @property
+    def is_done(self) -> bool:
+        return self.tree == self.learner.n_trees
 
     def _tests(self, split: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.cut_feature[split], self.cut_bin[split]
 
-    def _finished(self, trees: slice) -> tuple[np.ndarray, ...]:
-        return *self._tests(self.split[:, trees]), self.value[:, trees]
-
-    def _choose_splits(self, histogram: np.ndarray, tree: int, level: int) -> None:
-        """Give every node of a level its best split. The histogram is indexed by derivative, node and cut."""
+    def _new_trees(self) -> list[tuple[np.ndarray, ...]]:
+        trees = range(self.n_handed_over, self.tree)
+        return [(*self._tests(self.split[:, tree]), self.value[:, tree]) for tree in trees]
+
+    def hand_over(self) -> list[tuple[np.ndarray, ...]]:
+        """The finished trees that the cached outputs lack, and from now on include."""
+        trees, self.n_handed_over = self._new_trees(), self.tree
+        return trees
+
+    def request(self) -> _Request:
+        tests = self._tests(self.split[:, self.tree, : 2**self.level - 1])
+        salt, row_share = self.salts[self.tree], self.learner.row_share
+        return _Request(self.priors, self._new_trees(), tests, salt, row_share, self.wanted)
+
+    def advance(self, histogram: np.ndarray) -> None:
+        """Give every node of the level its best split. The histogram is indexed by derivative, wanted node and cut."""
+        if self.level:
+            smaller, histogram = histogram, np.repeat(histogram, 2, axis=1)
+            histogram[:, ~self.wanted.ravel()] = self.parents - smaller
         through = histogram.cumsum(axis=2)
         right = through.take(self.last_of_feature, axis=2) - through + histogram
         right[:, :, -1] = 0
         left = histogram[:, :, -1:] - right
-        merit = sum(gradient**2 / (curvature + LEAF_PENALTY / UNIT) for gradient, curvature in (left, right))
-        large_enough = np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE / UNIT
-        allowed = self.columns[tree, self.cut_feature] & large_enough & (merit > merit[:, -1:])
+        merit = sum(gradient**2 / (curvature + LEAF_PENALTY) for gradient, curvature in (left, right))
+        large_enough = np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE
+        allowed = self.columns[self.tree, self.cut_feature] & large_enough & (merit > merit[:, -1:])
         best = np.where(allowed.any(axis=1), (merit * allowed).argmax(axis=1), -1)
-        self.split[:, tree, 2**level - 1 : 2 ** (level + 1) - 1] = best.reshape(-1, 2**level)
-        if level + 1 == self.learner.max_depth:
-            children = np.stack([side[:, np.arange(len(best)), best] for side in (left, right)], axis=2)
-            gradient, curvature = children.reshape(2, len(self.priors), -1) * UNIT
-            self.value[:, tree] = self.learner.learning_rate * gradient / (curvature + LEAF_PENALTY)
-            self.cover[:, tree] = curvature
+        self.split[:, self.tree, 2**self.level - 1 : 2 ** (self.level + 1) - 1] = best.reshape(len(self.priors), -1)
+
+        children = np.stack([side[:, np.arange(len(best)), best] for side in (left, right)], axis=2)
+        if self.level + 1 < self.learner.max_depth:
+            self.wanted = (children[1].argmin(axis=1, keepdims=True) == [0, 1]).reshape(len(self.priors), -1)
+            self.level, self.parents = self.level + 1, histogram
+            return
+        gradient, curvature = children.reshape(2, len(self.priors), -1)
+        self.value[:, self.tree] = self.learner.learning_rate * gradient / (curvature + LEAF_PENALTY)
+        self.cover[:, self.tree] = curvature
+        self._begin(self.tree + 1)
 
     def classifier(self, model: int, n_trees: int) -> BoostedClassifier:
         split, value, cover = (array[model, :n_trees] for array in (self.split, self.value, self.cover))
@@ -182,46 +222,47 @@ class _Grower:
         return BoostedClassifier(float(self.priors[model]), trees)
 
 
-def _to_bins(cuts: list[np.ndarray], block: Block) -> Block:
-    """Replace each value by the number of cuts below it, and start every model's tree output at 0. Rows run across."""
+def _to_bins(cuts: list[np.ndarray], n_growers: int, block: Block) -> Block:
+    """Replace the features by ``bins``, the number of cuts below each value, and start all ``outputs`` at 0.
+
+    ``cells`` lists where each row counts in a histogram: in the node's total, and under the cut just below each of its
+    values. Lowest bins need no cell, so a dummy costs only the rows that have it. Lists are padded with a spare cell.
+    """
     bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, block.pop("features").T)], np.uint8)
-    picks = np.asfortranarray(block["picks"])
-    return block | {"bins": bins, "picks": picks, "output": np.zeros(picks.T.shape)}
+    *firsts, total = np.cumsum([0, *map(len, cuts)])
+    cells = np.sort(np.where(bins.T > 0, bins.T + (np.array(firsts) - 1), total + 1), axis=1)
+    cells = np.insert(cells[:, : np.count_nonzero(bins, axis=0).max()], 0, total, axis=1)
+    outputs = np.zeros((n_growers, *block["picks"].T.shape))
+    return block | {"bins": bins, "cells": cells.astype(np.min_scalar_type(total + 1), order="C"), "outputs": outputs}
+
+
+def _add_trees(bins: np.ndarray, outputs: np.ndarray, trees: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
+    for feature, threshold, values in trees:
+        outputs = outputs + [value.take(leaves) for value, leaves in zip(values, find_leaves(bins, feature, threshold))]
+    return outputs
 
 
-def _add_trees(trees: tuple[np.ndarray, ...], block: Block) -> Block:
-    return block | {"output": block["output"] + [add_leaves(block["bins"], *of_model) for of_model in zip(*trees)]}
+def _store_outputs(new_trees: Sequence[list], block: Block) -> Block:
+    return block | {"outputs": [_add_trees(block["bins"], *pair) for pair in zip(block["outputs"], new_trees)]}
 
 
-def _histograms(
-    priors: np.ndarray, cut_bin: np.ndarray, row_share: float, new_trees: tuple, tops: list, blocks: Iterable[Block]
-) -> np.ndarray:
-    """Sums of gradient and curvature for every growing node: in the bin above each cut, and lastly in the node."""
-    # The lowest nodes of all growing trees are numbered through, tree by tree and then model by model.
-    widths = np.repeat([feature.shape[1] + 1 for feature, _, _ in tops], len(priors))
-    sums = np.zeros((2, widths.sum(), len(cut_bin)), np.int64)
+def _histograms(requests: dict[int, _Request], width: int, blocks: Iterable[Block]) -> np.ndarray:
+    """Sums of gradient and curvature for every wanted node: in the bin above each cut, and lastly in the node.
+
+    The two are added up in one sweep, as the parts of a complex number.
+    """
+    sums = {index: np.zeros((request.n_histograms, width + 1), complex) for index, request in requests.items()}
     for block in blocks:
-        p = sigmoid(priors[:, None] + _add_trees(new_trees, block)["output"])
-        gradient, curvature = np.rint((block["label"] - p) / UNIT), np.rint(p * (1 - p) / UNIT)
-        derivatives = block["picks"].T * (gradient * 2**CURVATURE_BITS + curvature)
-        samples = [block["row_key"].view(np.uint64) * salt <= row_share * 2**64 for *_, salt in tops]
-        weights = np.vstack([derivatives * sampled for sampled in samples]).T.copy()
-        nodes = np.vstack([find_leaves(block["bins"], *tests) for *tests, _ in tops]).T.copy()
-        packed = _sum_by_bin(block["bins"], nodes + (widths.cumsum() - widths), weights, widths.sum(), cut_bin)
-        sums[0] += packed >> CURVATURE_BITS
-        sums[1] += packed & (2**CURVATURE_BITS - 1)
-    return sums.astype(np.int32) if max(sums.max(), -sums.min()) < 2**31 else sums
-
-
-def _sum_by_bin(
-    bins: np.ndarray, nodes: np.ndarray, weights: np.ndarray, n_nodes: int, cut_bin: np.ndarray
-) -> np.ndarray:
-    """Add up the weights by node and bin. Lowest bins are not needed, which spares most rows of a dummy."""
-    sums = np.empty((len(cut_bin), n_nodes))
-    sums[-1] = np.bincount(nodes.ravel(), weights.ravel(), n_nodes)
-    for (first, end), column in zip(pairwise([*np.flatnonzero(cut_bin == 0), len(cut_bin) - 1]), bins):
-        rows = np.flatnonzero(column > 0) if 2 * np.count_nonzero(column) < len(column) else slice(None)
-        cells = nodes[rows] + column[rows, None].astype(np.intp) * n_nodes
-        by_bin = np.bincount(cells.ravel(), weights[rows].ravel(), (end - first + 1) * n_nodes)
-        sums[first:end] = by_bin.reshape(-1, n_nodes)[1:]
-    return sums.T.astype(np.int64, order="C")
+        for index, (priors, new_trees, tests, salt, row_share, wanted) in requests.items():
+            outputs = _add_trees(block["bins"], block["outputs"][index], new_trees)
+            nodes = find_leaves(block["bins"], *tests) + np.arange(0, wanted.size, wanted.shape[1])[:, None]
+            sampled = block["row_key"].view(np.uint64) * salt <= row_share * 2**64
+            chosen = np.flatnonzero(wanted.take(nodes) & block["picks"].T & sampled)
+            models, rows = np.divmod(chosen, len(sampled))
+            p = sigmoid(priors[models] + outputs.take(chosen))
+            derivatives = (np.rint((block["label"][rows] - p) / UNIT) + 1j * np.rint(p * (1 - p) / UNIT)) * UNIT
+            starts = (wanted.cumsum() - 1) * (width + 1)
+            cells = block["cells"].take(rows, axis=0) + starts.take(nodes.take(chosen))[:, None]
+            np.add.at(sums[index].ravel(), cells.ravel(), derivatives.repeat(cells.shape[1]))
+    stacked = np.vstack(list(sums.values()))[:, :width]
+    return np.stack([stacked.real, stacked.imag])

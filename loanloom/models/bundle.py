@@ -9,10 +9,10 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql import ident, idents
-from loanloom.models.base import Classifier
-from loanloom.models.ensembles import load_classifier, save_classifier
+from loanloom.models.base import Classifier, load_classifier, save_classifier
 from loanloom.models.inputs import FeatureList, feature_array
 from loanloom.models.preparation import FittedPreparation
+from loanloom.operators.features import derived_from
 from loanloom.sources.storage import current_version, new_version, read_json, write_json
 
 MODEL_FILE = "model.json"
@@ -43,6 +43,19 @@ class ModelBundle(Transformer):
         """The processed columns that the classifier reads, in its order."""
         return list(self.feature_list)
 
+    @property
+    def factors(self) -> list[str]:
+        """For each of the ``features``, what an explanation calls it: a dummy or code goes by its category's name."""
+        sources = self.preparation.sources if self.preparation else {}
+        return [sources.get(name, name) for name in self.features]
+
+    def columns_read(self, loans: DataFrame) -> list[str]:
+        """Those columns of the loans that the features come from."""
+        if not self.preparation:
+            return [column for column in loans.columns if column in self.feature_list]
+        read = set().union(*(derived_from(name, self.preparation.date_column) for name in self.factors))
+        return [column for column in loans.columns if column in read]
+
     def for_processed_loans(self) -> ModelBundle:
         """The same model without its preparation."""
         return ModelBundle(None, self.feature_list, self.classifier, self.details)
@@ -61,11 +74,11 @@ class ModelBundle(Transformer):
         )
 
     def save(self, spark: SparkSession, output: str) -> None:
-        """Replace the model at ``output``. It is stored as JSON, with Parquet for MLlib parts, and never pickled."""
+        """Replace the model at ``output``. It is stored as JSON, with Parquet for large parts, and never pickled."""
         with new_version(spark, output) as folder:
             document = {
                 "details": self.details,
-                "preparation": self.preparation and self.preparation.to_json(),
+                "preparation": self.preparation and self.preparation.save(folder),
                 "classifier": save_classifier(spark, folder, self.classifier),
             }
             features = [{"name": name, "if_missing": fill} for name, fill in self.feature_list.items()]
@@ -78,7 +91,7 @@ class ModelBundle(Transformer):
         folder = current_version(spark, output)
         document, features = (read_json(spark, f"{folder}/{name}") for name in (MODEL_FILE, FEATURES_FILE))
         return cls(
-            document["preparation"] and FittedPreparation.from_json(document["preparation"]),
+            document["preparation"] and FittedPreparation.load(spark, folder, document["preparation"]),
             {feature["name"]: feature["if_missing"] for feature in features},
             load_classifier(spark, folder, document["classifier"]),
             document["details"],

@@ -1,24 +1,29 @@
-"""Calibrating scores to observed default rates. A calibrator is a small table, to be stored like any other."""
+"""Calibrating scores to observed default rates. A calibrator is a small table, or a part of a classifier."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import batched
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.execution import checkpoint, fetch, local_table, pin
 from loanloom.functions.risk import is_probability, sigmoid
-from loanloom.functions.sql import exprs, ident, idents, literal, over
-from loanloom.models.base import Fit
+from loanloom.functions.sql import exprs, ident, idents, literal, over, with_columns
+from loanloom.models.base import Classifier, Fit, load_classifier, save_classifier
 from loanloom.models.logistic import Logistic
 from loanloom.operators.joins import attach
 from loanloom.operators.ordering import slice_by_value
 from loanloom.sources.schemas import ddl
 
+METHODS = ("isotonic", "sigmoid")
+
 SCORES_PER_TASK = 250_000
 TASKS_PER_MERGE = 1_000
 LOOKUP_CELLS = 1_024
@@ -108,3 +113,51 @@ def apply_sigmoid(scores: DataFrame, curves: DataFrame, keys: Sequence[str]) ->
     """Add ``calibrated_probability``; null for a group without a curve."""
     calibrated = f"{sigmoid('slope * default_probability + intercept')} AS calibrated_probability"
     return attach(scores, pin(curves), keys, "left").selectExpr("* EXCEPT (slope, intercept)", calibrated)
+
+
+@dataclass(frozen=True)
+class CalibratedClassifier(Classifier):
+    """Another classifier followed by a calibration. Scoring also adds the other's ``raw_probability``.
+
+    An isotonic ``curve`` lists the scores and the rates of its corners, a sigmoid one its slope and intercept.
+    """
+
+    base: Classifier
+    method: str
+    curve: list
+
+    @classmethod
+    def fit(cls, base: Classifier, examples: DataFrame, method: str = "isotonic") -> CalibratedClassifier:
+        """Calibrate a classifier on examples, without refitting it. An earlier calibration is replaced."""
+        if method not in METHODS:
+            raise ValueError(f"unknown calibration method {method!r}: use one of {', '.join(METHODS)}")
+        if examples.isEmpty():
+            raise ValueError("there are no labelled loans to calibrate on")
+        base = base.base if isinstance(base, cls) else base
+        scores = base.score(examples).selectExpr("label AS default_flag", "default_probability")
+        if method == "sigmoid":
+            return cls(base, method, list(fit_sigmoid(checkpoint(scores), []).first()))
+        # Rates that rise strictly are different fractions, of which n loans can make about n^(2/3) at the very most.
+        steps = fit_isotonic(score_counts(scores, []), []).collect()
+        corners = sorted({(score, step.rate) for step in steps for score in (step.low, step.high)})
+        return cls(base, method, [list(column) for column in zip(*corners)])
+
+    def score(self, df: DataFrame, column: str = "default_probability") -> DataFrame:
+        scored = self.base.score(df, "raw_probability")
+        if self.method == "sigmoid":
+            slope, intercept = map(literal, self.curve)
+            return with_columns(scored, {column: sigmoid(f"{slope} * raw_probability + {intercept}")})
+        corners, rates = map(np.array, self.curve)
+
+        @F.arrow_udf("double")
+        def interpolate(raw: pa.Array) -> pa.Array:
+            return pa.array(np.interp(np.asarray(raw), corners, rates).clip(0, 1))
+
+        return scored.withColumn(column, interpolate("raw_probability"))
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        return {"base": save_classifier(spark, folder, self.base), "method": self.method, "curve": self.curve}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> CalibratedClassifier:
+        return cls(load_classifier(spark, folder, saved["base"]), saved["method"], saved["curve"])

@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.execution import checkpoint, concurrently, fetch, local_table
 from loanloom.functions.sql import add_up, array_of, exprs, ident, literal, with_columns
-from loanloom.models.base import Classifier, Fit, Learner
-from loanloom.models.boosting import BoostedClassifier
-from loanloom.models.forest import ForestPart
+from loanloom.models.base import Classifier, Fit, Learner, load_classifier, save_classifier
 from loanloom.models.logistic import Logistic, LogisticClassifier
-from loanloom.models.mllib import MLlibClassifier
 from loanloom.models.tuning import FOLDS, fold_fits, held_out_scores
 from loanloom.operators.reshape import stack_tables
 
@@ -46,26 +43,6 @@ class EnsembleClassifier(Classifier):
         return cls(members, saved["combiner"] and LogisticClassifier.load(spark, folder, saved["combiner"]))
 
 
-_KINDS = {
-    "logistic": LogisticClassifier,
-    "boosted_trees": BoostedClassifier,
-    "mllib": MLlibClassifier,
-    "forest_part": ForestPart,
-    "ensemble": EnsembleClassifier,
-}
-
-
-def save_classifier(spark: SparkSession, folder: str, classifier: Classifier) -> dict[str, Any]:
-    """Any classifier as a JSON object that names its kind."""
-    kind = next(name for name, kind in _KINDS.items() if isinstance(classifier, kind))
-    return {"kind": kind, "parameters": classifier.save(spark, folder)}
-
-
-def load_classifier(spark: SparkSession, folder: str, saved: dict[str, Any]) -> Classifier:
-    """The classifier that ``save_classifier`` described."""
-    return _KINDS[saved["kind"]].load(spark, folder, saved["parameters"])
-
-
 @dataclass(frozen=True, eq=False)
 class Voting(Learner):
     """Fits the named members side by side and averages their probabilities."""

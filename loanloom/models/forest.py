@@ -1,25 +1,38 @@
-"""Random forests, fitted by MLlib."""
+"""Random forests and boosted trees that are fitted by MLlib."""
 
 from __future__ import annotations
 
 import math
+from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import Any
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 
-from loanloom.execution import concurrently
-from loanloom.models.base import Classifier, Fit, Learner, Predictor, score_with
+from loanloom.models.base import Classifier, Fit, Learner
 from loanloom.models.mllib import MLlibEstimator
-from loanloom.sources.storage import scratch_folder
+
+DEEPEST = 30
+
+
+class MLlibSettings(Learner):
+    """Plain settings that stand for an MLlib estimator, so that they can be configured, searched and stored."""
+
+    @classmethod
+    def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[Classifier]:
+        requests = [Fit(MLlibEstimator(learner.estimator()), rows) for learner, rows in fits]
+        return MLlibEstimator.fit_together(examples, requests)
+
+    @abstractmethod
+    def estimator(self) -> Estimator:
+        """These settings as an MLlib estimator."""
 
 
 @dataclass(frozen=True)
-class RandomForest(Learner):
+class RandomForest(MLlibSettings):
     """A forest whose probability is the mean of its leaves' default shares.
 
     It is MLlib's regression forest on the 0/1 label, where variance is Gini impurity. The classification forest
@@ -27,28 +40,13 @@ class RandomForest(Learner):
     leaves are made at least half that size.
     """
 
-    SETTINGS_AT_ONCE = 36
-
     n_trees: int = 200
     max_depth: int = 10
     min_leaf_rows: int = 1
     min_split_rows: int = 2
     seed: int = 42
 
-    @classmethod
-    def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[Classifier]:
-        """Fewer or shallower trees are a part of a larger forest, so of such settings only the largest is grown."""
-        spark, whole = examples.sparkSession, {fit: _covering(fit, fits) for fit in fits}
-        needed = list(dict.fromkeys(whole.values()))
-        requests = [Fit(MLlibEstimator(learner.estimator()), rows) for learner, rows in needed]
-        grown = dict(zip(needed, MLlibEstimator.fit_together(examples, requests)))
-        if len(needed) == len(whole):
-            return [grown[fit] for fit in fits]
-        nodes = dict(zip(needed, concurrently(spark, *(partial(_nodes, spark, grown[fit].model) for fit in needed))))
-        return [ForestPart(nodes[whole[fit]][: fit.learner.n_trees], fit.learner.max_depth) for fit in fits]
-
     def estimator(self) -> RandomForestRegressor:
-        """These settings as an MLlib estimator."""
         return RandomForestRegressor(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
@@ -60,62 +58,22 @@ class RandomForest(Learner):
 
 
 @dataclass(frozen=True)
-class ForestPart(Classifier):
-    """Some trees of a forest, followed only to a certain depth.
-
-    A tree is a matrix with a column per node and the rows feature, left child, right child, threshold and value.
-    """
-
-    trees: list[np.ndarray]
-    max_depth: int
-
-    def predictor(self) -> Predictor:
-        return partial(_mean_value, self.trees, self.max_depth)
-
-    def score(self, df: DataFrame, column: str = "default_probability") -> DataFrame:
-        return score_with(self.predictor(), df, column)
+class MLlibBoosting(MLlibSettings):
+    """MLlib's ``GBTClassifier``, which takes depths up to 30 and any number of bins."""
 
-    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
-        return {"trees": [tree.tolist() for tree in self.trees], "max_depth": self.max_depth}
+    n_trees: int = 200
+    learning_rate: float = 0.05
+    max_depth: int = 4
+    row_share: float = 0.8
+    seed: int = 42
+    bins: int = 32
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> ForestPart:
-        return cls([np.array(tree) for tree in saved["trees"]], saved["max_depth"])
-
-
-def _covering(fit: Fit, fits: Sequence[Fit]) -> Fit:
-    """The smallest fit that contains all those which differ from this one only in their number of trees and depth."""
-    size = {"n_trees": fit.learner.n_trees, "max_depth": fit.learner.max_depth}
-    family = [learner for learner, rows in fits if Fit(replace(learner, **size), rows) == fit]
-    return Fit(
-        replace(fit.learner, **{name: max(getattr(member, name) for member in family) for name in size}), fit.rows
-    )
-
-
-def _nodes(spark: SparkSession, model: RandomForestRegressionModel) -> list[np.ndarray]:
-    """A model's trees, read from its saved form, which alone has the inner nodes' values. A leaf is its own child."""
-    folder = scratch_folder(spark, "forest")
-    model.write().session(spark).save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    nodes = saved.selectExpr(
-        "treeID",
-        "id",
-        "greatest(split.featureIndex, 0) AS feature",
-        *(f"if({child} < 0, id, {child}) AS {child}" for child in ("leftChild", "rightChild")),
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "prediction",
-    )
-    ordered = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-    _, ids, *rows = (column.to_numpy() for column in ordered.columns)
-    return np.split(np.array(rows), np.flatnonzero(ids == 0)[1:], axis=1)
-
-
-def _mean_value(trees: Sequence[np.ndarray], depth: int, x: np.ndarray) -> np.ndarray:
-    total, row_starts = np.zeros(len(x)), np.arange(len(x)) * x.shape[1]
-    for tree in trees:
-        (feature, left, right), (threshold, value) = tree[:3].astype(np.intp), tree[3:]
-        node = np.zeros(len(x), np.intp)
-        for _ in range(depth):
-            node = np.where(x.take(row_starts + feature[node]) > threshold[node], right[node], left[node])
-        total += value[node]
-    return total / len(trees)
+    def estimator(self) -> GBTClassifier:
+        return GBTClassifier(
+            maxIter=self.n_trees,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            subsamplingRate=self.row_share,
+            maxBins=self.bins,
+            seed=self.seed,
+        )

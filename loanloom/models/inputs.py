@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from loanloom.execution import checkpoint
 from loanloom.functions.sql import array_of, ident, idents, literal
 from loanloom.functions.values import as_number
+from loanloom.models.base import SLOT_COUNTS
 from loanloom.operators.cleaning import fit_fills
 from loanloom.operators.features import date_part_columns
 from loanloom.operators.sampling import random_positions
@@ -19,8 +20,9 @@ from loanloom.roles import ColumnRoles, present
 
 log = logging.getLogger(__name__)
 
-FEWEST_ROWS_PER_TASK = 1_000
-MOST_ROWS_PER_TASK = 500_000
+# Examples are dealt to more tasks until there are BUSY_TASKS, and to further ones as those fill up.
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 4_000, 500_000
+BUSY_TASKS = 64
 
 # Feature names in the model's order, each with the value that stands in for a missing one.
 FeatureList = Mapping[str, float]
@@ -56,18 +58,24 @@ def align_columns(df: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 
 def training_examples(
-    df: DataFrame, roles: ColumnRoles, feature_list: FeatureList, n_rows: int, folds: int, seed: int
+    df: DataFrame,
+    roles: ColumnRoles,
+    feature_list: FeatureList,
+    n_rows: int,
+    folds: int,
+    seed: int,
+    slots: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """The ``n_rows`` labelled rows as checkpointed examples.
 
     Besides ``label`` and ``features`` they have a hashed ``row_key``, a random ``position`` among the ``rows_total``
-    of their class, and a stratified ``fold`` from 0. Their layout depends on the keys alone, which makes learners
-    that draw by row order repeatable, and is sized so that a task has enough work to be worth launching.
+    of their class, and a stratified ``fold`` from 0. Their layout depends on the keys alone and not on the cluster,
+    which makes learners that draw by partition and row order repeatable. ``slots`` names the features that hold the
+    number of a rare category's dummy, each with how many there are.
     """
     if not n_rows:
         raise ValueError("there are no labelled loans to learn from")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    tasks = max(min(BUSY_TASKS, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
     features = feature_array(df, feature_list)
     rows = roles.labelled(df).selectExpr(
         f"{ident(roles.key)} AS key", f"{roles.label} AS label", f"{features} AS features"
@@ -75,4 +83,5 @@ def training_examples(
     examples = random_positions(rows, ["label"], "key", seed).selectExpr(
         "xxhash64(key) AS row_key", f"int(position % {folds}) AS fold", "* EXCEPT (key)"
     )
-    return checkpoint(examples.repartition(tasks, "row_key").sortWithinPartitions("row_key"))
+    described = examples.withMetadata("features", {SLOT_COUNTS: [(slots or {}).get(name, 0) for name in feature_list]})
+    return checkpoint(described.repartition(tasks, "row_key").sortWithinPartitions("row_key"))

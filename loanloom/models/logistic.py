@@ -2,13 +2,17 @@
 
 It reaches the exact optimum in under ten passes however the features are scaled, and all folds and settings of a
 search share those passes. It can also penalise the intercept and smooth the labels, which MLlib's cannot.
+
+Dummies that are held sparsely, of which there may be millions, bring only the diagonal of their Hessian. The steps
+then learn the rest from their own history (L-BFGS), and reach the same optimum in some more passes.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from itertools import batched
 from typing import Any
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import risk
 from loanloom.functions.sql import add_up, literal, with_columns
-from loanloom.models.base import Classifier, Fit, Learner, Predictor, sigmoid
+from loanloom.models.base import SLOT_COUNTS, Classifier, Fit, Learner, Predictor, score_with, sigmoid
 from loanloom.models.blocks import Block, Blocks
 
 log = logging.getLogger(__name__)
@@ -26,16 +30,23 @@ log = logging.getLogger(__name__)
 MAX_PASSES = 100
 TOLERANCE = 1e-11
 MAX_SUMS_PER_PASS = 4_000_000
+REMEMBERED_STEPS = 10
 
 
 @dataclass(frozen=True)
 class LogisticClassifier(Classifier):
-    """Log-odds that are linear in the features."""
+    """Log-odds that are linear in the features.
+
+    ``slot_weights`` pairs the position of each sparse feature with the weight of each of its slots, from slot 0.
+    """
 
     intercept: float
     coefficients: list[float]
+    slot_weights: list[tuple[int, list[float]]] = field(default_factory=list)
 
     def score(self, df: DataFrame, column: str = "default_probability") -> DataFrame:
+        if self.slot_weights:
+            return score_with(self.predictor(), df, column)
         inputs = [f"features[{index}]" for index in range(len(self.coefficients))]
         return with_columns(df, {column: self.probability(inputs)})
 
@@ -46,7 +57,13 @@ class LogisticClassifier(Classifier):
 
     def predictor(self) -> Predictor:
         intercept, coefficients = self.intercept, np.array(self.coefficients)
-        return lambda features: sigmoid(intercept + features @ coefficients)
+        slots = [(position, np.array(weights)) for position, weights in self.slot_weights]
+
+        def predict(features: np.ndarray) -> np.ndarray:
+            sparse = sum(weights[features[:, position].astype(np.intp)] for position, weights in slots)
+            return sigmoid(intercept + np.einsum("ij,j->i", features, coefficients) + sparse)
+
+        return predict
 
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         return asdict(self)
@@ -82,43 +99,69 @@ class Logistic(Learner):
         if first is None:
             raise ValueError("there are no examples to learn from")
         width, subsets = first[0], list(dict.fromkeys(fit.rows for fit in fits))
-        with Blocks(examples, ["label", "features"], subsets, _with_constant) as blocks:
+        n_slots = np.array(examples.schema["features"].metadata.get(SLOT_COUNTS, [0] * (width - 1)), np.intp)
+        with Blocks(examples, ["label", "features"], subsets, partial(_to_design, n_slots)) as blocks:
             sizes = blocks.class_sizes()
-            searches = [_Newton(fit.learner, subsets.index(fit.rows), sizes, width) for fit in fits]
-            for group in batched(searches, max(1, MAX_SUMS_PER_PASS // width**2)):
-                _converge(blocks, group)
-        return [LogisticClassifier(float(search.trial[0]), search.trial[1:].tolist()) for search in searches]
+            searches = [_Newton(fit.learner, subsets.index(fit.rows), sizes, width, n_slots) for fit in fits]
+            for group in batched(searches, max(1, MAX_SUMS_PER_PASS // (width**2 + 2 * n_slots.sum()))):
+                _converge(blocks, group, width)
+        return [search.classifier() for search in searches]
 
 
 class _Newton:
-    """One fit's progress. A trial point that makes the objective worse is moved halfway back."""
+    """One fit's progress. A trial point that makes the objective worse is moved halfway back.
+
+    A point holds the intercept, the coefficients, and then the weights of all slots.
+    """
 
-    def __init__(self, learner: Logistic, subset: int, sizes: np.ndarray, width: int) -> None:
+    def __init__(self, learner: Logistic, subset: int, sizes: np.ndarray, width: int, n_slots: np.ndarray) -> None:
         good, bad = sizes[subset]
-        self.subset = subset
+        self.subset, self.width, self.n_slots = subset, width, n_slots
         self.weights = (good + bad) / (2 * np.maximum(sizes[subset], 1)) if learner.balanced else np.ones(2)
         self.targets = np.array([1 / (good + 2), (bad + 1) / (bad + 2)] if learner.smooth_labels else [0.0, 1.0])
-        self.penalty = np.array([learner.penalize_intercept] + [True] * (width - 1)) / learner.c_value
-        self.accepted = self.trial = np.zeros(width)
+        self.penalty = np.r_[learner.penalize_intercept, np.ones(width - 1 + n_slots.sum())] / learner.c_value
+        self.accepted = self.trial = self.gradient = np.zeros(len(self.penalty))
+        self.history = deque(maxlen=REMEMBERED_STEPS if n_slots.any() else 0)
         self.objective = np.inf
         self.converged = False
 
     def advance(self, sums: np.ndarray) -> None:
-        objective = sums[0, 0] + self.penalty @ self.trial**2 / 2
+        loss, gradient, diagonal, hessian = _parts(sums, self.width)
+        objective = loss[0] + self.penalty @ self.trial**2 / 2
         if not objective <= self.objective * (1 + TOLERANCE):
             self.trial = (self.accepted + self.trial) / 2
             return
-        gradient, hessian = sums[1] + self.penalty * self.trial, sums[2:] + np.diag(self.penalty)
-        scale = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1))
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale, rcond=1e-13)[0] / scale
-        self.accepted, self.trial, self.objective = self.trial, self.trial - step, objective
+        gradient = gradient + self.penalty * self.trial
+        moved, turned = self.trial - self.accepted, gradient - self.gradient
+        if moved @ turned > 0:
+            self.history.append((moved, turned))
+        step = self._step(gradient, diagonal + self.penalty, hessian + np.diag(self.penalty[: self.width]))
+        self.accepted, self.trial, self.objective, self.gradient = self.trial, self.trial - step, objective, gradient
         self.converged = gradient @ step <= TOLERANCE * (1 + objective)
 
+    def _step(self, gradient: np.ndarray, diagonal: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """The two-loop recursion of L-BFGS around the known part of the Hessian; without history, Newton's step."""
+        shares = []
+        for moved, turned in reversed(self.history):
+            shares.append(moved @ gradient / (moved @ turned))
+            gradient = gradient - shares[-1] * turned
+        scale = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1))
+        dense = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient[: self.width] / scale, rcond=1e-13)[0]
+        step = np.r_[dense / scale, (gradient / np.where(diagonal > 0, diagonal, 1))[self.width :]]
+        for (moved, turned), share in zip(self.history, reversed(shares)):
+            step += moved * (share - turned @ step / (moved @ turned))
+        return step
+
+    def classifier(self) -> LogisticClassifier:
+        dense, *sparse = np.split(self.trial, self.width + np.cumsum(self.n_slots) - self.n_slots)
+        slot_weights = [(position, [0.0, *part.tolist()]) for position, part in enumerate(sparse) if len(part)]
+        return LogisticClassifier(float(dense[0]), dense[1:].tolist(), slot_weights)
 
-def _converge(blocks: Blocks, searches: Sequence[_Newton]) -> None:
+
+def _converge(blocks: Blocks, searches: Sequence[_Newton], width: int) -> None:
     for _ in range(MAX_PASSES):
         trials = [(search.trial, search.subset, search.weights, search.targets) for search in searches]
-        for search, sums in zip(searches, blocks.total(partial(_derivatives, trials))):
+        for search, sums in zip(searches, blocks.total(partial(_derivatives, trials, width))):
             search.advance(sums)
         searches = [search for search in searches if not search.converged]
         if not searches:
@@ -126,22 +169,35 @@ def _converge(blocks: Blocks, searches: Sequence[_Newton]) -> None:
     log.warning("%d logistic fits have not converged after %d passes", len(searches), MAX_PASSES)
 
 
-def _with_constant(block: Block) -> Block:
-    return block | {"features": np.insert(block["features"], 0, 1.0, axis=1)}
+def _to_design(n_slots: np.ndarray, block: Block) -> Block:
+    """Put a constant before the features, and move the sparse ones into a list of rows and places in a point."""
+    features = block["features"]
+    rows, positions = np.nonzero(features * (n_slots > 0))
+    places = features.shape[1] + (np.cumsum(n_slots) - n_slots)[positions] + features[rows, positions].astype(np.intp)
+    design = np.insert(features * (n_slots == 0), 0, 1.0, axis=1)
+    return block | {"features": design, "slot_rows": rows, "slot_places": places}
+
+
+def _parts(sums: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Views of a trial's sums: the log loss, the gradient, the slots' diagonal and the dense Hessian."""
+    return sums[:1], *np.split(sums[1 : -(width**2)], 2), sums[-(width**2) :].reshape(width, width)
 
 
-def _derivatives(trials: Sequence[tuple], blocks: Iterable[Block]) -> np.ndarray:
-    """For each trial a matrix: the log loss in its first cell, then the gradient's row, then the Hessian."""
-    width = len(trials[0][0])
-    result = np.zeros((len(trials), width + 2, width))
+def _derivatives(trials: Sequence[tuple], width: int, blocks: Iterable[Block]) -> np.ndarray:
+    result = np.zeros((len(trials), 1 + 2 * len(trials[0][0]) + width**2))
     for block in blocks:
-        for sums, (coefficients, subset, class_weights, class_targets) in zip(result, trials):
+        x, label, rows, places = (block[name] for name in ("features", "label", "slot_rows", "slot_places"))
+        for sums, (point, subset, class_weights, class_targets) in zip(result, trials):
+            loss, gradient, diagonal, hessian = _parts(sums, width)
             picked = block["picks"][:, subset]
-            x, label = block["features"][picked], block["label"][picked]
-            log_odds, weight, target = x @ coefficients, class_weights[label], class_targets[label]
+            weight, target = class_weights[label] * picked, class_targets[label]
+            log_odds = x @ point[:width] + np.bincount(rows, point[places], len(x))
             p = sigmoid(log_odds)
-            curved = x * np.sqrt(weight * p * (1 - p))[:, None]
-            sums[0, 0] += weight @ (np.logaddexp(0, log_odds) - target * log_odds)
-            sums[1] += (weight * (p - target)) @ x
-            sums[2:] += curved.T @ curved
+            residual, curvature = weight * (p - target), weight * p * (1 - p)
+            curved = x[picked] * np.sqrt(curvature[picked])[:, None]
+            loss += weight[picked] @ (np.logaddexp(0, log_odds) - target * log_odds)[picked]
+            gradient[:width] += residual @ x
+            hessian += curved.T @ curved
+            np.add.at(gradient, places, residual[rows])
+            np.add.at(diagonal, places, curvature[rows])
     return result

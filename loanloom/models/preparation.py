@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.execution import MAX_PINNED_ROWS, concurrently, fetch, local_table
+from loanloom.execution import checkpoint, concurrently
 from loanloom.functions.sql import with_columns
 from loanloom.operators import cleaning, encoding, features, scaling
 from loanloom.roles import ColumnRoles, present
@@ -20,14 +20,17 @@ _CHOICES = {
     "scaling_method": (*scaling.METHODS, "none"),
 }
 
-# For each encoding by codes: the suffix of its columns, and the code of a value that training has not seen.
+# For each encoding: the suffix of its columns of codes, and the code of a value that training has not seen.
 # Any label would place such a value somewhere in the order, so it counts as missing.
-_CODE_COLUMNS = {"label": ("_code", None), "woe": ("_woe", 0.0)}
+_CODE_COLUMNS = {"label": ("_code", None), "woe": ("_woe", 0.0), "onehot": (encoding.SLOT_SUFFIX, 0)}
 
 
 @dataclass(frozen=True)
 class FittedPreparation:
-    """Fills, caps, derives, encodes and scales. It treats every row by itself and drops none."""
+    """Fills, caps, derives, encodes and scales. It treats every row by itself and drops none.
+
+    ``codes`` is the table that maps categories to numbers, and ``n_codes`` its size for each column that it covers.
+    """
 
     fills: cleaning.Fills
     bounds: cleaning.Bounds
@@ -36,7 +39,8 @@ class FittedPreparation:
     categorical: list[str]
     encoding_method: str
     dummies: list[encoding.Dummy]
-    codes: list[list[Any]]
+    codes: DataFrame | None = field(compare=False)
+    n_codes: dict[str, int]
     date_column: str | None
     as_of: str
 
@@ -53,9 +57,8 @@ class FittedPreparation:
         if self.date_column:
             df = features.add_time_features(df, self.date_column, date.fromisoformat(self.as_of))
         df = encoding.add_dummies(features.add_risk_flags(features.add_interactions(df)), self.dummies)
-        if self.encoding_method in _CODE_COLUMNS:
-            codes = local_table(df.sparkSession, self.codes, "feature string, value string, code double")
-            df = encoding.apply_codes(df, codes, self.categorical, *_CODE_COLUMNS[self.encoding_method])
+        if self.n_codes:
+            df = encoding.apply_codes(df, self.codes, self.n_codes, *_CODE_COLUMNS[self.encoding_method])
         return scaling.scale(df, self.scales)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -65,18 +68,32 @@ class FittedPreparation:
     @property
     def configured_inputs(self) -> list[str]:
         """The processed columns that stand for the configured features themselves, without derived ones."""
-        if self.encoding_method in _CODE_COLUMNS:
-            return [*self.fills, *(column + _CODE_COLUMNS[self.encoding_method][0] for column in self.categorical)]
-        return [*self.fills, *(dummy.name for dummy in self.dummies)]
+        return list(self.sources)
+
+    @property
+    def sources(self) -> dict[str, str]:
+        """For each of the ``configured_inputs``, the feature that it stands for."""
+        suffix, _ = _CODE_COLUMNS[self.encoding_method]
+        encoded = {dummy.name: dummy.column for dummy in self.dummies} | {name + suffix: name for name in self.n_codes}
+        return {name: name for name in self.fills} | encoded
+
+    @property
+    def slots(self) -> dict[str, int]:
+        """The processed columns that hold dummies sparsely, each with their number."""
+        onehot = self.encoding_method == "onehot"
+        return {column + encoding.SLOT_SUFFIX: size for column, size in self.n_codes.items() if onehot}
 
-    def to_json(self) -> dict[str, Any]:
-        """Everything that was learned, as a JSON object."""
-        return asdict(self)
+    def save(self, folder: str) -> dict[str, Any]:
+        """What was learned, as a JSON object; the codes, which may be many, are written under ``folder``."""
+        if self.n_codes:
+            self.codes.write.parquet(f"{folder}/codes")
+        return {part.name: getattr(self, part.name) for part in fields(self) if part.name != "codes"}
 
     @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> FittedPreparation:
-        """The preparation that ``to_json`` described."""
-        return cls(**saved | {"dummies": [encoding.Dummy(*dummy) for dummy in saved["dummies"]]})
+    def load(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> FittedPreparation:
+        """The preparation that ``save`` described."""
+        codes = spark.read.parquet(f"{folder}/codes") if saved["n_codes"] else None
+        return cls(**saved | {"dummies": [encoding.Dummy(*dummy) for dummy in saved["dummies"]], "codes": codes})
 
 
 @dataclass(frozen=True)
@@ -84,7 +101,7 @@ class Preparation:
     """How to prepare loans. Loan ages are counted up to ``as_of``.
 
     The outlier treatment 'remove' leaves outliers out of the training table; other loans are always kept.
-    ``commonest_categories`` limits one-hot encoding to so many values per column; by default all get a dummy.
+    One-hot encoding makes up to ``dummy_columns`` 0/1 columns of a category, and holds further dummies sparsely.
     """
 
     impute_strategy: str = "median"
@@ -92,7 +109,7 @@ class Preparation:
     encoding_method: str = "onehot"
     scaling_method: str = "minmax"
     as_of: date = field(default_factory=date.today)
-    commonest_categories: int | None = None
+    dummy_columns: int = encoding.DUMMY_COLUMNS
 
     def __post_init__(self) -> None:
         for setting, choices in _CHOICES.items():
@@ -105,6 +122,8 @@ class Preparation:
         (fills, bounds, scales), (dummies, codes) = concurrently(
             train.sparkSession, lambda: self._fit_numbers(train, roles), lambda: self._fit_categories(train, roles)
         )
+        sizes = {} if codes is None else dict(codes.groupBy("feature").count().collect())
+        coded = [column for column in roles.categorical if column in sizes or self.encoding_method != "onehot"]
         return FittedPreparation(
             fills=fills,
             bounds=bounds,
@@ -114,6 +133,7 @@ class Preparation:
             encoding_method=self.encoding_method,
             dummies=dummies,
             codes=codes,
+            n_codes={column: sizes.get(column, 0) for column in coded},
             date_column=roles.date if present(train, [roles.date]) else None,
             as_of=self.as_of.isoformat(),
         )
@@ -141,9 +161,9 @@ class Preparation:
             treated = cleaning.cap_outliers(treated, bounds)
         return fills, bounds, scaling.fit_scales(treated, columns, self.scaling_method)
 
-    def _fit_categories(self, train: DataFrame, roles: ColumnRoles) -> tuple[list[encoding.Dummy], list[list[Any]]]:
+    def _fit_categories(self, train: DataFrame, roles: ColumnRoles) -> tuple[list[encoding.Dummy], DataFrame | None]:
         if self.encoding_method == "onehot":
-            return encoding.fit_dummies(train, roles.categorical, commonest=self.commonest_categories), []
+            return encoding.fit_dummies(train, roles.categorical, dummy_columns=self.dummy_columns)
         by_label = self.encoding_method == "label"
         codes = encoding.label_codes(train, roles.categorical) if by_label else encoding.evidence_codes(train, roles)
-        return [], sorted(map(list, fetch(codes, MAX_PINNED_ROWS, "categories to store with a model")))
+        return [], checkpoint(codes)

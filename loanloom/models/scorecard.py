@@ -5,23 +5,27 @@ from __future__ import annotations
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
-from loanloom.execution import fetch, local_table
+from loanloom.execution import checkpoint, fetch, local_table, pin
 from loanloom.functions.bins import edges_passed
-from loanloom.functions.sql import add_up, array_of, exprs, ident, literal, with_columns
+from loanloom.functions.sql import add_up, array_of, case, exprs, ident, literal, with_columns
 from loanloom.functions.values import finite, is_missing
 from loanloom.models.logistic import Logistic
 from loanloom.operators.encoding import CLASS_COUNTS, with_class_shares
+from loanloom.operators.joins import attach
+from loanloom.operators.ordering import rank_rows
 from loanloom.operators.quantiles import even_levels, order_statistics, rank_at
-from loanloom.operators.reshape import long_numbers, long_values
+from loanloom.operators.reshape import long_numbers, long_values, stack_tables
 from loanloom.roles import ColumnRoles
 
-MAX_BINS = 10_000
+# Ranges are chosen by whoever builds a card. Categories come from the data, and have no limit.
+MAX_RANGES = 10_000
 BASE = "base"
 
 # The scale of the card: so many points at these odds of default, and so many more each time the odds halve.
@@ -31,75 +35,79 @@ POINTS_PER_HALVING = 20
 
 EVIDENCE_MODEL = Logistic(c_value=0.1, balanced=True)
 
-_ANYTHING_ELSE = object()
-
-_CARD_SCHEMA = (
-    "bin_id bigint, feature string, bin_number int, kind string, lower_bound double, upper_bound double, "
-    "category string, n_good bigint, n_bad bigint, woe double, coefficient double, points int"
-)
-
 
 class Bin(NamedTuple):
-    """The values that a row of a card stands for. A range includes its lower bound, and None is unbounded."""
+    """The numbers that a row of a card stands for. A range includes its lower bound, and None is unbounded."""
 
     kind: str
-    lower_bound: float | None = None
-    upper_bound: float | None = None
-    category: str | None = None
+    lower_bound: float | None
+    upper_bound: float | None
 
-    def holds(self, value: object) -> bool:
-        """Whether a number, a text or None for a missing value is in this bin."""
-        if self.kind == "range" and isinstance(value, float):
+    def holds(self, value: float | None) -> bool:
+        """Whether a number, or None for a missing value, is in this bin."""
+        if self.kind == "range" and value is not None:
             above = self.lower_bound is None or self.lower_bound <= value
             return above and (self.upper_bound is None or value < self.upper_bound)
-        if self.kind == "category" and isinstance(value, str):
-            return value == self.category
         return self.kind == "missing" and value is None
 
 
-def _look_up(field: StructField | None, worth: Sequence[tuple[Bin, float]]) -> str:
-    """SQL for the total worth of the bins that hold a column's value; null if none does or the column is absent.
+def _look_up(field: StructField | None, worth: Sequence[tuple[Bin, int]]) -> str:
+    """SQL for the points of the ranges and missing bins that hold a column's value; null if there are none.
 
     Values between two neighbouring bounds fare alike, so their totals are worked out beforehand and only searched.
     """
+
+    def total(value: float | None) -> str:
+        found = [points for described, points in worth if described.holds(value)]
+        return literal(sum(found) if found else None)
+
     if field is None:
         return "NULL"
-    column = ident(field.name)
+    ranges = "NULL"
     if isinstance(field.dataType, NumericType):
         bounds = {bound for described, _ in worth for bound in (described.lower_bound, described.upper_bound)}
-        examples = [-sys.float_info.max, *sorted(filter(math.isfinite, bounds - {None}))]
-        position = edges_passed(column, examples[1:], inclusive=True)
-    else:
-        categories = {described.category for described, _ in worth if isinstance(field.dataType, StringType)}
-        examples = [_ANYTHING_ELSE, *sorted(categories - {None})]
-        position = f"int(array_position({array_of(map(literal, examples[1:]))}, {column}))" if examples[1:] else "0"
-    found = ([value for described, value in worth if described.holds(example)] for example in [*examples, None])
-    totals = array_of(literal(sum(values) if values else None) for values in found)
-    return f"get({totals}, if({is_missing(field)}, {len(examples)}, {position}))"
+        edges = sorted(filter(math.isfinite, bounds - {None}))
+        position = edges_passed(ident(field.name), edges, inclusive=True)
+        ranges = f"get({array_of(map(total, [-sys.float_info.max, *edges]))}, {position})"
+    return f"if({is_missing(field)}, {total(None)}, {ranges})"
+
+
+def _join_worth(rows: DataFrame, worth: DataFrame, values: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
+    """Look each feature's value up in a table of feature, value and worth. Also returns the new columns' names."""
+    lookup, names = pin(worth.toDF("_feature", "_value", "_worth")), {}
+    for index, (feature, value) in enumerate(values.items()):
+        names[feature] = f"_worth_{index}"
+        keyed = rows.selectExpr("*", f"{literal(feature)} AS _feature", f"{value} AS _value")
+        joined = attach(keyed, lookup, ["_feature", "_value"], "left")
+        rows = joined.selectExpr("* EXCEPT (_feature, _value, _worth)", f"_worth AS {names[feature]}")
+    return rows, names
 
 
 def apply_scorecard(loans: DataFrame, card: DataFrame) -> DataFrame:
     """Add ``score``, the points of all matching rows of the card, and ``n_unmatched``, the features without any.
 
-    The card is compiled into a projection, so the loans are neither joined nor shuffled.
+    Ranges are compiled into a projection. Categories are joined, without a shuffle unless there are very many.
     """
     base, by_feature = 0, defaultdict(list)
-    for feature, points, *described in fetch(
-        card.select("feature", "points", *Bin._fields), MAX_BINS, "scorecard rows"
-    ):
+    outline = card.groupBy("feature", *Bin._fields).sum("points")
+    for feature, *described, points in fetch(outline, MAX_RANGES, "scorecard ranges"):
         if Bin(*described).kind == BASE:
             base += points
         else:
             by_feature[feature].append((Bin(*described), points))
+    texts = {name: ident(name) for name, data_type in loans.dtypes if data_type == "string" and name in by_feature}
+    categories = card.where("kind = 'category' AND category IS NOT NULL").groupBy("feature", "category").sum("points")
+    joined, worth = _join_worth(loans, categories, texts)
     fields = {field.name: field for field in loans.schema}
     parts = {
-        f"_points_{i}": _look_up(fields.get(feature), worth) for i, (feature, worth) in enumerate(by_feature.items())
+        f"_points_{i}": f"coalesce({worth.get(feature, 'NULL')}, {_look_up(fields.get(feature), bins)})"
+        for i, (feature, bins) in enumerate(by_feature.items())
     }
     totals = {
         "score": add_up([f"{base}L", *(f"coalesce({part}, 0L)" for part in parts)]),
         "n_unmatched": add_up((f"int({part} IS NULL)" for part in parts), "0"),
     }
-    return with_columns(with_columns(loans, parts), totals).drop(*parts)
+    return with_columns(with_columns(joined, parts), totals).drop(*parts, *worth.values())
 
 
 def build_scorecard(
@@ -108,25 +116,54 @@ def build_scorecard(
     """A card that ``apply_scorecard`` can read, with each bin's counts, weight of evidence and coefficient.
 
     Numbers are cut at quantiles, every category is a bin, and missing values get one of their own. A logistic
-    regression on the weights of evidence, ln(bad share / good share), turns them into points.
+    regression on the weights of evidence, ln(bad share / good share), turns them into points. The bins stay a table
+    throughout, so there may be any number of categories.
     """
-    labelled = with_columns(roles.labelled(train), {column: f"string({ident(column)})" for column in roles.categorical})
-    evidence = _weigh_bins(labelled, roles, _quantile_cuts(labelled, roles.numerical, bins))
-    encoded = array_of(
-        _look_up(labelled.schema[feature], [(described, woe) for described, (*_, woe) in found])
-        for feature, found in evidence.items()
+    labelled = roles.labelled(train)
+    cuts = _quantile_cuts(labelled, roles.numerical, bins)
+    values = {column: _range_number(ident(column), edges) for column, edges in cuts.items()}
+    values |= {column: f"string({ident(column)})" for column in roles.categorical}
+    counts = long_values(labelled, values, "string", [f"{roles.label} AS label"]).groupBy("feature", "value")
+    evidence = with_class_shares(counts.agg(*exprs(*CLASS_COUNTS))).selectExpr(
+        "feature", "value", "n_good", "n_bad", "ln(bad_share / good_share) AS woe"
     )
-    model = learner.fit(labelled.selectExpr(f"{roles.label} AS label", f"{encoded} AS features"))
+    numbered = checkpoint(rank_rows(evidence, ["feature"], [F.col("value").asc_nulls_last()]))
+    encoded, weights = _join_worth(labelled, numbered.select("feature", "value", "woe"), values)
+    model = learner.fit(encoded.selectExpr(f"{roles.label} AS label", f"{array_of(weights.values())} AS features"))
+
+    def of_feature(choices: Mapping[str, str]) -> str:
+        return case((f"feature = {literal(feature)}", choice) for feature, choice in choices.items())
+
+    def bound(shift: int) -> str:
+        picks = {name: f"get({array_of(map(literal, [None, *cuts[name]]))}, int(value) + {shift})" for name in cuts}
+        return f"double({of_feature(picks)})"
 
     factor = POINTS_PER_HALVING / math.log(2)
+    coefficient = f"double({of_feature(dict(zip(values, map(literal, model.coefficients))))})"
+    kind = of_feature({name: "'range'" if name in cuts else "'category'" for name in values})
+    card = numbered.selectExpr(
+        f"rows_through * {len(values)} + {of_feature({name: str(i) for i, name in enumerate(values)})} AS bin_id",
+        "feature",
+        "int(rows_through) AS bin_number",
+        f"if(value IS NULL, 'missing', {kind}) AS kind",
+        f"{bound(0)} AS lower_bound",
+        f"{bound(1)} AS upper_bound",
+        f"if({kind} = 'category', value, NULL) AS category",
+        "n_good",
+        "n_bad",
+        "woe",
+        f"{coefficient} AS coefficient",
+        f"int(rint({literal(-factor)} * {coefficient} * woe)) AS points",
+    )
     base_points = round(ANCHOR_POINTS + factor * (math.log(ANCHOR_ODDS) - model.intercept))
-    rows = [(BASE, 1, *Bin(BASE), None, None, None, model.intercept, base_points)]
-    for (feature, found), coefficient in zip(evidence.items(), model.coefficients):
-        for number, (described, (n_good, n_bad, woe)) in enumerate(found, start=1):
-            rows.append(
-                (feature, number, *described, n_good, n_bad, woe, coefficient, round(-factor * coefficient * woe))
-            )
-    return local_table(train.sparkSession, ((bin_id, *row) for bin_id, row in enumerate(rows, start=1)), _CARD_SCHEMA)
+    base_columns = "bin_id bigint, feature string, bin_number int, kind string, coefficient double, points int"
+    base = local_table(train.sparkSession, [(0, BASE, 1, BASE, model.intercept, base_points)], base_columns)
+    return stack_tables([card, base])
+
+
+def _range_number(x: str, edges: Sequence[float]) -> str:
+    """SQL for the number of a value's range, as text that sorts like the number; null for a missing value."""
+    return f"if({finite(x)} IS NULL, NULL, lpad({edges_passed(x, edges, inclusive=True)}, 5, '0'))"
 
 
 def _quantile_cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
@@ -137,26 +174,3 @@ def _quantile_cuts(df: DataFrame, columns: Sequence[str], bins: int) -> dict[str
     for column, _, (lowest, *inner, highest) in found:
         cuts[column] = sorted(set(inner) - {lowest} or {highest} - {lowest})
     return cuts
-
-
-def _weigh_bins(df: DataFrame, roles: ColumnRoles, cuts: dict[str, list[float]]) -> dict[str, list[tuple[Bin, list]]]:
-    """For each feature its non-empty bins in order, each with its class counts and weight of evidence."""
-    values = {column: ident(column) for column in roles.categorical}
-    for column, edges in cuts.items():
-        position = edges_passed(ident(column), edges, inclusive=True)
-        values[column] = f"if({finite(ident(column))} IS NULL, NULL, lpad({position}, 5, '0'))"
-    counts = long_values(df, values, "string", [f"{roles.label} AS label"]).groupBy("feature", "value")
-    weighed = with_class_shares(counts.agg(*exprs(*CLASS_COUNTS))).selectExpr(
-        "feature", "value", "n_good", "n_bad", "ln(bad_share / good_share)"
-    )
-    evidence = {column: [] for column in (*roles.numerical, *roles.categorical)}
-    found = fetch(weighed, MAX_BINS - 1, "scorecard bins")
-    for feature, value, *measures in sorted(found, key=lambda row: (row.value is None, row.value or "")):
-        if value is None:
-            described = Bin("missing")
-        elif feature in cuts:
-            described = Bin("range", *[None, *cuts[feature], None][int(value) : int(value) + 2])
-        else:
-            described = Bin("category", category=value)
-        evidence[feature].append((described, measures))
-    return evidence

@@ -10,20 +10,28 @@ from pyspark.sql import DataFrame
 
 from loanloom.execution import concurrently, local_table, pin
 from loanloom.functions.bins import edges_passed
-from loanloom.functions.sql import add_up, exprs, ident, idents
+from loanloom.functions.sql import add_up, exprs, ident, idents, literal
 from loanloom.functions.statistics import population_std
 from loanloom.functions.values import is_missing
-from loanloom.models.forest import RandomForest
+from loanloom.models.forest import DEEPEST, RandomForest
 from loanloom.models.inputs import model_columns, training_examples
 from loanloom.operators.cleaning import fit_fills
-from loanloom.operators.encoding import CLASS_COUNTS, add_dummies, category_class_counts, fit_dummies, name_dummies
+from loanloom.operators.encoding import (
+    CLASS_COUNTS,
+    SLOT_SUFFIX,
+    add_dummies,
+    apply_codes,
+    category_class_counts,
+    fit_dummies,
+    name_dummies,
+)
 from loanloom.operators.quantiles import column_quantiles, even_levels
 from loanloom.operators.reshape import long_numbers, long_values, top_features
 from loanloom.operators.sampling import class_sizes
 from loanloom.roles import ColumnRoles
 
 SELECTED = 20
-SELECTION_FOREST = RandomForest(n_trees=100)
+SELECTION_FOREST = RandomForest(n_trees=100, max_depth=DEEPEST)
 
 _NUMERIC = ("feature", "feature AS column", "string(NULL) AS value")
 _INDICATOR = ("feature || '_' || value AS feature", "feature AS column", "value")
@@ -80,19 +88,29 @@ def rank_by_mutual_information(df: DataFrame, roles: ColumnRoles, k: int = SELEC
 def rank_by_forest(
     df: DataFrame, roles: ColumnRoles, k: int = SELECTED, forest: RandomForest = SELECTION_FOREST
 ) -> DataFrame:
-    """Rank by ``importance``, the share of a random forest's impurity reduction. Missing numbers become medians."""
+    """Rank by ``importance``, the share of a random forest's impurity reduction. Missing numbers become medians.
+
+    The forest sees the rare values of free text as one numbered feature, whose importance they share evenly.
+    """
     labelled, columns = roles.labelled(df), model_columns(df, roles)
-    medians, dummies, n_rows = concurrently(
+    medians, (dummies, slots), n_rows = concurrently(
         df.sparkSession,
         lambda: fit_fills(labelled, columns),
         lambda: fit_dummies(labelled, roles.categorical, drop_first=False),
         labelled.count,
     )
-    feature_list = {column: medians[column] or 0.0 for column in columns} | {dummy.name: 0.0 for dummy in dummies}
-    examples = training_examples(add_dummies(labelled, dummies), roles, feature_list, n_rows, 1, forest.seed)
+    n_slots = {} if slots is None else dict(sorted(slots.groupBy("feature").count().collect()))
+    encoded = add_dummies(apply_codes(labelled, slots, n_slots, SLOT_SUFFIX, 0) if n_slots else labelled, dummies)
+    indicators = [*(dummy.name for dummy in dummies), *(column + SLOT_SUFFIX for column in n_slots)]
+    feature_list = {column: medians[column] or 0.0 for column in columns} | dict.fromkeys(indicators, 0.0)
+    shares = forest.fit(training_examples(encoded, roles, feature_list, n_rows, 1, forest.seed)).importances()
+
     candidates = [(column, column, None) for column in columns] + [(d.title, d.column, d.value) for d in dummies]
-    rows = [(name, share, *source) for (name, *source), share in zip(candidates, forest.fit(examples).importances())]
+    rows = [(name, share, *source) for (name, *source), share in zip(candidates, shares)]
     scores = local_table(df.sparkSession, rows, "feature string, importance double, column string, value string")
+    for (column, size), share in zip(n_slots.items(), shares[len(candidates) :]):
+        rare = slots.where(f"feature = {literal(column)}")
+        scores = scores.unionByName(rare.selectExpr(*_INDICATOR, f"{literal(share / size)} AS importance"))
     return pin(top_features(scores, "importance", k))
 
 

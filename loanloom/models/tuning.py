@@ -1,4 +1,4 @@
-"""Cross-validated searches and learning curves, all judged by exact ROC AUC on the examples' stratified folds."""
+"""Cross-validated searches and learning curves, judged by exact metrics on the examples' stratified folds."""
 
 from __future__ import annotations
 
@@ -14,26 +14,28 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from loanloom.execution import local_table
-from loanloom.functions.sql import exprs, literal
+from loanloom.functions.sql import literal
+from loanloom.functions.statistics import CONFUSION_METRICS
 from loanloom.models.base import Classifier, Fit, Learner, score_together
-from loanloom.operators.curves import ROC_AUC, score_steps
+from loanloom.operators.curves import classification_metrics, score_steps
 
 log = logging.getLogger(__name__)
 
 FOLDS = 5
+SEARCH_METRICS = ("roc_auc", "avg_precision", *CONFUSION_METRICS)
 TRAIN_FRACTIONS = (0.1, 0.325, 0.55, 0.775, 1.0)
 
 
 class Trial(NamedTuple):
-    """A setting's ROC AUC on each held-out fold; None for a fold without both classes."""
+    """A setting's metric on each held-out fold; None where it needs both classes and the fold has one."""
 
     learner: Learner
-    fold_aucs: list[float | None]
+    fold_scores: list[float | None]
 
     @property
-    def mean_auc(self) -> float | None:
-        """The mean over the folds that have an AUC."""
-        return _mean_and_std(self.fold_aucs)[0]
+    def mean_score(self) -> float | None:
+        """The mean over the folds that have a score."""
+        return _mean_and_std(self.fold_scores)[0]
 
 
 class SearchResult(NamedTuple):
@@ -65,8 +67,10 @@ def held_out_scores(examples: DataFrame, classifiers: Sequence[Classifier], fold
     return score_together(examples, classifiers, [f"fold = {fit % folds}" for fit in range(len(classifiers))])
 
 
-def search(examples: DataFrame, settings: Sequence[Learner], folds: int = FOLDS) -> SearchResult:
-    """Cross-validate every setting on the same folds and refit the best.
+def search(
+    examples: DataFrame, settings: Sequence[Learner], folds: int = FOLDS, metric: str = "roc_auc"
+) -> SearchResult:
+    """Cross-validate every setting on the same folds and refit the best by one of the ``SEARCH_METRICS``.
 
     Where fits share their passes, all settings are refitted along the way, which costs less than starting over.
     """
@@ -77,10 +81,11 @@ def search(examples: DataFrame, settings: Sequence[Learner], folds: int = FOLDS)
             refits = [Fit(learner) for learner in group if kind.SHARES_PASSES]
             classifiers = kind.fit_together(examples, fits + refits)
             refitted.update(zip(group, classifiers[len(fits) :]))
-            aucs = {row.fit: row.auc for row in _measure(held_out_scores(examples, classifiers[: len(fits)], folds))}
-            trials += map(Trial, group, map(list, batched(map(aucs.get, range(len(fits))), folds)))
-    best = max(trials, key=lambda trial: -math.inf if trial.mean_auc is None else trial.mean_auc)
-    log.info("Best of %d settings: %s, with a cross-validated ROC AUC of %s", len(trials), best.learner, best.mean_auc)
+            measured = _measure(held_out_scores(examples, classifiers[: len(fits)], folds))
+            scores = {row.fit: row[metric] for row in measured}
+            trials += map(Trial, group, map(list, batched(map(scores.get, range(len(fits))), folds)))
+    best = max(trials, key=lambda trial: -math.inf if trial.mean_score is None else trial.mean_score)
+    log.info("Best of %d settings: %s, with a mean %s of %s", len(trials), best.learner, metric, best.mean_score)
     return SearchResult(trials, best, refitted.get(best.learner) or best.learner.fit(examples))
 
 
@@ -90,10 +95,15 @@ class BestOf(Learner):
 
     settings: tuple[Learner, ...]
     folds: int = FOLDS
+    metric: str = "roc_auc"
+
+    def search(self, examples: DataFrame) -> SearchResult:
+        """Run the search on all examples."""
+        return search(examples, self.settings, self.folds, self.metric)
 
     @classmethod
     def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[Classifier]:
-        return [search(examples.where(rows), learner.settings, learner.folds).classifier for learner, rows in fits]
+        return [learner.search(examples.where(rows)).classifier for learner, rows in fits]
 
 
 def learning_curve(
@@ -109,10 +119,10 @@ def learning_curve(
     classifiers = learner.fit_together(examples, [Fit(learner, f"fold <> {fold} AND {kept}") for fold, kept in plan])
     scores = score_together(examples, classifiers, [f"fold = {fold} OR {kept}" for fold, kept in plan])
     results = _measure(scores.selectExpr("*", f"fold = fit % {folds} AS held_out"), "held_out")
-    aucs = {(row.fit, row.held_out): row.auc for row in results}
+    aucs = {(row.fit, row.held_out): row.roc_auc for row in results}
     rows = []
     for step, (fraction, fits) in enumerate(zip(fractions, batched(range(len(plan)), folds)), start=1):
-        n_train = sum(row.n for row in results if row.fit in fits and not row.held_out) / folds
+        n_train = sum(row.n_loans for row in results if row.fit in fits and not row.held_out) / folds
         train, held_out = ([aucs.get((fit, side)) for fit in fits] for side in (False, True))
         rows.append((step, fraction, n_train, train, held_out, *_mean_and_std(train), *_mean_and_std(held_out)))
     return local_table(
@@ -124,10 +134,10 @@ def learning_curve(
 
 
 def _measure(scores: DataFrame, *parts: str) -> list:
-    """Size and ROC AUC for each fit, or each part of it."""
+    """Size and metrics for each fit, or each part of it."""
     keys = ["fit", *parts]
     steps = score_steps(scores.withColumnRenamed("label", "default_flag"), keys)
-    return steps.groupBy(*keys).agg(*exprs("sum(bad + good) AS n", f"{ROC_AUC} AS auc")).collect()
+    return classification_metrics(steps, keys).collect()
 
 
 def _mean_and_std(aucs: Sequence[float | None]) -> tuple[float | None, float | None]:

@@ -1,18 +1,18 @@
 """One-hot, label and weight-of-evidence encoding of categorical columns. Null counts as 'Unknown' in all three.
 
-Label and evidence codes are tables that are joined to the rows, so a column may have any number of values.
+Codes are tables that are joined to the rows, so a column may have any number of values. That includes one-hot encoding
+of free text: its rare values get no column each, but a numbered slot in one sparse column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import groupby
+from collections.abc import Container, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.execution import checkpoint, fetch, pin
+from loanloom.execution import checkpoint, pin
 from loanloom.functions.sql import array_of, exprs, ident, literal
 from loanloom.functions.statistics import EMPTY_EVIDENCE_SHARE, share_or
 from loanloom.operators.cleaning import or_unknown
@@ -21,7 +21,8 @@ from loanloom.operators.ordering import rank_rows
 from loanloom.operators.reshape import long_values, with_feature_totals
 from loanloom.roles import ColumnRoles
 
-MAX_DUMMIES = 5_000
+DUMMY_COLUMNS = 250
+SLOT_SUFFIX = "_slot"
 
 CLASS_COUNTS = ("count_if(label = 0) AS n_good", "count_if(label = 1) AS n_bad")
 
@@ -58,21 +59,25 @@ def name_dummies(values: Iterable[Sequence[str]], taken: Iterable[str]) -> list[
 
 
 def fit_dummies(
-    df: DataFrame, columns: Sequence[str], drop_first: bool = True, commonest: int | None = None
-) -> list[Dummy]:
+    df: DataFrame, columns: Sequence[str], drop_first: bool = True, dummy_columns: int = DUMMY_COLUMNS
+) -> tuple[list[Dummy], DataFrame | None]:
     """A dummy for each value of the columns, in code point order; by default without each column's first.
 
-    For columns of free text, ``commonest`` gives dummies only to so many of each column's most frequent values.
+    Where a column has more than ``dummy_columns`` values, those that one in so many rows have get a 0/1 column. All
+    others get a slot, from 1 by falling frequency. Returns the former, and the mapping (``feature``, ``value``,
+    ``code``) of the latter or None if there are none.
     """
-    values = long_filled_categories(df, columns).groupBy("feature", "value").count()
-    if commonest:
-        rank = "row_number() OVER (PARTITION BY feature ORDER BY count DESC, value) AS rank"
-        values = values.selectExpr("*", rank).where(f"rank <= {commonest}")
-    advice = "categories to make columns of: set commonest_categories, or use label or woe encoding"
-    found = fetch(values.select("feature", "value"), MAX_DUMMIES, advice)
-    ordered = sorted(found, key=lambda row: (columns.index(row.feature), row.value))
-    by_column = [list(rows) for _, rows in groupby(ordered, key=lambda row: row.feature)]
-    return name_dummies((row for rows in by_column for row in rows[int(drop_first) :]), df.columns)
+    counts = long_filled_categories(df, columns).groupBy("feature", "value").count()
+    values = with_feature_totals(counts, "count(*) AS n_values", "sum(count) AS n_rows", "min(value) AS first")
+    values = values.where("value <> first") if drop_first else values
+    is_common = f"(n_values <= {dummy_columns} OR count * {dummy_columns} >= n_rows)"
+    found = values.selectExpr("feature", f"if({is_common}, value, NULL) AS value").distinct().collect()
+    common = sorted((row for row in found if row.value is not None), key=lambda row: (columns.index(row[0]), row[1]))
+    dummies = name_dummies(common, df.columns)
+    if len(common) == len(found):
+        return dummies, None
+    ranked = rank_rows(values.where(f"NOT {is_common}"), ["feature"], [F.desc("count"), F.col("value")])
+    return dummies, checkpoint(ranked.selectExpr("feature", "value", "rows_through AS code"))
 
 
 def add_dummies(df: DataFrame, dummies: Iterable[Dummy]) -> DataFrame:
@@ -82,9 +87,13 @@ def add_dummies(df: DataFrame, dummies: Iterable[Dummy]) -> DataFrame:
     )
 
 
-def set_dummies(dummies: Iterable[Dummy]) -> str:
-    """SQL for the titles of the dummies that are set in a row."""
-    titles = [f"if({ident(dummy.name)} = 1, {literal(dummy.title)}, '')" for dummy in dummies]
+def set_dummies(dummies: Sequence[Dummy], columns: Iterable[str], slotted: Container[str] = ()) -> str:
+    """SQL for the titles of the dummies that are set in a row, be it in a 0/1 column or in a ``slotted`` one."""
+    titles = []
+    for column in columns:
+        titles += [f"if({ident(d.name)} = 1, {literal(d.title)}, '')" for d in dummies if d.column == column]
+        if column + SLOT_SUFFIX in slotted:
+            titles.append(f"if({ident(column + SLOT_SUFFIX)} > 0, {literal(column + '_')} || {or_unknown(column)}, '')")
     return f"array_remove({array_of([*titles, literal('')])}, '')"
 
 

@@ -36,11 +36,19 @@ RISK_FLAGS = {
 def _applicable(df: DataFrame, formulas: Mapping[str, str], read: Callable[[str], str]) -> dict[str, str]:
     """The formulas whose columns the table has, as SQL."""
     values = {column: read(ident(column)) for column in df.columns}
-    return {
-        name: formula.format_map(values)
-        for name, formula in formulas.items()
-        if all(column in values for _, column, _, _ in Formatter().parse(formula) if column)
-    }
+    return {name: text.format_map(values) for name, text in formulas.items() if _columns_of(text) <= values.keys()}
+
+
+def _columns_of(formula: str) -> set[str]:
+    return {column for _, column, _, _ in Formatter().parse(formula) if column}
+
+
+def derived_from(name: str, date_column: str | None) -> set[str | None]:
+    """The columns that a derived feature is computed from; for any other column, itself."""
+    if name == "loan_age_months":
+        return {date_column}
+    formulas = INTERACTIONS | RISK_FLAGS | {"high_risk_flag": " OR ".join(RISK_FLAGS.values())}
+    return _columns_of(formulas[name]) if name in formulas else {name}
 
 
 def date_part_columns(date_column: str) -> list[str]:

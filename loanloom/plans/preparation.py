@@ -12,27 +12,30 @@ from loanloom.jobs.processing import process
 from loanloom.operators import cleaning, encoding, features, scaling
 from loanloom.plans.common import ROLES, output_folder, read_loans, standard_config
 from loanloom.sources.storage import publish_table
+from loanloom.sources.tables import LoanSource, table_path
 
 
 def process_loan_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the data job and return the stored train and test loans, their dummy columns folded into a list."""
     processed = process(spark, standard_config(spark, data_dir, output))
-    loans = processed.read("train", "test")
+    loans, preparation = processed.read("train", "test"), processed.preparation
+    numbers = [*ROLES.numerical, *features.date_part_columns(ROLES.date), "loan_age_months"]
+    numbers += [*features.INTERACTIONS, *features.RISK_FLAGS, "high_risk_flag"]
     return loans.selectExpr(
         "loan_id",
         "dataset",
         "default_flag",
-        *ROLES.numerical,
-        *features.date_part_columns(ROLES.date),
-        "loan_age_months",
-        *(name for name in (*features.INTERACTIONS, *features.RISK_FLAGS, "high_risk_flag") if name in loans.columns),
-        f"{encoding.set_dummies(processed.preparation.dummies)} AS dummies",
+        *(name for name in numbers if name in loans.columns),
+        f"{encoding.set_dummies(preparation.dummies, preparation.categorical, preparation.slots)} AS dummies",
     )
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan's features with missing numbers set to the mean and missing categories to 'Unknown'."""
-    loans = read_loans(spark, data_dir)
+    """Each loan's features with missing numbers set to the mean and missing categories to 'Unknown'.
+
+    Features that the table lacks are skipped with a warning.
+    """
+    loans = LoanSource(table_path(data_dir, "loans")).read(spark)
     roles = ROLES.within(loans)
     means = cleaning.fit_fills(loans, roles.numerical, "mean")
     filled = cleaning.fill_missing(loans, means, roles.categorical, count_as="n_filled")

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.jobs.analysis import STRESS_SCENARIOS
 from loanloom.jobs.scoring import decide_requests, score_loans
 from loanloom.models import explanations, scorecard
 from loanloom.models.scenarios import partial_dependence, what_if
@@ -15,12 +16,6 @@ from loanloom.plans.common import ROLES, output_folder, read_loans, stored_model
 from loanloom.sources.requests import check_applications
 from loanloom.sources.tables import read_table
 
-STRESS_SCENARIOS = {
-    "rate_rise": {"interest_rate": 0.12},
-    "debt_relief": {"debt_to_income_ratio": 0.15},
-    "job_loss": {"employment_status": "Unemployed", "income": 20000.0},
-}
-
 
 def score_portfolio(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every loan's default probability, prediction, risk score and tier."""

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.execution import local_table
+from loanloom.execution import concurrently, local_table
 from loanloom.functions.sql import literal
+from loanloom.jobs.analysis import analyze
 from loanloom.jobs.config import ModelSettings
 from loanloom.jobs.processing import ProcessedLoans, process
-from loanloom.jobs.training import fit_model, make_examples, train
+from loanloom.jobs.scoring import assess
+from loanloom.jobs.training import calibrate, fit_model, make_examples, train
 from loanloom.jobs.workflow import run_workflow
 from loanloom.models import explanations, scorecard, tuning
 from loanloom.models.base import Learner
@@ -19,36 +22,47 @@ from loanloom.models.forest import RandomForest
 from loanloom.models.inputs import FeatureList, model_columns
 from loanloom.models.logistic import Logistic
 from loanloom.models.preparation import FittedPreparation
+from loanloom.operators.reshape import stack_tables
 from loanloom.operators.scoring import RISK_SCORE
 from loanloom.plans.common import PREPARATION, ROLES, output_folder, read_loans, standard_config
+from loanloom.roles import ColumnRoles
 from loanloom.sources.schemas import TABLES
 from loanloom.sources.storage import publish_table
+from loanloom.sources.tables import read_table
 
 STANDARD = ModelSettings()
+UNTUNED_BOOSTING = ModelSettings(tune_boosting=False)
+BALANCED_LOGISTIC = ModelSettings("logistic_regression", configured_inputs_only=True)
 # Without class weights, so that its scores are probabilities of default as they stand.
 PLAIN_LOGISTIC = ModelSettings("logistic_regression", logistic_regression=Logistic())
 
 LOGISTIC_GRID = {"c_value": (0.001, 0.01, 0.1, 1.0, 10.0), "balanced": (False, True)}
 FOREST_SPACE = {"n_trees": (20, 50, 100), "max_depth": (4, 6, 8, 10), "min_leaf_rows": (1, 4, 16)}
 
+_FIRST_AXIS = ("features[0]", "grid_numbers[0]", "grid_values[0]")
 _TRIAL_COLUMNS = "fold_aucs array<double>, mean_auc double, is_best boolean"
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FittedPreparation]:
+def _prepared(spark: SparkSession, data_dir: str, roles: ColumnRoles = ROLES) -> tuple[DataFrame, FittedPreparation]:
     loans = read_loans(spark, data_dir, "train")
-    preparation = PREPARATION.fit(loans, ROLES)
+    preparation = PREPARATION.fit(loans, roles)
     return preparation.transform(loans), preparation
 
 
 def _examples(spark: SparkSession, data_dir: str) -> tuple[FittedPreparation, FeatureList, DataFrame]:
     processed, preparation = _prepared(spark, data_dir)
-    return preparation, *make_examples(processed, ROLES, model_columns(processed, ROLES), STANDARD)
+    return preparation, *make_examples(processed, ROLES, model_columns(processed, ROLES), preparation.slots, STANDARD)
+
+
+def _save_trained(
+    spark: SparkSession, data_dir: str, path: str, settings: ModelSettings, roles: ColumnRoles = ROLES
+) -> str:
+    fit_model(*_prepared(spark, data_dir, roles), roles, settings).save(spark, path)
+    return path
 
 
 def _trained(spark: SparkSession, data_dir: str, output: str | None, settings: ModelSettings) -> ModelBundle:
-    path = f"{output_folder(spark, output)}/model"
-    fit_model(*_prepared(spark, data_dir), ROLES, settings).save(spark, path)
-    return ModelBundle.load(spark, path)
+    return ModelBundle.load(spark, _save_trained(spark, data_dir, f"{output_folder(spark, output)}/model", settings))
 
 
 def _scores(model: ModelBundle, spark: SparkSession, data_dir: str, dataset: str = "test") -> DataFrame:
@@ -83,8 +97,7 @@ def full_workflow(
 
 def train_logistic_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test scores of the class-balanced, regularised logistic model on the configured features."""
-    settings = ModelSettings("logistic_regression", configured_inputs_only=True)
-    return _scores(_trained(spark, data_dir, output, settings), spark, data_dir)
+    return _scores(_trained(spark, data_dir, output, BALANCED_LOGISTIC), spark, data_dir)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,7 +132,7 @@ def bundled_model_scoring(spark: SparkSession, data_dir: str, output: str | None
 
 def tree_model_attributions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shapley values of every test loan and feature under the untuned boosted trees, with the features' ranking."""
-    model = _trained(spark, data_dir, output, ModelSettings(tune_boosting=False))
+    model = _trained(spark, data_dir, output, UNTUNED_BOOSTING)
     return explanations.tree_attributions(model, read_loans(spark, data_dir, "test"), ROLES.key)
 
 
@@ -131,13 +144,53 @@ def occlusion_attributions(
     return explanations.occlusion_attributions(model, read_loans(spark, data_dir, "test"), ROLES.key)
 
 
+def assess_applications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train boosted trees on the features that applications have too; decide each one and give its five factors."""
+    folder, applications = output_folder(spark, output), read_table(spark, data_dir, "applications")
+    roles = replace(ROLES, categorical=tuple(name for name in ROLES.categorical if name in applications.columns))
+    settings = replace(UNTUNED_BOOSTING, configured_inputs_only=True)
+    return assess(_save_trained(spark, data_dir, f"{folder}/model", settings, roles), applications, folder)
+
+
+def train_calibrated_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, method: str = "isotonic"
+) -> DataFrame:
+    """Raw and calibrated scores of all loans, from the balanced logistic model saved as one with its calibration."""
+    folder = output_folder(spark, output)
+    trained = _save_trained(spark, data_dir, f"{folder}/model", BALANCED_LOGISTIC)
+    model = calibrate(trained, read_loans(spark, data_dir, "train"), ROLES, f"{folder}/calibrated_model", method)
+    scored = model.transform(read_loans(spark, data_dir))
+    return scored.selectExpr("loan_id", "dataset", "default_flag", "raw_probability", "default_probability", RISK_SCORE)
+
+
+def analyze_trained_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Permutation importance, partial dependence and mean what-if effects of a saved logistic and a boosted model."""
+    folder, loans = output_folder(spark, output), read_loans(spark, data_dir, "test")
+
+    def points(name: str, settings: ModelSettings) -> DataFrame:
+        trained = _save_trained(spark, data_dir, f"{folder}/{name}/model", settings)
+        importance, dependence, what_if = analyze(trained, loans, ROLES, f"{folder}/{name}")
+        drops = importance.selectExpr("feature", "posexplode(drops)")
+        impacts = what_if.groupBy("scenario").avg("impact").toDF("scenario", "impact")
+        found = (
+            drops.selectExpr("'importance'", "feature", "pos + 1", "double(NULL)", "col")
+            .union(dependence.selectExpr("'dependence'", *_FIRST_AXIS, "avg_probability"))
+            .union(impacts.selectExpr("'what_if'", "scenario", "1", "NULL", "impact"))
+        )
+        named = found.toDF("analysis", "subject", "point_number", "grid_value", "result")
+        return named.selectExpr(f"{literal(name)} AS model_name", "*")
+
+    models = {"logistic": BALANCED_LOGISTIC, "boosting": UNTUNED_BOOSTING}
+    return stack_tables(concurrently(spark, *(partial(points, *model) for model in models.items())))
+
+
 def _search(spark: SparkSession, data_dir: str, output: str | None, settings: list[Learner]) -> list[tuple]:
     """Each setting with its fold AUCs, their mean and whether it won. The refitted winner is saved."""
     preparation, feature_list, examples = _examples(spark, data_dir)
     trials, best, classifier = tuning.search(examples, settings)
-    details = {"setting": repr(best.learner), "cv_auc": best.mean_auc}
+    details = {"setting": repr(best.learner), "cv_auc": best.mean_score}
     ModelBundle(preparation, feature_list, classifier, details).save(spark, f"{output_folder(spark, output)}/model")
-    return [(*trial, trial.mean_auc, trial is best) for trial in trials]
+    return [(*trial, trial.mean_score, trial is best) for trial in trials]
 
 
 def grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

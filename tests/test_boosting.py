@@ -6,12 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
 
 from loanloom.models import blocks
 from loanloom.models.base import Fit
-from loanloom.models.boosting import BINS, Boosting
-from loanloom.models.mllib import MLlibEstimator
+from loanloom.models.boosting import Boosting
+from loanloom.models.forest import MLlibBoosting
 from loanloom.models.trees import mean_output, shapley_explainer
 from tests.support import examples_table, frame, pairwise_auc
 
@@ -51,23 +50,24 @@ def plain_tree(x, gradient, curvature, cuts, depth):
     return step
 
 
-def test_without_overlap_it_is_textbook_newton_boosting(examples, data):
+@pytest.mark.parametrize("bins", [Boosting.bins, 5])
+def test_it_is_textbook_newton_boosting(examples, data, bins):
     x, y = data
-    cuts = [(f, np.sort(x[:, f])[(len(x) - 1) * step // BINS]) for f in range(x.shape[1]) for step in range(BINS)]
+    cuts = [(f, np.sort(x[:, f])[(len(x) - 1) * step // bins]) for f in range(x.shape[1]) for step in range(bins)]
     log_odds = np.full(len(y), math.log(y.mean() / (1 - y.mean())))
     for _ in range(WHOLE.n_trees):
         p = 1 / (1 + np.exp(-log_odds))
         log_odds += WHOLE.learning_rate * plain_tree(x, y - p, p * (1 - p), cuts, WHOLE.max_depth)
-    scored = frame(replace(WHOLE, overlap=False).fit(examples).score(examples)).sort_values("id")
-    np.testing.assert_allclose(scored.default_probability, 1 / (1 + np.exp(-log_odds)), atol=1e-4)
+    scored = frame(replace(WHOLE, bins=bins).fit(examples).score(examples)).sort_values("id")
+    np.testing.assert_allclose(scored.default_probability, 1 / (1 + np.exp(-log_odds)), atol=1e-7)
 
 
-def test_overlapping_trees_cost_no_held_out_accuracy(spark, examples):
+def test_it_is_as_accurate_as_mllib_on_held_out_rows(spark, examples):
     x, y = made_up_examples(3000, 6)
     setting = Boosting(n_trees=40, learning_rate=0.1, max_depth=3)
-    rival = MLlibEstimator(GBTClassifier(maxIter=40, stepSize=0.1, maxDepth=3, subsamplingRate=0.8, seed=42))
+    rival = MLlibBoosting(n_trees=40, learning_rate=0.1, max_depth=3)
     aucs = []
-    for learner in (setting, replace(setting, overlap=False), rival):
+    for learner in (setting, rival):
         scored = frame(learner.fit(examples).score(examples_table(spark, x, y)))
         aucs.append(pairwise_auc(scored.default_probability, scored.label))
     assert aucs[0] > 0.8 and aucs[0] > max(aucs) - 0.01
@@ -81,6 +81,14 @@ def test_sharing_passes_changes_no_model(examples, data):
         np.testing.assert_allclose(together.predictor()(data[0]), alone.predictor()(data[0]), rtol=1e-12)
 
 
+def test_all_folds_and_settings_share_every_pass(examples, monkeypatch):
+    passes, one_pass = [], blocks.Blocks.total
+    monkeypatch.setattr(blocks.Blocks, "total", lambda self, work: passes.append(self) or one_pass(self, work))
+    settings = [replace(WHOLE, n_trees=trees, max_depth=depth) for trees in (2, 4) for depth in (2, 3)]
+    Boosting.fit_together(examples, [Fit(setting, f"fold <> {fold}") for setting in settings for fold in range(3)])
+    assert len(passes) == 1 + 4 * 3 and len(set(passes)) == 1
+
+
 def test_each_tree_sees_its_share_of_rows_and_features(examples, data):
     trees = replace(WHOLE, learning_rate=1e-6, row_share=0.5, column_share=0.4).fit(examples).trees
     rate = data[1].mean()
@@ -99,7 +107,7 @@ def test_neither_partitioning_nor_lost_caches_change_the_model(spark, examples,
         return one_pass(self, summarise)
 
     monkeypatch.setattr(blocks.Blocks, "total", after_losing_every_cached_block)
-    monkeypatch.setattr("loanloom.models.boosting.TREES_PER_UPDATE", 6)
+    monkeypatch.setattr("loanloom.models.boosting.PASSES_PER_UPDATE", 7)
     monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(blocks, "SUMS_PER_REDUCER", 3)
     found = learner.fit(examples.repartition(7, "fold"))

@@ -86,7 +86,7 @@ def test_a_failed_stage_stops_the_workflow_and_it_can_resume(spark, config, monk
 
 
 def test_full_workflow_counts_add_up(spark, data_dir):
-    (result,) = training.full_workflow(spark, data_dir, settings=LOGISTIC).collect()
+    (result,) = training.full_workflow(spark, data_dir).collect()
     labels = frame(read_loans(spark, data_dir)).groupby("dataset").default_flag
     assert result[:3] == (labels.count()["train"], labels.count()["test"], labels.sum()["test"])
     assert result.tp + result.fp + result.tn + result.fn == result.n_test

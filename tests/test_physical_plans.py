@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.execution import pin
+from loanloom.operators import synthetic
 from loanloom.operators.ordering import rank_rows
-from loanloom.plans import evaluation, features, ingestion, monitoring, sampling, scoring
+from loanloom.plans import evaluation, features, ingestion, monitoring, sampling, scoring, training
+from tests.support import ABC, made_up_loans
 
 
 @pytest.fixture
@@ -64,3 +67,47 @@ def test_a_json_body_is_parsed_once(spark, small_dir, plan_of, query):
 def test_each_range_of_a_ranking_gets_a_task_of_its_own(spark, plan_of, tiny_limits):
     ranked = rank_rows(spark.range(100).selectExpr("id", "id % 2 AS part"), ["part"], [F.desc("id")])
     assert shuffles(plan_of(ranked)) == 1
+
+
+@pytest.fixture
+def computed(spark, monkeypatch):
+    """The physical plans of all tables that are checkpointed or collected."""
+    plans, frame = [], type(spark.range(0))
+
+    def watched(action):
+        return lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or action(df)
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, watched(getattr(frame, name)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(monitoring.numeric_feature_drift, 2), (monitoring.categorical_feature_drift, 2), (monitoring.detect_drift, 6)],
+)
+def test_drift_reads_each_side_once_per_kind_of_test(spark, small_dir, computed, query, scans):
+    query(spark, small_dir).collect()
+    assert sum(len(re.findall(r"FileScan parquet .*EqualTo\(dataset", plan)) for plan in computed) == scans
+
+
+def test_permutation_importance_shuffles_the_loans_once(spark, small_dir, plan_of):
+    plan = plan_of(scoring.shuffled_feature_importance(spark, small_dir))
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["circle", "_swapped", "feature"] and "Join" not in plan
+
+
+def test_occlusion_under_a_logistic_model_is_a_projection(spark, small_dir, computed):
+    training.occlusion_attributions(spark, small_dir)
+    explaining = next(plan for plan in computed if "AS _values" in plan)
+    assert not re.search("Generate|Python|Aggregate", explaining)
+
+
+def test_a_wide_table_is_measured_without_being_collected(spark, computed, monkeypatch):
+    monkeypatch.setattr("loanloom.execution.MAX_PINNED_BYTES", 10_000)
+    pinned = pin(spark.range(5).selectExpr("array(struct(map('k', repeat('x', 3000 + int(id))))) AS wide"))
+    assert not pinned.isLocal() and len(computed) == 1
+
+
+def test_draws_from_a_tiny_minority_are_salted(spark, computed, tiny_limits):
+    assert len(synthetic.smote(made_up_loans(spark, 400, default_share=0.01), ABC).collect()) == 2 * 396
+    assert sum(bool(re.search(r"Join .*point_id#.*_salt#", plan)) for plan in computed) == 2

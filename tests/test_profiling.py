@@ -51,8 +51,8 @@ def test_codes_need_not_fit_in_memory(free_text, tiny_limits):
     assert encoding.evidence_codes(free_text, ABC).count() == 302
 
 
-def test_too_many_dummies_are_refused_unless_limited_to_the_commonest(free_text, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_DUMMIES", 100)
-    with pytest.raises(ValueError, match="commonest_categories"):
-        encoding.fit_dummies(free_text, ["kind"])
-    assert [dummy.name for dummy in encoding.fit_dummies(free_text, ["kind"], commonest=2)] == ["kind_usual"]
+def test_common_values_get_a_column_and_all_others_a_slot(free_text):
+    dummies, slots = encoding.fit_dummies(free_text, ["kind"], drop_first=False, dummy_columns=10)
+    rare = sorted(set(frame(free_text).kind.fillna("Unknown")) - {"common", "usual"})
+    assert [dummy.name for dummy in dummies] == ["kind_common", "kind_usual"]
+    assert {row.value: row.code for row in slots.collect()} == {value: slot for slot, value in enumerate(rare, start=1)}

@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from loanloom.jobs.config import ModelSettings
 from loanloom.jobs.training import fit_model
@@ -13,8 +14,9 @@ from loanloom.models import tuning
 from loanloom.models.base import Fit
 from loanloom.models.boosting import Boosting
 from loanloom.models.bundle import ModelBundle
-from loanloom.models.ensembles import load_classifier, save_classifier
+from loanloom.models.ensembles import Stacking
 from loanloom.models.forest import RandomForest
+from loanloom.models.inputs import training_examples
 from loanloom.models.logistic import Logistic
 from loanloom.models.preparation import Preparation
 from loanloom.plans import features, training
@@ -46,7 +48,7 @@ def test_search_reports_each_folds_true_auc_and_refits_the_first_best(spark):
     settings = tuning.grid(Logistic(), c_value=[0.001, 10.0, 10.0])
     trials, best, classifier = tuning.search(examples_table(spark, x, y), settings, folds=3)
     for trial in trials:
-        for fold, auc in enumerate(trial.fold_aucs):
+        for fold, auc in enumerate(trial.fold_scores):
             held = np.arange(300) % 3 == fold
             beta = solve_logistic(x[~held], y[~held], trial.learner.c_value)
             assert auc == pytest.approx(pairwise_auc(x[held] @ beta[1:], y[held]))
@@ -59,17 +61,44 @@ def test_random_draws_are_distinct_and_repeatable():
     assert len(set(draws)) == 20 and draws == tuning.random_draws(RandomForest(), training.FOREST_SPACE)
 
 
-def test_parts_of_a_forest_score_like_the_forests_they_stand_for(spark):
+def test_search_by_another_metric(spark):
+    chance = np.random.default_rng(8)
+    x = chance.normal(size=(300, 1))
+    y = (x[:, 0] + chance.logistic(size=300) > 2).astype(int)
+    settings = tuning.grid(Logistic(), balanced=[False, True])
+    trials, best, _ = tuning.search(examples_table(spark, x, y), settings, folds=3, metric="recall")
+    held = np.arange(300) % 3 == 0
+    beta = solve_logistic(x[~held], y[~held], 1.0, balanced=True)
+    assert best is trials[1] and best.fold_scores[0] == np.mean(beta[0] + x[held & (y == 1)] @ beta[1:] >= 0)
+
+
+def test_a_forest_depends_neither_on_the_cores_nor_on_the_other_settings(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.models.inputs.FEWEST_ROWS_PER_TASK", 100)
+    loans, setting = made_up_loans(spark, 500), RandomForest(5, 3)
+
+    def scores(cores, *others):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        examples = training_examples(loans.repartition(cores), ABC, dict.fromkeys("abc", 0.0), 500, 3, 42)
+        forest, *_ = RandomForest.fit_together(examples, [Fit(learner) for learner in (setting, *others)])
+        return sorted(forest.score(examples).select("row_key", "default_probability").collect())
+
+    assert scores(2) == scores(4, RandomForest(20, 6), RandomForest(2, 3))
+
+
+def test_stacking_gives_no_weight_to_a_member_that_only_memorises(spark):
     chance = np.random.default_rng(9)
-    x = chance.normal(size=(400, 1))
-    examples = examples_table(spark, x, (x[:, 0] + chance.logistic(size=400) > 0).astype(int))
-    # With a single feature, the same seed grows the same trees whatever their depth.
-    settings = [RandomForest(6, 5), RandomForest(6, 2), RandomForest(2, 5)]
-    parts = RandomForest.fit_together(examples, [Fit(setting) for setting in settings])
-    for setting, part in zip(settings[:2], parts):
-        reloaded = load_classifier(spark, "", save_classifier(spark, "", part))
-        assert_same_rows(reloaded.score(examples).toArrow(), setting.fit(examples).score(examples).toArrow())
-    assert len(parts[2].trees) == 2
+    examples = examples_table(spark, chance.normal(size=(600, 4)), chance.integers(2, size=600))
+    stacked = Stacking({"memory": RandomForest(10, 20), "logistic": Logistic()}, folds=3).fit(examples)
+    in_fold = frame(stacked.score(examples))
+    assert pairwise_auc(in_fold.p_memory, in_fold.label) > 0.95
+    assert solve_logistic(in_fold[["p_memory", "p_logistic"]].to_numpy(), in_fold.label.to_numpy(), 1.0)[1] > 5
+    assert abs(stacked.combiner.coefficients[0]) < 1
+
+
+def test_the_deepest_boosting_can_be_configured():
+    deepest = ModelSettings(gradient_boosting=Boosting(max_depth=8, bins=64))
+    assert {(setting.max_depth, setting.bins) for setting in deepest.learner.settings} == {(8, 64)}
+    assert replace(deepest, type="mllib_boosting").learner == deepest.mllib_boosting
 
 
 def test_the_standard_search_has_eight_settings():
@@ -77,10 +106,9 @@ def test_the_standard_search_has_eight_settings():
     assert settings == {(trees, rate, depth, 0.8) for trees in (200, 300) for rate in (0.05, 0.025) for depth in (4, 5)}
 
 
-@pytest.mark.parametrize(("query", "size"), [(training.grid_search, 10), (training.random_search, 3)])
+@pytest.mark.parametrize(("query", "size"), [(training.grid_search, 10), (training.random_search, 20)])
 def test_searches_mark_and_save_their_best(spark, data_dir, tmp_path, query, size):
-    options = {"draws": size} if query is training.random_search else {}
-    trials = frame(query(spark, data_dir, str(tmp_path), **options))
+    trials = frame(query(spark, data_dir, str(tmp_path)))
     assert len(trials) == size and trials.is_best.tolist() == (trials.index == trials.mean_auc.idxmax()).tolist()
     assert trials.mean_auc.tolist() == pytest.approx(trials.fold_aucs.map(np.mean).tolist())
     assert ModelBundle.load(spark, f"{tmp_path}/model").details["cv_auc"] == trials.mean_auc.max() > 0.72
@@ -110,14 +138,14 @@ def test_the_tuned_default_model(spark, data_dir):
 
 
 def test_voting_is_the_mean_of_four_different_members(spark, data_dir):
-    scores = frame(training.train_voting_ensemble(spark, data_dir, settings=QUICK))
+    scores = frame(training.train_voting_ensemble(spark, data_dir))
     np.testing.assert_allclose(scores.default_probability, scores[MEMBERS].mean(axis=1))
     assert len({held_out_auc(scores, member) for member in MEMBERS}) == 4
     assert min(held_out_auc(scores, column) for column in [*MEMBERS, "default_probability"]) > 0.72
 
 
 def test_stacking_is_logistic_in_its_members(spark, data_dir):
-    scores = frame(training.train_stacking_ensemble(spark, data_dir, settings=QUICK))
+    scores = frame(training.train_stacking_ensemble(spark, data_dir))
     p = scores.default_probability
     _, residual, *_ = np.linalg.lstsq(scores[MEMBERS].assign(one=1.0), np.log(p / (1 - p)))
     assert residual[0] < 1e-18 and held_out_auc(scores) > 0.72
