@@ -73,6 +73,14 @@ def exprs(*sql: str) -> list[Column]:
     return [F.expr(text) for text in sql]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that none of the table's columns has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, given as name and SQL expression, in one projection."""
     return df.withColumns({name: F.expr(text) for name, text in columns.items()}) if columns else df

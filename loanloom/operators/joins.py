@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.execution import Stored, fetch, local_table, pin, store
-from loanloom.functions.sql import exprs, ident, idents, literal
+from loanloom.functions.sql import exprs, ident, idents, literal, unused_name
 from loanloom.functions.values import clip
 
 # A key with more rows than this is split over several tasks. One row in SAMPLE_STEP is looked at to find such keys.
@@ -46,17 +46,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if rows.isStreaming or not (hot_keys := _hot_keys(rows, keys)).n_rows:
         return _join(rows, lookup, keys, how)
-    hot = hot_keys.table
+    salt, salts = unused_name(rows, "_salt"), unused_name(rows, "_salts")
+    hot = F.broadcast(hot_keys.table.withColumnRenamed("_salts", salts))
     # Hashing the row makes a retried task salt it alike; adding the partition spreads copies of one row as well.
-    salt = "if(_salts IS NULL, 0, int(pmod(xxhash64(spark_partition_id(), string(struct(*))), _salts))) AS _salt"
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    salted_rows = _join(rows, F.broadcast(hot), keys, "left").selectExpr("* EXCEPT (_salts)", salt)
-    salted_lookup = _join(lookup, F.broadcast(hot), keys, "left").selectExpr("* EXCEPT (_salts)", every_salt)
-    return _join(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    own = f"if({salts} IS NULL, 0, int(pmod(xxhash64(spark_partition_id(), string(struct(*))), {salts}))) AS {salt}"
+    every = f"explode(sequence(0, coalesce({salts}, 1) - 1)) AS {salt}"
+    salted_rows = _join(rows, hot, keys, "left").selectExpr(f"* EXCEPT ({salts})", own)
+    salted_lookup = _join(lookup, hot, keys, "left").selectExpr(f"* EXCEPT ({salts})", every)
+    return _join(salted_rows, salted_lookup, [*keys, salt], how).drop(salt)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
+    renamed = {key: unused_name(rows, f"_lookup_key_{index}") for index, key in enumerate(keys)}
     condition = " AND ".join(f"{ident(key)} <=> {other}" for key, other in renamed.items()) or "true"
     return rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
