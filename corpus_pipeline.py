@@ -7,12 +7,15 @@ rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm import decontamination, mixing, personal_data, quality, simhash
 from loanloom.llm.documents import read_corpus_table
 from loanloom.llm.queries import source_curriculum, trusted_documents
+from loanloom.session import build_session
 from loanloom.sources.storage import publish_table, scratch_folder
 
 
@@ -39,7 +42,7 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each use of a document, with ``epoch`` and ``position``, in training order. Texts without words go."""
+    """One row for each use of a document, with ``epoch`` and ``position``, in training order. Blank texts go."""
     placed = mixing.assign_positions(docs, source_curriculum(docs))
     return mixing.training_order(placed)
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = publish_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder of the tables")
+    parser.add_argument("--output", required=True, metavar="PATH", help="folder for the table of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()

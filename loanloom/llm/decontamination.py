@@ -57,7 +57,8 @@ def _seeds(texts: pa.Array, min_words: int, bloom: np.ndarray | None = None) ->
     owners = ends.searchsorted(starts, "right")
     inside = starts + min_words <= ends[owners]
     columns = seeds[inside].view(np.int64), (starts - (ends - n_words)[owners])[inside].astype(np.int32)
-    return to_lists(pa.StructArray.from_arrays(columns, ["seed", "start"]), np.bincount(owners[inside], None, len(texts)))
+    n_seeds = np.bincount(owners[inside], minlength=len(texts))
+    return to_lists(pa.StructArray.from_arrays(columns, ["seed", "start"]), n_seeds)
 
 
 def _seed_rows(min_words: int, bloom: Broadcast | None = None) -> Column:
@@ -161,8 +162,10 @@ def find_overlaps(
 
 
 def flag_contaminated(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """The documents with ``contaminated``, ``n_items``, and the ``item_id``, ``coverage`` and ``n_tiles`` of the best
-    covered item (of several, the smallest id). These three are null for clean documents.
+    """The documents with whether they are ``contaminated``, and by how many items, ``n_items``.
+
+    ``item_id``, ``coverage`` and ``n_tiles`` describe the best covered item, of several the one with the smallest id.
+    They are null for clean documents, which null and empty ones are.
     """
     overlap = F.struct("item_id", "coverage", F.size("tiles").alias("n_tiles"))
     best = F.min_by(overlap, F.struct(-F.col("coverage"), overlap)).alias("best")

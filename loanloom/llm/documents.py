@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.execution import Stored
+from loanloom.functions.sql import unused_name
 from loanloom.operators.joins import look_up
 from loanloom.sources.tables import table_path
 
@@ -32,14 +33,6 @@ def document_key(*context: Column) -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text(), *context).alias("digest"))
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that none of the table's columns has."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names."""
     name = unused_name(df, "_fields")

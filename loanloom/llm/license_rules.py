@@ -1,4 +1,4 @@
-"""The signature rules of the licence scan, strongest kind of evidence first.
+"""The signature rules of the licence scan: the base phrases, and then all others by falling priority.
 
 A pattern is a regular expression over whole lower-case words with single spaces between them, so "GPL-2.0+" reads
 "gpl 2 0". Keywords are words that every match has, the rarest first. Labels are SPDX identifiers in lower case where
@@ -101,7 +101,7 @@ _WORDINGS = (
     ("sleepycat", "accompanied redistributions", "redistributions in any form must be accompanied by information"),
     ("fair", "instrument works", "usage of the works is permitted provided that this instrument is retained"),
     ("cc-by", "unrestricted reproduction", "permits unrestricted use distribution and reproduction in any medium"),
-    ("cc-by-nc", "reproduction permits", "permits (?:unrestricted )?non ?commercial (?:re ?)?use distribution and reproduction"),
+    ("cc-by-nc", "reproduction permits", "permits non ?commercial (?:re ?)?use distribution and reproduction"),
     ("proprietary", "prohibited copying", "unauthori[sz]ed copying of this file via any medium is strictly prohibited"),
 )
 
@@ -282,7 +282,7 @@ _GNU_FAMILIES = (
     ("gfdl", "documentation", f"free documentation {_LICENSE}", ("1.1", "1.2", "1.3")),
 )
 
-_COMMONS_TERMS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv[a-z]*(?: works)?"}
+_COMMONS_TERMS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv[a-z]*"}
 _COMMONS_LICENSES = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
@@ -310,7 +310,8 @@ def _commons_rules() -> Iterator[Rule]:
             label, number = f"{family}-{version}", version.replace(".", " ")
             yield Rule(TAG, label, f"creativecommons {code}", f"creativecommons org licenses {code} {number}")
             yield Rule(VERSIONED, label, f"cc {code}", f"cc {code} {_VERSION}{number}")
-            yield Rule(VERSIONED, label, "attribution", f"(?:creative commons )?{name} (?:{_LICENSE} )?{_VERSION}{number}")
+            yield Rule(VERSIONED, label, "attribution", f"(?:creative commons )?{name} {_VERSION}{number}")
+            yield Rule(VERSIONED, label, "attribution", f"creative commons {name} {_LICENSE} {_VERSION}{number}")
 
 
 def _tag_rules(labels: set[str]) -> Iterator[Rule]:

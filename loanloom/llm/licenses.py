@@ -36,7 +36,9 @@ class Detection(NamedTuple):
     suppressed: bool = False
 
 
-_DETECTION = pa.struct(zip(Detection._fields, [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.bool_()]))
+_DETECTION = pa.struct(
+    zip(Detection._fields, [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.bool_()], strict=True)
+)
 _SCAN = pa.struct([("n_words", pa.int64()), ("detections", pa.list_(_DETECTION))])
 
 
@@ -79,7 +81,8 @@ class Scanner:
         for index in (index for keyword in opened for index, others in self._gates[keyword] if others <= vocabulary):
             rule = self._rules[index]
             for match in re.finditer(f" (?:{rule.pattern})(?= )".encode(), spaced):
-                detections.append(Detection(*spaces.searchsorted(match.span()).tolist(), index, rule.label, rule.priority))
+                start, end = spaces.searchsorted(match.span()).tolist()
+                detections.append(Detection(start, end, index, rule.label, rule.priority))
         return len(words), suppress_overlaps(detections)
 
 

@@ -50,7 +50,7 @@ def integrate_schedule(schedule: DataFrame) -> DataFrame:
     n_moments = schedule.agg(F.max(F.size("weights"))).first()[0] or 1
     moments = range(n_moments) if n_moments > 1 else (0, 0)
     names = [f"weight{index}" for index in range(len(moments))]
-    cleaned = (F.greatest(F.nanvl(F.get("weights", moment).cast("double"), F.lit(0.0)), F.lit(0.0)) for moment in moments)
+    cleaned = (F.expr(f"greatest(nanvl(double(get(weights, {moment})), 0D), 0D)") for moment in moments)
     weights = schedule.groupBy("source").agg(*(F.sum(weight).alias(name) for weight, name in zip(cleaned, names)))
     totals = weights.agg(*map(F.sum, names)).first()
     shares = F.array(*(F.col(name) / (total or 1.0) for name, total in zip(names, totals)))
@@ -86,7 +86,10 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
     while True:
         exhausted = weight * level > supply
         size, count, supplied, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(exhausted), F.sum(F.when(exhausted, supply)), F.sum(F.when(~exhausted, weight))
+            F.sum("source_size"),
+            F.count_if(exhausted),
+            F.sum(F.when(exhausted, supply)),
+            F.sum(F.when(~exhausted, weight)),
         ).first()
         if count == n_exhausted or not open_weight:
             return sources.withColumn("target", F.least(weight * level, supply))

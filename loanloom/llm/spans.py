@@ -48,31 +48,36 @@ def running_before(values: Column, combine: Callable[[Column, Column], Column])
     return let(let(values, scan_blocks), chain)
 
 
-def locate(text: Column, pattern: str, context: int = 0) -> Column:
-    """The leftmost non-overlapping matches of a pattern that matches no empty string, as spans with their ``value``.
+def _matches(text: Column, pattern: str) -> Column:
+    """The matched ``values`` and the ``gaps`` around them, or null if there is no match."""
 
-    ``before`` and ``after`` hold up to ``context`` characters on each side, as far as the neighbouring match.
-    """
+    def with_gaps(values: Column) -> Column:
+        return F.when(F.size(values) > 0, F.struct(values.alias("values"), F.split(text, pattern).alias("gaps")))
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
+
+
+def _place(matches: Column, context: int) -> Column:
+    """Matches as spans. Where each starts follows from the lengths of the values and gaps before it."""
+    values, gaps = matches["values"], matches["gaps"]
 
-    def place(values: Column, gaps: Column) -> Column:
-        def span(passed: Column, index: Column) -> Column:
-            start = passed + F.length(gaps[index])
-            return F.struct(
-                start.alias("start"),
-                (start + F.length(values[index])).alias("end"),
-                values[index].alias("value"),
-                F.substring(gaps[index], -context, context).alias("before"),
-                F.substring(gaps[index + 1], 1, context).alias("after"),
-            )
+    def span(passed: Column, index: Column) -> Column:
+        start = passed + F.length(gaps[index])
+        return F.struct(
+            start.alias("start"),
+            (start + F.length(values[index])).alias("end"),
+            values[index].alias("value"),
+            F.substring(gaps[index], -context, context).alias("before"),
+            F.substring(gaps[index + 1], 1, context).alias("after"),
+        )
 
-        steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return F.transform(running_before(steps, operator.add), span)
+    steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
+    return F.when(matches.isNotNull(), F.transform(running_before(steps, operator.add), span)).otherwise(F.array())
 
-    def spans(values: Column) -> Column:
-        placed = let(F.split(text, pattern), lambda gaps: place(values, gaps))
-        return F.when(F.size(values) > 0, placed).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), spans)
+def locate(text: Column, pattern: str) -> Column:
+    """The leftmost non-overlapping matches of a pattern that matches no empty string, as spans with their ``value``."""
+    return let(_matches(text, pattern), lambda matches: _place(matches, 0))
 
 
 @dataclass(frozen=True)
@@ -84,19 +89,25 @@ class Detector:
     accepts: Callable[[Column], Column] | None = None
     needles: tuple[str, ...] = ()
 
-    def find(self, text: Column, context: int = 0) -> Column:
-        """The accepted matches, as spans with their ``kind``. Texts without a needle are not searched."""
-        found = locate(text, self.pattern, context)
-        if self.accepts:
-            found = F.filter(found, lambda span: self.accepts(span["value"]))
-        if self.needles:
-            found = F.when(reduce(operator.or_, map(text.contains, self.needles)), found).otherwise(F.array())
-        return F.transform(found, lambda span: span.withField("kind", F.lit(self.kind)))
+    def search(self, text: Column) -> Column:
+        """The matches in a text, which is not searched if it has no needle."""
+        found = _matches(text, self.pattern)
+        return F.when(reduce(operator.or_, map(text.contains, self.needles)), found) if self.needles else found
+
+    def accepted(self, spans: Column) -> Column:
+        """The spans that pass the test, with their ``kind``."""
+        passed = F.filter(spans, lambda span: self.accepts(span["value"])) if self.accepts else spans
+        return F.transform(passed, lambda span: span.withField("kind", F.lit(self.kind)))
 
 
 def detect(text: Column, detectors: Sequence[Detector], context: int = 0) -> Column:
-    """The spans of all detectors, by detector and then by start. Those of different detectors may overlap."""
-    return let(text, lambda bound: F.concat(*(detector.find(bound, context) for detector in detectors)))
+    """The spans of all detectors, by detector and then by start. Those of different detectors may overlap.
+
+    ``before`` and ``after`` hold up to ``context`` characters on each side, as far as the pattern's next match.
+    """
+    matches = let(text, lambda bound: F.array(*(detector.search(bound) for detector in detectors)))
+    placed = F.transform(matches, lambda found: _place(found, context))
+    return let(placed, lambda spans: F.concat(*(detector.accepted(spans[i]) for i, detector in enumerate(detectors))))
 
 
 def in_reading_order(spans: Column) -> Column:
@@ -144,4 +155,5 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
 
 def listing(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")

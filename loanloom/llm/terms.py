@@ -58,19 +58,20 @@ def indicative_buckets(
     def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for bounds in block_bounds(batch["text"]):
             terms = Terms(batch["text"][bounds])
-            positive = target(terms, batch[bounds])
+            # Rounded to a binary fraction, the sums do not depend on the order of the rows.
+            positive = np.round(target(terms, batch[bounds]) * 64) / 64
             words, buckets = terms.buckets
             uses = np.sort(terms.owners[words] * N_BUCKETS + buckets)
             owners, buckets = np.divmod(uses[np.diff(uses, prepend=-1) > 0], N_BUCKETS)
             np.add.at(total[0], buckets, 1.0)
-            # Rounded to a binary fraction, the sums do not depend on the order of the rows.
-            np.add.at(total[1], buckets, (np.round(positive * 64) / 64)[owners])
-            total[:, -1] += len(positive), (np.round(positive * 64) / 64).sum()
+            np.add.at(total[1], buckets, positive[owners])
+            total[:, -1] += len(positive), positive.sum()
 
     counts = fold_batches(rows, add_batch, (2, N_BUCKETS + 1))
     (n_docs, n_positive), candidates = counts[:, -1], np.flatnonzero(counts[1, :-1] > 1)
     having, positive = counts[:, candidates]
-    observed = np.array([[positive, having - positive], [n_positive - positive, n_docs - having - n_positive + positive]])
+    negative = having - positive
+    observed = np.array([[positive, negative], [n_positive - positive, n_docs - n_positive - negative]])
     expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / max(n_docs, 1)
     ratios = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
     g_statistic = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))

@@ -1,4 +1,4 @@
-"""Exact token counts in one scan, by looking up the lengths of pre-tokens instead of encoding them again.
+"""Exact token counts, made where the texts lie by looking up the lengths of pre-tokens instead of encoding them again.
 
 A byte-level BPE tokenizer cuts a text into pre-tokens, roughly words, and encodes each on its own. A text's count is
 thus the sum of its pre-tokens' lengths, and most of them are common. The first tier is a broadcast table of the
@@ -37,6 +37,8 @@ SURVEY_TASKS, SURVEY_ENTRIES = 8, 2**16
 LONGEST_CACHED = 48
 
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
+_EXAMPLES = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
+_CONTEXT_OPTIONS = ("lstrip", "rstrip", "single_word")
 
 
 class LengthTable:
@@ -77,7 +79,7 @@ class ByteLevelCounter:
             and (cutter.get("type"), cutter.get("add_prefix_space")) == ("ByteLevel", False)
             and cutter.get("use_regex", True)
             and not settings["model"].get("dropout")
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+            and not any(token[option] for token in settings["added_tokens"] for option in _CONTEXT_OPTIONS)
         )
 
     @cached_property
@@ -101,7 +103,7 @@ class ByteLevelCounter:
         """The class of each character. It is asked of the tokenizer, whose version of Unicode may not be Python's."""
         cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
         for code in np.unique(codes[self._known_classes.take(codes) == _UNKNOWN]):
-            joins = (kind for kind, like in ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!")) if len(cut(like + chr(code))) == 1)
+            joins = (kind for kind, like in _EXAMPLES.items() if len(cut(like + chr(code))) == 1)
             self._known_classes[code] = next(joins, _SPACE)
         return self._known_classes.take(codes)
 

@@ -90,8 +90,8 @@ def test_reordered_and_edited_items_are_caught_and_short_quotes_are_not(spark):
     docs = documents(spark, texts)
     items = benchmark(spark, [(7, item), (7, item), (8, None), (9, "one"), (None, prose("other", 20))])
     overlaps = decontamination.find_overlaps(docs, items)
-    flagged = by_id(decontamination.flag_contaminated(docs, overlaps).drop("text"))
-    found = {key: (row.item_id, row.n_items, row.n_tiles, row.coverage) for key, row in flagged.items() if row.contaminated}
+    flagged = by_id(decontamination.flag_contaminated(docs, overlaps).where("contaminated"))
+    found = {key: (row.item_id, row.n_items, row.n_tiles, row.coverage) for key, row in flagged.items()}
     assert found == {0: (7, 1, 1, 1.0), 1: (7, 1, 5, 1.0), 2: (7, 1, 3, 43 / 45)}
     assert set(by_id(decontamination.drop_contaminated(docs, overlaps))) == set(range(3, len(texts)))
 

@@ -43,7 +43,7 @@ def test_base_places_equal_those_of_a_plain_search(spark, folder_with):
     [
         ("This work is licensed under the GNU General Public License, version 3.", ["gpl-3.0"]),
         ("GNU Lesser General Public License v2.1", ["lgpl-2.1"]),
-        ("the GNU Affero General Public License as published by\n# the Free Software Foundation, version 3", ["agpl-3.0"]),
+        ("Affero General Public License as published by\n# the Free Software Foundation, version 3", ["agpl-3.0"]),
         ("Licensed under CC BY-NC 4.0.", ["cc-by-nc-4.0"]),
         ("CC BY-NC-SA", ["cc-by-nc-sa"]),
         ("Creative Commons Attribution-ShareAlike 3.0 Unported", ["cc-by-sa-3.0"]),
@@ -73,10 +73,11 @@ def test_suppression_equals_comparing_every_two_detections():
     chance = random.Random(0)
     for _ in range(200):
         starts = [chance.randrange(20) for _ in range(8)]
-        found = [Detection(s, s + chance.randint(1, 6), rule, "x", chance.randint(1, 3)) for rule, s in enumerate(starts)]
+        found = [Detection(s, s + chance.randint(1, 6), i, "x", chance.randint(1, 3)) for i, s in enumerate(starts)]
         standing = []
         for new in sorted(found, key=lambda new: (-new.priority, new.start - new.end, new.rule)):
             inside = any(old.start <= new.start and new.end <= old.end for old in standing)
-            beaten = any(old.start < new.end and new.start < old.end and old.priority > new.priority for old in standing)
+            stronger = [old for old in standing if old.priority > new.priority]
+            beaten = any(old.start < new.end and new.start < old.end for old in stronger)
             standing += [] if inside or beaten else [new]
         assert [kept for kept in suppress_overlaps(found) if not kept.suppressed] == sorted(standing)

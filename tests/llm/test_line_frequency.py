@@ -37,7 +37,7 @@ def test_the_report_equals_plain_python(spark, folder_with, request, large):
     found, n_depleted = by_id(queries.quality_rule_verdicts(spark, folder)), 0
     for key, text, source in rows:
         n_words, *_, n_repeat_words = expected = measures(text)
-        removed = [line for line in text.split("\n") if split_words(line) and len(holders[source, normalised(line)]) > 3]
+        removed = [line for line in filter(split_words, text.split("\n")) if len(holders[source, normalised(line)]) > 3]
         left = n_words - len(split_words("\n".join(removed)))
         failed = n_words < 50 or 100 * n_repeat_words > 50 * n_words
         depleted = bool(removed) and (left < 20 or left < 0.2 * n_words)

@@ -47,7 +47,7 @@ def test_sources_reach_their_capped_targets(spark, folder_with):
 def test_the_order_follows_the_schedule(spark, tiny_limits):
     chance = random.Random(0)
     weights = {"web": [8.0, 1.0, 0.0, 0.0], "code": [0.0, 0.0, 1.0, 6.0], None: [2.0, 3.0, 1.0, 2.0]}
-    rows = [(index, chance.choice(["web", "web", "code", None, "unlisted"]), chance.randint(1, 20)) for index in range(5_000)]
+    rows = [(index, chance.choice([*weights, "web", "unlisted"]), chance.randint(1, 20)) for index in range(5_000)]
     docs = local_table(spark, rows, "doc_id long, source string, n_tokens int")
     placed = assign_positions(docs, local_table(spark, weights.items(), SCHEDULE), F.col("n_tokens"))
     ordered = training_order(placed).collect()
@@ -68,7 +68,8 @@ def test_partitioning_does_not_change_the_order_but_the_seed_does(spark):
     schedule = local_table(spark, [("a", [1.0]), ("b", [1.5]), ("b", [1.5]), ("c", None), ("d", [-1.0])], SCHEDULE)
 
     def order(docs, seed=0):
-        return training_order(assign_positions(docs, schedule, seed=seed)).select("text", "position", "target").collect()
+        placed = assign_positions(docs, schedule, seed=seed)
+        return training_order(placed).select("text", "position", "target").collect()
 
     first = order(documents(spark, rows))
     assert {row.target for row in first} == {120, 360}

@@ -28,13 +28,15 @@ BUSY = f"{prose(0, 80)} {QUOTE} mail a@b.invalid, token=p4Lk8Jh2Gf6D you idiot.
 ROWS = [(1, BUSY, "a"), (1, BUSY, "a"), (1, prose(1, 70), None), (None, BUSY + " More.", "b"), (None, None, None)]
 ROWS += [(3, "", "a"), (4, prose(2, 150_000), "b")]
 
-CLASHING = "key _key _fields document row size turn pile score label term kind start end value count lines item a.b".split()
-CLASHING += "Secrets personal_data detections positions n_words n_tokens contaminated fingerprint kept _salt _salts".split()
-CLASHING += ["_lookup_key_0"]
+CLASHING = """
+    key _key _fields document row size turn pile score label term kind start end value count lines item a.b Secrets
+    personal_data detections positions n_words n_tokens contaminated fingerprint kept _salt _salts _lookup_key_0
+""".split()
 
 
 def overlaps(docs):
-    return decontamination.find_overlaps(docs, local_table(docs.sparkSession, [(1, QUOTE)], "item_id long, text string"))
+    benchmark = local_table(docs.sparkSession, [(1, QUOTE)], "item_id long, text string")
+    return decontamination.find_overlaps(docs, benchmark)
 
 
 OPERATORS = {

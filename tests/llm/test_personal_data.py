@@ -36,9 +36,11 @@ BASE = {
 
 def test_base_spans_equal_those_of_python(spark, folder_with):
     chance = random.Random(0)
-    pieces = [*"..@@+- (😀é\na", "255", "256", "007", "1.2", ".9.", "8.8.8", "4111", "4111111111111111", "x.org", "+44 20"]
+    pieces = [*"..@@+- (😀é\na", "255", "256", "007", "1.2", ".9.", "8.8.8", "4111", "x.org", "+44 20"]
+    pieces.append("4111111111111111")
     texts = ["".join(chance.choices(pieces, k=70)) for _ in range(400)]
-    folder = folder_with(*texts, "1 " * 50_000, "a@b" + ".c" * 20_000, "😀 10.0.0.1;" * 3_000, "a@b.c_d@e.f", "9" * 400 + ".1.1.1")
+    long_texts = "1 " * 50_000, "a@b" + ".c" * 20_000, "😀 10.0.0.1;" * 3_000, "9" * 400 + ".1.1.1"
+    folder = folder_with(*texts, *long_texts, "a@b.c_d@e.f")
     found = by_id(queries.personal_data_findings(spark, folder))
     for document in stored_rows(folder):
         spans = [

@@ -53,7 +53,8 @@ def test_chains_crowded_cells_and_floods_of_copies_lose_no_link(spark, monkeypat
     for _ in range(60):
         values.append(flipped(values[-1], radius))
     ids = chance.sample(range(10**6), len(values))
-    rows = local_table(spark, zip(ids, np.array(values, np.uint64).view(np.int64).tolist()), "doc_id long, fingerprint long")
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    rows = local_table(spark, zip(ids, signed), "doc_id long, fingerprint long")
     grouped = simhash.group_fingerprints(rows.selectExpr("struct(doc_id) AS key", "fingerprint"), radius)
     assert dict(grouped.select("key.doc_id", "first.doc_id").collect()) == smallest_linked(ids, values, radius)
 
@@ -63,7 +64,7 @@ def test_pivots_discard_exactly_the_pairs_with_a_far_coordinate():
     values = chance.integers(2**64, size=300, dtype=np.uint64)
     values = np.r_[values, values ^ np.bitwise_and.reduce(chance.integers(2**64, size=(4, 300), dtype=np.uint64))]
     table, groups = pivots.pivot_table(values), np.zeros(600, np.int64)
-    survivors = [sorted(pair) for left, right in pivots.surviving_pairs(table, groups, groups, 4) for pair in zip(left, right)]
+    survivors = [sorted(pair) for ends in pivots.surviving_pairs(table, groups, groups, 4) for pair in zip(*ends)]
     expected = np.argwhere(np.triu(np.abs(table[:, None] - table).max(axis=2) <= 4, 1))
     assert sorted(survivors) == expected.tolist() and 100 < len(survivors) <= 300
 

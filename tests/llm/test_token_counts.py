@@ -23,7 +23,7 @@ def tokenizer_file(name="byte_bpe_50k.json"):
 
 def library_counts(texts, path):
     if path.endswith(".model"):
-        return [len(tokens) for tokens in SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])]
+        return list(map(len, SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])))
     tokenizer = Tokenizer.from_file(path)
     return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
