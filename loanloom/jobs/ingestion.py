@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.execution import checkpoint, concurrently
 from loanloom.jobs.reporting import set_aside
-from loanloom.sources.csv_text import parse_loan_files, parse_prediction_files
+from loanloom.sources.csv_text import parse_loan_files, parse_loan_folder, parse_prediction_files
 from loanloom.sources.reports import parse_reports
 from loanloom.sources.storage import publish_table
 
 
 def ingest_loans(files: DataFrame, output: str) -> DataFrame:
     """Publish the good records of loan files as ``loans`` and the rest as ``quarantine``; return all of them."""
-    records = checkpoint(parse_loan_files(files))
+    return _publish_loans(checkpoint(parse_loan_files(files)), output)
+
+
+def ingest_loan_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """``ingest_loans`` for a folder of files of any size."""
+    return _publish_loans(checkpoint(parse_loan_folder(spark, folder)), output)
+
+
+def _publish_loans(records: DataFrame, output: str) -> DataFrame:
     loans = records.where("status = 'ok'").drop("status", "raw_line")
     faulty = records.where("status <> 'ok'").select("file_name", "line_number", "status", "raw_line")
     concurrently(
-        files.sparkSession,
+        records.sparkSession,
         lambda: publish_table(loans, f"{output}/loans"),
         lambda: set_aside(faulty, f"{output}/quarantine", "loan records"),
     )

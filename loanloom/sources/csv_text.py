@@ -1,4 +1,4 @@
-"""Typed records from delivered CSV files, given as rows of ``file_name`` and ``body``.
+"""Typed records from delivered CSV files, given as rows of ``file_name`` and ``body`` or as a folder.
 
 Every file has its own header and every record keeps its line number, neither of which Spark's CSV reader offers.
 A file's lines are split where the file lies, so nothing is shuffled.
@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.execution import spread
-from loanloom.functions.sql import array_of, case, computed_once, literal
+from loanloom.execution import checkpoint, pin, spread
+from loanloom.functions.sql import array_of, case, computed_once, exprs, literal, over
 from loanloom.functions.values import plain_decimal, strict_date, utc_timestamp
+from loanloom.operators.joins import attach
 from loanloom.sources.schemas import LOAN_FEATURES
 
 LOAN_FILE_COLUMNS = {
@@ -65,14 +66,34 @@ def _open_files(files: DataFrame, prefix: str) -> DataFrame:
     return computed_once(lines, "header", split_fields("lines[0]"))
 
 
-def _records(opened: DataFrame, columns: Collection[str]) -> DataFrame:
-    """One row per non-empty line after the header, with the text of each column and ``extra_fields``."""
+def _layout(columns: Collection[str]) -> tuple[str, str]:
+    """SQL for the ``width`` of a ``header`` and the ``positions`` of the columns in it."""
     positions = array_of(f"int(array_position(header, {literal(column)})) - 1" for column in columns)
-    lines = (
-        opened.selectExpr("file_name", "lines", "size(header) AS width", f"{positions} AS positions")
-        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (line_index, line)")
-        .where("line_index > 0 AND line <> ''")
+    return "size(header) AS width", f"{positions} AS positions"
+
+
+def _lines_of_bodies(opened: DataFrame, columns: Collection[str]) -> DataFrame:
+    described = opened.selectExpr("file_name", "lines", *_layout(columns))
+    return described.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (line_index, line)")
+
+
+def _lines_of_folder(spark: SparkSession, folder: str, pattern: str, columns: Collection[str]) -> DataFrame:
+    """Like ``_lines_of_bodies`` for files of any size, which are read block by block and then numbered."""
+    block = ["file_name", "file_block_start"]
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).select("_metadata.*", "value")
+    lines = checkpoint(
+        text.selectExpr(*block, "monotonically_increasing_id() AS id", r"regexp_replace(value, r'\r\z', '') AS line")
     )
+    sizes = lines.groupBy(*block).agg(*exprs("min(id) AS first_id", "count(*) AS n"))
+    offsets = sizes.selectExpr(*block, f"sum(n) {over(['file_name'], 'file_block_start')} - n - first_id AS offset")
+    numbered = attach(lines, pin(offsets), block).selectExpr("file_name", "id + offset AS line_index", "line")
+    headers = computed_once(numbered.where("line_index = 0"), "header", split_fields("line"))
+    return attach(numbered, pin(headers.selectExpr("file_name", *_layout(columns))), ["file_name"])
+
+
+def _records(lines: DataFrame, columns: Collection[str]) -> DataFrame:
+    """One row per non-empty line after the header, with the text of each column and ``extra_fields``."""
+    lines = lines.where("line_index > 0 AND line <> ''")
     return computed_once(lines, "fields", split_fields("line")).selectExpr(
         "file_name",
         "line_index + 1 AS line_number",
@@ -87,6 +108,15 @@ def parse_loan_files(files: DataFrame) -> DataFrame:
 
     An 'ok' record has its typed fields. Any other names its first fault and keeps its ``raw_line`` instead.
     """
+    return _loan_records(_lines_of_bodies(_open_files(files, "loans_"), LOAN_FILE_COLUMNS))
+
+
+def parse_loan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``parse_loan_files`` for the files of a folder, which may each be larger than a task's memory."""
+    return _loan_records(_lines_of_folder(spark, folder, "loans_*.csv", LOAN_FILE_COLUMNS))
+
+
+def _loan_records(lines: DataFrame) -> DataFrame:
     typed = {column: _READERS[kind](column) for column, kind in LOAN_FILE_COLUMNS.items()}
 
     def unreadable(kind: str) -> str:
@@ -100,7 +130,7 @@ def parse_loan_files(files: DataFrame) -> DataFrame:
         (unreadable("date"), "'bad_date'"),
         (unreadable("label"), "'bad_label'"),
     ]
-    records = _records(_open_files(files, "loans_"), typed).selectExpr("*", f"{case(faults, literal('ok'))} AS status")
+    records = _records(lines, typed).selectExpr("*", f"{case(faults, literal('ok'))} AS status")
     return records.selectExpr(
         "file_name",
         "line_number",
@@ -119,7 +149,8 @@ def parse_prediction_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     fits = f"coalesce(array_size({split_fields('line')}) <= array_size(header), false)"
     reason = case([("lines IS NULL", "'empty'"), (f"NOT forall(lines, line -> {fits})", "'bad_shape'")])
     judged = _open_files(files, "predictions_").selectExpr("*", f"{reason} AS reason")
-    predictions = _records(judged.where("reason IS NULL"), PREDICTION_FILE_COLUMNS).selectExpr(
+    lines = _lines_of_bodies(judged.where("reason IS NULL"), PREDICTION_FILE_COLUMNS)
+    predictions = _records(lines, PREDICTION_FILE_COLUMNS).selectExpr(
         "file_name",
         "line_number",
         *(f"{_READERS[kind](column)} AS {column}" for column, kind in PREDICTION_FILE_COLUMNS.items()),

@@ -10,7 +10,7 @@ import pytest
 from loanloom.execution import local_table
 from loanloom.jobs.ingestion import ingest_loans, load_predictions, load_reports
 from loanloom.sources import storage
-from loanloom.sources.csv_text import split_fields
+from loanloom.sources.csv_text import parse_loan_files, parse_loan_folder, split_fields
 from loanloom.sources.requests import check_requests
 from loanloom.sources.tables import LoanSource, read_text_files
 from tests.awkward import APPLICATION, FILES
@@ -117,3 +117,15 @@ def test_every_fault_of_a_request_is_listed(spark):
     (checked,) = check_requests(table(spark, "batch_requests", {"request_id": 1, "body": body})).collect()
     assert sorted(checked.faults) == [(1, "income", "missing"), (1, "purpose", "wrong_type"), (1, "term", "wrong_type")]
     assert checked.applications[0].term == 36
+
+
+def test_a_file_that_many_tasks_read_gives_the_same_records(spark, tmp_path):
+    lines = ["income,loan_id", *(f"{n},L{n}" if n % 7 else ["", "x,y", '"open'][n % 3] for n in range(400))]
+    (tmp_path / "loans_a.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "loans_b.csv").write_text("loan_id\nonly\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    in_blocks = parse_loan_folder(session, str(tmp_path))
+    whole = parse_loan_files(read_text_files(spark, str(tmp_path)))
+    assert in_blocks.rdd.getNumPartitions() > 5
+    assert sorted(in_blocks.collect()) == sorted(whole.collect())
