@@ -70,8 +70,8 @@ def append_table(
 
 def upsert_table(updates: DataFrame, output: str, keys: Sequence[str], every: str | None = None) -> LiveTable:
     """Keep one row per key of a streaming aggregate in the ``KeyedTable`` at ``output/table``."""
-    table = KeyedTable(f"{output}/table", keys)
-    return for_each_batch(updates, table.upsert, lambda: table.read(updates.sparkSession, updates.schema), output, every)
+    spark, table = updates.sparkSession, KeyedTable(f"{output}/table", keys)
+    return for_each_batch(updates, table.upsert, lambda: table.read(spark, updates.schema), output, every)
 
 
 def for_each_batch(

@@ -70,7 +70,8 @@ def test_other_models_are_explained_by_setting_a_feature_to_its_mean(spark, tmp_
     found = frame(explain_with(model, loans, ["loan_id"])).sort_values("loan_id")
     own = found[found.feature == "a"]
     without = model.for_processed_loans().transform(model.preparation.transform(loans).drop("a"))
-    expected = log_odds(own.default_probability.to_numpy()) - log_odds(frame(without.sort("loan_id")).default_probability)
+    occluded = frame(without.sort("loan_id")).default_probability
+    expected = log_odds(own.default_probability.to_numpy()) - log_odds(occluded)
     np.testing.assert_allclose(own.contribution, expected, atol=1e-9)
     total = found.groupby("loan_id").contribution.sum() + own.base_value.to_numpy()
     np.testing.assert_allclose(total, log_odds(own.default_probability), atol=1e-9)
@@ -82,7 +83,8 @@ def test_the_calibrated_model_is_the_isotonic_fit_of_the_raw_one(spark, small_di
     groups = train.groupby("raw_probability").default_flag
     n, bad = (np.r_[0, totals.cumsum()] for totals in (groups.size(), groups.sum()))
     fitted = [((bad[i:] - bad[:i, None]) / (n[i:] - n[:i, None])).min(axis=1).max() for i in range(1, len(n))]
-    np.testing.assert_allclose(scores.default_probability, np.interp(scores.raw_probability, groups.size().index, fitted))
+    expected = np.interp(scores.raw_probability, groups.size().index, fitted)
+    np.testing.assert_allclose(scores.default_probability, expected)
     assert len(scores) == read_loans(spark, small_dir).count() and scores.default_probability.is_monotonic_increasing
     plain = frame(training.train_logistic_regression(spark, small_dir))
     np.testing.assert_allclose(scores.set_index("loan_id").raw_probability[plain.loan_id], plain.default_probability)
@@ -115,7 +117,8 @@ def test_the_analysis_finds_the_known_causes_of_default(spark, data_dir, tmp_pat
         points = found[found.model_name == name].groupby(["analysis", "subject"]).result
         drops, rises = points.mean()["importance"], (points.last() - points.first())["dependence"]
         assert points.size()["importance"].tolist() == [10] * n_columns and "credit_score" in drops.nlargest(3)
-        assert rises["credit_score"] < -0.1 < 0 < rises["debt_to_income_ratio"] and set(rises.index) == {*ROLES.numerical}
+        assert rises["credit_score"] < -0.1 < 0 < rises["debt_to_income_ratio"]
+        assert set(rises.index) == set(ROLES.numerical)
         effects = points.mean()["what_if"]
         assert effects["debt_relief"] < 0 < effects["job_loss"] and set(effects.index) == set(STRESS_SCENARIOS)
 

@@ -17,6 +17,7 @@ from loanloom.models.preparation import Preparation
 from loanloom.plans import ingestion, monitoring, preparation, scoring, streams, training
 from loanloom.plans.common import ROLES, read_loans
 from loanloom.roles import ColumnRoles
+from loanloom.sources.schemas import APPLICATION_FIELDS
 from loanloom.sources.storage import read_published
 from tests.support import ABC, frame, made_up_loans, table
 
@@ -93,8 +94,7 @@ def test_imputing_skips_an_absent_column(spark, small_dir, tmp_path, caplog):
 
 
 def test_a_repeated_member_spoils_no_request(spark, small_dir, tmp_path):
-    fields = dict.fromkeys(["customer_id", "employment_status", "housing_status", "purpose"], "x")
-    fields |= dict.fromkeys(["loan_amount", "interest_rate", "term", "income", "debt_to_income_ratio", "credit_score"], 1)
+    fields = {name: "x" if data_type == "string" else 1 for name, data_type in APPLICATION_FIELDS.items()}
     body = '[{"note": 1, "note": 2, "customer_id": "first", ' + json.dumps(fields)[1:] + "]"
     table(spark, "batch_requests", {"request_id": 1, "body": body}).write.parquet(f"{tmp_path}/batch_requests.parquet")
     (tmp_path / "model_terms.parquet").symlink_to(f"{small_dir}/model_terms.parquet")
@@ -108,7 +108,7 @@ def test_reports_with_a_repeated_member_or_without_seconds_count(spark, tmp_path
         '{"timestamp": "2025-06-20T10:00", "prediction_psi": 0.3}',
         '{"timestamp": "2025-06-20T12:00+02:00", "prediction_psi": 0.3}',
     ]
-    rows = [{"report_id": i, "portfolio_id": i, "file_name": f"{i}.json", "body": body} for i, body in enumerate(bodies)]
+    rows = [{"report_id": i, "portfolio_id": i, "file_name": str(i), "body": body} for i, body in enumerate(bodies)]
     table(spark, "drift_reports", *rows).write.parquet(f"{tmp_path}/drift_reports.parquet")
     times = frame(ingestion.load_drift_reports(spark, str(tmp_path))).report_time
     assert times.tolist() == [datetime(2025, 6, 20, 10, tzinfo=UTC)] * 3
