@@ -25,6 +25,10 @@ MAX_ROUNDS = 25
 # Fitting ends when no class's count of votes moves by more than this share of the documents.
 TOLERANCE = 5e-4
 
+# Dependent rates are shrunk towards independent ones by so many documents, times the root of the class's size.
+# Without that, the large class can explain away a few documents on which all voters agree as a chain of dependencies.
+DEPENDENCY_DOUBT = 0.2
+
 
 def pack_votes(fired: np.ndarray) -> np.ndarray:
     """Each row of a boolean matrix with a column per voter as the bits of one number."""
@@ -79,7 +83,7 @@ def fit_label_model(ballots: DataFrame, polarities: np.ndarray) -> LabelModel:
 
     alike = _most_likely(count_together(lambda votes: 0.5), polarities).correlations
     says = (2 * polarities - 1) / np.maximum((alike**2).sum(axis=1), 1)
-    together = count_together(lambda votes: sigmoid(4 * (_unpack_votes(votes, len(polarities)) @ says - 1)))
+    together = count_together(lambda votes: np.tanh(_unpack_votes(votes, len(polarities)) @ says).clip(0))
     for _ in range(MAX_ROUNDS):
         earlier, together = together, count_together(_most_likely(together, polarities).posterior)
         if np.abs(together - earlier).max() <= TOLERANCE * together[:, 0, 0].sum():
@@ -103,7 +107,9 @@ def _most_likely(together: np.ndarray, polarities: np.ndarray) -> LabelModel:
     voters = np.arange(len(polarities))
     active = fires.sum(axis=0) > 0
     parents = _spanning_forest(gains * np.outer(active, active) - np.log(sizes.sum() + 2))
-    rates = np.where(parents == voters, alone[..., voters, voters], given_first[..., parents, voters])
+    doubt = DEPENDENCY_DOUBT * np.sqrt(sizes + 1)[:, None, None]
+    dependent = (tables + doubt * alone) / (tables.sum(axis=1, keepdims=True) + doubt)
+    rates = np.where(parents == voters, alone[..., voters, voters], dependent[..., parents, voters])
     evidence = np.log(rates[:, :, 1] / rates[:, :, 0]).transpose(2, 0, 1) * active[:, None, None]
 
     covariance = (both - fires[:, :, None] * fires[:, None, :] / np.maximum(sizes, 1)[:, None, None]).sum(axis=0)
