@@ -19,17 +19,13 @@ LINKS = "node long, root long"
 LINKS_IN_MEMORY = 2_000_000
 
 
-def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct nodes of some links, and for each the smallest node that these links connect it with."""
-    nodes, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    parents = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparents := parents[parents], parents):
-            parents = grandparents
-        ends = parents[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return nodes, nodes[parents]
+def unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each index's smallest reachable index, given those so far and further links as two rows of indices."""
+    while (ends := roots[ends][:, roots[ends[0]] != roots[ends[1]]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
 
 
 def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
@@ -47,8 +43,8 @@ def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tabl
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for links in gathered(batches, LINKS_IN_MEMORY):
-        nodes, roots = smallest_reachable(links["node"].to_numpy(), links["root"].to_numpy())
-        yield pa.record_batch({"node": nodes, "root": roots})
+        nodes, ends = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+        yield pa.record_batch({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), ends)]})
 
 
 def connected_components(links: DataFrame) -> DataFrame:

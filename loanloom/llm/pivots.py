@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.execution import Stored, store
-from loanloom.llm.components import LINKS, gathered, smallest_reachable
+from loanloom.llm.components import LINKS, gathered, unite
 from loanloom.operators.joins import look_up
 
 # Rows of the Walsh-Hadamard matrix. Any two differ in half their bits, which makes the coordinates uncorrelated.
@@ -31,7 +31,8 @@ PIVOTS = np.array([sum(((row & bit).bit_count() % 2) << bit for bit in range(64)
 USUAL_CELL = 256
 MAX_BLOCK_CHOICES = 128
 
-# A cell that near copies make larger than this is cut into slices, and every two slices meet in a task of their own.
+# A cell that near copies make larger than this is cut into slices, and every two slices make a tile.
+# From four slices on, their number and their size both grow with the root of the cell's.
 SLICE_ROWS = 1_024
 
 ROWS_IN_MEMORY, PAIRS_IN_MEMORY = 50_000, 500_000
@@ -96,13 +97,14 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _link_tiles(rows: pa.Table, radius: int) -> pa.RecordBatch:
     """Stars that connect the same nodes as all verified pairs do, and so are never more than the rows."""
-    fingerprints, nodes = rows["fingerprint"].to_numpy().view(np.uint64), rows["node"].to_numpy()
-    tiles, sides = np.unique(rows["tile"].to_numpy(), return_inverse=True)[1], rows["side"].to_numpy()
-    members = roots = nodes[:0]
+    fingerprints, sides = rows["fingerprint"].to_numpy().view(np.uint64), rows["side"].to_numpy()
+    (nodes, indices), (_, tiles) = (np.unique(rows[name].to_numpy(), return_inverse=True) for name in ("node", "tile"))
+    roots = np.arange(len(nodes))
     for left, right in surviving_pairs(pivot_table(fingerprints), 3 * tiles + sides, 3 * tiles - sides, radius):
         close = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= radius
-        members, roots = smallest_reachable(np.r_[members, nodes[left[close]]], np.r_[roots, nodes[right[close]]])
-    return pa.record_batch({"node": members[members != roots], "root": roots[members != roots]})
+        roots = unite(roots, indices[[left[close], right[close]]])
+    joined = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes[joined], "root": nodes[roots[joined]]})
 
 
 def link_fingerprints(distinct: Stored, radius: int) -> DataFrame:
@@ -115,7 +117,8 @@ def link_fingerprints(distinct: Stored, radius: int) -> DataFrame:
     masks = F.lit(cell_masks(distinct.n_rows, radius)).cast("array<long>")
     cells = F.transform(masks, lambda mask: F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)))
     routed = distinct.table.select("node", "fingerprint", F.explode(cells).alias("cell"))
-    crowded = routed.groupBy("cell").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("n_slices")).where("n_slices > 1")
+    n_slices = F.expr(f"ceil(least(count(*) / {SLICE_ROWS}, 2 * sqrt(count(*) / {SLICE_ROWS}))) AS n_slices")
+    crowded = routed.groupBy("cell").agg(n_slices).where("n_slices > 1")
     sliced = look_up(routed, store(crowded), ["cell"], "left").selectExpr(
         "*",
         "pmod(node, coalesce(n_slices, 1)) AS own",
