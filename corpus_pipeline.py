@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold most of a benchmark item, in whatever order. Texts without words stay."""
+    """Drop the documents that hold half a benchmark item or more, in whatever order. Texts without words stay."""
     overlaps = decontamination.find_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, overlaps)
 

@@ -27,7 +27,7 @@ from loanloom.llm.text_blocks import KarpRabin, TextBlock, per_text
 from loanloom.llm.tiling import greedy_tiles
 from loanloom.operators.joins import look_up
 
-MIN_WORDS, MIN_COVERAGE = 4, 0.6
+MIN_WORDS, MIN_COVERAGE = 4, 0.5
 
 FILTER_BYTES_PER_SEED, MAX_FILTER_BYTES, FILTER_PROBES = 8, 32 * 2**20, 4
 

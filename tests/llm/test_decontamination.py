@@ -69,7 +69,7 @@ def test_overlaps_equal_those_of_tiling_every_pair(spark, monkeypatch, request,
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
             tiles = exhaustive_tiles(words(item), words(text), 4)
-            if sum(length for *_, length in tiles) / len(words(item)) >= 0.6:
+            if sum(length for *_, length in tiles) / len(words(item)) >= decontamination.MIN_COVERAGE:
                 expected[doc_id, item_id] = tiles
     found = decontamination.find_overlaps(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
     assert {(row.key.doc_id, row.item_id): list(map(tuple, row.tiles)) for row in found} == expected
