@@ -2,6 +2,7 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
@@ -37,6 +38,12 @@ def evaluate(spark, sql, values, data_type):
     return [row[0] for row in rows.selectExpr(sql).collect()]
 
 
+def side_by_side(run, cases):
+    """The finished future of ``run(case)`` for each case. Small Spark jobs mostly wait, so this saves time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 def frame(df):
     return df.toArrow().to_pandas()
 

@@ -16,7 +16,7 @@ from loanloom.jobs.drift import detect_drift
 from loanloom.jobs.processing import ProcessedLoans, process
 from loanloom.models.bundle import ModelBundle
 from loanloom.operators.monitoring import for_display
-from loanloom.plans import evaluation, monitoring, scoring, training
+from loanloom.plans import evaluation, monitoring, scoring
 from loanloom.plans.common import PREPARATION, ROLES, read_loans, standard_config, stored_model
 from loanloom.sources.reports import parse_reports, read_report_folder
 from loanloom.sources.storage import current_version, read_published
@@ -85,14 +85,6 @@ def test_a_failed_stage_stops_the_workflow_and_it_can_resume(spark, config, monk
     assert 0.5 < ModelBundle.load(spark, config.paths.model).details["training_accuracy"] < 1
 
 
-def test_full_workflow_counts_add_up(spark, data_dir):
-    (result,) = training.full_workflow(spark, data_dir).collect()
-    labels = frame(read_loans(spark, data_dir)).groupby("dataset").default_flag
-    assert result[:3] == (labels.count()["train"], labels.count()["test"], labels.sum()["test"])
-    assert result.tp + result.fp + result.tn + result.fn == result.n_test
-    assert 0.72 < result.roc_auc < 0.95 and result.avg_precision > labels.mean()["test"]
-
-
 def test_evaluation_stores_metrics_and_every_table(spark, small_dir, tmp_path, caplog):
     metrics = evaluation.evaluate_saved_model(spark, small_dir, str(tmp_path)).first()
     folder = current_version(spark, f"{tmp_path}/evaluation")
@@ -166,6 +158,9 @@ def test_the_command_line_runs_from_csv_files_to_a_status(spark, small_dir, tmp_
     configured, current = ["--config", str(settings)], [f"{tmp_path}/current", "--format", "csv"]
 
     cli.main(["full-workflow", *configured])
+    cli.main(["calibrate", *configured, "--method", "sigmoid"])
+    cli.main(["analyze", *configured, "--output", f"{tmp_path}/analysis", "--features", "income"])
+    cli.main(["assess", *configured, "--output", str(tmp_path), "--applications", f"{small_dir}/applications.parquet"])
     cli.main(["score", *configured, "--output", f"{tmp_path}/scores", "--loans", *current])
     cli.main(["detect-drift", *configured, "--current-data", *current])
     tomorrow = str(date.today() + timedelta(1))
@@ -180,6 +175,7 @@ def test_the_command_line_runs_from_csv_files_to_a_status(spark, small_dir, tmp_
     assert read_published(spark, f"{tmp_path}/monitor/status").first().n_reports == 1
     printed = capsys.readouterr().out
     assert all(column in printed for column in ("roc_auc", "retraining_needed", "Psi Status", "total_records"))
+    assert "importance_mean" in printed and "other_contribution" in printed
 
 
 def test_drift_detection_requires_the_current_data(capsys):

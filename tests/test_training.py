@@ -22,7 +22,16 @@ from loanloom.models.preparation import Preparation
 from loanloom.plans import features, training
 from loanloom.plans.common import PREPARATION, ROLES, read_loans
 from loanloom.sources.storage import read_published
-from tests.support import ABC, assert_same_rows, examples_table, frame, made_up_loans, pairwise_auc, solve_logistic
+from tests.support import (
+    ABC,
+    assert_same_rows,
+    examples_table,
+    frame,
+    made_up_loans,
+    pairwise_auc,
+    side_by_side,
+    solve_logistic,
+)
 
 # Short models, for the tests that are about how the parts fit together.
 QUICK = ModelSettings(
@@ -35,6 +44,17 @@ QUICK = ModelSettings(
 MEMBERS = ["p_logistic", "p_boosting", "p_forest", "p_sampled_boosting"]
 
 
+@pytest.fixture(scope="module")
+def standard(spark, data_dir, tmp_path_factory):
+    """A function from a long-running query to its result with the standard settings, and its output folder."""
+    folder = tmp_path_factory.mktemp("standard")
+    queries = [training.train_voting_ensemble, training.train_default_model, training.full_workflow]
+    queries += [training.random_search, training.train_stacking_ensemble, training.train_column_sampled_boosting]
+    queries += [training.train_random_forest, training.grid_search]
+    results = side_by_side(lambda query: frame(query(spark, data_dir, f"{folder}/{query.__name__}")), queries)
+    return lambda query: (results[query].result(), f"{folder}/{query.__name__}")
+
+
 def held_out_auc(scores, column="default_probability"):
     known = scores[scores.default_flag.notna()]
     assert scores[column].between(0, 1).all()
@@ -107,11 +127,11 @@ def test_the_standard_search_has_eight_settings():
 
 
 @pytest.mark.parametrize(("query", "size"), [(training.grid_search, 10), (training.random_search, 20)])
-def test_searches_mark_and_save_their_best(spark, data_dir, tmp_path, query, size):
-    trials = frame(query(spark, data_dir, str(tmp_path)))
+def test_searches_mark_and_save_their_best(spark, standard, query, size):
+    trials, output = standard(query)
     assert len(trials) == size and trials.is_best.tolist() == (trials.index == trials.mean_auc.idxmax()).tolist()
     assert trials.mean_auc.tolist() == pytest.approx(trials.fold_aucs.map(np.mean).tolist())
-    assert ModelBundle.load(spark, f"{tmp_path}/model").details["cv_auc"] == trials.mean_auc.max() > 0.72
+    assert ModelBundle.load(spark, f"{output}/model").details["cv_auc"] == trials.mean_auc.max() > 0.72
 
 
 def test_learning_curve_grows_with_the_data(spark, data_dir):
@@ -123,29 +143,37 @@ def test_learning_curve_grows_with_the_data(spark, data_dir):
 
 
 @pytest.mark.parametrize("query", [training.train_random_forest, training.train_column_sampled_boosting])
-def test_tree_models_rank_and_are_calibrated(spark, data_dir, query):
-    scores = frame(query(spark, data_dir))
+def test_tree_models_rank_and_are_calibrated(spark, data_dir, standard, query):
+    scores, _ = standard(query)
     assert len(scores) == read_loans(spark, data_dir, "test").count() and held_out_auc(scores) > 0.72
     default_share = frame(read_loans(spark, data_dir, "train")).default_flag.mean()
     assert scores.default_probability.mean() == pytest.approx(default_share, abs=0.05)
 
 
-def test_the_tuned_default_model(spark, data_dir):
-    scores = frame(training.train_default_model(spark, data_dir))
+def test_the_tuned_default_model(standard):
+    scores, _ = standard(training.train_default_model)
     ((n_trees, rate, depth, cv_auc),) = scores.iloc[:, 3:].drop_duplicates().itertuples(index=False)
     assert Boosting(n_trees, rate, depth) in ModelSettings().learner.settings
     assert 0.72 < held_out_auc(scores) < 0.95 and cv_auc == pytest.approx(held_out_auc(scores), abs=0.05)
 
 
-def test_voting_is_the_mean_of_four_different_members(spark, data_dir):
-    scores = frame(training.train_voting_ensemble(spark, data_dir))
+def test_full_workflow_counts_add_up(spark, data_dir, standard):
+    (result,) = standard(training.full_workflow)[0].itertuples(index=False)
+    labels = frame(read_loans(spark, data_dir)).groupby("dataset").default_flag
+    assert result[:3] == (labels.count()["train"], labels.count()["test"], labels.sum()["test"])
+    assert result.tp + result.fp + result.tn + result.fn == result.n_test
+    assert 0.72 < result.roc_auc < 0.95 and result.avg_precision > labels.mean()["test"]
+
+
+def test_voting_is_the_mean_of_four_different_members(standard):
+    scores, _ = standard(training.train_voting_ensemble)
     np.testing.assert_allclose(scores.default_probability, scores[MEMBERS].mean(axis=1))
     assert len({held_out_auc(scores, member) for member in MEMBERS}) == 4
     assert min(held_out_auc(scores, column) for column in [*MEMBERS, "default_probability"]) > 0.72
 
 
-def test_stacking_is_logistic_in_its_members(spark, data_dir):
-    scores = frame(training.train_stacking_ensemble(spark, data_dir))
+def test_stacking_is_logistic_in_its_members(standard):
+    scores, _ = standard(training.train_stacking_ensemble)
     p = scores.default_probability
     _, residual, *_ = np.linalg.lstsq(scores[MEMBERS].assign(one=1.0), np.log(p / (1 - p)))
     assert residual[0] < 1e-18 and held_out_auc(scores) > 0.72
