@@ -31,7 +31,7 @@ from loanloom.llm.text_blocks import TextBlock, block_bounds, per_text
 BROADCAST_SLOTS, CACHE_SLOTS = 2**20, 2**22
 
 # The common pre-tokens are found by so many tasks, each of which reports so many.
-SURVEY_TASKS, SURVEY_ENTRIES = 8, 2**16
+TALLY_TASKS, TALLY_ENTRIES = 8, 2**16
 
 # Longer pre-tokens are too rare to be worth a slot. Shorter ones have at most 4 x 48 tokens, which fits a byte.
 LONGEST_CACHED = 48
@@ -151,7 +151,7 @@ class ByteLevelCounter:
         totals = np.r_[0, np.cumsum(self.lengths(block, starts, ends, block.hashes.of(starts, ends)))]
         return np.diff(totals[starts.searchsorted(block.offsets[np.r_[0, np.cumsum(n_parts)]])]) + n_parts - 1
 
-    def survey(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ``hash``, ``length`` and number of ``uses`` of the commonest pre-tokens of a task's texts."""
         tallies = []
         for texts in (batch["text"][bounds] for batch in batches for bounds in block_bounds(batch["text"])):
@@ -161,10 +161,10 @@ class ByteLevelCounter:
             hashes, firsts, uses = np.unique(block.hashes.of(starts, ends), return_index=True, return_counts=True)
             lengths = self.lengths(block, starts[firsts], ends[firsts], hashes)
             tallies.append(pa.table({"hash": hashes.view(np.int64), "length": lengths, "uses": uses}))
-            if sum(map(len, tallies)) > 8 * SURVEY_ENTRIES:
-                tallies = [_commonest(pa.concat_tables(tallies), 2 * SURVEY_ENTRIES)]
+            if sum(map(len, tallies)) > 8 * TALLY_ENTRIES:
+                tallies = [_commonest(pa.concat_tables(tallies), 2 * TALLY_ENTRIES)]
         if tallies:
-            yield from _commonest(pa.concat_tables(tallies), SURVEY_ENTRIES).to_batches()
+            yield from _commonest(pa.concat_tables(tallies), TALLY_ENTRIES).to_batches()
 
 
 @dataclass
@@ -198,7 +198,7 @@ def _commonest(tallies: pa.Table, n_entries: int) -> pa.Table:
     return summed.rename_columns({"uses_sum": "uses"}).sort_by([("uses", "descending")])[:n_entries]
 
 
-def _prepared_counter(docs: DataFrame, path: Path, survey_docs: int) -> ByteLevelCounter | WholeTextCounter:
+def _prepared_counter(docs: DataFrame, path: Path, sample_docs: int) -> ByteLevelCounter | WholeTextCounter:
     if path.suffix not in (".json", ".model"):
         raise ValueError(f"{path.name} is neither a .json file of tokenizers nor a .model file of sentencepiece")
     content = path.read_bytes()
@@ -206,23 +206,23 @@ def _prepared_counter(docs: DataFrame, path: Path, survey_docs: int) -> ByteLeve
         return WholeTextCounter(content, path.suffix == ".model")
     definition = content.decode()
 
-    def survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return ByteLevelCounter(definition).survey(batches)
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return ByteLevelCounter(definition).tally(batches)
 
-    sample = docs.sample(min(1.0, survey_docs / max(docs.count(), 1)), seed=0).select(whole_text().alias("text"))
-    reports = sample.repartition(SURVEY_TASKS).mapInArrow(survey, "hash long, length long, uses long").toArrow()
+    sample = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0).select(whole_text().alias("text"))
+    reports = sample.repartition(TALLY_TASKS).mapInArrow(tally, "hash long, length long, uses long").toArrow()
     entries, counter = _commonest(reports, BROADCAST_SLOTS), ByteLevelCounter(definition)
     counter.frequent.put(entries["hash"].to_numpy().view(np.uint64)[::-1], entries["length"].to_numpy()[::-1])
     return counter
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str | os.PathLike, survey_docs: int = 5_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_file: str | os.PathLike, sample_docs: int = 5_000) -> DataFrame:
     """The documents with ``n_bytes`` (UTF-8) and ``n_tokens``, both 0 for a null or empty text.
 
     The counts are those of the tokenizer's library without added special tokens, truncation or padding. The file is
     read where the job is submitted and sent to the executors. The broadcast table is filled from a random sample of
-    about ``survey_docs`` documents. Tokenizers other than byte-level BPE encode each text whole.
+    about ``sample_docs`` documents. Tokenizers other than byte-level BPE encode each text whole.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(_prepared_counter(docs, Path(tokenizer_file), survey_docs))
+    counter = docs.sparkSession.sparkContext.broadcast(_prepared_counter(docs, Path(tokenizer_file), sample_docs))
     n_tokens = per_text(lambda texts: pa.array(counter.value.count(texts)), "long")
     return docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": n_tokens})

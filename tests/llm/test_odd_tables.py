@@ -1,6 +1,7 @@
 """Every operator and stage on nulls, repeated rows and ids, clashing columns, a very long text and no rows at all."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from loanloom.llm import (
     toxicity,
 )
 from tests.llm.corpus import documents, prose
+from tests.support import side_by_side
 
 QUOTE = prose("quote", 30)
 # The address and the token are made up.
@@ -53,35 +55,35 @@ OPERATORS = {
 }
 
 
-def cluttered(docs):
-    return docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
+def contents(table, columns):
+    rows = table.select(columns).to_pylist()
+    return sorted(hash(repr([round(x, 6) if isinstance(x, float) else x for x in row.values()])) for row in rows)
 
 
-def contents(df, columns):
-    rounded = [F.round(name, 6) if dict(df.dtypes).get(name) == "double" else F.col(name) for name in columns]
-    return sorted(df.select(F.xxhash64(*rounded)).collect())
-
-
-@pytest.mark.parametrize("name", OPERATORS)
-def test_operators_give_a_row_for_each_row_whatever_else_the_table_has(spark, name):
+@pytest.fixture(scope="module")
+def results(spark, small_dir):
+    """What each operator and stage makes of the rows, of the rows with clashing columns, and of no rows."""
     docs = documents(spark, ROWS)
-    plain = OPERATORS[name](docs)
-    expected = contents(plain, plain.columns)
-    assert len(expected) == len(ROWS)
-    assert contents(OPERATORS[name](cluttered(docs)), plain.columns) == expected
-    nothing = OPERATORS[name](docs.limit(0))
-    assert nothing.dtypes == plain.dtypes and nothing.collect() == []
+    steps = OPERATORS | {name: partial(stage, spark, sf_dir=small_dir) for name, stage in corpus_pipeline.STAGES}
+    inputs = docs, docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))), docs.limit(0)
+    return side_by_side(lambda name: [steps[name](rows).toArrow() for rows in inputs], steps)
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_stages_pass_other_columns_on(spark, small_dir, stage):
-    docs = documents(spark, ROWS)
-    result = stage(spark, cluttered(docs), small_dir)
-    assert contents(result, docs.columns) == contents(stage(spark, docs, small_dir), docs.columns)
-    own = {"size", "positions"} if stage is corpus_pipeline.mix_sources else set()
-    passed = result.select(*(f"`{name}`" for name in CLASHING if name not in own)).distinct().collect()
-    assert len(passed) == 1 and set(passed[0]) == {"mine"}
-    assert stage(spark, docs.limit(0), small_dir).collect() == []
+@pytest.mark.parametrize("name", OPERATORS)
+def test_operators_give_a_row_for_each_row_whatever_else_the_table_has(results, name):
+    plain, cluttered, nothing = results[name].result()
+    assert len(plain) == len(ROWS)
+    assert contents(cluttered, plain.column_names) == contents(plain, plain.column_names)
+    assert nothing.column_names == plain.column_names and len(nothing) == 0
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_stages_pass_other_columns_on(results, name):
+    plain, cluttered, nothing = results[name].result()
+    assert contents(cluttered, plain.column_names) == contents(plain, plain.column_names)
+    own = {"size", "positions"} if name == "source_mixing" else set()
+    assert {value for column in set(CLASHING) - own for value in cluttered[column].to_pylist()} == {"mine"}
+    assert nothing.column_names == plain.column_names and len(nothing) == 0
 
 
 @pytest.mark.parametrize("name", ["secrets", "mixing", "personal_data"])

@@ -49,7 +49,7 @@ def test_awkward_texts_are_counted_exactly_whatever_the_cache_holds(monkeypatch,
 def test_pre_tokens_are_looked_up_in_the_first_tier_before_the_second():
     counter = token_counts.ByteLevelCounter(Path(tokenizer_file()).read_text())
     texts = pa.array([" the the the end"])
-    (report,) = counter.survey([pa.record_batch({"text": texts})])
+    (report,) = counter.tally([pa.record_batch({"text": texts})])
     assert report["uses"].to_pylist() == [3, 1] and counter.count(texts) == 4
     counter.frequent.put(np.asarray(report["hash"][:1]).view(np.uint64), np.array([10]))
     assert counter.count(texts) == 31
