@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from loanloom.functions.sql import add_up, exprs, ident
@@ -44,10 +44,12 @@ class Stored:
 
 def store(df: DataFrame) -> Stored:
     """Checkpoint a table and measure it in the same pass."""
-    size = Observation()
     row_bytes = add_up((_bytes_of(ident(field.name), field.dataType) for field in df.schema), "0L")
-    table = checkpoint(df.observe(size, *exprs("count(*) AS n_rows", f"coalesce(sum({row_bytes}), 0) AS n_bytes")))
-    return Stored(table, **size.get)
+    watched = df.observe("stored_size", *exprs("count(*) AS n_rows", f"coalesce(sum({row_bytes}), 0) AS n_bytes"))
+    table = checkpoint(watched)
+    # An Observation would wait for an event on the listener bus, which drops events when a large job floods it.
+    size = watched._jdf.queryExecution().observedMetrics().apply("stored_size")
+    return Stored(table, size.getLong(0), size.getLong(1))
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
