@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -186,6 +188,16 @@ class WholeTextCounter:
         return np.array([len(tokens) for tokens in self._encode(texts.to_pylist())], np.int64)
 
 
+class WithCode:
+    """Unpickles as the given object, its class included. A plain broadcast would need the package on the executors."""
+
+    def __init__(self, value: object) -> None:
+        self._packed = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._packed,)
+
+
 def _load_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -223,6 +235,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | os.PathLike, sample_docs
     read where the job is submitted and sent to the executors. The broadcast table is filled from a random sample of
     about ``sample_docs`` documents. Tokenizers other than byte-level BPE encode each text whole.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(_prepared_counter(docs, Path(tokenizer_file), sample_docs))
+    prepared = _prepared_counter(docs, Path(tokenizer_file), sample_docs)
+    counter = docs.sparkSession.sparkContext.broadcast(WithCode(prepared))
     n_tokens = per_text(lambda texts: pa.array(counter.value.count(texts)), "long")
     return docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": n_tokens})

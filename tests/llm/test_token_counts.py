@@ -1,7 +1,9 @@
 """Token counts against the tokenizers' own libraries."""
 
 import os
+import pickle
 import random
+import subprocess
 import sys
 from pathlib import Path
 
@@ -60,3 +62,10 @@ def test_other_tokenizers(spark, name):
     texts = [*ODD_TEXTS, prose(0, 200), "<|endoftext|> <s>"]
     found = by_id(token_counts.count_tokens(documents(spark, texts), tokenizer_file(name)))
     assert [found[key].n_tokens for key in sorted(found)] == library_counts(texts, tokenizer_file(name))
+
+
+def test_a_counter_works_where_the_package_is_not_installed(tmp_path):
+    payload = pickle.dumps(token_counts.WithCode(token_counts.ByteLevelCounter(Path(tokenizer_file()).read_text())))
+    script = "import pickle, pyarrow, sys; print(pickle.load(sys.stdin.buffer).count(pyarrow.array(['a b'])))"
+    worker = subprocess.run([sys.executable, "-c", script], input=payload, cwd=tmp_path, capture_output=True)
+    assert worker.stdout == b"[2]\n", worker.stderr
