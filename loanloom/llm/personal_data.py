@@ -73,11 +73,12 @@ class Policy:
 
     An entity is a value that the base detectors or the ``further`` ones find. A term occurs with it if it stands
     within ``window`` characters, before the next match of the same pattern. Only what occurs together in
-    ``min_texts`` different texts counts as evidence. ``generalise`` maps a lower-case term to a broader one, or null.
+    ``min_texts`` different texts counts as evidence; one is enough by default, since a rare name leads back to the only
+    text that has it. ``generalise`` maps a lower-case term to a broader one, or null.
     """
 
     max_disclosure: float = 0.8
-    min_texts: int = 2
+    min_texts: int = 1
     window: int = 60
     further: Sequence[Detector] = (EMBEDDED_CARD,)
     generalise: Callable[[Column], Column] = stem

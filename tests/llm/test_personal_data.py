@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from loanloom.execution import local_table
 from loanloom.llm import queries
-from loanloom.llm.personal_data import measure_disclosure, sanitise
+from loanloom.llm.personal_data import Policy, measure_disclosure, sanitise
 from loanloom.llm.spans import running_before
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored_rows
 
+TWO_TEXTS = Policy(min_texts=2)
+
 
 def digits(value):
     return [int(character) for character in value if character.isdigit()]
@@ -68,7 +70,8 @@ def letters(spark):
 
 
 def test_disclosure_by_hand(letters):
-    found = {row.term: (row.n_together, row.n_term, row.disclosure) for row in measure_disclosure(letters).collect()}
+    measured = measure_disclosure(letters, TWO_TEXTS).collect()
+    found = {row.term: (row.n_together, row.n_term, row.disclosure) for row in measured}
     common = (2, 98, pytest.approx(math.log((2 / 98) / (2 / 100)) / -math.log(2 / 100)))
     telling = dict.fromkeys(["quillon", "qui*", "marbeck"], (2, 2, 1.0))
     assert found == telling | dict.fromkeys(["write", "wri*", "to", "mar*"], common)
@@ -77,13 +80,19 @@ def test_disclosure_by_hand(letters):
 @pytest.mark.parametrize("broadcast_rows", [200_000, 0])
 def test_revealing_terms_are_generalised_or_removed(letters, monkeypatch, broadcast_rows):
     monkeypatch.setattr("loanloom.execution.MAX_PINNED_ROWS", broadcast_rows)
-    before, after = by_id(letters), by_id(sanitise(letters))
+    before, after = by_id(letters), by_id(sanitise(letters, TWO_TEXTS))
     assert after[0].text == "Write to [REMOVED] mar* at [EMAIL] today." + " And so on." * 20 + " Signed, mar*"
     assert after[1].text == "Please write to [EMAIL], that is [REMOVED] mar*."
     assert after[2].text == "Zebedee is at [EMAIL] today."
     assert all(after[key] == before[key] for key in range(4, 100))
 
 
+def test_by_default_a_rare_name_beside_a_single_address_goes(letters):
+    before, after = by_id(letters), by_id(sanitise(letters))
+    assert after[2].text == "[REMOVED] [REMOVED] at [EMAIL] today."
+    assert all(after[key] == before[key] for key in range(4, 100))
+
+
 def test_overlapping_and_embedded_values_go_and_other_texts_stay(spark):
     changes = {
         "😀 root@10.0.0.1 é": "😀 [EMAIL] é",
@@ -92,7 +101,7 @@ def test_overlapping_and_embedded_values_go_and_other_texts_stay(spark):
         "+1 (202) 555-0147,192.0.2.7": "[PHONE],[IP]",
         "order 4111111111111112 of version 1.2.3.400": "order 4111111111111112 of version 1.2.3.400",
     }
-    cleaned = by_id(sanitise(documents(spark, [*changes, *ODD_TEXTS])))
+    cleaned = by_id(sanitise(documents(spark, [*changes, *ODD_TEXTS]), TWO_TEXTS))
     assert [cleaned[key].text for key in sorted(cleaned)] == [*changes.values(), *ODD_TEXTS]
 
 
