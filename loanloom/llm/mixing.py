@@ -13,22 +13,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.execution import checkpoint, store
+from loanloom.execution import Stored, checkpoint, store
 from loanloom.llm.documents import count_words, whole_text, with_fields
 from loanloom.llm.spans import let
 from loanloom.operators.joins import look_up
 
+# Rows with one id and size, such as repeated rows or rows without ids, share a turn unless they are more than this.
+MAX_TIED_ROWS = 1_000
 
-def cycle_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Each ``source`` with a ``weight``: the given ones in turn, with sources by code point and null last."""
-    order = F.col("source").asc_nulls_last()
-    sources = docs.select("source").distinct().repartitionByRange(order)
-    ranges = checkpoint(sources.withColumn("part", F.spark_partition_id()))
+
+def _ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add each row's ``rank`` from 0 in an order without ties, counted within ranges and then over the ranges."""
+    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     offsets = ranges.groupBy("part").count().select("part", earlier.alias("earlier"))
-    rank = F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
-    weight = F.lit([float(weight) for weight in weights])[rank % len(weights)]
-    return ranges.join(F.broadcast(offsets), "part").select("source", weight.alias("weight"))
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
+    return ranges.join(F.broadcast(offsets), "part").select(*rows.columns, rank.alias("rank"))
+
+
+def cycle_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Each ``source`` with a ``weight``: the given ones in turn, with sources by code point and null last."""
+    sources = _ranked(docs.select("source").distinct(), F.col("source").asc_nulls_last())
+    weight = F.lit([float(weight) for weight in weights])[F.col("rank") % len(weights)]
+    return sources.select("source", weight.alias("weight"))
 
 
 def ramp_schedule(weights: DataFrame) -> DataFrame:
@@ -96,6 +103,16 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
         level, n_exhausted = max(level, (budget * size - (supplied or 0.0)) / open_weight), count
 
 
+def _untie(rows: DataFrame, crowded: Stored) -> DataFrame:
+    """Give each row of a crowded ``turn`` a turn of its own, so that they are dealt to all piles.
+
+    Only rows of equal ``content`` are told apart by where they lie, so partitioning leaves no trace in the result.
+    """
+    tied = checkpoint(look_up(rows, crowded, ["turn"], "semi").withColumn("copy", F.monotonically_increasing_id()))
+    untied = _ranked(tied, "turn", "content", "copy").withColumn("turn", F.xxhash64("turn", "rank"))
+    return look_up(rows, crowded, ["turn"], "anti").union(untied.select(rows.columns))
+
+
 def assign_positions(
     docs: DataFrame,
     schedule: DataFrame,
@@ -115,12 +132,17 @@ def assign_positions(
     Repeated rows are separate documents. The same rows and seed give the same result, however they are partitioned.
 
     A source of n documents is dealt into about sqrt(n) piles, and running totals are taken within piles and then
-    over piles, so no task sorts a large source.
+    over piles, so no task sorts a large source, nor the rows of a null or much repeated id.
     """
     size = count_words(whole_text()) if size is None else F.greatest(size.cast("long"), F.lit(0))
     sized = docs.select("source", size.alias("size"), "doc_id", F.struct("*").alias("document"))
-    rows = sized.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    turn, content = F.xxhash64(F.lit(seed), "doc_id", "size"), F.xxhash64(F.col("document").cast("string"))
+    rows = sized.withColumns({"turn": turn, "content": content})
     sizes = checkpoint(rows.select("source", "size", "turn"))
+    crowded = store(sizes.groupBy("turn").count().where(F.col("count") > MAX_TIED_ROWS))
+    if crowded.n_rows:
+        rows = _untie(rows, crowded)
+        sizes = checkpoint(rows.select(sizes.columns))
 
     supplies = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     curves = integrate_schedule(schedule).withColumnRenamed("source", "scheduled")
@@ -138,8 +160,7 @@ def assign_positions(
     piles = piled(sizes).groupBy("pile").agg(F.sum("size").alias("size"))
     offsets = piles.select("pile", size_before("pile.source", "pile.number").alias("earlier"))
     middle = F.col("earlier") + size_before("pile", "turn", "content") + F.col("size") / 2
-    identified = piled(rows).withColumn("content", F.xxhash64(F.col("document").cast("string")))
-    queued = identified.join(offsets.hint("shuffle_hash"), "pile").withColumn("middle", middle)
+    queued = piled(rows).join(offsets.hint("shuffle_hash"), "pile").withColumn("middle", middle)
 
     def position(epoch: Column) -> Column:
         return _moment_of(F.least((F.col("middle") + epoch * F.col("source_size")) / F.col("target"), F.lit(1.0)))

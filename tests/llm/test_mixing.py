@@ -74,3 +74,21 @@ def test_partitioning_does_not_change_the_order_but_the_seed_does(spark):
     first = order(documents(spark, rows))
     assert {row.target for row in first} == {120, 360}
     assert first == order(documents(spark, rows[::-1]).repartition(5)) != order(documents(spark, rows), seed=1)
+
+
+def test_repeated_rows_and_rows_without_ids_are_spread_over_the_whole_order(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.llm.mixing.MAX_TIED_ROWS", 50)
+    rows = [(7, "repeated row", "a")] * 300
+    rows += [(key, f"{kind} {index}", "a") for index in range(300) for key, kind in ((None, "unnamed"), (index, "own"))]
+    schedule = local_table(spark, [("a", [1.0])], SCHEDULE)
+
+    def order(docs):
+        return training_order(assign_positions(docs, schedule)).select("doc_id", "text", "position").collect()
+
+    ordered = order(documents(spark, rows))
+    assert sorted(row.text for row in ordered) == sorted(text for _, text, _ in rows)
+    assert [row.position for row in ordered] == pytest.approx((np.arange(900) + 0.5) / 900)
+    for kind in ("repeated", "unnamed", "own"):
+        per_third = np.reshape([row.text.startswith(kind) for row in ordered], (3, -1)).sum(axis=1)
+        assert per_third == pytest.approx([100] * 3, abs=25)
+    assert ordered == order(documents(spark, rows[::-1]).repartition(5))
