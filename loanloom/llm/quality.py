@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.arrays import to_lists
+from loanloom.execution import store
 from loanloom.llm.folding import for_passes
 from loanloom.llm.linear import sigmoid, with_intercept
 from loanloom.llm.positive_unlabelled import estimate_prior, minimise_risk
 from loanloom.llm.style import SIGNALS, style_signals
 from loanloom.llm.text_blocks import per_text
+from loanloom.operators.joins import look_up
 
 KEEP_FROM = 0.7
 
@@ -58,8 +60,8 @@ def fit_quality_model(
         return to_lists(style_signals(texts).ravel(), np.full(len(texts), len(SIGNALS)))
 
     described = docs.select("doc_id", per_text(signals, "array<float>").alias("features"))
-    marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    joined = described.join(marks, "doc_id", "left")
+    marks = trusted.where("doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    joined = look_up(described, store(marks), ["doc_id"], "left")
     examples = for_passes(joined.selectExpr("features", "trusted IS NOT NULL AS trusted"))
     n_trusted = examples.where("trusted").count()
     if not n_trusted:

@@ -64,6 +64,15 @@ def test_without_trusted_documents_only_blank_texts_are_rejected(spark):
     assert [row[0] for row in docs.select(model.score()).collect()] == [0, 0, 1, 1]
 
 
+def test_splitting_null_and_repeated_ids_over_tasks_leaves_the_model_as_it_is(spark, request):
+    rows = [(index, prose(index, 80), "web") for index in range(60)]
+    docs = documents(spark, rows + [rows[0], (None, "$$$ BUY BUY NOW !!! " * 20, "web")] * 100)
+    whole = fit_quality_model(docs, docs.where("doc_id < 40"))
+    request.getfixturevalue("tiny_limits")
+    split = fit_quality_model(docs, docs.where("doc_id < 40 OR doc_id IS NULL"))
+    assert (split.prior, *split.weights) == pytest.approx((whole.prior, *whole.weights), abs=1e-6)
+
+
 def test_signals_by_hand():
     signals = dict(zip(SIGNALS, style_signals(pa.array(["BUY BUY now!\nBUY BUY now!\n$5 | cheap"]))[0]))
     expected = {"tokens_in_capitals": 0.4, "tokens_with_symbols": 0.2, "stuttered_tokens": 0.2, "repeated_pairs": 0.2}
