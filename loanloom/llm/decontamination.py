@@ -152,8 +152,11 @@ def find_overlaps(
     telling = look_up(hits, store(_telling_seeds(item_seeds.table, min_words, min_coverage)), ["seed"])
     candidates = telling.groupBy("key", "item", "needed").count().where(f"count * {min_words} >= floor(needed)")
     wanted = look_up(checkpoint(candidates.select("key", "item")), item_seeds, ["item"])
+    # The hits of a much repeated row are merged before they are shuffled, and the join reuses that shuffle.
+    places = hits.groupBy("key", "seed").agg(F.collect_set("start").alias("places"))
+    matched = wanted.join(places, ["key", "seed"]).withColumn("start", F.explode("places"))
     hit = F.struct("start", F.array_min("starts").alias("item_start"))
-    shared = wanted.join(hits, ["key", "seed"]).groupBy("key", "item").agg(F.collect_set(hit).alias("hits"))
+    shared = matched.groupBy("key", "item").agg(F.collect_set(hit).alias("hits"))
 
     tiled = look_up(for_passes(shared), store(numbered.drop("text")), ["item"]).withColumn("tiles", _tiles(min_words))
     coverage = F.aggregate("tiles.n_words", F.lit(0), lambda total, n_words: total + n_words) / F.size("words")

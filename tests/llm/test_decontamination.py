@@ -104,5 +104,13 @@ def test_the_report_flags_the_documents_that_quote_an_item(spark, data_dir):
     assert any(flagged.values())
 
 
+def test_a_much_repeated_row_is_tiled_once_and_all_its_copies_go(spark):
+    item = prose("item", 30)
+    docs = documents(spark, [(1, f"{item} {item}", "web")] * 500 + [(1, prose(0, 30), "web")])
+    overlaps = decontamination.find_overlaps(docs, benchmark(spark, [(7, item)]))
+    assert [list(map(tuple, row.tiles)) for row in overlaps.collect()] == [[(0, 0, 30)]]
+    assert [row.text for row in decontamination.drop_contaminated(docs, overlaps).collect()] == [prose(0, 30)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert decontamination.find_overlaps(documents(spark, [prose(0, 30)]), benchmark(spark, [])).isEmpty()
