@@ -35,14 +35,13 @@ _PROFILE = pa.struct([*((name, pa.int64()) for name in MEASURES), ("lines", pa.l
 class Limits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if more than ``max_documents`` different texts of its host have it, and also more than ``max_share``
-    of them. A document fails outright with fewer than ``min_words`` words, or with more than ``max_repeat_percent``
-    of them in repeated windows. It is depleted if it loses lines and then has fewer than ``min_words_left`` words or
-    less than ``min_share_left`` of its words.
+    A line goes if more than ``max_documents`` different texts of its host have it, however large the host is. A
+    document fails outright with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them in
+    repeated windows. It is depleted if it loses lines and then has fewer than ``min_words_left`` words or less than
+    ``min_share_left`` of its words.
     """
 
     max_documents: int = 3
-    max_share: float = 0.001
     min_words: int = 50
     max_repeat_percent: int = 50
     min_words_left: int = 20
@@ -82,13 +81,10 @@ def _profiles(texts: pa.Array) -> pa.Array:
 
 
 def frequent_lines(profiles: DataFrame, limits: Limits) -> DataFrame:
-    """The ``host`` and hashed ``line`` of all lines above the limits, with their ``n_documents``."""
+    """The ``host`` and hashed ``line`` of all lines above the limit, with their ``n_documents``."""
     lines = profiles.select("host", "key.digest", F.explode(F.array_distinct("lines.line")).alias("line"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("digest").alias("n_documents"))
-    repeated = checkpoint(counts.where(F.col("n_documents") > limits.max_documents))
-    hosts = store(profiles.groupBy("host").agg(F.count_distinct("key.digest").alias("n_host")))
-    frequent = look_up(repeated, hosts, ["host"]).where(F.col("n_documents") > F.col("n_host") * limits.max_share)
-    return frequent.drop("n_host")
+    return counts.where(F.col("n_documents") > limits.max_documents)
 
 
 def judge_documents(docs: DataFrame, host: str = "host", limits: Limits = Limits()) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from loanloom.llm import queries
-from loanloom.llm.line_frequency import Limits, clean_documents
+from loanloom.llm.line_frequency import Limits, clean_documents, judge_documents
 from tests.llm.corpus import by_id, documents, prose, split_words, stored_rows
 
 
@@ -53,5 +53,13 @@ def test_lines_go_only_on_the_host_that_repeats_them(spark):
     docs = documents(spark, rows)
     cleaned = {key: row.text for key, row in by_id(clean_documents(docs, "source")).items()}
     assert cleaned == {key: f"\n{bodies[key]}" if key < 10 else text for key, text, _ in rows}
-    lenient = clean_documents(docs, "source", Limits(max_share=0.9))
+    lenient = clean_documents(docs, "source", Limits(max_documents=6))
     assert sorted(map(tuple, lenient.collect())) == rows
+
+
+def test_the_line_limit_does_not_grow_with_the_host(spark):
+    passage, allowed = prose("passage", 108), prose("allowed", 108)
+    texts = [f"{passage if seed < 10 else allowed}\n{prose(seed, 9)}" for seed in range(13)]
+    docs = documents(spark, texts + [prose(seed, 9) for seed in range(13, 12_000)])
+    found = by_id(judge_documents(docs, "source").select("key.doc_id", "removed_lines", "kept").where("doc_id < 13"))
+    assert [tuple(found[key])[1:] for key in range(13)] == [([0, 1, 2, 3], False)] * 10 + [([], True)] * 3
