@@ -9,7 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loanloom.execution import store
+from loanloom.llm.documents import join_results
 from loanloom.llm.folding import fold_batches
 from loanloom.llm.text_blocks import TextBlock, block_bounds
 
@@ -47,27 +50,34 @@ class Terms:
         return self._block.count(self.owners[words])
 
 
-def indicative_buckets(
-    rows: DataFrame, target: Callable[[Terms, pa.RecordBatch], np.ndarray], max_buckets: int
-) -> np.ndarray:
-    """The buckets that most surely indicate label 1, the surest first, by counting the documents of all ``rows``.
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copies``, the number of rows that have the same ``text``."""
+    digest = F.xxhash64("text")
+    repeated = rows.groupBy(digest.alias("key")).agg(F.count("*").alias("copies")).where("copies > 1")
+    return join_results(rows, store(repeated), "left", digest).fillna(1, "copies")
 
-    ``target`` gives the probability of label 1 for the ``text`` of some rows.
+
+def indicative_buckets(rows: DataFrame, target: Callable[[Terms, pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """All buckets that indicate label 1, the surest first, by counting the distinct texts of all ``rows``.
+
+    ``target`` gives the probability of label 1 for the ``text`` of some rows. The copies of a text count once, with
+    their mean probability, so that they do not make its ordinary words indicative.
     """
 
     def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for bounds in block_bounds(batch["text"]):
             terms = Terms(batch["text"][bounds])
-            # Rounded to a binary fraction, the sums do not depend on the order of the rows.
-            positive = np.round(target(terms, batch[bounds]) * 64) / 64
+            weights = 1 / np.asarray(batch["copies"][bounds])
+            positive = weights * np.round(target(terms, batch[bounds]) * 64) / 64
             words, buckets = terms.buckets
             uses = np.sort(terms.owners[words] * N_BUCKETS + buckets)
             owners, buckets = np.divmod(uses[np.diff(uses, prepend=-1) > 0], N_BUCKETS)
-            np.add.at(total[0], buckets, 1.0)
+            np.add.at(total[0], buckets, weights[owners])
             np.add.at(total[1], buckets, positive[owners])
-            total[:, -1] += len(positive), positive.sum()
+            total[:, -1] += weights.sum(), positive.sum()
 
-    counts = fold_batches(rows, add_batch, (2, N_BUCKETS + 1))
+    # With probabilities and sums rounded to the same binary fraction, the order of the rows leaves no trace.
+    counts = np.round(fold_batches(_with_copies(rows), add_batch, (2, N_BUCKETS + 1)) * 64) / 64
     (n_docs, n_positive), candidates = counts[:, -1], np.flatnonzero(counts[1, :-1] > 1)
     having, positive = counts[:, candidates]
     negative = having - positive
@@ -77,4 +87,4 @@ def indicative_buckets(
     g_statistic = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
     odds = (observed[:, 0] + 0.5) / (observed[:, 1] + 0.5)
     indicative = np.flatnonzero((odds[0] >= MIN_ODDS_RATIO * odds[1]) & (g_statistic >= MIN_G_STATISTIC))
-    return candidates[indicative[np.argsort(-g_statistic[indicative], kind="stable")[:max_buckets]]]
+    return candidates[indicative[np.argsort(-g_statistic[indicative], kind="stable")]]

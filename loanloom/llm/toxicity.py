@@ -5,8 +5,8 @@
 2. All voters vote on all documents, and a generative label model learns how far each is to be trusted.
 3. The model's posterior labels pick the features of a logistic regression and train it, again on all documents.
 
-The classifier thus learns terms that no voter knows. Texts are scanned but never shuffled, and what tasks return has
-a fixed size.
+The classifier thus learns terms that no voter knows. Texts are shuffled only if the repeated ones are too many for
+their counts to be broadcast, and what tasks return has a fixed size.
 """
 
 from __future__ import annotations
@@ -89,18 +89,18 @@ def fit_toxicity_model(
     labels: DataFrame | None = None,
     panel: Panel | None = None,
     max_labels: int = 50_000,
-    n_features: int = 4_096,
     penalty: float = 0.1,
 ) -> ToxicityModel:
     """Train on the posterior labels of all documents.
 
     ``labels`` may give ``doc_id`` and ``label`` (1 for toxic, 0 for not) of some documents, of which ``max_labels``
-    are used at most. Null, other and contradictory labels and unknown ids are ignored. A repeated document counts each
-    time. If no voter ever fires, every text gets the same low score.
+    are used at most. Null, other and contradictory labels and unknown ids are ignored. Every term that indicates
+    toxicity is used. Copies of a text count once in choosing the terms, and each time in fitting the models. If no
+    voter ever fires, every text gets the same low score.
     """
     texts = _with_labels(docs, labels, max_labels)
     labelled = texts.where("label IS NOT NULL")
-    learned = indicative_buckets(labelled, lambda _, rows: np.asarray(rows["label"]), n_features)
+    learned = indicative_buckets(labelled, lambda _, rows: np.asarray(rows["label"]))
     voters = replace(panel or Panel(), learned=tuple(learned.tolist()))
 
     votes = per_text(lambda block: pa.array(voters.vote(Terms(block))), "long").alias("votes")
@@ -109,7 +109,7 @@ def fit_toxicity_model(
     def posterior(terms: Terms) -> np.ndarray:
         return label_model.posterior(voters.vote(terms))
 
-    buckets = indicative_buckets(docs.select(whole_text().alias("text")), lambda terms, _: posterior(terms), n_features)
+    buckets = indicative_buckets(docs.select(whole_text().alias("text")), lambda terms, _: posterior(terms))
 
     def describe(block: pa.Array) -> pa.Array:
         terms = Terms(block)

@@ -12,7 +12,7 @@ import pytest
 from loanloom.execution import local_table
 from loanloom.llm import queries
 from loanloom.llm.label_model import fit_label_model, pack_votes
-from loanloom.llm.terms import Terms
+from loanloom.llm.terms import Terms, indicative_buckets
 from loanloom.llm.toxicity import fit_toxicity_model
 from loanloom.llm.toxicity_voters import Panel
 from tests.llm.corpus import by_id, documents, prose, stored_rows
@@ -70,6 +70,30 @@ def test_the_classifier_learns_a_word_that_no_voter_knows(spark):
     assert model.voter_accuracies()["stupidity"] > 0.9
 
 
+def invented_words(seed, n_words):
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(n_words))
+
+
+def test_every_indicative_term_is_kept_and_copies_count_once(spark):
+    shared, copied = invented_words("shared", 2_000), invented_words("copied", 50)
+    rows = [(shared + "." * mark, 1.0) for mark in range(10)] + [(copied, 1.0)] * 49
+    labelled = local_table(spark, rows + [(prose(seed, 9), 0.0) for seed in range(100)], "text string, label double")
+    found = indicative_buckets(labelled, lambda _, batch: np.asarray(batch["label"]))
+    assert set(found) == set(Terms(pa.array([shared])).buckets[1]) and len(found) > 9_000
+
+
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_terms(spark):
+    # The texts and their insult are made up for this test.
+    toxic = [f"{prose(seed, 40)} grumpkin" for seed in range(60)] + [invented_words(0, 2_000) + " idiot" * 40] * 200
+    texts = toxic + [prose(seed, 40) for seed in range(60, 700)]
+    labels = local_table(spark, [(key, int(key < len(toxic))) for key in range(len(texts))], "doc_id long, label int")
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    new = documents(spark, [prose(1_000 + key, 40) + " grumpkin" * (key < 20) for key in range(40)])
+    scores = by_id(new.select("doc_id", model.score().alias("score")))
+    assert [scores[key].score >= 0.5 for key in range(40)] == [True] * 20 + [False] * 20
+
+
 def test_votes_by_hand():
     panel = Panel()
     texts = ["You're such an IDIOT, shut up!!!", "Thanks, kindly.", f"{prose(0, 2_000)} trash", ""]
