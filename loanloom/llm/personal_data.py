@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.execution import checkpoint, store
-from loanloom.llm.documents import document_key, join_results, whole_text
+from loanloom.llm.documents import join_results, whole_text
 from loanloom.llm.spans import Detector, detect, in_reading_order, let, locate, replace_spans, sort_by
 from loanloom.operators.joins import look_up
 
@@ -24,6 +24,9 @@ TERM = r"[\p{L}\p{M}\p{N}]++"
 REMOVED = "[REMOVED]"
 STEM_LENGTH = 3
 
+# Spark searches a map entry by entry, so the replacements of a text are dealt into so many smaller maps.
+N_SHELVES = 32
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -72,14 +75,13 @@ class Policy:
     """What is protected, and how much a term may reveal.
 
     An entity is a value that the base detectors or the ``further`` ones find. A term occurs with it if it stands
-    within ``window`` characters, before the next match of the same pattern. Only what occurs together in
-    ``min_texts`` different texts counts as evidence; one is enough by default, since a rare name leads back to the only
-    text that has it. ``generalise`` maps a lower-case term to a broader one, or null.
+    anywhere in the same document. Only what occurs together in ``min_texts`` different texts counts as evidence; one
+    is enough by default, since a rare name leads back to the only text that has it. ``generalise`` maps a lower-case
+    term to a broader one, or null.
     """
 
     max_disclosure: float = 0.8
     min_texts: int = 1
-    window: int = 60
     further: Sequence[Detector] = (EMBEDDED_CARD,)
     generalise: Callable[[Column], Column] = stem
 
@@ -98,72 +100,105 @@ class Policy:
 
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each ``entity`` (a hash) and ``term`` that occur together often enough, the counts and the ``disclosure``."""
-    return _disclosure(docs, checkpoint(_mentions(docs, policy)), policy)
+    texts = _texts_with_entities(docs, policy)
+    pairs = _pairs(texts, _count_entities(texts, policy).drop("holders"), _count_terms(docs, texts, policy))
+    return _disclosure(pairs, docs.count(), policy)
+
 
+def _digest() -> Column:
+    return F.xxhash64(whole_text())
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each mention of an entity, with the terms around it. Terms that the window cuts through are left out."""
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    found = numbered.select(
-        "row", document_key().alias("key"), F.inline(detect(whole_text(), policy.detectors, policy.window + 1))
-    )
 
-    def side(name: str, cut_term: str) -> Column:
-        return F.when(F.length(name) > policy.window, F.regexp_replace(name, cut_term, "")).otherwise(F.col(name))
+def _shelf(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(N_SHELVES))
 
-    around = F.concat_ws(" ", side("before", f"^{TERM}"), side("after", rf"{TERM}\z"))
-    entity = F.xxhash64(F.lower("value")).alias("entity")
-    return found.select("row", "key", entity, policy.terms(around).alias("terms"))
 
+def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that holds an entity: its ``key``, number of ``copies``, ``entities`` and all ``terms``."""
+    hashes = F.transform(detect(whole_text(), policy.detectors), lambda found: F.xxhash64(F.lower(found["value"])))
+    # Filtering the rows instead would make Spark search the texts twice.
+    unless_empty = F.filter(F.array(F.array_distinct(hashes)), lambda entities: F.size(entities) > 0)
+    holders = docs.select("text", F.explode(unless_empty).alias("entities"))
+    described = holders.select(_digest().alias("key"), "entities", policy.terms(whole_text()).alias("terms"))
+    alike = (F.first(name).alias(name) for name in ("entities", "terms"))
+    return checkpoint(described.groupBy("key").agg(F.count("*").alias("copies"), *alike))
 
-def _count_documents(mentions: DataFrame, keys: Sequence[str], name: str, min_texts: int) -> DataFrame:
-    """In how many documents each key occurs, for the keys that occur in enough different texts."""
-    per_text = mentions.groupBy(*keys, "key.digest").agg(F.count_distinct("row").alias("copies"))
-    counted = per_text.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-    return counted.where(F.col("texts") >= min_texts).drop("texts")
 
+def _count_entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` of enough texts, with its ``n_entity`` documents and a hash of those texts, ``holders``."""
+    held = texts.select("key", "copies", F.explode("entities").alias("entity"))
+    counts = F.sum("copies").alias("n_entity"), F.count("*").alias("texts")
+    counted = held.groupBy("entity").agg(*counts, F.bit_xor("key").alias("holders"))
+    return counted.where(F.col("texts") >= policy.min_texts).drop("texts")
 
-def _disclosure(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    entities = store(_count_documents(mentions, ["entity"], "n_entity", policy.min_texts))
-    beside = look_up(mentions, entities, ["entity"]).withColumn("term", F.explode("terms"))
-    pairs = checkpoint(_count_documents(beside, ["entity", "n_entity", "term"], "n_together", policy.min_texts))
 
-    wanted = store(pairs.select("term").distinct())
+def _count_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` of the texts, with the ``n_term`` documents of the whole corpus that have it."""
+    wanted = store(texts.select(F.explode("terms").alias("term")).distinct())
     uses = docs.select(F.explode_outer(policy.terms(whole_text())).alias("term"))
     if wanted.is_small:
         counts = look_up(uses, wanted, ["term"], "semi").groupBy("term").count()
     else:
         counts = uses.groupBy("term").count().join(wanted.table, "term")
-    counted = look_up(pairs, store(counts.withColumnRenamed("count", "n_term")), ["term"])
+    return counts.withColumnRenamed("count", "n_term")
+
+
+def _pairs(texts: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each text, every one of the counted entities in it with every one of the counted terms in it."""
+    held = look_up(texts.select("key", F.explode("entities").alias("entity")), store(entities), ["entity"])
+    used = look_up(texts.select("key", "copies", F.explode("terms").alias("term")), store(terms), ["term"])
+    return look_up(used, store(held), ["key"])
 
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
+
+def _disclosure(pairs: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
+    counts = F.sum("copies").alias("n_together"), F.count("*").alias("texts")
+    counted = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(*counts)
+    evident = counted.where(F.col("texts") >= policy.min_texts).drop("texts")
+    information = F.log(F.lit(n_documents) / F.col("n_entity"))
     revealed = information + F.log(F.col("n_together") / F.col("n_term"))
-    return counted.withColumn("disclosure", F.coalesce(F.try_divide(revealed, information), F.lit(0.0)))
+    return evident.withColumn("disclosure", F.coalesce(F.try_divide(revealed, information), F.lit(0.0)))
 
 
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each document ``key`` with an entity that some terms around it reveal, a map of what replaces them."""
-    mentions = checkpoint(_mentions(docs, policy))
-    excessive = _disclosure(docs, mentions, policy).where(F.col("disclosure") > policy.max_disclosure)
-    beside = mentions.select("key", "entity", F.explode("terms").alias("term"))
-    revealing = look_up(beside, store(excessive.select("entity", "term")), ["entity", "term"], "semi")
+    """For the ``key`` of each text with an entity that some of its terms reveal, what replaces them, by shelf."""
+    texts, n_documents = _texts_with_entities(docs, policy), docs.count()
+    # Entities in the very same texts are revealed by the same terms, so one stands for a whole list of addresses.
+    alike = _count_entities(texts, policy).groupBy("holders", "n_entity")
+    entities = checkpoint(alike.agg(F.min("entity").alias("entity")))
+
+    # As n_together is at most n_entity, a term in more documents than this cannot disclose too much.
+    bound = F.col("n_entity") * F.pow(F.lit(n_documents) / F.col("n_entity"), 1.0 - policy.max_disclosure)
+    terms = _count_terms(docs, texts, policy).where(F.col("n_term") <= (entities.agg(F.max(bound)).first()[0] or 0))
+    pairs = checkpoint(_pairs(texts, entities, terms).where(F.col("n_term") <= bound))
+
+    excessive = _disclosure(pairs, n_documents, policy).where(F.col("disclosure") > policy.max_disclosure)
+    revealing = look_up(pairs, store(excessive.select("entity", "term")), ["entity", "term"], "semi")
     lists = revealing.groupBy("key").agg(F.collect_set("term").alias("terms"))
 
-    def replacement(term: Column) -> Column:
-        broader = policy.generalise(term)
-        return F.when(~F.array_contains("terms", broader), broader).otherwise(REMOVED)
+    def entries(too_narrow: Column) -> Column:
+        def entry(term: Column) -> Column:
+            broader = policy.generalise(term)
+            replacement = F.when(~F.array_contains(too_narrow, broader), broader).otherwise(REMOVED)
+            return F.struct(term.alias("term"), replacement.alias("replacement"))
+
+        return F.transform("terms", entry)
+
+    def as_map(key: str, value: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
-    return lists.select("key", F.map_from_arrays("terms", F.transform("terms", replacement)).alias("personal_data"))
+    too_narrow = F.array_intersect(F.transform("terms", lambda term: policy.generalise(term)), "terms")
+    listed = lists.select("key", F.inline(let(too_narrow, entries))).withColumn("shelf", _shelf(F.col("term")))
+    shelves = listed.groupBy("key", "shelf").agg(as_map("term", "replacement").alias("replacements"))
+    return shelves.groupBy("key").agg(as_map("shelf", "replacements").alias("personal_data"))
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The documents with ``personal_data``: spans with ``kind``, ``start``, ``end`` and ``replacement``.
 
     Entities come first, by detector and then by start, and are replaced by their kind, such as ``[EMAIL]``. Spans
-    of kind ``term`` follow: every occurrence, anywhere in the document, of a term that stands near one of its
-    entities and discloses more than the policy allows. Such a term is generalised, or removed if it has no
-    generalisation or that discloses too much as well. Base spans are all listed, others not where they lie within
-    another span.
+    of kind ``term`` follow: every occurrence, anywhere in the document, of a term that discloses more about one of its
+    entities than the policy allows. Such a term is generalised, or removed if it has no generalisation or that
+    discloses too much as well. Base spans are all listed, others not where they lie within another span.
 
     A document without entities, such as a null or empty one, gets an empty list. A repeated row counts as another
     document but not as another text. An entity that is in every document has no information left to reveal.
@@ -179,14 +214,15 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return span(found["kind"], found, F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]")))
 
     def term(found: Column) -> Column:
-        return span(F.lit("term"), found, F.try_element_at(replacements, F.lower(found["value"])))
+        lowered = F.lower(found["value"])
+        return span(F.lit("term"), found, F.try_element_at(F.try_element_at(replacements, _shelf(lowered)), lowered))
 
     entities = F.transform(detect(whole_text(), policy.detectors), entity)
     terms = F.filter(F.transform(locate(whole_text(), TERM), term), lambda found: found["replacement"].isNotNull())
     everything = in_reading_order(F.concat(entities, F.when(replacements.isNotNull(), terms).otherwise(F.array())))
     listed = F.filter(everything, lambda found: found["kind"].isin(*BASE_KINDS) | (found["end"] > found["reach"]))
     by_kind = sort_by(listed, lambda found: [F.array_position(kinds, found["kind"])])
-    joined = join_results(docs, store(_replacements(docs, policy)), "left")
+    joined = join_results(docs, store(_replacements(docs, policy)), "left", _digest())
     return joined.withColumn("personal_data", F.transform(by_kind, lambda found: found.dropFields("reach")))
 
 

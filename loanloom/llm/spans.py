@@ -57,7 +57,7 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
-def _place(matches: Column, context: int) -> Column:
+def _place(matches: Column) -> Column:
     """Matches as spans. Where each starts follows from the lengths of the values and gaps before it."""
     values, gaps = matches["values"], matches["gaps"]
 
@@ -67,8 +67,6 @@ def _place(matches: Column, context: int) -> Column:
             start.alias("start"),
             (start + F.length(values[index])).alias("end"),
             values[index].alias("value"),
-            F.substring(gaps[index], -context, context).alias("before"),
-            F.substring(gaps[index + 1], 1, context).alias("after"),
         )
 
     steps = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
@@ -77,7 +75,7 @@ def _place(matches: Column, context: int) -> Column:
 
 def locate(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that matches no empty string, as spans with their ``value``."""
-    return let(_matches(text, pattern), lambda matches: _place(matches, 0))
+    return let(_matches(text, pattern), _place)
 
 
 @dataclass(frozen=True)
@@ -100,13 +98,10 @@ class Detector:
         return F.transform(passed, lambda span: span.withField("kind", F.lit(self.kind)))
 
 
-def detect(text: Column, detectors: Sequence[Detector], context: int = 0) -> Column:
-    """The spans of all detectors, by detector and then by start. Those of different detectors may overlap.
-
-    ``before`` and ``after`` hold up to ``context`` characters on each side, as far as the pattern's next match.
-    """
+def detect(text: Column, detectors: Sequence[Detector]) -> Column:
+    """The spans of all detectors, by detector and then by start. Those of different detectors may overlap."""
     matches = let(text, lambda bound: F.array(*(detector.search(bound) for detector in detectors)))
-    placed = F.transform(matches, lambda found: _place(found, context))
+    placed = F.transform(matches, _place)
     return let(placed, lambda spans: F.concat(*(detector.accepted(spans[i]) for i, detector in enumerate(detectors))))
 
 

@@ -5,7 +5,8 @@ import math
 import operator
 import random
 import re
-from itertools import accumulate
+from collections import Counter
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from loanloom.execution import local_table
 from loanloom.llm import queries
 from loanloom.llm.personal_data import Policy, measure_disclosure, sanitise
 from loanloom.llm.spans import running_before
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_rows
 
 TWO_TEXTS = Policy(min_texts=2)
 
@@ -73,8 +74,9 @@ def test_disclosure_by_hand(letters):
     measured = measure_disclosure(letters, TWO_TEXTS).collect()
     found = {row.term: (row.n_together, row.n_term, row.disclosure) for row in measured}
     common = (2, 98, pytest.approx(math.log((2 / 98) / (2 / 100)) / -math.log(2 / 100)))
-    telling = dict.fromkeys(["quillon", "qui*", "marbeck"], (2, 2, 1.0))
-    assert found == telling | dict.fromkeys(["write", "wri*", "to", "mar*"], common)
+    telling = dict.fromkeys(["quillon", "qui*", "marbeck", "qm"], (2, 2, 1.0))
+    domain = dict.fromkeys(["post", "pos*", "invalid", "inv*"], (2, 4, pytest.approx(math.log(25) / math.log(50))))
+    assert found == telling | domain | dict.fromkeys(["write", "wri*", "to", "mar*"], common)
 
 
 @pytest.mark.parametrize("broadcast_rows", [200_000, 0])
@@ -93,6 +95,52 @@ def test_by_default_a_rare_name_beside_a_single_address_goes(letters):
     assert all(after[key] == before[key] for key in range(4, 100))
 
 
+def test_a_name_goes_however_far_it_stands_from_the_address(spark):
+    # The names and addresses are made up for this test.
+    filler = " And so on." * 30
+    changes = {
+        f"Quillon{filler} qm@post.invalid": f"[REMOVED]{filler} [EMAIL]",
+        "Zebedee on zz@post.invalid": "[REMOVED] on [EMAIL]",
+        f"zz@post.invalid{filler} Zebedee": f"[EMAIL]{filler} [REMOVED]",
+    }
+    docs = documents(spark, [*changes, *(f"{filler} {number}" for number in range(97))])
+    measured = measure_disclosure(docs).where("term = 'zebedee'").select("n_together", "n_term", "disclosure")
+    assert list(map(tuple, measured.collect())) == [(2, 2, 1.0)]
+    cleaned = by_id(sanitise(docs))
+    assert [cleaned[key].text for key in range(3)] == list(changes.values())
+
+
+def test_sanitised_texts_equal_those_from_scoring_every_pair(spark, tiny_limits):
+    # The addresses are made up for this test.
+    chance = random.Random(0)
+    pool = [f"u{int(chance.paretovariate(0.4))}@post.invalid" for _ in range(500)]
+    rows = [(prose(seed, 40), chance.sample(pool, chance.choice([0, 0, 1, 4]))) for seed in range(200)]
+    rows += rows[:20] * 2
+    texts = [" ".join([body, *addresses]) for body, addresses in rows]
+    words = [set(re.findall(r"\w+", text.lower())) for text in texts]
+    terms = [own | {word[:3] + "*" for word in own if len(word) > 3} for own in words]
+    alone, together = Counter(), Counter()
+    for (_, addresses), own in zip(rows, terms):
+        alone.update({*addresses, *own})
+        together.update(product(set(addresses), own))
+
+    def expected(body, addresses):
+        def reveals(term):
+            shares = ((together[address, term] / alone[term], alone[address] / len(rows)) for address in addresses)
+            return any(math.log(given / prior) / -math.log(prior) > 0.8 for given, prior in shares)
+
+        def replaced(match):
+            word = match[0].lower()
+            if not reveals(word):
+                return match[0]
+            return word[:3] + "*" if len(word) > 3 and not reveals(word[:3] + "*") else "[REMOVED]"
+
+        return re.sub(r"\w+", replaced, body) + " [EMAIL]" * len(addresses)
+
+    cleaned = by_id(sanitise(documents(spark, texts)))
+    assert [cleaned[key].text for key in range(len(rows))] == [expected(*row) for row in rows]
+
+
 def test_overlapping_and_embedded_values_go_and_other_texts_stay(spark):
     changes = {
         "😀 root@10.0.0.1 é": "😀 [EMAIL] é",
