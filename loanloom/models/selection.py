@@ -6,11 +6,16 @@ The candidates are all numeric model columns and an indicator for every category
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import accumulate
+
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanloom.execution import concurrently, local_table, pin
 from loanloom.functions.bins import edges_passed
-from loanloom.functions.sql import add_up, exprs, ident, idents, literal
+from loanloom.functions.sql import add_up, exprs, ident, idents
 from loanloom.functions.statistics import population_std
 from loanloom.functions.values import is_missing
 from loanloom.models.forest import DEEPEST, RandomForest
@@ -85,12 +90,25 @@ def rank_by_mutual_information(df: DataFrame, roles: ColumnRoles, k: int = SELEC
     return _best(scores.select("feature", "mutual_information", "column", "value"), "mutual_information", k)
 
 
+def _one_hot_importances(examples: DataFrame, forest: RandomForest, n_dense: int, sizes: Iterable[int]) -> list[float]:
+    """The importances of the first ``n_dense`` features, and then of an indicator for every slot of the others."""
+    *firsts, width = accumulate(sizes, initial=n_dense)
+
+    def one_hot(features: list[float]) -> SparseVector:
+        dense = {place: value for place, value in enumerate(features[:n_dense]) if value}
+        slotted = {first + int(slot) - 1: 1.0 for first, slot in zip(firsts, features[n_dense:]) if slot}
+        return SparseVector(width, dense | slotted)
+
+    vectors = examples.select("label", F.udf(one_hot, VectorUDT(), useArrow=False)("features").alias("features"))
+    return forest.estimator().fit(vectors).featureImportances.toArray().tolist()
+
+
 def rank_by_forest(
     df: DataFrame, roles: ColumnRoles, k: int = SELECTED, forest: RandomForest = SELECTION_FOREST
 ) -> DataFrame:
     """Rank by ``importance``, the share of a random forest's impurity reduction. Missing numbers become medians.
 
-    The forest sees the rare values of free text as one numbered feature, whose importance they share evenly.
+    Every value has an indicator and an importance of its own, also the rare values of free text.
     """
     labelled, columns = roles.labelled(df), model_columns(df, roles)
     medians, (dummies, slots), n_rows = concurrently(
@@ -103,14 +121,21 @@ def rank_by_forest(
     encoded = add_dummies(apply_codes(labelled, slots, n_slots, SLOT_SUFFIX, 0) if n_slots else labelled, dummies)
     indicators = [*(dummy.name for dummy in dummies), *(column + SLOT_SUFFIX for column in n_slots)]
     feature_list = {column: medians[column] or 0.0 for column in columns} | dict.fromkeys(indicators, 0.0)
-    shares = forest.fit(training_examples(encoded, roles, feature_list, n_rows, 1, forest.seed)).importances()
+    examples = training_examples(encoded, roles, feature_list, n_rows, 1, forest.seed)
+    if n_slots:
+        shares = _one_hot_importances(examples, forest, len(columns) + len(dummies), n_slots.values())
+    else:
+        shares = forest.fit(examples).importances()
 
     candidates = [(column, column, None) for column in columns] + [(d.title, d.column, d.value) for d in dummies]
     rows = [(name, share, *source) for (name, *source), share in zip(candidates, shares)]
     scores = local_table(df.sparkSession, rows, "feature string, importance double, column string, value string")
-    for (column, size), share in zip(n_slots.items(), shares[len(candidates) :]):
-        rare = slots.where(f"feature = {literal(column)}")
-        scores = scores.unionByName(rare.selectExpr(*_INDICATOR, f"{literal(share / size)} AS importance"))
+    if n_slots:
+        codes = ((column, code) for column, size in n_slots.items() for code in range(1, size + 1))
+        used = [(*slot, share) for slot, share in zip(codes, shares[len(candidates) :]) if share]
+        known = local_table(df.sparkSession, used, "feature string, code long, importance double")
+        rare = slots.join(known, ["feature", "code"], "left")
+        scores = scores.unionByName(rare.selectExpr(*_INDICATOR, "coalesce(importance, 0D) AS importance"))
     return pin(top_features(scores, "importance", k))
 
 

@@ -85,6 +85,16 @@ def test_forest_selection_ranks_every_value_of_free_text(spark):
     assert len(ranking) == 3 + frame(loans).kind.nunique() and ranking.importance.sum() == pytest.approx(1)
 
 
+def test_forest_selection_finds_the_rare_value_that_predicts_default(spark):
+    numbers = (f"0D AS {name}" for name in "abc")
+    loans = spark.range(3_000).selectExpr(
+        "string(id) AS loan_id", "int(id % 300 = 77) AS default_flag", "string(id % 300) AS kind", *numbers
+    )
+    ranking = frame(selection.rank_by_forest(loans, ABC, 2, RandomForest(20, 8))).sort_values("feature_rank")
+    best, second = ranking.itertuples()
+    assert best.feature == "kind_77" and best.importance > 5 * second.importance
+
+
 def test_imputing_skips_an_absent_column(spark, small_dir, tmp_path, caplog):
     complete = read_loans(spark, small_dir).dropna(subset=[*ROLES.numerical, *ROLES.categorical])
     complete.drop("purpose").write.parquet(f"{tmp_path}/loans.parquet")
