@@ -40,7 +40,7 @@ BASE_DETECTORS = (
     Detector("hex", "[0-9a-f]{32,}+"),
 )
 
-# Wider nets, whose catch is reported only where the corpus shows it to be one owner's.
+# Wider nets, whose catch is reported unless it is a copied example or a placeholder.
 FURTHER_DETECTORS = (
     Detector("vendor", rf"(?<![\w-])(?:{_VENDOR_PREFIXES})[\w-]{{16,}}+", lambda match: match.rlike("[0-9]")),
     Detector("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", needles=("eyJ",)),
@@ -98,7 +98,7 @@ def scan_secrets(
     - ``live``: held by one owner, in however many repositories;
     - ``shared``: held by a few owners, as happens with forks.
 
-    Spans of ``BASE_KINDS`` are listed whatever their verdict, the others only if live. Null is one owner, and one
+    Spans of ``BASE_KINDS`` are listed whatever their verdict, the others if live or shared. Null is one owner, and one
     repository of each owner. Repeated rows add no holder. A text without secrets, or null, gets an empty list.
     """
     candidates = checkpoint(find_candidates(docs, owner, repository))
@@ -109,7 +109,7 @@ def scan_secrets(
         .when(F.col("n_owners") == 1, LIVE)
         .otherwise(SHARED)
     )
-    reported = counted.withColumn("verdict", verdict).where(F.col("kind").isin(*BASE_KINDS) | (verdict == LIVE))
+    reported = counted.withColumn("verdict", verdict).where(F.col("kind").isin(*BASE_KINDS) | verdict.isin(LIVE, SHARED))
     span = F.struct("kind", "start", "end", "secret_sha256", "n_repositories", "n_owners", "verdict").alias("span")
     ranked = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank"), span)
     lists = reported.groupBy("key").agg(F.sort_array(F.collect_set(ranked))["span"].alias("secrets"))
