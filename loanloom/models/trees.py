@@ -82,7 +82,7 @@ def shapley_explainer(trees: Trees, n_features: int) -> Callable[[np.ndarray], n
     """A function from rows to their exact, path-dependent Shapley values (Lundberg et al., 2020).
 
     What a leaf adds to each feature depends only on which turns of its path a row agrees with, so it is tabulated
-    once for every such pattern (Yang, 2021).
+    once for every such pattern (Yang, 2021). Rows that take the same turns throughout a tree are explained once.
     """
     depth = trees.feature.shape[1].bit_length()
     leaf, level = np.arange(2**depth)[:, None], np.arange(depth)
@@ -94,17 +94,30 @@ def shapley_explainer(trees: Trees, n_features: int) -> Callable[[np.ndarray], n
     flips[path, leaf] = (2 * turns_right - 1) * 2**level
 
     def explain(x: np.ndarray) -> np.ndarray:
-        values = np.zeros((len(x), n_features))
+        columns, values = x.T.copy(), np.zeros((n_features, len(x)))
         for feature, threshold, table in zip(trees.feature, trees.threshold, tables):
-            patterns = all_left + ((x[:, feature] > threshold) @ flips).astype(np.intp)
+            turns, kinds = _distinct_turns(columns[feature] > threshold[:, None])
+            patterns = all_left + (turns.T @ flips).astype(np.intp)
             used, owner = np.unique(feature[path], return_inverse=True)
-            by_leaf_and_level = table.take(patterns, axis=0).reshape(len(x), path.size)
-            values[:, used] += by_leaf_and_level @ np.eye(len(used))[owner.ravel()]
-        return values
+            by_leaf_and_level = table.take(patterns, axis=0).reshape(len(patterns), path.size)
+            for position, by_kind in zip(used, (by_leaf_and_level @ np.eye(len(used))[owner.ravel()]).T):
+                values[position] += by_kind.take(kinds)
+        return values.T
 
     return explain
 
 
+def _distinct_turns(turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns of turns by node and row, and which each row has. Deep trees have too many to look for."""
+    if len(turns) > 64:
+        return turns, np.arange(turns.shape[1])
+    codes = np.zeros(turns.shape[1], np.min_scalar_type(2 ** len(turns) - 1))
+    for turn in turns:
+        codes += codes + turn
+    _, firsts, kinds = np.unique(codes, return_index=True, return_inverse=True)
+    return turns[:, firsts], kinds
+
+
 def _path_shares(cover: np.ndarray) -> np.ndarray:
     """For each leaf and level, the share of the node's cover that takes the leaf's turn."""
     widths = [len(cover) >> level for level in range(len(cover).bit_length())]
