@@ -16,6 +16,7 @@ from loanloom.jobs.processing import ProcessedLoans
 from loanloom.models.base import Classifier
 from loanloom.models.bundle import ModelBundle
 from loanloom.models.calibration import CalibratedClassifier
+from loanloom.models.forest import ForestClassifier
 from loanloom.models.inputs import FeatureList, fit_feature_list, model_columns, training_examples
 from loanloom.models.mllib import MLlibClassifier
 from loanloom.models.preparation import FittedPreparation
@@ -90,7 +91,7 @@ def _describe_fit(
 ) -> dict[str, Any]:
     is_right = f"double({predicted_default('default_probability', threshold)} = label)"
     facts = {"training_accuracy": classifier.score(examples).selectExpr(f"avg({is_right})").first()[0]}
-    if isinstance(classifier, MLlibClassifier):
+    if isinstance(classifier, ForestClassifier | MLlibClassifier):
         ranked = sorted(zip(columns, classifier.importances()), key=lambda pair: -pair[1])
         facts["main_features"] = dict(ranked[:MAIN_FEATURES])
     return facts

@@ -36,6 +36,7 @@ _EXAMPLE = ("row_key", "fold", "label")
 _KINDS = {
     "logistic": "loanloom.models.logistic:LogisticClassifier",
     "boosted_trees": "loanloom.models.boosting:BoostedClassifier",
+    "forest": "loanloom.models.forest:ForestClassifier",
     "mllib": "loanloom.models.mllib:MLlibClassifier",
     "ensemble": "loanloom.models.ensembles:EnsembleClassifier",
     "calibrated": "loanloom.models.calibration:CalibratedClassifier",

@@ -11,10 +11,12 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from loanloom.arrays import rebatched, to_matrix
@@ -78,6 +80,31 @@ class Blocks:
         self._release(keep=1)
         return result
 
+    def by_key(self, shared: Any, emit: Callable, combine: Callable, finish: Callable) -> list[tuple]:
+        """One pass with a shuffle, for partial results that are too large to bring together in one place.
+
+        ``emit(shared, blocks)`` gives a partition's keys and values, and ``combine`` makes one of a list of values.
+        Returns each key with its ``finish(shared, key, value)``.
+        """
+        cached = self._cached[-1]
+        # Unlike a broadcast's own pickling, this also reaches workers that do not have the library installed.
+        sent = cached.context.broadcast(cloudpickle.dumps(shared))
+        emitted = cached.mapPartitions(lambda blocks: emit(pickle.loads(sent.value), blocks))
+        grouped = emitted.groupByKey(cached.getNumPartitions())
+
+        def conclude(groups: Iterable[tuple]) -> Iterator[tuple]:
+            received = pickle.loads(sent.value)
+            for key, values in groups:
+                combined = []
+                for some in batched(values, SUMS_PER_REDUCER):
+                    combined = [combine([*combined, *some])]
+                yield key, finish(received, key, *combined)
+
+        results = grouped.mapPartitions(conclude).collect()
+        grouped.cleanShuffleDependencies()
+        sent.destroy()
+        return results
+
     def class_sizes(self) -> np.ndarray:
         """The numbers of non-defaults and defaults in each subset."""
 

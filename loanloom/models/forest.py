@@ -1,22 +1,31 @@
-"""Random forests and boosted trees that are fitted by MLlib."""
+"""Random forests, and boosted trees that are fitted by MLlib."""
 
 from __future__ import annotations
 
 import math
 from abc import abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.models.base import Classifier, Fit, Learner
+from loanloom.models import bagging
+from loanloom.models.bagging import BINS, Candidates, Tree
+from loanloom.models.base import Classifier, Fit, Learner, Predictor, score_with
+from loanloom.models.boosting import candidate_cuts
 from loanloom.models.mllib import MLlibEstimator
 
 DEEPEST = 30
 
+# How many trees share their passes, and how many have their rows shuffled at a time.
+TREES_AT_ONCE, DEALT_AT_ONCE = 400, 10
+
 
 class MLlibSettings(Learner):
     """Plain settings that stand for an MLlib estimator, so that they can be configured, searched and stored."""
@@ -31,13 +40,65 @@ class MLlibSettings(Learner):
         """These settings as an MLlib estimator."""
 
 
+class FittedTree(NamedTuple):
+    """Arrays by node. A row moves to ``left``, or to the node after it if its ``feature`` exceeds ``threshold``.
+
+    A leaf leads to itself, and has the default share ``value``.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+
+@dataclass(frozen=True)
+class ForestClassifier(Classifier):
+    """The mean of the default shares of the leaves that a row reaches."""
+
+    trees: list[FittedTree]
+    depth: int
+    shares: list[float]
+
+    def score(self, df: DataFrame, column: str = "default_probability") -> DataFrame:
+        return score_with(self.predictor(), df, column)
+
+    def predictor(self) -> Predictor:
+        trees, depth = self.trees, self.depth
+
+        def predict(features: np.ndarray) -> np.ndarray:
+            values, total = features.ravel(), np.zeros(len(features))
+            starts = np.arange(len(features)) * features.shape[1]
+            for tree in trees:
+                feature, left, nodes = tree.feature.astype(np.intp), tree.left.astype(np.intp), np.zeros_like(starts)
+                for _ in range(depth):
+                    nodes = left.take(nodes) + (values.take(starts + feature.take(nodes)) > tree.threshold.take(nodes))
+                total += tree.value.take(nodes)
+            return total / len(trees)
+
+        return predict
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the impurity reduction, with all trees counting alike."""
+        return self.shares
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        trees = [{name: array.tolist() for name, array in tree._asdict().items()} for tree in self.trees]
+        return {"trees": trees, "depth": self.depth, "shares": self.shares}
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> ForestClassifier:
+        trees = [FittedTree(**{name: np.array(values) for name, values in tree.items()}) for tree in saved["trees"]]
+        return cls(trees, saved["depth"], saved["shares"])
+
+
 @dataclass(frozen=True)
-class RandomForest(MLlibSettings):
+class RandomForest(Learner):
     """A forest whose probability is the mean of its leaves' default shares.
 
-    It is MLlib's regression forest on the 0/1 label, where variance is Gini impurity. The classification forest
-    would merge leaves that vote alike and lose their different shares. MLlib has no minimum for split nodes, so
-    leaves are made at least half that size.
+    Each tree learns from a bootstrap sample, and each node takes the best Gini split among the square root of the
+    features, at the borders of their quantile bins. Leaves are at least half the size of ``min_split_rows``. Settings
+    that differ only in the number and depth of their trees share those trees.
     """
 
     n_trees: int = 200
@@ -46,15 +107,77 @@ class RandomForest(MLlibSettings):
     min_split_rows: int = 2
     seed: int = 42
 
-    def estimator(self) -> RandomForestRegressor:
-        return RandomForestRegressor(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2)),
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or self.min_leaf_rows < 1 or not 0 <= self.max_depth <= DEEPEST:
+            raise ValueError(f"a forest needs at least one tree, one row per leaf and a depth up to {DEEPEST}")
+
+    @property
+    def _leaf_rows(self) -> int:
+        return max(self.min_leaf_rows, math.ceil(self.min_split_rows / 2))
+
+    @classmethod
+    def fit_together(cls, examples: DataFrame, fits: Sequence[Fit]) -> list[ForestClassifier]:
+        subsets, cuts = list(dict.fromkeys(fit.rows for fit in fits)), _cuts(examples)
+
+        def members(learner: RandomForest, rows: str) -> list[tuple[int, ...]]:
+            return [(subsets.index(rows), learner._leaf_rows, learner.seed, tree) for tree in range(learner.n_trees)]
+
+        depths, fitted = defaultdict(set), {}
+        for fit in fits:
+            for member in members(*fit):
+                depths[member].add(fit.learner.max_depth)
+        with bagging.binned_blocks(examples, cuts, subsets) as blocks:
+            sizes = blocks.class_sizes()
+            priors, borders = sizes[:, 1] / np.maximum(sizes.sum(axis=1), 1), _borders(cuts)
+            for some in batched(depths, TREES_AT_ONCE):
+                roots = [Tree.plant(*member, max(depths[member])) for member in some]
+                for member, tree in zip(some, bagging.grow(blocks, Candidates.of(len(cuts)), roots)):
+                    fitted |= {(member, depth): _top(tree, depth, borders, priors) for depth in depths[member]}
+
+        def classifier(learner: RandomForest, rows: str) -> ForestClassifier:
+            trees, gains = zip(*(fitted[member, learner.max_depth] for member in members(learner, rows)))
+            return ForestClassifier(list(trees), learner.max_depth, _shares(sum(map(_shares, gains))).tolist())
+
+        return [classifier(*fit) for fit in fits]
+
+    def importances(self, examples: DataFrame, n_slots: Sequence[int] = ()) -> list[float]:
+        """The fitted forest's importances, found without ever gathering its trees.
+
+        The last features may hold slots, so many each. Every slot is then an indicator with an importance of its own.
+        """
+        cuts = _cuts(examples)
+        cuts = cuts[: len(cuts) - len(n_slots)]
+        candidates, total = Candidates.of(len(cuts), n_slots), 0
+        with bagging.binned_blocks(examples, cuts, ["true"]) as blocks:
+            small = bagging.bundle_rows(blocks.class_sizes().sum())
+            for numbers in batched(range(self.n_trees), TREES_AT_ONCE):
+                roots = [Tree.plant(0, self._leaf_rows, self.seed, number, self.max_depth) for number in numbers]
+                for tops in batched(bagging.grow(blocks, candidates, roots, small), DEALT_AT_ONCE):
+                    total += sum(map(_shares, bagging.final_gains(blocks, candidates, tops)))
+        return _shares(total).tolist()
+
+
+def _cuts(examples: DataFrame) -> list[np.ndarray]:
+    # A feature's least value is a cut too, which keeps rare dummies apart and takes up one bin.
+    return candidate_cuts(examples, BINS - 1)
+
+
+def _borders(cuts: Sequence[np.ndarray]) -> np.ndarray:
+    return np.array([np.pad(own, (0, BINS + 1 - len(own)), constant_values=np.finfo(float).max) for own in cuts])
+
+
+def _top(tree: Tree, depth: int, borders: np.ndarray, priors: np.ndarray) -> tuple[FittedTree, np.ndarray]:
+    """A tree down to a depth, and its gains. One that drew no rows gives the default share of its subset."""
+    nodes = tree.nodes[tree.nodes["depth"] <= depth]
+    leaves = np.flatnonzero(nodes["depth"] == depth)
+    nodes["cut"][leaves], nodes["left"][leaves] = BINS, leaves
+    value = np.where(nodes["n"] > 0, nodes["bad"] / np.maximum(nodes["n"], 1), priors[tree.subset])
+    fitted = FittedTree(nodes["feature"].copy(), borders[nodes["feature"], nodes["cut"]], nodes["left"].copy(), value)
+    return fitted, tree._replace(nodes=nodes).gains(len(borders))
+
+
+def _shares(gains: np.ndarray) -> np.ndarray:
+    return gains / (gains.sum() or 1)
 
 
 @dataclass(frozen=True)

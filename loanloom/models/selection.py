@@ -6,12 +6,7 @@ The candidates are all numeric model columns and an indicator for every category
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import accumulate
-
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.execution import concurrently, local_table, pin
 from loanloom.functions.bins import edges_passed
@@ -90,19 +85,6 @@ def rank_by_mutual_information(df: DataFrame, roles: ColumnRoles, k: int = SELEC
     return _best(scores.select("feature", "mutual_information", "column", "value"), "mutual_information", k)
 
 
-def _one_hot_importances(examples: DataFrame, forest: RandomForest, n_dense: int, sizes: Iterable[int]) -> list[float]:
-    """The importances of the first ``n_dense`` features, and then of an indicator for every slot of the others."""
-    *firsts, width = accumulate(sizes, initial=n_dense)
-
-    def one_hot(features: list[float]) -> SparseVector:
-        dense = {place: value for place, value in enumerate(features[:n_dense]) if value}
-        slotted = {first + int(slot) - 1: 1.0 for first, slot in zip(firsts, features[n_dense:]) if slot}
-        return SparseVector(width, dense | slotted)
-
-    vectors = examples.select("label", F.udf(one_hot, VectorUDT(), useArrow=False)("features").alias("features"))
-    return forest.estimator().fit(vectors).featureImportances.toArray().tolist()
-
-
 def rank_by_forest(
     df: DataFrame, roles: ColumnRoles, k: int = SELECTED, forest: RandomForest = SELECTION_FOREST
 ) -> DataFrame:
@@ -122,10 +104,7 @@ def rank_by_forest(
     indicators = [*(dummy.name for dummy in dummies), *(column + SLOT_SUFFIX for column in n_slots)]
     feature_list = {column: medians[column] or 0.0 for column in columns} | dict.fromkeys(indicators, 0.0)
     examples = training_examples(encoded, roles, feature_list, n_rows, 1, forest.seed)
-    if n_slots:
-        shares = _one_hot_importances(examples, forest, len(columns) + len(dummies), n_slots.values())
-    else:
-        shares = forest.fit(examples).importances()
+    shares = forest.importances(examples, list(n_slots.values())) if n_slots else forest.fit(examples).importances()
 
     candidates = [(column, column, None) for column in columns] + [(d.title, d.column, d.value) for d in dummies]
     rows = [(name, share, *source) for (name, *source), share in zip(candidates, shares)]
