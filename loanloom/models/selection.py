@@ -104,7 +104,7 @@ def rank_by_forest(
     indicators = [*(dummy.name for dummy in dummies), *(column + SLOT_SUFFIX for column in n_slots)]
     feature_list = {column: medians[column] or 0.0 for column in columns} | dict.fromkeys(indicators, 0.0)
     examples = training_examples(encoded, roles, feature_list, n_rows, 1, forest.seed)
-    shares = forest.importances(examples, list(n_slots.values())) if n_slots else forest.fit(examples).importances()
+    shares = forest.importances(examples, list(n_slots.values()))
 
     candidates = [(column, column, None) for column in columns] + [(d.title, d.column, d.value) for d in dummies]
     rows = [(name, share, *source) for (name, *source), share in zip(candidates, shares)]
