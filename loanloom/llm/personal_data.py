@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.execution import checkpoint, store
+from loanloom.execution import Stored, checkpoint, store
 from loanloom.llm.documents import join_results, whole_text
 from loanloom.llm.spans import Detector, detect, in_reading_order, let, locate, replace_spans, sort_by
 from loanloom.operators.joins import look_up
@@ -27,6 +27,9 @@ STEM_LENGTH = 3
 # Spark searches a map entry by entry, so the replacements of a text are dealt into so many smaller maps.
 N_SHELVES = 32
 
+# A Bloom filter of terms has a 64-bit word for so many of them, up to a size that can still be broadcast.
+TERMS_PER_WORD, MAX_FILTER_WORDS = 4, 2**20
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -139,14 +142,28 @@ def _count_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame
     if wanted.is_small:
         counts = look_up(uses, wanted, ["term"], "semi").groupBy("term").count()
     else:
-        counts = uses.groupBy("term").count().join(wanted.table, "term")
+        counts = _possibly_among(uses, wanted).groupBy("term").count().join(wanted.table, "term")
     return counts.withColumnRenamed("count", "n_term")
 
 
+def _possibly_among(uses: DataFrame, wanted: Stored) -> DataFrame:
+    """Every use of a wanted ``term`` and few others, picked by a Bloom filter so that the rest is never shuffled."""
+    n_words = min(wanted.n_rows // TERMS_PER_WORD + 1, MAX_FILTER_WORDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(digest, {shift}) & 63))" for shift in (0, 6, 12))
+
+    def placed(terms: DataFrame) -> DataFrame:
+        hashed = terms.selectExpr("*", "xxhash64(term) AS digest")
+        return hashed.selectExpr("*", f"shiftrightunsigned(digest, 18) % {n_words} AS word", f"{bits} AS bits")
+
+    words = placed(wanted.table).groupBy("word").agg(F.bit_or("bits").alias("known"))
+    return placed(uses).join(F.broadcast(words), "word").where("(known & bits) = bits").select(uses.columns)
+
+
 def _pairs(texts: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
     """For each text, every one of the counted entities in it with every one of the counted terms in it."""
     held = look_up(texts.select("key", F.explode("entities").alias("entity")), store(entities), ["entity"])
-    used = look_up(texts.select("key", "copies", F.explode("terms").alias("term")), store(terms), ["term"])
+    uses, counted = texts.select("key", "copies", F.explode("terms").alias("term")), store(terms)
+    used = look_up(uses if counted.is_small else _possibly_among(uses, counted), counted, ["term"])
     return look_up(used, store(held), ["key"])
 
 

@@ -11,9 +11,9 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.execution import local_table
+from loanloom.execution import local_table, store
 from loanloom.llm import queries
-from loanloom.llm.personal_data import Policy, measure_disclosure, sanitise
+from loanloom.llm.personal_data import Policy, _possibly_among, measure_disclosure, sanitise
 from loanloom.llm.spans import running_before
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_rows
 
@@ -153,6 +153,13 @@ def test_overlapping_and_embedded_values_go_and_other_texts_stay(spark):
     assert [cleaned[key].text for key in sorted(cleaned)] == [*changes.values(), *ODD_TEXTS]
 
 
+def test_every_wanted_term_and_few_others_reach_the_shuffle(spark):
+    uses = spark.range(40_000).selectExpr("'w' || id % 20000 AS term")
+    wanted = store(spark.range(1_000).selectExpr("'w' || id AS term"))
+    passed = Counter(row.term for row in _possibly_among(uses, wanted).collect())
+    assert [passed[f"w{number}"] for number in range(1_000)] == [2] * 1_000 and len(passed) < 1_400
+
+
 def test_running_totals_across_blocks(spark):
     arrays = [[(7 * index) % 11 for index in range(length)] for length in (0, 1, 255, 256, 257, 1_024)]
     rows = local_table(spark, [[values] for values in arrays], "values array<int>")
