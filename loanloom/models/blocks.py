@@ -25,11 +25,15 @@ from loanloom.sources.storage import shared_folder
 
 Block = dict[str, np.ndarray]
 
-ROWS_PER_BLOCK, ROWS_PER_MERGED_BLOCK = 4_096, 32_768
+ROWS_PER_BLOCK, ROWS_PER_MERGED_BLOCK = 4_096, 65_536
 MOST_MERGED_PARTITIONS = 16
 SUMS_PER_REDUCER = 32
 UPDATES_PER_CHECKPOINT = 8
 OBJECTS_OF_IMPORTED_MODULES = 10_000
+REUSED_BYTES = 31 * 2**20
+
+# Blocks reach the JVM as bytes already. A serialised cache would decompress and copy them once more in every pass.
+CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 class Blocks:
@@ -63,7 +67,7 @@ class Blocks:
             waves = math.ceil(picked.rdd.getNumPartitions() / (cores * MOST_MERGED_PARTITIONS))
             picked = picked.coalesce(cores * max(1, waves))
         packed = picked.mapInArrow(pack, "block binary")
-        self._cached = [packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)]
+        self._cached = [packed.rdd.map(lambda row: pickle.loads(row.block)).persist(CACHE)]
         self._tree_depth = max(1, math.ceil(math.log(max(self._cached[0].getNumPartitions(), 1), SUMS_PER_REDUCER)))
         self._updates = 0
 
@@ -115,7 +119,7 @@ class Blocks:
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block during the next pass. Regular checkpoints keep the recovery of lost blocks short."""
-        self._cached.append(self._cached[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK))
+        self._cached.append(self._cached[-1].map(change).persist(CACHE))
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._cached[-1].checkpoint()
@@ -142,6 +146,8 @@ def _run_task(summarise: Callable[[Iterable[Block]], np.ndarray], blocks: Iterab
     # Spark collects garbage after every Python task. Walking all imported modules would take longer than a pass.
     if gc.get_freeze_count() < OBJECTS_OF_IMPORTED_MODULES:
         gc.freeze()
+        # Once glibc has freed an array of this size, it keeps the memory of smaller ones instead of mapping it anew.
+        np.empty(REUSED_BYTES, np.uint8)
     return [summarise(blocks)]
 
 

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models.base import Classifier, Fit, Learner, Predictor, Rescorer, score_with, sigmoid
 from loanloom.models.blocks import Block, Blocks, Packed
+from loanloom.models.borders import feature_quantiles
 from loanloom.models.trees import Trees, add_changed_leaves, add_leaves
+from loanloom.operators.ordering import needs_slicing
 from loanloom.operators.quantiles import even_levels, order_statistics, rank_at
 
 # Bins and leaves are numbered in bytes. The model type ``mllib_boosting`` takes more of both.
@@ -107,10 +109,14 @@ class Boosting(Learner):
 def candidate_cuts(examples: DataFrame, bins: int) -> list[np.ndarray]:
     """For each feature, its distinct exact quantiles below the maximum."""
     values = examples.selectExpr("posexplode(features) AS (feature, value)")
-    found = order_statistics(values, ["feature"], "value", [rank_at(level) for level in even_levels(bins)]).collect()
+    if needs_slicing(values):
+        found = feature_quantiles(examples, bins).tolist()
+    else:
+        ranks = [rank_at(level) for level in even_levels(bins)]
+        found = [row.picks for row in sorted(order_statistics(values, ["feature"], "value", ranks).collect())]
     if not found:
         raise ValueError("there are no examples to learn from")
-    return [np.unique([row.picks[0], *(x for x in row.picks if x < row.picks[-1])]) for row in sorted(found)]
+    return [np.unique([picks[0], *(x for x in picks if x < picks[-1])]) for picks in found]
 
 
 def _grow(examples: DataFrame, cuts: list[np.ndarray], fits: Sequence[Fit]) -> dict[Fit, BoostedClassifier]:
@@ -122,7 +128,7 @@ def _grow(examples: DataFrame, cuts: list[np.ndarray], fits: Sequence[Fit]) -> d
     groups = _feature_groups(cuts)
     encode = partial(_to_bins, cuts, groups, len(alike))
     summarise = Packed(partial(_histograms, groups, sum(map(len, cuts)) + 1))
-    with Blocks(examples, ["row_key", "label", "features"], subsets, encode, merged=True) as blocks:
+    with Blocks(examples, ["row_key", "tinyint(label) AS label", "features"], subsets, encode, merged=True) as blocks:
         sizes, growers = blocks.class_sizes(), {}
         for kind, own in alike.items():
             longest = replace(kind, n_trees=max(fit.learner.n_trees for fit in own))
@@ -252,9 +258,10 @@ def _feature_groups(cuts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
 
 
 def _to_bins(cuts: list[np.ndarray], groups: list[list[tuple]], n_growers: int, block: Block) -> Block:
-    """Replace the features by ``bins``, the number of cuts below each value, and start all ``outputs`` at 0.
+    """Replace the features by ``cells``, and start all ``outputs`` at 0.
 
-    ``cells`` numbers each row's combination of bins in each group, so that ten dummies cost a row one addition.
+    A value's bin is the number of cuts below it. ``cells`` numbers each row's combination of bins in each group, so
+    that ten dummies cost a row two bytes and one addition. Every pass reads the whole block, so the bins are not kept.
     """
     bins = np.array([np.searchsorted(*pair) for pair in zip(cuts, block.pop("features").T)], np.uint8)
     cells = np.zeros((len(groups), bins.shape[1]), np.uint16)
@@ -262,7 +269,7 @@ def _to_bins(cuts: list[np.ndarray], groups: list[list[tuple]], n_growers: int,
         for feature, n_bins, _ in group:
             cell[:] = cell * n_bins + bins[feature]
     picks = block["picks"].T.copy().T
-    return block | {"bins": bins, "cells": cells, "picks": picks, "outputs": [0.0] * n_growers}
+    return block | {"cells": cells, "picks": picks, "outputs": [0.0] * n_growers}
 
 
 class _Sides:
