@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.execution import Stored
 from loanloom.functions.sql import unused_name
-from loanloom.operators.joins import look_up
+from loanloom.operators.joins import look_up, possibly_among
 from loanloom.sources.tables import table_path
 
 BLANKS = r"\x20\x09-\x0D"
@@ -47,3 +47,13 @@ def join_results(docs: DataFrame, results: Stored, how: str, key: Column | None
     keyed = docs.withColumn(name, document_key() if key is None else key).drop(*added)
     renamed = Stored(results.table.withColumnRenamed("key", name), results.n_rows, results.n_bytes)
     return look_up(keyed, renamed, [name], how).drop(name)
+
+
+def join_sparse_results(docs: DataFrame, results: Stored, key: Column) -> DataFrame:
+    """A left ``join_results`` in which the documents without a result, but for a few, are never shuffled."""
+    if results.is_small:
+        return join_results(docs, results, "left", key)
+    keyed = docs.select(F.struct("*").alias("document"), key.alias("key"))
+    likely, rest = (possibly_among(keyed, results, "key", how).select("document.*") for how in ("semi", "anti"))
+    added = results.table.drop("key").columns
+    return join_results(likely, results, "left", key).unionByName(rest.drop(*added), allowMissingColumns=True)

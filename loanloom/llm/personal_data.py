@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.execution import Stored, checkpoint, store
-from loanloom.llm.documents import join_results, whole_text
+from loanloom.llm.documents import join_sparse_results, whole_text
 from loanloom.llm.spans import Detector, detect, in_reading_order, let, locate, replace_spans, sort_by
-from loanloom.operators.joins import look_up
+from loanloom.operators.joins import look_up, possibly_among
 
 TERM = r"[\p{L}\p{M}\p{N}]++"
 REMOVED = "[REMOVED]"
@@ -27,9 +27,6 @@ STEM_LENGTH = 3
 # Spark searches a map entry by entry, so the replacements of a text are dealt into so many smaller maps.
 N_SHELVES = 32
 
-# A Bloom filter of terms has a 64-bit word for so many of them, up to a size that can still be broadcast.
-TERMS_PER_WORD, MAX_FILTER_WORDS = 4, 2**20
-
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -104,8 +101,9 @@ class Policy:
 def measure_disclosure(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each ``entity`` (a hash) and ``term`` that occur together often enough, the counts and the ``disclosure``."""
     texts = _texts_with_entities(docs, policy)
-    pairs = _pairs(texts, _count_entities(texts, policy).drop("holders"), _count_terms(docs, texts, policy))
-    return _disclosure(pairs, docs.count(), policy)
+    held = _held(texts, _count_entities(texts, policy).drop("holders"))
+    terms = _count_terms(docs, texts.select(F.explode("terms").alias("term")).distinct(), policy)
+    return _disclosure(_pairs(texts, held, terms), docs.count(), policy)
 
 
 def _digest() -> Column:
@@ -122,9 +120,10 @@ def _texts_with_entities(docs: DataFrame, policy: Policy) -> DataFrame:
     # Filtering the rows instead would make Spark search the texts twice.
     unless_empty = F.filter(F.array(F.array_distinct(hashes)), lambda entities: F.size(entities) > 0)
     holders = docs.select("text", F.explode(unless_empty).alias("entities"))
-    described = holders.select(_digest().alias("key"), "entities", policy.terms(whole_text()).alias("terms"))
-    alike = (F.first(name).alias(name) for name in ("entities", "terms"))
-    return checkpoint(described.groupBy("key").agg(F.count("*").alias("copies"), *alike))
+    alike = (F.first(name).alias(name) for name in ("entities", "text"))
+    # A text is smaller than the list of its terms, so that is made after the shuffle, and once for all copies.
+    distinct = holders.groupBy(_digest().alias("key")).agg(F.count("*").alias("copies"), *alike)
+    return checkpoint(distinct.select("key", "copies", "entities", policy.terms(whole_text()).alias("terms")))
 
 
 def _count_entities(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -135,12 +134,33 @@ def _count_entities(texts: DataFrame, policy: Policy) -> DataFrame:
     return counted.where(F.col("texts") >= policy.min_texts).drop("texts")
 
 
-def _count_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``term`` of the texts, with the ``n_term`` documents of the whole corpus that have it."""
-    wanted = store(texts.select(F.explode("terms").alias("term")).distinct())
+def _held(texts: DataFrame, entities: DataFrame) -> Stored:
+    """The ``key`` and ``copies`` of each text, with every one of the counted entities in it."""
+    found = texts.select("key", "copies", F.explode("entities").alias("entity"))
+    return store(look_up(found, store(entities), ["entity"]))
+
+
+def _bound(n_together: str, n_documents: int, policy: Policy) -> Column:
+    """A term that meets an entity in ``n_together`` documents at most is harmless if it is in more than this many."""
+    return F.col(n_together) * F.pow(F.lit(n_documents) / F.col(n_together), 1.0 - policy.max_disclosure)
+
+
+def _suspects(texts: DataFrame, held: Stored, n_documents: int, policy: Policy) -> DataFrame:
+    """Each ``term`` that these texts alone do not prove harmless. It meets no entity over ``most_together`` times."""
+    shared = held.table.where("n_entity > copies").groupBy("key").agg(F.max("n_entity").alias("n_entity"))
+    joined = join_sparse_results(texts.drop("entities"), store(shared), F.col("key"))
+    uses = joined.select("copies", "n_entity", F.explode("terms").alias("term"))
+    counts = F.sum("copies").alias("n_seen"), F.max(F.coalesce("n_entity", "copies")).alias("n_entity")
+    seen = uses.groupBy("term").agg(*counts).withColumn("most_together", F.least("n_seen", "n_entity"))
+    return seen.where(F.col("n_seen") <= _bound("most_together", n_documents, policy)).select("term", "most_together")
+
+
+def _count_terms(docs: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """Add to a table of distinct terms ``n_term``, the number of documents in the whole corpus that have each."""
+    wanted = store(terms)
     uses = docs.select(F.explode_outer(policy.terms(whole_text())).alias("term"))
     if wanted.is_small:
-        counts = look_up(uses, wanted, ["term"], "semi").groupBy("term").count()
+        counts = look_up(look_up(uses, wanted, ["term"], "semi").groupBy("term").count(), wanted, ["term"])
     else:
         counts = _possibly_among(uses, wanted).groupBy("term").count().join(wanted.table, "term")
     return counts.withColumnRenamed("count", "n_term")
@@ -148,49 +168,51 @@ def _count_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame
 
 def _possibly_among(uses: DataFrame, wanted: Stored) -> DataFrame:
     """Every use of a wanted ``term`` and few others, picked by a Bloom filter so that the rest is never shuffled."""
-    n_words = min(wanted.n_rows // TERMS_PER_WORD + 1, MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(digest, {shift}) & 63))" for shift in (0, 6, 12))
+    return possibly_among(uses, wanted, "term")
 
-    def placed(terms: DataFrame) -> DataFrame:
-        hashed = terms.selectExpr("*", "xxhash64(term) AS digest")
-        return hashed.selectExpr("*", f"shiftrightunsigned(digest, 18) % {n_words} AS word", f"{bits} AS bits")
 
-    words = placed(wanted.table).groupBy("word").agg(F.bit_or("bits").alias("known"))
-    return placed(uses).join(F.broadcast(words), "word").where("(known & bits) = bits").select(uses.columns)
-
-
-def _pairs(texts: DataFrame, entities: DataFrame, terms: DataFrame) -> DataFrame:
-    """For each text, every one of the counted entities in it with every one of the counted terms in it."""
-    held = look_up(texts.select("key", F.explode("entities").alias("entity")), store(entities), ["entity"])
-    uses, counted = texts.select("key", "copies", F.explode("terms").alias("term")), store(terms)
+def _pairs(texts: DataFrame, held: Stored, terms: DataFrame) -> DataFrame:
+    """For each text, every one of the entities that it holds with every one of the counted terms in it."""
+    uses, counted = texts.select("key", F.explode("terms").alias("term")), store(terms)
     used = look_up(uses if counted.is_small else _possibly_among(uses, counted), counted, ["term"])
-    return look_up(used, store(held), ["key"])
+    return look_up(used, held, ["key"])
 
 
 def _disclosure(pairs: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
     counts = F.sum("copies").alias("n_together"), F.count("*").alias("texts")
-    counted = pairs.groupBy("entity", "n_entity", "term", "n_term").agg(*counts)
+    return _scored(pairs.groupBy("entity", "n_entity", "term", "n_term").agg(*counts), n_documents, policy)
+
+
+def _scored(counted: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
     evident = counted.where(F.col("texts") >= policy.min_texts).drop("texts")
     information = F.log(F.lit(n_documents) / F.col("n_entity"))
     revealed = information + F.log(F.col("n_together") / F.col("n_term"))
     return evident.withColumn("disclosure", F.coalesce(F.try_divide(revealed, information), F.lit(0.0)))
 
 
+def _revealing(pairs: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
+    """The ``key`` and ``term`` of the pairs that disclose too much."""
+    too_much = F.col("disclosure") > policy.max_disclosure
+    # If the entity or the term is in no other text, there is nothing to add up and the pair is scored where it is.
+    is_single = F.least("n_entity", "n_term") == F.col("copies")
+    single = pairs.where(is_single).withColumns({"n_together": F.col("copies"), "texts": F.lit(1)})
+    shared = pairs.where(~is_single)
+    excessive = store(_disclosure(shared, n_documents, policy).where(too_much).select("entity", "term"))
+    of_shared = look_up(shared, excessive, ["entity", "term"], "semi").select("key", "term")
+    return _scored(single, n_documents, policy).where(too_much).select("key", "term").union(of_shared)
+
+
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For the ``key`` of each text with an entity that some of its terms reveal, what replaces them, by shelf."""
+    """For the ``key`` of each text with an entity, the ``shelves`` of what replaces its revealing terms, if any."""
     texts, n_documents = _texts_with_entities(docs, policy), docs.count()
     # Entities in the very same texts are revealed by the same terms, so one stands for a whole list of addresses.
     alike = _count_entities(texts, policy).groupBy("holders", "n_entity")
-    entities = checkpoint(alike.agg(F.min("entity").alias("entity")))
-
-    # As n_together is at most n_entity, a term in more documents than this cannot disclose too much.
-    bound = F.col("n_entity") * F.pow(F.lit(n_documents) / F.col("n_entity"), 1.0 - policy.max_disclosure)
-    terms = _count_terms(docs, texts, policy).where(F.col("n_term") <= (entities.agg(F.max(bound)).first()[0] or 0))
-    pairs = checkpoint(_pairs(texts, entities, terms).where(F.col("n_term") <= bound))
+    held = _held(texts, alike.agg(F.min("entity").alias("entity")).drop("holders"))
 
-    excessive = _disclosure(pairs, n_documents, policy).where(F.col("disclosure") > policy.max_disclosure)
-    revealing = look_up(pairs, store(excessive.select("entity", "term")), ["entity", "term"], "semi")
-    lists = revealing.groupBy("key").agg(F.collect_set("term").alias("terms"))
+    counted = _count_terms(docs, _suspects(texts, held, n_documents, policy), policy)
+    rare = counted.where(F.col("n_term") <= _bound("most_together", n_documents, policy)).drop("most_together")
+    pairs = checkpoint(_pairs(texts, held, rare).where(F.col("n_term") <= _bound("n_entity", n_documents, policy)))
+    lists = _revealing(pairs, n_documents, policy).groupBy("key").agg(F.collect_set("term").alias("terms"))
 
     def entries(too_narrow: Column) -> Column:
         def entry(term: Column) -> Column:
@@ -206,7 +228,8 @@ def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
     too_narrow = F.array_intersect(F.transform("terms", lambda term: policy.generalise(term)), "terms")
     listed = lists.select("key", F.inline(let(too_narrow, entries))).withColumn("shelf", _shelf(F.col("term")))
     shelves = listed.groupBy("key", "shelf").agg(as_map("term", "replacement").alias("replacements"))
-    return shelves.groupBy("key").agg(as_map("shelf", "replacements").alias("personal_data"))
+    by_text = shelves.groupBy("key").agg(as_map("shelf", "replacements").alias("shelves"))
+    return texts.select("key").join(by_text, "key", "left").select("key", F.struct("shelves").alias("personal_data"))
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -220,7 +243,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A document without entities, such as a null or empty one, gets an empty list. A repeated row counts as another
     document but not as another text. An entity that is in every document has no information left to reveal.
     """
-    replacements = F.col("personal_data")
+    has_entity, replacements = F.col("personal_data").isNotNull(), F.col("personal_data")["shelves"]
     kinds = F.lit([*(detector.kind for detector in policy.detectors), "term"])
 
     def span(kind: Column, found: Column, replacement: Column) -> Column:
@@ -239,8 +262,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     everything = in_reading_order(F.concat(entities, F.when(replacements.isNotNull(), terms).otherwise(F.array())))
     listed = F.filter(everything, lambda found: found["kind"].isin(*BASE_KINDS) | (found["end"] > found["reach"]))
     by_kind = sort_by(listed, lambda found: [F.array_position(kinds, found["kind"])])
-    joined = join_results(docs, store(_replacements(docs, policy)), "left", _digest())
-    return joined.withColumn("personal_data", F.transform(by_kind, lambda found: found.dropFields("reach")))
+    spans = F.when(has_entity, F.transform(by_kind, lambda found: found.dropFields("reach"))).otherwise(F.array())
+    return join_sparse_results(docs, store(_replacements(docs, policy)), _digest()).withColumn("personal_data", spans)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

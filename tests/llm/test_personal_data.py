@@ -12,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.execution import local_table, store
-from loanloom.llm import queries
+from loanloom.llm import personal_data, queries
 from loanloom.llm.personal_data import Policy, _possibly_among, measure_disclosure, sanitise
 from loanloom.llm.spans import running_before
+from loanloom.operators import joins
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored_rows
+from tests.support import spy_on
 
 TWO_TEXTS = Policy(min_texts=2)
 
@@ -160,6 +162,42 @@ def test_every_wanted_term_and_few_others_reach_the_shuffle(spark):
     assert [passed[f"w{number}"] for number in range(1_000)] == [2] * 1_000 and len(passed) < 1_400
 
 
+def test_only_what_may_reveal_an_entity_is_counted_and_added_up(spark, monkeypatch):
+    # The names and addresses are made up for this test.
+    texts = [f"Dear n{number} at u{number}@post.invalid" for number in range(20)]
+    texts += ["Quillon 192.0.2.7", "192.0.2.7 Quillon", *(prose(seed, 5) for seed in range(78))]
+    counted, added_up = (spy_on(monkeypatch, personal_data, name) for name in ("_count_terms", "_disclosure"))
+    cleaned = by_id(sanitise(documents(spark, texts)))
+    assert (cleaned[3].text, cleaned[20].text) == ("Dear [REMOVED] at [EMAIL]", "[REMOVED] [IP]")
+    assert {row.term for row in added_up[0][0].collect()} == {"quillon", "qui*", "192", "0", "2", "7"}
+    wanted = {row.term for row in counted[0][1].collect()}
+    assert {"n3", "quillon"} <= wanted and not {"dear", "dea*", "at", "post", "invalid"} & wanted
+
+
+def test_texts_without_entities_bypass_a_join_that_shuffles(letters, monkeypatch):
+    monkeypatch.setattr("loanloom.execution.MAX_PINNED_ROWS", 2)
+    joined = spy_on(monkeypatch, joins, "salted_join")
+    assert sanitise(letters).count() == 100
+    shuffled = set(by_id(joined[-1][0]))
+    assert {0, 1, 2, 3} <= shuffled and len(shuffled) < 10
+
+
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0])
+def test_null_and_repeated_ids_and_odd_texts_keep_their_rows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("loanloom.execution.MAX_PINNED_ROWS", broadcast_rows)
+    # The names and addresses are made up for this test.
+    changes = [
+        *[(1, "Quillon at qm@post.invalid", "[REMOVED] at [EMAIL]")] * 2,
+        (1, "at home", "at home"),
+        (None, "Zebedee at 192.0.2.7", "[REMOVED] at [IP]"),
+        (2, "at 8.8.8.8", "at [IP]"),
+        *((None, text, text) for text in ODD_TEXTS),
+        *[(3, "at 8", "at 8")] * 60,
+    ]
+    cleaned = sanitise(documents(spark, [(key, text, None) for key, text, _ in changes]))
+    assert Counter(map(tuple, cleaned.collect())) == Counter((key, text, None) for key, _, text in changes)
+
+
 def test_running_totals_across_blocks(spark):
     arrays = [[(7 * index) % 11 for index in range(length)] for length in (0, 1, 255, 256, 257, 1_024)]
     rows = local_table(spark, [[values] for values in arrays], "values array<int>")

@@ -44,6 +44,18 @@ def side_by_side(run, cases):
         return {case: pool.submit(run, case) for case in cases}
 
 
+def spy_on(monkeypatch, module, name):
+    """A list that gets the arguments of every later call of a module's function."""
+    calls, original = [], getattr(module, name)
+
+    def recorded(*arguments):
+        calls.append(arguments)
+        return original(*arguments)
+
+    monkeypatch.setattr(module, name, recorded)
+    return calls
+
+
 def frame(df):
     return df.toArrow().to_pandas()
 
