correlation_matrix: look up ranks without taking loans apart

Symptom: Correlating 15 MB of loans wrote and read 100 MB of shuffle.
Evidence: Every loan became five keyed rows that were shuffled to meet their ranks (2.4 million rows, 32 MB) and again to be put back together (53 MB).
Fix: Loans stay whole and are shuffled once for each feature with many different values, hot values salted. Features counted to have few values share two broadcast tables of 200,000 rows at most, at any data size. Rows are grouped by key only if a key repeats. Results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 406 -> 315 s, shuffle 0.97 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 742 -> 191 MB; at 6 GB of input CPU 1561 -> 750 s, shuffle 7.90 -> 2.27 GB, spill 5.92 -> 0.00 GB, read 1.04 -> 0.90 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 1342 -> 379 MB; with hot keys, at 1 GB of input CPU 408 -> 310 s, shuffle 0.97 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.15 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 742 -> 191 MB.

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.execution import local_table, spread
+from loanloom.execution import MAX_PINNED_ROWS, checkpoint, local_table, pin, spread
 from loanloom.functions.sql import array_of, exprs, ident
 from loanloom.functions.statistics import correlation, quantile_sketch
 from loanloom.functions.values import finite
@@ -39,6 +39,39 @@ def _for_every_pair(columns: Sequence[str], results: DataFrame) -> DataFrame:
     return pairs.join(F.broadcast(results), "pair", "left").drop("pair").fillna(0, ["n_loans"])
 
 
+def _one_row_per_key(wide: DataFrame, positions: range) -> DataFrame:
+    """The ``numbers`` as columns ``value_0`` and so on; of several rows with one ``row_key``, the greatest of each."""
+    if wide.groupBy("row_key").count().where("count > 1").count() == 0:
+        return wide.selectExpr(*(f"numbers[{a}] AS value_{a}" for a in positions))
+    greatest = exprs(*(f"max(numbers[{a}]) AS value_{a}" for a in positions))
+    return checkpoint(wide.groupBy("row_key").agg(*greatest).drop("row_key"))
+
+
+def _ranked_pairs(values: DataFrame, ranks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each row and ``pair`` of features of which it has both, ``x`` and ``y`` with ``x_rank`` and ``y_rank``.
+
+    Features with few different values, such as scores and rates, share two broadcast tables of bounded size. Each of
+    the others costs one shuffle of the rows, before they are split into pairs.
+    """
+    positions, few_values = range(len(columns)), MAX_PINNED_ROWS // max(math.comb(len(columns), 2), 1)
+    varied = sorted(a for a, n_values in ranks.groupBy("position").count().collect() if n_values > few_values)
+    rows = values
+    for a in varied:
+        by_partner = (f"rank_{b} AS rank_{a}_{b}" for b in positions if b != a)
+        own = ranks.where(f"position = {a}").selectExpr(f"value AS value_{a}", *by_partner)
+        rows = attach(rows, own, [f"value_{a}"], "left", same_keys=values)
+
+    pending = (f"bigint(NULL) AS rank_{a}_{b}" for a, b in permutations(positions, 2) if a not in varied)
+    fields = "value_{a} AS x, value_{b} AS y, rank_{a}_{b} AS x_rank, rank_{b}_{a} AS y_rank"
+    pairs = rows.selectExpr("*", *pending).selectExpr(_pair_rows(columns, fields)).where(_COMPLETE)
+    few = ranks.where(~F.col("position").isin(varied))
+    for axis, side in (("x", "{a} AS feature, rank_{b} AS rank"), ("y", "{b} AS feature, rank_{a} AS rank")):
+        by_pair = few.selectExpr("position", f"value AS {axis}", _pair_rows(columns, side)).where("position = feature")
+        found = attach(pairs, pin(by_pair.select("pair", axis, "rank")), ["pair", axis], "left")
+        pairs = found.withColumn(f"{axis}_rank", F.coalesce(f"{axis}_rank", "rank")).drop("rank")
+    return pairs
+
+
 def pearson_and_spearman(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Exact linear and rank correlation of every pair of numeric features.
 
@@ -52,18 +85,15 @@ def pearson_and_spearman(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     cells = wide.selectExpr("*", "posexplode(numbers) AS (position, value)").where("value IS NOT NULL")
 
     steps = running_totals(cells, ["position"], "value", {f"n{i}": f"count(numbers[{i}])" for i in positions})
-    mean_ranks = array_of(f"n{i}_through - (n{i} - 1) / 2" for i in positions)
-    ranks = steps.selectExpr("position", "value", f"{mean_ranks} AS ranks")
-    ranked = attach(cells.drop("numbers"), ranks, ["position", "value"])
+    # Twice a mean rank is a whole number, and correlates just the same.
+    doubled = (f"2 * n{i}_through - n{i} + 1 AS rank_{i}" for i in positions)
+    ranks = checkpoint(steps.selectExpr("position", "value", *doubled))
 
-    values = [f"max(if(position = {a}, value, NULL)) AS value_{a}" for a in positions]
-    values += [f"max(if(position = {a}, ranks[{b}], NULL)) AS rank_{a}_{b}" for a, b in permutations(positions, 2)]
-    fields = "value_{a} AS x, value_{b} AS y, rank_{a}_{b} AS x_rank, rank_{b}_{a} AS y_rank"
-    pairs = ranked.groupBy("row_key").agg(*exprs(*values)).selectExpr(_pair_rows(columns, fields))
+    pairs = _ranked_pairs(_one_row_per_key(wide, positions), ranks, columns)
     measures = exprs(
         "count(*) AS n_loans", f"{correlation('x', 'y')} AS pearson", f"{correlation('x_rank', 'y_rank')} AS spearman"
     )
-    return _for_every_pair(columns, pairs.where(_COMPLETE).groupBy("pair").agg(*measures))
+    return _for_every_pair(columns, pairs.groupBy("pair").agg(*measures))
 
 
 def kendall_tau(df: DataFrame, roles: ColumnRoles, bins: int = KENDALL_BINS) -> DataFrame:

@@ -25,14 +25,16 @@ KEYS_PER_WORD, MAX_FILTER_WORDS = 4, 2**20
 MAX_SERIES_DATES = 200_000
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", same_keys: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of a lookup table to the rows with the same keys. Null keys match each other.
 
     A lookup that ``pin`` found small is broadcast. Any other is joined by a shuffle in which hot keys are salted.
     """
     if lookup.isLocal():
         return _join(rows, F.broadcast(lookup.coalesce(1)), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, same_keys)
 
 
 def look_up(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,12 +44,15 @@ def look_up(rows: DataFrame, lookup: Stored, keys: Sequence[str], how: str = "in
     return salted_join(rows, lookup.table, keys, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", same_keys: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that splits each of the rows' hot keys over several tasks.
 
     The rows are read twice. A stream cannot be, and is joined as it is, a batch of bounded size at a time.
+    ``same_keys`` is a cheaper table with the same keys row for row, in which the hot ones are then looked for.
     """
-    if rows.isStreaming or not (hot_keys := _hot_keys(rows, keys)).n_rows:
+    if rows.isStreaming or not (hot_keys := _hot_keys(rows if same_keys is None else same_keys, keys)).n_rows:
         return _join(rows, lookup, keys, how)
     salt, salts = unused_name(rows, "_salt"), unused_name(rows, "_salts")
     hot = F.broadcast(hot_keys.table.withColumnRenamed("_salts", salts))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.execution import pin
-from loanloom.operators import synthetic
+from loanloom.operators import correlation, synthetic
 from loanloom.operators.ordering import rank_rows
 from loanloom.plans import evaluation, features, ingestion, monitoring, sampling, scoring, training
 from tests.support import ABC, made_up_loans
@@ -111,3 +111,11 @@ def test_a_wide_table_is_measured_without_being_collected(spark, computed, monke
 def test_draws_from_a_tiny_minority_are_salted(spark, computed, tiny_limits):
     assert len(synthetic.smote(made_up_loans(spark, 400, default_share=0.01), ABC).collect()) == 2 * 396
     assert sum(bool(re.search(r"Join .*point_id#.*_salt#", plan)) for plan in computed) == 2
+
+
+def test_correlation_shuffles_loans_only_for_features_with_many_values(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(correlation, "MAX_PINNED_ROWS", 150, raising=False)
+    loans = made_up_loans(spark, 200).withColumns({"a": F.round("a"), "c": F.round("c")})
+    plan = plan_of(correlation.pearson_and_spearman(loans, ABC))
+    assert "hashpartitioning(row_key" not in plan
+    assert set(re.findall(r"hashpartitioning\(\S*?(value_\d)", plan)) == {"value_1"}
