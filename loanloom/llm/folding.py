@@ -14,6 +14,9 @@ from loanloom.execution import store
 # No process receives more than this in partial results; beyond it they are combined in a tree of tasks.
 GATHERED_BYTES = 32 * 2**20
 
+# Partial results are cut into so many slices at most. A task combines one slice of many, which keeps the tree flat.
+MAX_SLICES = 256
+
 # A table that is read again and again gets a task for each core that it can keep busy, and more once they are full.
 LEAST_TASK_BYTES, MOST_TASK_BYTES = 2**20, 64 * 2**20
 
@@ -33,28 +36,40 @@ def fold_batches(
     combine: np.ufunc = np.add,
 ) -> np.ndarray:
     """Let each task add its batches to an array of zeros, and combine the arrays of all tasks."""
+    fan_in = max(2, GATHERED_BYTES // (math.prod(shape) * np.dtype(dtype).itemsize))
+    n_totals = rows.rdd.getNumPartitions()
+    n_slices = min(max(1, math.ceil(n_totals / fan_in)), MAX_SLICES)
+
+    def slices_of(total: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(total.reshape(-1), n_slices)
 
     def merged(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(shape, dtype)
+        slices = slices_of(total)
         for batch in batches:
-            for part in batch["total"]:
-                combine(total, np.frombuffer(part.as_buffer(), dtype).reshape(shape), out=total)
+            for number, part in zip(batch["slice"].to_pylist(), batch["total"]):
+                combine(slices[number], np.frombuffer(part.as_buffer(), dtype), out=slices[number])
         return total
 
+    def as_rows(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for number, part in enumerate(slices_of(total)):
+            if part.any():
+                yield pa.record_batch({"slice": [number], "total": [part.tobytes()]})
+
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)
         for batch in batches:
             add_batch(total, batch)
-        if total.any():
-            yield pa.record_batch({"total": [total.tobytes()]})
+        yield from as_rows(total)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"total": [merged(batches).tobytes()]})
+        yield from as_rows(merged(batches))
 
-    fan_in = max(2, GATHERED_BYTES // (math.prod(shape) * np.dtype(dtype).itemsize))
-    totals, n_totals = rows.mapInArrow(summarise, "total binary"), rows.rdd.getNumPartitions()
+    schema = "slice long, total binary"
+    totals, tasks_per_total = rows.mapInArrow(summarise, schema), 1
     while n_totals > fan_in:
-        n_totals = math.ceil(n_totals / fan_in)
-        dealt = totals.selectExpr("total", "spark_partition_id() AS task")
-        totals = dealt.repartitionById(n_totals, "task").mapInArrow(merge, "total binary")
+        n_totals = math.ceil(n_totals / (fan_in * n_slices))
+        group = f"(spark_partition_id() DIV {tasks_per_total}) % {n_totals}"
+        dealt = totals.selectExpr("*", f"int({group} * {n_slices} + slice) AS task")
+        totals, tasks_per_total = dealt.repartitionById(n_totals * n_slices, "task").mapInArrow(merge, schema), n_slices
     return merged(totals.toArrow().to_batches())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.execution import store
-from loanloom.llm.documents import join_results
+from loanloom.llm.documents import join_sparse_results
 from loanloom.llm.folding import fold_batches
 from loanloom.llm.text_blocks import TextBlock, block_bounds
 
@@ -54,7 +54,7 @@ def _with_copies(rows: DataFrame) -> DataFrame:
     """Add ``copies``, the number of rows that have the same ``text``."""
     digest = F.xxhash64("text")
     repeated = rows.groupBy(digest.alias("key")).agg(F.count("*").alias("copies")).where("copies > 1")
-    return join_results(rows, store(repeated), "left", digest).fillna(1, "copies")
+    return join_sparse_results(rows, store(repeated), digest).fillna(1, "copies")
 
 
 def indicative_buckets(rows: DataFrame, target: Callable[[Terms, pa.RecordBatch], np.ndarray]) -> np.ndarray:

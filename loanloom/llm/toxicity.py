@@ -5,8 +5,8 @@
 2. All voters vote on all documents, and a generative label model learns how far each is to be trusted.
 3. The model's posterior labels pick the features of a logistic regression and train it, again on all documents.
 
-The classifier thus learns terms that no voter knows. Texts are shuffled only if the repeated ones are too many for
-their counts to be broadcast, and what tasks return has a fixed size.
+The classifier thus learns terms that no voter knows. Repeated texts are shuffled only if they are too many for their
+counts to be broadcast, other texts hardly ever, and what tasks return has a fixed size.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,12 @@ import pytest
 from loanloom.execution import local_table
 from loanloom.llm import queries
 from loanloom.llm.label_model import fit_label_model, pack_votes
-from loanloom.llm.terms import Terms, indicative_buckets
+from loanloom.llm.terms import Terms, _with_copies, indicative_buckets
 from loanloom.llm.toxicity import fit_toxicity_model
 from loanloom.llm.toxicity_voters import Panel
+from loanloom.operators import joins
 from tests.llm.corpus import by_id, documents, prose, stored_rows
-from tests.support import pairwise_auc
+from tests.support import pairwise_auc, spy_on
 
 
 def test_held_out_documents_are_judged_like_their_labels(spark):
@@ -83,6 +85,16 @@ def test_every_indicative_term_is_kept_and_copies_count_once(spark):
     assert set(found) == set(Terms(pa.array([shared])).buckets[1]) and len(found) > 9_000
 
 
+def test_single_texts_bypass_the_shuffle_that_counts_copies(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.execution.MAX_PINNED_ROWS", 0)
+    joined = spy_on(monkeypatch, joins, "salted_join")
+    rows = [(None, 1.0), (None, None), ("", 0.0), ("", 0.0), *((prose(seed % 200, 9), None) for seed in range(210))]
+    copies = Counter(text for text, _ in rows)
+    found = _with_copies(local_table(spark, rows, "text string, label double")).collect()
+    assert Counter(map(tuple, found)) == Counter((text, label, copies[text]) for text, label in rows)
+    assert 24 <= joined[0][0].count() < 40
+
+
 def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_terms(spark):
     # The texts and their insult are made up for this test.
     toxic = [f"{prose(seed, 40)} grumpkin" for seed in range(60)] + [invented_words(0, 2_000) + " idiot" * 40] * 200
